@@ -1,0 +1,121 @@
+"""Jobs on the stream of arriving CSV exports. Every file is handled alone, so they keep no state."""
+
+from datetime import timedelta
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from bannerlake.functions.measures import total
+from bannerlake.functions.money import EXACT_MONEY
+from bannerlake.functions.times import seconds_between
+from bannerlake.operators.cleaning import usable_records
+from bannerlake.operators.joins import union_all
+from bannerlake.sinks.day_tables import BatchLog
+from bannerlake.sources.exports import body_records, feed_records, inspect_headers
+from bannerlake.streaming.job import StreamJob
+from bannerlake.tables import IMPRESSIONS, MONEY, TABLES, Table
+from bannerlake.workspace import concurrently
+
+LATE_AFTER = timedelta(hours=24)
+
+
+def _record_schema(table: Table) -> StructType:
+    """Typed records, their money not yet rounded, with the file they came in."""
+    schema = StructType().add("file_id", "long").add("received_at", "timestamp_ntz")
+    for field in table.fields:
+        schema.add(field.name, EXACT_MONEY if field.form is MONEY else field.form.stored_type)
+    return schema
+
+
+def _typed_records(inspected: DataFrame, table: Table) -> DataFrame:
+    return usable_records(feed_records(inspected, table, "file_id", "received_at"), table)
+
+
+class ExportIngest(StreamJob):
+    """Appends each accepted file's records to its feed's staging table, sets refused files aside whole, and logs both."""
+
+    @cached_property
+    def staging(self) -> dict[str, BatchLog]:
+        return {table.name: BatchLog(self.spark, f"{self.location}/staging/{table.name}", _record_schema(table)) for table in TABLES}
+
+    @cached_property
+    def refused(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.location}/refused", "file_id long, file_name string, received_at timestamp_ntz, content string, reason string")
+
+    @cached_property
+    def intake(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.location}/intake", "file_id long, table_name string, accepted boolean, records long, records_kept long")
+
+    def prepare(self, files: DataFrame) -> DataFrame:
+        return inspect_headers(files)
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        files = batch.persist()
+        try:
+            outputs = [(self.staging[table.name], _typed_records(files, table)) for table in TABLES]
+            outputs.append((self.refused, files.where(~F.col("accepted"))))
+            concurrently(self.spark, lambda output: output[0].append(batch_id, output[1]), outputs)
+            staged = union_all(table.batch(batch_id).select("file_id") for table in self.staging.values())
+            kept = staged.groupBy("file_id").agg(F.count("*").alias("records_kept"))
+            received = files.select("file_id", "table_name", "accepted", F.array_size(body_records()).cast("long").alias("records"))
+            self.intake.append(batch_id, received.join(kept, "file_id", "left").fillna(0, ["records_kept"]))
+        finally:
+            files.unpersist()
+
+
+class LateImpressions(StreamJob):
+    """Routes impressions that arrived within a day to `timely` and all others to `delayed`, and counts them."""
+
+    @cached_property
+    def timely(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.location}/timely", _record_schema(IMPRESSIONS))
+
+    @cached_property
+    def delayed(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.location}/delayed", _record_schema(IMPRESSIONS))
+
+    @cached_property
+    def _counts(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.location}/counts", "received_day date, on_time long, late long, untimed long, max_delay_seconds long")
+
+    @staticmethod
+    def _by_day(counts: DataFrame) -> DataFrame:
+        sums = [total(name).alias(name) for name in ("on_time", "late", "untimed")]
+        return counts.groupBy("received_day").agg(*sums, F.max("max_delay_seconds").alias("max_delay_seconds"))
+
+    def prepare(self, files: DataFrame) -> DataFrame:
+        return _typed_records(inspect_headers(files), IMPRESSIONS)
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        received, happened = F.col("received_at"), F.col("event_timestamp")
+        on_time = F.coalesce(received <= happened + F.lit(LATE_AFTER), F.lit(False))
+        kinds = {"on_time": on_time, "late": happened.isNotNull() & ~on_time, "untimed": happened.isNull()}
+        records = batch.persist()
+        try:
+            self.timely.append(batch_id, records.where(on_time))
+            self.delayed.append(batch_id, records.where(~on_time))
+            marks = {name: kind.cast("long") for name, kind in kinds.items()}
+            marks |= {"received_day": received.cast("date"), "max_delay_seconds": seconds_between(happened, received)}
+            self._counts.append(batch_id, self._by_day(records.withColumns(marks)))
+        finally:
+            records.unpersist()
+
+    def monitor(self) -> DataFrame:
+        """The counts and the longest delay for each day of arrival."""
+        return self._by_day(self._counts.read())
+
+
+def stream_export_ingest(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Take in each export exactly once, and return the intake log with every file's verdict and record counts."""
+    job = ExportIngest(spark, location)
+    job.catch_up(job.exports(folder))
+    return job.intake.read()
+
+
+def stream_late_impressions(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Split exported impressions into timely ones and the rest, and return their numbers by day of arrival."""
+    job = LateImpressions(spark, location)
+    job.catch_up(job.exports(folder))
+    return job.monitor()
