@@ -23,19 +23,23 @@ def records(content: Column) -> Column:
     return F.regexp_extract_all(without_byte_order_mark(content), F.lit(_RECORD), 0)
 
 
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)
+
+
 def fields(record: Column) -> Column:
-    """The fields of a record as written, quotes included."""
+    """The unquoted fields of a record. Most records have no quotes and are simply split."""
     quoted = F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ";"))
+    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(record, ";"))
 
 
-def field_value(field: Column) -> Column:
-    """The text that a written field stands for; null if it is empty, quoted or not."""
-    unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"') & field.endswith('"'), unquoted).otherwise(field))
+def value_at(record_fields: Column, position: Column) -> Column:
+    """The field at a `position` from 0; null if it is empty or the record has no such position."""
+    return F.nullif(F.get(record_fields, position), F.lit(""))
 
 
 def header(content: Column) -> Column:
-    """The values of a file's first record; none for an empty file."""
+    """The fields of a file's first record; none for an empty file."""
     first = F.regexp_extract(without_byte_order_mark(content), _RECORD, 0)
-    return F.when(first != "", F.transform(fields(first), field_value)).otherwise(F.array())
+    return F.when(first != "", fields(first)).otherwise(F.array())

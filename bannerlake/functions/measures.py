@@ -19,6 +19,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def totals(*names: str) -> list[Column]:
+    """The `total` of each named column, under the column's own name."""
+    return [total(name).alias(name) for name in names]
+
+
 def impressions() -> Column:
     """The number of rows in a group of impressions."""
     return F.count("*").alias("impressions")

@@ -4,10 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from bannerlake.functions.money import EXACT_MONEY, LARGEST_AMOUNT
-from bannerlake.functions.times import epoch
+from bannerlake.functions.times import utc_time
 
 _YEAR = r"(?!0000)\d{4}"
-_LOCAL_TIME = rf"^\s*{_YEAR}(?:-[-\d T:.]*+)?\s*\z"
+_LOCAL_TIME = rf"^\s*{_YEAR}(?:-[-\d]*+(?:[ T][\d:.]++)?)?\s*\z"
 _ZONED_TIME = rf"^\s*{_YEAR}-[-\d]+[ T][\d:.]+\s*[-+A-Za-z]"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _DOTTED_DATE = rf"^(\d\d)\.(\d\d)\.({_YEAR})\z"
@@ -17,10 +17,8 @@ def parse_time(text: Column) -> Column:
     """Read `yyyy-M-d H:m:s`, which may stop after any field, as a UTC time with any offset applied."""
     # Nearly all values are too short to hold an offset, which spares them the patterns.
     short = (F.octet_length(text) <= 19) & (F.substring(text, 5, 1) == "-") & (text >= "0001") & ~text.contains("Z")
-    instant = F.unix_micros(text.try_cast("timestamp_ltz"))
-    return F.when(short | text.rlike(_LOCAL_TIME), text.try_cast("timestamp_ntz")).when(
-        text.rlike(_ZONED_TIME), F.timestamp_add("MICROSECOND", instant, epoch())
-    )
+    as_written, shifted = text.try_cast("timestamp_ntz"), utc_time(text.try_cast("timestamp_ltz"))
+    return F.when(short | text.rlike(_LOCAL_TIME), as_written).when(text.rlike(_ZONED_TIME), shifted)
 
 
 def parse_day(text: Column) -> Column:

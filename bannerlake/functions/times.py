@@ -16,6 +16,11 @@ def epoch() -> Column:
     return moment(date(1970, 1, 1))
 
 
+def utc_time(instant: Column) -> Column:
+    """What a UTC clock shows at a zoned instant."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch())
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Whole seconds from `earlier` to `later`, rounded down also when negative."""
     return F.floor((later - earlier).cast("decimal(18,6)")).cast("long")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from bannerlake.defaults import ATTRIBUTION_PERIOD
 from bannerlake.functions import measures
 from bannerlake.functions.money import to_cents
+from bannerlake.operators.attribution import with_last_click
 from bannerlake.plans.loaded import Loaded, Source
-from bannerlake.reports.attribution import with_last_click
 from bannerlake.workspace import checkpoint, checkpoint_measured
 
 ELASTICITIES = [step / 20 for step in range(2, 20)]
@@ -27,23 +27,26 @@ def fit_response_curves(daily: DataFrame) -> DataFrame:
     is a Poisson regression, and both of its parameters are drawn towards those of all campaigns
     together. `current_installs` is the fitted yield of an average day.
     """
-    elasticity, installs = F.col("elasticity"), F.col("installs")
+    elasticity, shown, installs = F.col("elasticity"), F.col("impressions"), F.col("installs")
+    # The log-likelihood of an elasticity when the scale is the best for it.
+    fit = F.sum(installs * elasticity * F.log(shown)) - F.sum(installs) * F.log(F.sum(F.pow(shown, elasticity)))
     trials = checkpoint(
         daily.withColumn("elasticity", F.explode(F.lit(ELASTICITIES)))
         .groupBy("campaign_id", "elasticity")
-        .agg(
-            F.count("*").alias("days"),
-            F.sum("impressions").alias("impressions"),
-            F.sum(installs).alias("installs"),
-            (F.sum(installs * elasticity * F.log("impressions")) - F.sum(installs) * F.log(F.sum(F.pow("impressions", elasticity)))).alias("fit"),
-        )
+        .agg(F.count("*").alias("days"), *measures.totals("impressions", "installs"), fit.alias("fit"))
+    )
+    common_elasticity, common_yield = (
+        trials.groupBy("elasticity")
+        .agg(*measures.totals("fit", "impressions", "installs"))
+        .agg(F.max_by(elasticity, F.struct("fit", -elasticity)), F.max((installs + 1) / shown))
+        .first()
     )
-    pooled = trials.groupBy("elasticity").agg(F.sum("fit").alias("fit"), ((F.sum(installs) + 1) / F.sum("impressions")).alias("yield"))
-    common_elasticity, common_yield = pooled.agg(F.max_by(elasticity, F.struct("fit", -elasticity)), F.max("yield")).first()
     posterior = F.col("fit") - F.pow((elasticity - common_elasticity) / ELASTICITY_SPREAD, 2) / 2
-    expected = F.col("impressions") * common_yield
+    expected = shown * common_yield
     per_day = expected * (installs + PRIOR_INSTALLS) / (expected + PRIOR_INSTALLS) / F.col("days")
-    return trials.groupBy("campaign_id").agg(F.max_by(elasticity, posterior).alias("elasticity"), F.max(per_day).alias("current_installs"))
+    return trials.groupBy("campaign_id").agg(
+        F.max_by(elasticity, posterior).alias("elasticity"), F.max(per_day).alias("current_installs")
+    )
 
 
 def allocate(curves: DataFrame, largest_change: float) -> DataFrame:
@@ -58,7 +61,9 @@ def allocate(curves: DataFrame, largest_change: float) -> DataFrame:
     def budget_at(log_return: Column | float) -> Column:
         return budget * F.exp(F.least(F.greatest((log_marginal - log_return) / (1 - elasticity), -reach), reach))
 
-    curves, known = checkpoint_measured(curves, total=F.sum(budget), low=F.min(log_marginal - reach), high=F.max(log_marginal + reach))
+    curves, known = checkpoint_measured(
+        curves, total=F.sum(budget), low=F.min(log_marginal - reach), high=F.max(log_marginal + reach)
+    )
     if not known["total"] or largest_change <= 1:
         return curves.withColumn("proposed_budget", budget)
     low, high = known["low"], known["high"]
@@ -73,32 +78,39 @@ def allocate(curves: DataFrame, largest_change: float) -> DataFrame:
     return curves.withColumn("proposed_budget", (1 - blend) * budget_at(low) + blend * budget_at(high))
 
 
-def budget_reallocation(spark: SparkSession, source: Source, largest_change: float = 2.0) -> DataFrame:
-    """Propose daily budgets with the same total that would gain the most last-click installs.
-
-    One row per delivered campaign with a positive budget: its `elasticity`, `current_budget` and
-    `proposed_budget`, and the `current_installs` and `expected_installs` of a day. A curve is only
-    trusted near the spend that was seen, so no budget moves by more than the factor `largest_change`.
-    """
-    loaded = Loaded(spark, source)
+def _paid_days(loaded: Loaded, campaigns: DataFrame) -> DataFrame:
+    """Each campaign's `impressions` by day, and the `installs` earned by that day's clicks."""
     day, start, end = F.col("event_day"), F.col("start_date"), F.col("end_date")
-    campaigns = loaded.campaigns().withColumn("current_budget", to_cents(F.col("daily_budget")).cast("double")).where(F.col("current_budget") > 0)
     earned = (
         with_last_click(loaded.distinct_installs(), loaded.clicks("campaign_id"), ATTRIBUTION_PERIOD)
         .groupBy("campaign_id", measures.event_day("click_timestamp"))
         .agg(F.count("*").alias("installs"))
     )
     # Strays outside a sound flight were not paid for by the budget.
-    is_paid_day = F.when(start <= end, day.between(start, end)).otherwise(True)
-    daily = (
+    is_paid = F.when(start <= end, day.between(start, end)).otherwise(True)
+    return (
         loaded.campaign_impressions(timed=True)
         .groupBy("campaign_id", measures.event_day())
         .agg(measures.impressions())
         .join(campaigns, "campaign_id")
-        .where(is_paid_day)
+        .where(is_paid)
         .join(earned, ["campaign_id", "event_day"], "left")
         .fillna(0, ["installs"])
     )
-    plan = allocate(fit_response_curves(daily).join(campaigns, "campaign_id"), largest_change)
-    expected = F.col("current_installs") * F.pow(F.col("proposed_budget") / F.col("current_budget"), "elasticity")
-    return plan.select("campaign_id", "elasticity", "current_budget", "proposed_budget", "current_installs", expected.alias("expected_installs"))
+
+
+def budget_reallocation(spark: SparkSession, source: Source, largest_change: float = 2.0) -> DataFrame:
+    """Propose daily budgets with the same total that would gain the most last-click installs.
+
+    One row per delivered campaign with a positive budget: its `elasticity`, `current_budget` and
+    `proposed_budget`, and the `current_installs` and `expected_installs` of a day. A curve is only
+    trusted near the spend that was seen, so no budget moves by more than the factor `largest_change`.
+    """
+    loaded, current = Loaded(spark, source), F.col("current_budget")
+    priced = loaded.campaigns().withColumn("current_budget", to_cents(F.col("daily_budget")).cast("double"))
+    campaigns = checkpoint(priced.where(current > 0))
+    curves = fit_response_curves(_paid_days(loaded, campaigns)).join(campaigns, "campaign_id")
+    expected = F.col("current_installs") * F.pow(F.col("proposed_budget") / current, "elasticity")
+    return allocate(curves, largest_change).select(
+        "campaign_id", "elasticity", current, "proposed_budget", "current_installs", expected.alias("expected_installs")
+    )

@@ -18,8 +18,8 @@ PRIOR_PRECISION = 8.0
 LEAST_PROBABILITY = 1e-6
 
 
-def fit_classifier(examples: DataFrame, label: str, features: Sequence[str], path: str) -> None:
-    """Learn a boolean `label` from numeric and text `features`, and store the model at `path`.
+def fit_classifier(examples: DataFrame, label: str, features: Sequence[str], path: str) -> PipelineModel:
+    """Learn a boolean `label` from numeric and text `features`; store the model at `path` and return it.
 
     Text is hashed, so the model has a fixed size, needs no vocabulary and accepts null or unseen
     values. One blank example of each class acts as a prior, and lets a history without both be fitted.
@@ -28,11 +28,15 @@ def fit_classifier(examples: DataFrame, label: str, features: Sequence[str], pat
     labelled = union_all([examples.select(F.col(label).cast("double").alias("label"), *features), prior])
     labelled, measured = checkpoint_measured(labelled, examples=F.count("*"))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    regression = LogisticRegression(regParam=PRIOR_PRECISION / measured["examples"], standardization=False, maxIter=50, tol=1e-5)
+    penalty = PRIOR_PRECISION / measured["examples"]
+    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=50, tol=1e-5)
     Pipeline(stages=[hasher, regression]).fit(labelled).save(path)
+    # The fitted object holds on to its training session, which cannot be sent to executors. The stored one does not.
+    return PipelineModel.load(path)
 
 
-def with_probability(rows: DataFrame, path: str) -> DataFrame:
-    """Add the `probability` of the model stored at `path`, which lies strictly between 0 and 1."""
-    chance = F.least(F.greatest(vector_to_array("probability")[1], F.lit(LEAST_PROBABILITY)), F.lit(1 - LEAST_PROBABILITY))
-    return PipelineModel.load(path).transform(rows).select(*rows.columns, chance.alias("probability"))
+def with_probability(rows: DataFrame, classifier: PipelineModel) -> DataFrame:
+    """Add the classifier's `probability`, which lies strictly between 0 and 1."""
+    chance = vector_to_array("probability")[1]
+    bounded = F.least(F.greatest(chance, F.lit(LEAST_PROBABILITY)), F.lit(1 - LEAST_PROBABILITY))
+    return classifier.transform(rows).select(*rows.columns, bounded.alias("probability"))

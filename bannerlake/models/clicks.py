@@ -1,12 +1,14 @@
 """The chance that an impression is clicked."""
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannerlake.defaults import MODEL_CUTOFF
-from bannerlake.functions.measures import is_click, total
+from bannerlake.functions.measures import is_click
 from bannerlake.functions.times import moment
 from bannerlake.models.classifier import fit_classifier, with_probability
 from bannerlake.operators.dedup import keep_best
@@ -17,9 +19,10 @@ from bannerlake.workspace import concurrently, new_folder, save
 
 LEARNING_PERIOD = timedelta(days=21)
 # A click record is believed once it rests on more expected clicks than this.
-PRIOR_CLICKS = {"user_id": 3.0, "banner_id": 8.0, "campaign_id": 20.0}
+PRIOR_CLICKS = {"campaign_id": 20.0, "banner_id": 8.0, "user_id": 3.0}
 
-_FEATURES = ("placement", "device_type", "creative_type", "size", "segment", "tariff", "on_target", *(f"{key}_lift" for key in PRIOR_CLICKS))
+_CONTEXT = ("placement", "device_type", "creative_type", "size", "segment", "tariff", "on_target")
+_FEATURES = (*_CONTEXT, *(f"{key}_lift" for key in PRIOR_CLICKS))
 
 
 def served_impressions(loaded: Loaded) -> DataFrame:
@@ -28,67 +31,82 @@ def served_impressions(loaded: Loaded) -> DataFrame:
     The context is that of the least copy whatever its flag. Preferring the clicked copy, as a load
     does, would let the label leak into the features.
     """
-    copies = loaded.records(IMPRESSIONS, timed=True).select(*IMPRESSIONS.repeat_key, "campaign_id", "placement", "device_type", "is_clicked")
+    columns = (*IMPRESSIONS.repeat_key, "campaign_id", "placement", "device_type", "is_clicked")
+    copies = loaded.records(IMPRESSIONS, timed=True).select(*columns)
     return keep_best(copies, IMPRESSIONS.repeat_key, clicked=F.bool_or(is_click())).drop("is_clicked")
 
 
-def _lifts(history: DataFrame, period: str) -> list[Lookup]:
-    """For users, banners and campaigns, the log of their clicks over those expected, shrunk towards 0."""
-    shown, clicked = F.col(period)["shown"], F.col(period)["clicked"]
-    rate = history.where(F.col("key") == "campaign_id").agg((total(clicked) + 1) / (total(shown) + 2)).first()[0]
+def _click_records(impressions: DataFrame, periods: dict[str, Column]) -> dict[str, DataFrame]:
+    """For campaigns, banners and users, the log of their clicks over those expected in each period, shrunk to 0."""
+    clicks = {period: F.count_if(within & F.col("clicked")) for period, within in periods.items()}
+    shown = {period: F.count_if(within) for period, within in periods.items()}
+    rates = impressions.agg(*(((clicks[period] + 1) / (shown[period] + 2)).alias(period) for period in periods)).first()
 
-    def lookup(key: str) -> Lookup:
-        lift = F.log((clicked + PRIOR_CLICKS[key]) / (shown * rate + PRIOR_CLICKS[key]))
-        return Lookup(history.where(F.col("key") == key).select(F.col("id").alias(key), lift.alias(f"{key}_lift")), key)
+    def lift(key: str, period: str) -> Column:
+        prior = PRIOR_CLICKS[key]
+        return F.log((clicks[period] + prior) / (shown[period] * rates[period] + prior)).alias(f"{key}_{period}_lift")
 
-    return concurrently(history.sparkSession, lookup, PRIOR_CLICKS)
+    return {key: impressions.groupBy(key).agg(*(lift(key, period) for period in periods)) for key in PRIOR_CLICKS}
 
 
-class ClickModel:
-    """A model stored at `path`: a Spark ML pipeline, and the click history of each user, banner and campaign."""
+def _with_features(impressions: DataFrame, knowledge: list[Lookup], period: str) -> DataFrame:
+    for lookup in knowledge:
+        impressions = lookup.attach(impressions, "left")
+    with_lifts = impressions.withColumnsRenamed({f"{key}_{period}_lift": f"{key}_lift" for key in PRIOR_CLICKS})
+    return with_lifts.withColumn("on_target", F.col("segment") == F.col("target_audience_segment"))
+
 
-    def __init__(self, path: str, banners: DataFrame, profiles: DataFrame):
-        self.path = path
-        self._dimensions = [
-            Lookup(banners.select("banner_id", "creative_type", "size", "target_audience_segment"), "banner_id"),
-            Lookup(profiles.select("user_id", "segment", "tariff"), "user_id"),
-        ]
+@dataclass(frozen=True)
+class ClickModel:
+    """A Spark ML classifier, and what it knows of each campaign, banner and user: attributes and click record."""
 
-    def _with_features(self, impressions: DataFrame, lifts: list[Lookup]) -> DataFrame:
-        for lookup in (*self._dimensions, *lifts):
-            impressions = lookup.attach(impressions, "left")
-        return impressions.withColumn("on_target", F.col("segment") == F.col("target_audience_segment"))
+    classifier: PipelineModel
+    knowledge: list[Lookup]
 
-    def train(self, impressions: DataFrame, cutoff: date) -> None:
-        """Learn from the impressions before `cutoff` and store the result.
+    @classmethod
+    def train(
+        cls, impressions: DataFrame, banners: DataFrame, profiles: DataFrame, cutoff: date, path: str
+    ) -> "ClickModel":
+        """Learn from those of the `served_impressions` that lie before `cutoff`, and store the model at `path`.
 
-        Weights are fitted on the last weeks against the history before them, because a history that
-        included the very impression would seem more telling than it is.
+        Weights are fitted on the last weeks against the click records of the time before them,
+        because a record that included the very impression would seem more telling than it is.
         """
         time = F.col("event_timestamp")
-        is_early = time < moment(cutoff - LEARNING_PERIOD)
-        known = impressions.where(time < moment(cutoff))
-        tallies = [
-            F.struct(F.count_if(within).alias("shown"), F.count_if(within & F.col("clicked")).alias("clicked")).alias(period)
-            for period, within in (("early", is_early), ("whole", F.lit(True)))
-        ]
-        by_key = known.unpivot(["event_timestamp", "clicked"], list(PRIOR_CLICKS), "key", "id")
-        history = save(by_key.groupBy("key", "id").agg(*tallies), f"{self.path}/history")
-        examples = self._with_features(known.where(~is_early), _lifts(history, "early"))
-        fit_classifier(examples, "clicked", _FEATURES, f"{self.path}/pipeline")
+        known, is_early = impressions.where(time < moment(cutoff)), time < moment(cutoff - LEARNING_PERIOD)
+        tables = _click_records(known, {"early": is_early, "whole": F.lit(True)})
+        attributes = {
+            "banner_id": banners.select("banner_id", "creative_type", "size", "target_audience_segment"),
+            "user_id": profiles.select("user_id", "segment", "tariff"),
+        }
+        tables |= {key: tables[key].join(described, key, "full") for key, described in attributes.items()}
+
+        def stored(key: str) -> Lookup:
+            return Lookup(save(tables[key], f"{path}/by_{key}"), key)
+
+        knowledge = concurrently(impressions.sparkSession, stored, tables)
+        examples = _with_features(known.where(~is_early), knowledge, "early")
+        return cls(fit_classifier(examples, "clicked", _FEATURES, f"{path}/classifier"), knowledge)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ClickModel":
+        """The model stored at `path`."""
+        knowledge = [Lookup(spark.read.parquet(f"{path}/by_{key}"), key) for key in PRIOR_CLICKS]
+        return cls(PipelineModel.load(f"{path}/classifier"), knowledge)
 
     def score(self, impressions: DataFrame) -> DataFrame:
-        """Add the stored model's `probability` to impressions."""
-        history = impressions.sparkSession.read.parquet(f"{self.path}/history")
-        rows = self._with_features(impressions, _lifts(history, "whole"))
-        return with_probability(rows, f"{self.path}/pipeline").select(*impressions.columns, "probability")
+        """Add the `probability` of a click to impressions."""
+        rows = _with_features(impressions, self.knowledge, "whole")
+        return with_probability(rows, self.classifier).select(*impressions.columns, "probability")
 
 
-def click_probability_model(spark: SparkSession, source: Source, cutoff: date = MODEL_CUTOFF, model_path: str | None = None) -> DataFrame:
-    """Train and store a click model on impressions before `cutoff`, and score those from then on beside their true label."""
+def click_probability_model(
+    spark: SparkSession, source: Source, cutoff: date = MODEL_CUTOFF, model_path: str | None = None
+) -> DataFrame:
+    """Train and store a click model on impressions before `cutoff`, and score the later ones beside their label."""
     loaded = Loaded(spark, source)
-    impressions = served_impressions(loaded)
-    model = ClickModel(model_path or new_folder(spark, "click-model"), loaded.banners(), loaded.profiles())
-    model.train(impressions, cutoff)
+    impressions = save(served_impressions(loaded), new_folder(spark, "served-impressions"))
+    model_path = model_path or new_folder(spark, "click-model")
+    model = ClickModel.train(impressions, loaded.banners(), loaded.profiles(), cutoff, model_path)
     scored = model.score(impressions.where(F.col("event_timestamp") >= moment(cutoff)))
     return scored.select("banner_id", "user_id", "event_timestamp", "clicked", "probability")

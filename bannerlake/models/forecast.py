@@ -12,14 +12,17 @@ from bannerlake.workspace import checkpoint
 HOURS_PER_WEEK = 168
 
 
-def hourly_traffic_forecast(spark: SparkSession, source: Source, week_start: date = date(2024, 5, 25), history_weeks: int = 12) -> DataFrame:
+def hourly_traffic_forecast(
+    spark: SparkSession, source: Source, week_start: date = date(2024, 5, 25), history_weeks: int = 12
+) -> DataFrame:
     """Forecast each hour's impressions in the week from `week_start` from the weeks before, beside the actual count.
 
     The week's total continues the straight-line trend of the weeks that had traffic. It is shared
     out by each weekday's and each clock hour's part of the past traffic.
     """
     time, hour = F.col("event_timestamp"), F.col("hour_no")
-    in_scope = (time >= moment(week_start - timedelta(weeks=history_weeks))) & (time < moment(week_start + timedelta(weeks=1)))
+    since, until = week_start - timedelta(weeks=history_weeks), week_start + timedelta(weeks=1)
+    in_scope = (time >= moment(since)) & (time < moment(until))
     hourly = checkpoint(
         Loaded(spark, source)
         .impressions(only=lambda copies: copies.where(in_scope))

@@ -5,6 +5,8 @@ see more banners, and a late viewer must have gone without converting until then
 time before converting is split into time just after seeing the campaign and all other time. Users
 of the same segment and activity, in the same week, give the rate to expect without the campaign.
 This is an observational estimate, and cannot allow for differences that the feeds do not record.
+
+Times in this module are seconds since the start of the study.
 """
 
 from datetime import date, timedelta
@@ -20,53 +22,37 @@ from bannerlake.operators.joins import union_all
 from bannerlake.plans.loaded import Loaded, Source
 from bannerlake.workspace import checkpoint
 
-_WEEK = int(timedelta(weeks=1).total_seconds())
+_DAY = 24 * 60 * 60
+_WEEK = 7 * _DAY
 _STRATUM = ["outcome", "segment", "activity", "week_no"]
 
 
-def _weekly_tally(spells: DataFrame, *key: str) -> DataFrame:
-    """Cut spells, from second `since` up to `until`, at week boundaries; total their `seconds` and `conversions` by stratum."""
-    since, until, week = F.col("since"), F.col("until"), F.col("week_no")
-    begins, ends = F.greatest(since, week * _WEEK), F.least(until, (week + 1) * _WEEK)
-    return (
-        spells.where(since < until)
-        .withColumn("week_no", F.explode(F.sequence(F.floor(since / _WEEK), F.floor((until - 1) / _WEEK))))
-        .groupBy(*key, *_STRATUM)
-        .agg(F.sum(ends - begins).alias("seconds"), F.count_if(F.col("converted_at").between(begins, ends - 1)).alias("conversions"))
-    )
+def _second(start: date, time: str) -> Column:
+    return seconds_between(moment(start), F.col(time))
 
 
-def campaign_incremental_lift(
-    spark: SparkSession,
-    source: Source,
-    end: date = RUN_DATE,
-    weeks: int = 13,
-    period: timedelta = ATTRIBUTION_PERIOD,
-) -> DataFrame:
-    """Estimate the first installs and first orders that each campaign caused in the `weeks` before `end`.
-
-    One row per `campaign_id` and `outcome`: the `exposed_days` that users spent within `period` of
-    seeing it, the conversions `observed` in that time, those `expected` anyway, the `incremental`
-    difference and its `standard_error`. Exposure with nobody to compare it to counts as no effect.
-    """
-    loaded = Loaded(spark, source)
-
-    def second(time: str) -> Column:
-        return seconds_between(moment(end - timedelta(weeks=weeks)), F.col(time))
-
-    views = checkpoint(
+def _daily_views(loaded: Loaded, start: date, weeks: int) -> DataFrame:
+    """When each user first saw each campaign on each day of the study, as `since`."""
+    shown_at = _second(start, "event_timestamp")
+    return (
         loaded.campaign_impressions(timed=True)
-        .where(second("event_timestamp").between(0, weeks * _WEEK - 1))
         .groupBy("user_id", "campaign_id", event_day())
-        .agg(F.min(second("event_timestamp")).alias("since"))
+        .agg(F.min(shown_at).alias("since"))
+        .where(F.col("since").between(0, weeks * _WEEK - 1))
+        .drop("event_day")
     )
+
+
+def _users_at_risk(loaded: Loaded, views: DataFrame, start: date, weeks: int) -> DataFrame:
+    """Each user and `outcome`, with their stratum, when they converted, and `until` when they could."""
+    ordered_at = F.when(has_label(F.col("actions"), FIRST_ORDER), _second(start, "session_start"))
     facts = [
         views.select("user_id", "since"),
         loaded.profiles().select("user_id", "segment"),
-        loaded.installs().select("user_id", second("install_timestamp").alias("install")),
-        loaded.actions().select("user_id", F.when(has_label(F.col("actions"), FIRST_ORDER), second("session_start")).alias("first_order")),
+        loaded.installs().select("user_id", _second(start, "install_timestamp").alias("install")),
+        loaded.actions().select("user_id", ordered_at.alias("first_order")),
     ]
-    users = checkpoint(
+    return (
         union_all(facts)
         .groupBy("user_id")
         .agg(
@@ -76,20 +62,33 @@ def campaign_incremental_lift(
             F.min("first_order").alias("first_order"),
         )
         .unpivot(["user_id", "segment", "activity"], ["install", "first_order"], "outcome", "converted_at")
-        .withColumn("at_risk_until", F.least(F.col("converted_at") + 1, F.lit(weeks * _WEEK)))
+        .withColumn("until", F.least(F.col("converted_at") + 1, F.lit(weeks * _WEEK)))
     )
-    everyone = _weekly_tally(users.withColumns({"since": F.lit(0), "until": F.col("at_risk_until")}))
-    next_view = F.lead("since").over(Window.partitionBy("user_id", "campaign_id").orderBy("since"))
-    spells = views.withColumn("until", F.least(next_view, F.col("since") + int(period.total_seconds())))
-    exposed = _weekly_tally(spells.join(users, "user_id").withColumn("until", F.least("until", "at_risk_until")), "campaign_id")
 
+
+def _weekly_tally(spells: DataFrame, *key: str) -> DataFrame:
+    """Cut spells, from `since` up to `until`, at week boundaries; sum their `seconds` and `conversions` by stratum."""
+    since, until, week = F.col("since"), F.col("until"), F.col("week_no")
+    begins, ends = F.greatest(since, week * _WEEK), F.least(until, (week + 1) * _WEEK)
+    converts = F.col("converted_at").between(begins, ends - 1)
+    return (
+        spells.where(since < until)
+        .withColumn("week_no", F.explode(F.sequence(F.floor(since / _WEEK), F.floor((until - 1) / _WEEK))))
+        .groupBy(*key, *_STRATUM)
+        .agg(F.sum(ends - begins).alias("seconds"), F.count_if(converts).alias("conversions"))
+    )
+
+
+def _standardised(exposed: DataFrame, everyone: DataFrame) -> DataFrame:
+    """Set each campaign's conversions against those that the rest of each stratum makes in as much time."""
     observed, others = F.col("conversions"), F.col("all_conversions") - F.col("conversions")
     weight = F.try_divide("seconds", F.col("all_seconds") - F.col("seconds"))
+    strata = everyone.withColumnsRenamed({"seconds": "all_seconds", "conversions": "all_conversions"})
     return (
-        exposed.join(everyone.withColumnsRenamed({"seconds": "all_seconds", "conversions": "all_conversions"}), _STRATUM)
+        exposed.join(strata, _STRATUM)
         .groupBy("campaign_id", "outcome")
         .agg(
-            (F.sum("seconds") / timedelta(days=1).total_seconds()).alias("exposed_days"),
+            (F.sum("seconds") / _DAY).alias("exposed_days"),
             F.sum(observed).alias("observed"),
             F.sum(F.coalesce(others * weight, observed)).alias("expected"),
             total(others * weight * weight).alias("variance"),
@@ -98,3 +97,28 @@ def campaign_incremental_lift(
         .withColumn("standard_error", F.sqrt(F.greatest("observed", "expected") + F.col("variance")))
         .drop("variance")
     )
+
+
+def campaign_incremental_lift(
+    spark: SparkSession,
+    source: Source,
+    run_date: date = RUN_DATE,
+    weeks: int = 13,
+    period: timedelta = ATTRIBUTION_PERIOD,
+) -> DataFrame:
+    """Estimate the first installs and first orders that each campaign caused in the `weeks` before `run_date`.
+
+    One row per `campaign_id` and `outcome`: the `exposed_days` that users spent within `period` of
+    seeing it, the conversions `observed` in that time, those `expected` anyway, the `incremental`
+    difference and its `standard_error`. Exposure with nobody to compare it to counts as no effect.
+    """
+    loaded, start = Loaded(spark, source), run_date - timedelta(weeks=weeks)
+    views = checkpoint(_daily_views(loaded, start, weeks))
+    users = checkpoint(_users_at_risk(loaded, views, start, weeks))
+    next_view = F.lead("since").over(Window.partitionBy("user_id", "campaign_id").orderBy("since"))
+    exposures = (
+        views.withColumn("fades", F.least(next_view, F.col("since") + int(period.total_seconds())))
+        .join(users, "user_id")
+        .withColumn("until", F.least("until", "fades"))
+    )
+    return _standardised(_weekly_tally(exposures, "campaign_id"), _weekly_tally(users.withColumn("since", F.lit(0))))

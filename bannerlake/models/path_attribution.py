@@ -8,7 +8,7 @@ from bannerlake.operators.joins import Lookup, union_all
 from bannerlake.operators.markov import shares_through
 from bannerlake.operators.timeline import with_previous
 from bannerlake.plans.loaded import Loaded, Source
-from bannerlake.workspace import checkpoint, checkpoint_measured
+from bannerlake.workspace import checkpoint_measured
 
 # Campaign states carry a prefix, so that no campaign id can be mistaken for one of the other two.
 _START, _INSTALLED, _CAMPAIGN = "start", "installed", "campaign "
@@ -16,12 +16,13 @@ NEGLIGIBLE_EFFECT = 1e-9
 
 
 def _path_events(loaded: Loaded) -> DataFrame:
-    """Each user's campaign impressions up to their first install, and that install."""
+    """Each user's campaign impressions up to their first install, and that install, as the `target` of a step."""
     installs = Lookup(loaded.first_installs(), "user_id")
     shown_at, installed_at = F.col("event_timestamp"), F.col("install_timestamp")
 
     def before_install(copies: DataFrame) -> DataFrame:
-        return installs.attach(copies, "left").where(installed_at.isNull() | (shown_at <= installed_at)).select(*copies.columns)
+        in_time = installed_at.isNull() | (shown_at <= installed_at)
+        return installs.attach(copies, "left").where(in_time).select(*copies.columns)
 
     touches = loaded.campaign_impressions(timed=True, only=before_install)
     return union_all(
@@ -32,31 +33,42 @@ def _path_events(loaded: Loaded) -> DataFrame:
     )
 
 
-def markov_attribution(spark: SparkSession, source: Source) -> DataFrame:
-    """Share installs among campaigns by how far the chance of an install falls when each is taken out of users' paths.
-
-    The paths are reduced to counts of steps between campaigns, which define a first-order chain.
-    """
-    events, target = _path_events(Loaded(spark, source)), F.col("target")
+def _step_counts(events: DataFrame) -> DataFrame:
+    """The `steps` from each `source` to each `target`. An install with no impression before it is on no path."""
+    marked = events.withColumn("is_install", F.col("target") == _INSTALLED)
     order = ["event_timestamp", "is_install", F.asc_nulls_last("banner_id")]
-    step_counts = (
-        with_previous(events.withColumn("is_install", target == _INSTALLED), ["user_id"], order, "target", "source")
+    return (
+        with_previous(marked, ["user_id"], order, "target", "source")
         .where(F.col("source").isNotNull() | ~F.col("is_install"))
         .groupBy(F.coalesce("source", F.lit(_START)).alias("source"), "target")
         .agg(F.count("*").alias("steps"))
     )
-    path_counts = events.groupBy("target").agg(F.count_distinct("user_id").alias("paths"))
-    # Computing both counts in one job lets them share the deduplicated impressions.
-    counts = checkpoint(union_all([step_counts, path_counts]))
-    steps = counts.where(F.col("steps").isNotNull())
-    all_paths, installed_paths = steps.agg(*(total(F.when(end, F.col("steps"))) for end in (F.col("source") == _START, target == _INSTALLED))).first()
 
+
+def _chances(steps: DataFrame, all_paths: int) -> DataFrame:
     # Every arrival at a campaign is followed by one step, if only to the end of a lost path.
-    departures = steps.groupBy(target.alias("source")).agg(F.sum("steps").alias("departures"))
-    chances = steps.join(departures, "source", "left").select("source", "target", (F.col("steps") / F.coalesce("departures", F.lit(all_paths))).alias("chance"))
+    departures = steps.groupBy(F.col("target").alias("source")).agg(F.sum("steps").alias("departures"))
+    chance = F.col("steps") / F.coalesce("departures", F.lit(all_paths))
+    return steps.join(departures, "source", "left").select("source", "target", chance.alias("chance"))
+
+
+def markov_attribution(spark: SparkSession, source: Source) -> DataFrame:
+    """Share installs among campaigns by how far the chance of an install falls when each is taken out of users' paths.
+
+    The paths are reduced to counts of steps between campaigns, which define a first-order chain.
+    """
+    events, target, steps = _path_events(Loaded(spark, source)), F.col("target"), F.col("steps")
+    path_counts = events.groupBy("target").agg(F.count_distinct("user_id").alias("paths"))
+    # Computing both counts in one job lets them share the deduplicated impressions.
+    counts, paths = checkpoint_measured(
+        union_all([_step_counts(events), path_counts]),
+        started=total(F.when(F.col("source") == _START, steps)),
+        installed=total(F.when(target == _INSTALLED, steps)),
+    )
+    shares = shares_through(_chances(counts.where(steps.isNotNull()), paths["started"]), _START, _INSTALLED)
     effects, measured = checkpoint_measured(
         counts.where(F.col("paths").isNotNull() & (target != _INSTALLED))
-        .join(shares_through(chances, _START, _INSTALLED).withColumnRenamed("state", "target"), "target", "left")
+        .join(shares.withColumnRenamed("state", "target"), "target", "left")
         .select(
             F.substr(target, F.lit(len(_CAMPAIGN) + 1)).alias("campaign_id"),
             "paths",
@@ -64,4 +76,5 @@ def markov_attribution(spark: SparkSession, source: Source) -> DataFrame:
         ),
         effect=F.sum("removal_effect"),
     )
-    return effects.withColumn("attributed_installs", F.col("removal_effect") * (installed_paths / (measured["effect"] or 1.0)))
+    installs_per_effect = paths["installed"] / (measured["effect"] or 1.0)
+    return effects.withColumn("attributed_installs", F.col("removal_effect") * installs_per_effect)

@@ -1,32 +1,25 @@
 """Scores that pass back and forth between users and the banners they saw or clicked."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bannerlake.defaults import FIRST_ORDER
 from bannerlake.functions import measures
-from bannerlake.functions.text import has_label
 from bannerlake.operators.joins import Lookup
 from bannerlake.plans.loaded import Loaded, Source
 from bannerlake.tables import IMPRESSIONS
-from bannerlake.workspace import checkpoint
+from bannerlake.workspace import cached, checkpoint
 
 
-@contextmanager
-def _grouped_by_user(links: DataFrame) -> Iterator[DataFrame]:
+def _grouped_by_user(links: DataFrame) -> AbstractContextManager[DataFrame]:
     """Cache distinct user-banner links with each user's, at most one per banner, side by side.
 
     A pass can then work out user values in place and shuffle only partial sums per banner, so the
     links themselves move once however many passes follow.
     """
-    grouped = links.repartition("user_id").sortWithinPartitions("user_id").persist()
-    try:
-        yield grouped
-    finally:
-        grouped.unpersist()
+    return cached(links.repartition("user_id").sortWithinPartitions("user_id"))
 
 
 def _per_user(aggregate: Column) -> Column:
@@ -39,22 +32,27 @@ def audience_adjusted_banner_lift(spark: SparkSession, source: Source, passes: i
     A click's chance is modelled as the overall rate times a user factor times a banner factor. The
     two are refitted in turn, each smoothed by one imagined click.
     """
-    shown = Loaded(spark, source).impressions().where(F.col("banner_id").isNotNull())
-    counts = [F.sum(name).alias(name) for name in ("impressions", "clicked")]
-    with _grouped_by_user(shown.groupBy("user_id", "banner_id").agg(measures.impressions(), measures.clicked())) as links:
-        banners = Lookup(links.groupBy("banner_id").agg(F.struct(*counts).alias("totals"), F.lit(1.0).alias("factor")), "banner_id")
+    shown, clicked = F.col("impressions"), F.col("clicked")
+    impressions = Loaded(spark, source).impressions().where(F.col("banner_id").isNotNull())
+    counts = impressions.groupBy("user_id", "banner_id").agg(measures.impressions(), measures.clicked())
+
+    def per_banner(rows: DataFrame, factor: Column) -> Lookup:
+        totals = F.struct(*measures.totals("impressions", "clicked")).alias("totals")
+        return Lookup(rows.groupBy("banner_id").agg(totals, factor.alias("factor")), "banner_id")
+
+    with _grouped_by_user(counts) as links:
+        banners = per_banner(links, F.lit(1.0))
         rate = banners.table.agg(F.sum("totals.clicked") / F.sum("totals.impressions")).first()[0] or 0.0
 
-        def lift(clicked: Column, exposure: Column) -> Column:
-            return (1 + clicked) / (1 + rate * exposure)
+        def lift(clicks: Column, exposure: Column) -> Column:
+            return (1 + clicks) / (1 + rate * exposure)
 
-        user_factor = lift(_per_user(F.sum("clicked")), _per_user(F.sum(F.col("impressions") * F.col("factor"))))
-        banner_factor = lift(F.sum("clicked"), F.sum(F.col("impressions") * F.col("user_factor")))
+        user_factor = lift(_per_user(F.sum(clicked)), _per_user(F.sum(shown * F.col("factor"))))
+        banner_factor = lift(F.sum(clicked), F.sum(shown * F.col("user_factor")))
         for _ in range(passes):
-            weighted = banners.attach(links).withColumn("user_factor", user_factor)
-            banners = Lookup(weighted.groupBy("banner_id").agg(F.struct(*counts).alias("totals"), banner_factor.alias("factor")), "banner_id")
-    raw_lift = lift(F.col("totals.clicked"), F.col("totals.impressions"))
-    return banners.table.select("banner_id", "totals.*", raw_lift.alias("raw_lift"), F.col("factor").alias("adjusted_lift"))
+            banners = per_banner(banners.attach(links).withColumn("user_factor", user_factor), banner_factor)
+    raw_lift = lift(F.col("totals.clicked"), F.col("totals.impressions")).alias("raw_lift")
+    return banners.table.select("banner_id", "totals.*", raw_lift, F.col("factor").alias("adjusted_lift"))
 
 
 def lookalike_scores(spark: SparkSession, source: Source, passes: int = 10, restart: float = 0.2) -> DataFrame:
@@ -64,17 +62,15 @@ def lookalike_scores(spark: SparkSession, source: Source, passes: int = 10, rest
     pulled by `restart` towards whether they bought themselves.
     """
     loaded = Loaded(spark, source)
-    orders = loaded.actions().where(has_label(F.col("actions"), FIRST_ORDER))
-    buyers = orders.select("user_id", F.lit(True).alias("is_buyer")).distinct()
-    clicked = loaded.records(IMPRESSIONS).where(measures.is_click() & F.col("banner_id").isNotNull()).select("user_id", "banner_id").distinct()
+    buyers = loaded.sessions_with(FIRST_ORDER).select("user_id", F.lit(True).alias("is_buyer")).distinct()
+    clicks = loaded.records(IMPRESSIONS).where(measures.is_click() & F.col("banner_id").isNotNull())
+    clicked = clicks.select("user_id", "banner_id").distinct()
     bought = F.col("is_buyer").cast("double")
-
-    def score(mean_value: Column) -> Column:
-        return (restart * bought + (1 - restart) * mean_value).alias("score")
+    score = restart * bought + (1 - restart) * _per_user(F.avg("value"))
 
     with _grouped_by_user(clicked.join(buyers, "user_id", "left").fillna(False)) as links:
         scored = links.withColumn("score", bought)
         for _ in range(passes):
             banners = Lookup(scored.groupBy("banner_id").agg(F.avg("score").alias("value")), "banner_id")
-            scored = banners.attach(links).select(*links.columns, score(_per_user(F.avg("value"))))
+            scored = banners.attach(links).withColumn("score", score)
         return checkpoint(scored.groupBy("user_id", "is_buyer").agg(F.max("score").alias("score")))

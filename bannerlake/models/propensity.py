@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from bannerlake.defaults import MODEL_CUTOFF
 from bannerlake.functions.measures import total
+from bannerlake.functions.times import moment
 from bannerlake.models.classifier import fit_classifier, with_probability
+from bannerlake.operators.activity import activity_events
 from bannerlake.plans.loaded import Loaded, Source
-from bannerlake.reports.subscribers import activity_events
 from bannerlake.workspace import checkpoint, new_folder
 
 LOOK_BACK_DAYS = (3, 30)
@@ -32,41 +33,51 @@ def _in_coming_month(day: Column) -> Column:
 def _recent_activity(events: DataFrame, counts: Sequence[str], cutoff: date) -> tuple[DataFrame, list[str]]:
     """Log counts over each look-back period for users with an event before `as_of`, and the names of these features."""
     age = F.datediff("as_of", F.col("time").cast("date"))
-    features = {f"{name}_{days}d": F.log1p(total(F.when(age <= days, F.col(name)))) for name in counts for days in LOOK_BACK_DAYS}
-    earlier = _at_both_dates(events, cutoff).where(age > 0)
-    return earlier.groupBy("user_id", "as_of").agg(*(value.alias(name) for name, value in features.items())), list(features)
-
-
-def _learn_and_score(users: DataFrame, label: str, features: Sequence[str], cutoff: date) -> DataFrame:
+    features = {
+        f"{name}_{days}d": F.log1p(total(F.when(age <= days, F.col(name))))
+        for name in counts
+        for days in LOOK_BACK_DAYS
+    }
+    earlier = _at_both_dates(events.where(F.col("time") < moment(cutoff)), cutoff).where(age > 0)
+    activity = earlier.groupBy("user_id", "as_of").agg(*(value.alias(name) for name, value in features.items()))
+    return activity, list(features)
+
+
+def _learn_and_score(users: DataFrame, label: str, features: list[str], cutoff: date, path: str | None) -> DataFrame:
+    path = path or new_folder(users.sparkSession, f"{label}-model")
     users = checkpoint(users.select("user_id", "as_of", label, *features))
-    path = new_folder(users.sparkSession, f"{label}-model")
-    fit_classifier(users.where(F.col("as_of") < cutoff), label, features, path)
-    return with_probability(users.where(F.col("as_of") == cutoff), path).select("user_id", label, "probability")
+    classifier = fit_classifier(users.where(F.col("as_of") < cutoff), label, features, path)
+    return with_probability(users.where(F.col("as_of") == cutoff), classifier).select("user_id", label, "probability")
 
 
-def install_propensity_model(spark: SparkSession, source: Source, cutoff: date = MODEL_CUTOFF) -> DataFrame:
-    """For each banner viewer without the app at `cutoff`, the chance of an install within a month, and whether it came."""
+def install_propensity_model(
+    spark: SparkSession, source: Source, cutoff: date = MODEL_CUTOFF, model_path: str | None = None
+) -> DataFrame:
+    """For each viewer without the app at `cutoff`, the chance of an install within a month, and whether it came."""
     loaded, installed_on = Loaded(spark, source), F.col("install_timestamp").cast("date")
-    activity, features = _recent_activity(activity_events(loaded.impressions(timed=True)), ["impressions", "clicked"], cutoff)
+    activity, features = _recent_activity(activity_events(loaded.impressions()), ["impressions", "clicked"], cutoff)
     viewers = (
         activity.join(loaded.first_installs(), "user_id", "left")
         .where(installed_on.isNull() | (installed_on >= F.col("as_of")))
         .join(loaded.profiles(), "user_id", "left")
         .withColumn("installed", _in_coming_month(installed_on))
     )
-    return _learn_and_score(viewers, "installed", ["segment", "tariff", *features], cutoff)
+    return _learn_and_score(viewers, "installed", ["segment", "tariff", *features], cutoff, model_path)
 
 
-def churn_risk_model(spark: SparkSession, source: Source, cutoff: date = MODEL_CUTOFF) -> DataFrame:
+def churn_risk_model(
+    spark: SparkSession, source: Source, cutoff: date = MODEL_CUTOFF, model_path: str | None = None
+) -> DataFrame:
     """For each subscriber at `cutoff`, the chance that their contract ends within a month, and whether it did."""
     loaded, as_of, end = Loaded(spark, source), F.col("as_of"), F.col("date_end")
-    events = activity_events(impressions=loaded.impressions(timed=True), actions=loaded.actions(timed=True))
+    events = activity_events(impressions=loaded.impressions(), actions=loaded.actions())
     activity, features = _recent_activity(events, ["impressions", "clicked", "sessions"], cutoff)
-    tenure = F.datediff(as_of, "date_create")
+    days = F.datediff(as_of, "date_create")
+    tenure = {"tenure": F.log(days / 365), "tenure_band": F.floor(F.log2(days)).cast("string")}
     subscribers = (
         _at_both_dates(loaded.profiles(), cutoff)
-        .where((tenure > 0) & (end.isNull() | (end >= as_of)))
+        .where((days > 0) & (end.isNull() | (end >= as_of)))
         .join(activity, ["user_id", "as_of"], "left")
-        .withColumns({"churned": _in_coming_month(end), "tenure": F.log(tenure / 365), "tenure_band": F.floor(F.log2(tenure)).cast("string")})
+        .withColumns({"churned": _in_coming_month(end), **tenure})
     )
-    return _learn_and_score(subscribers, "churned", ["segment", "tariff", "tenure", "tenure_band", *features], cutoff)
+    return _learn_and_score(subscribers, "churned", ["segment", "tariff", *tenure, *features], cutoff, model_path)

@@ -17,6 +17,8 @@ SEEDED_GROUPS = 7
 # How many expected clicks it takes to outweigh the prior of a banner's rate, and of a user's habit.
 BANNER_PRIOR_CLICKS = 8.0
 USER_PRIOR_CLICKS = 3.0
+# A group without a record is taken to have clicked once in this many impressions.
+GROUP_PRIOR_IMPRESSIONS = 20
 # The log-odds in favour of the declared segment before any click is seen.
 DECLARED_LOG_ODDS = 2.5
 
@@ -35,44 +37,79 @@ def _shrunk(clicked: Column, expected: Column, prior_clicks: float) -> Column:
     return (clicked + prior_clicks) / (expected + prior_clicks)
 
 
+def _user_links(loaded: Loaded, seeds: list[str]) -> DataFrame:
+    """Each user's counts per banner seen, in their `declared` group. A user who saw none has one row without."""
+    declared = _group_of("segment", seeds)
+    return (
+        loaded.impressions()
+        .groupBy("user_id", "banner_id")
+        .agg(measures.impressions(), measures.clicked())
+        .join(loaded.profiles().select("user_id", "segment"), "user_id", "full")
+        .withColumns({"declared": declared, "group": declared, "habit": F.lit(1.0)})
+        .drop("segment")
+    )
+
+
 def _group_rates(links: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The click `rate` of each banner in each group.
 
     It starts from the group's rate on banners that are, or are not, aimed at it, and is corrected
     by the banner's record with everybody and then by its record with the group.
     """
-    shown, clicked = F.col("impressions"), F.col("clicked")
+    shown, clicked, rate = F.col("impressions"), F.col("clicked"), F.col("rate")
     alike, banner = Window.partitionBy("group", F.col("group") == F.col("aimed_at")), Window.partitionBy("banner_id")
-    counts = links.groupBy("banner_id", "group").agg(F.sum(shown).alias("impressions"), F.sum(clicked).alias("clicked"))
-    expected = shown * F.col("rate")
+    counts = links.groupBy("banner_id", "group").agg(*measures.totals("impressions", "clicked"))
+    with_everybody = _shrunk(F.sum(clicked).over(banner), F.sum(shown * rate).over(banner), BANNER_PRIOR_CLICKS)
     return (
         catalogue.join(counts, ["banner_id", "group"], "left")
         .fillna(0)
-        .withColumn("rate", (F.sum(clicked).over(alike) + 1) / (F.sum(shown).over(alike) + 20))
-        .withColumn("rate", F.col("rate") * _shrunk(F.sum(clicked).over(banner), F.sum(expected).over(banner), BANNER_PRIOR_CLICKS))
-        .select("banner_id", "group", (F.col("rate") * _shrunk(clicked, expected, BANNER_PRIOR_CLICKS)).alias("rate"))
+        .withColumn("rate", (F.sum(clicked).over(alike) + 1) / (F.sum(shown).over(alike) + GROUP_PRIOR_IMPRESSIONS))
+        .withColumn("rate", rate * with_everybody)
+        .select("banner_id", "group", (rate * _shrunk(clicked, shown * rate, BANNER_PRIOR_CLICKS)).alias("rate"))
     )
 
 
-def _regroup(links: DataFrame, rates: DataFrame, groups: int) -> DataFrame:
+def _regroup(links: DataFrame, rates: DataFrame, groups: range) -> DataFrame:
     """Move each user's links to the group that is likeliest given what they clicked and passed over.
 
-    A user's overall readiness to click is integrated out, so only the choice of banners counts.
+    A user's overall readiness to click, their `habit`, is integrated out, so only the choice of banners counts.
     """
-    by_group = rates.groupBy("banner_id").agg(F.array(*(F.max(F.when(F.col("group") == group, F.col("rate"))) for group in range(groups))).alias("rates"))
-    user = Window.partitionBy("user_id")
-    clicks = F.sum("clicked").over(user)
-
-    def fit(group: int) -> Column:
-        rate = F.col("rates")[group]
-        expected = F.sum(F.col("impressions") * rate).over(user)
-        likelihood = F.sum(F.col("clicked") * F.log(rate)).over(user) - (USER_PRIOR_CLICKS + clicks) * F.log(USER_PRIOR_CLICKS + expected)
+    side_by_side = F.array(*(F.max(F.when(F.col("group") == group, F.col("rate"))) for group in groups))
+    by_banner = Lookup(rates.groupBy("banner_id").agg(side_by_side.alias("rates")), "banner_id")
+
+    def over_listed(value: Column) -> Column:
+        listed_only = F.when(F.col("rates").isNotNull(), value).otherwise(0)
+        return F.sum(listed_only).over(Window.partitionBy("user_id"))
+
+    def candidate(group: int) -> Column:
+        rate, clicks = F.col("rates")[group], over_listed(F.col("clicked"))
+        expected, matches = over_listed(F.col("impressions") * rate), over_listed(F.col("clicked") * F.log(rate))
+        likelihood = matches - (USER_PRIOR_CLICKS + clicks) * F.log(USER_PRIOR_CLICKS + expected)
         prior = F.when(F.col("declared") == group, DECLARED_LOG_ODDS).otherwise(0.0)
-        return F.struct((likelihood + prior).alias("fit"), F.lit(group).alias("group"), _shrunk(clicks, expected, USER_PRIOR_CLICKS).alias("habit"))
+        habit = _shrunk(clicks, expected, USER_PRIOR_CLICKS)
+        return F.struct((likelihood + prior).alias("fit"), F.lit(group).alias("group"), habit.alias("habit"))
 
-    best = F.array_max(F.array(*map(fit, range(groups))))
-    regrouped = Lookup(by_group, "banner_id").attach(links).withColumn("best", best)
-    return regrouped.withColumns({"group": F.col("best.group"), "habit": F.col("best.habit")}).drop("best", "rates")
+    return (
+        by_banner.attach(links, "left")
+        .withColumn("best", F.array_max(F.array(*map(candidate, groups))))
+        .withColumns({"group": F.col("best.group"), "habit": F.col("best.habit")})
+        .select(*links.columns)
+    )
+
+
+def _best_unseen(links: DataFrame, rates: DataFrame, places: int) -> DataFrame:
+    """Each user's first `places` unseen banners in their group's ranking, with the `rate` and the user's `habit`."""
+    best_first = Window.partitionBy("group").orderBy(F.desc("rate"), "banner_id")
+    by_banner = Lookup(rates.withColumn("rank", F.row_number().over(best_first)), "group", "banner_id")
+    # A user's list of seen ranks is no longer than the catalogue, and their best unseen ranks are its first gaps.
+    unseen = F.slice(F.array_except(F.sequence(F.lit(1), F.array_size("seen") + places), "seen"), 1, places)
+    picks = (
+        by_banner.attach(links, "left")
+        .groupBy("user_id", "group", "habit")
+        .agg(F.collect_list("rank").alias("seen"))
+        .select("user_id", "group", "habit", F.posexplode(unseen).alias("position", "rank"))
+    )
+    return Lookup(by_banner.table, "group", "rank").attach(picks).withColumn("place", F.col("position") + 1)
 
 
 def banner_recommendations(spark: SparkSession, source: Source, places: int = 5, passes: int = 1) -> DataFrame:
@@ -83,34 +120,11 @@ def banner_recommendations(spark: SparkSession, source: Source, places: int = 5,
     """
     loaded = Loaded(spark, source)
     seeds = _seed_segments(loaded.profiles())
-    groups = len(seeds) + 1
-    catalogue = loaded.banners().select(
-        "banner_id", _group_of("target_audience_segment", seeds).alias("aimed_at"), F.explode(F.lit(list(range(groups)))).alias("group")
-    )
-    everyone = checkpoint(
-        loaded.impressions()
-        .groupBy("user_id", "banner_id")
-        .agg(measures.impressions(), measures.clicked())
-        .join(loaded.profiles().select("user_id", "segment"), "user_id", "full")
-        .withColumns({"declared": _group_of("segment", seeds), "group": _group_of("segment", seeds), "habit": F.lit(1.0)})
-        .drop("segment")
-    )
-    links = everyone
+    groups = range(len(seeds) + 1)
+    aimed_at = _group_of("target_audience_segment", seeds).alias("aimed_at")
+    catalogue = checkpoint(loaded.banners().select("banner_id", aimed_at, F.explode(F.lit([*groups])).alias("group")))
+    links = checkpoint(_user_links(loaded, seeds))
     for _ in range(passes):
         links = checkpoint(_regroup(links, _group_rates(links, catalogue), groups))
-
-    best_first = Window.partitionBy("group").orderBy(F.desc("rate"), "banner_id")
-    rankings = Lookup(_group_rates(links, catalogue).withColumn("rank", F.row_number().over(best_first)), "group", "banner_id")
-    # A user's list of seen ranks is no longer than the catalogue, and their best unseen ranks are its first gaps.
-    viewers = rankings.attach(links).groupBy("user_id").agg(F.max("group").alias("group"), F.max("habit").alias("habit"), F.collect_list("rank").alias("seen"))
-    seen = F.coalesce("seen", F.array())
-    unseen = F.slice(F.array_except(F.sequence(F.lit(1), F.array_size(seen) + places), seen), 1, places)
-    picks = (
-        everyone.groupBy("user_id")
-        .agg(F.max("declared").alias("declared"))
-        .join(viewers, "user_id", "left")
-        .select("user_id", F.coalesce("group", "declared").alias("group"), F.coalesce("habit", F.lit(1.0)).alias("habit"), F.posexplode(unseen).alias("position", "rank"))
-    )
-    chance = F.least(F.col("rate") * F.col("habit"), F.lit(1.0))
-    named = Lookup(rankings.table, "group", "rank").attach(picks)
-    return named.select("user_id", (F.col("position") + 1).alias("place"), "banner_id", chance.alias("click_probability"))
+    chance = F.least(F.col("rate") * F.col("habit"), F.lit(1.0)).alias("click_probability")
+    return _best_unseen(links, _group_rates(links, catalogue), places).select("user_id", "place", "banner_id", chance)

@@ -1,13 +1,13 @@
 """Behavioural segments of users."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bannerlake.functions.measures import total
+from bannerlake.functions.measures import totals
+from bannerlake.operators.activity import ACTIVITY_COUNTS, activity_events
 from bannerlake.plans.loaded import Loaded, Source
-from bannerlake.reports.subscribers import ACTIVITY_COUNTS, activity_events
 from bannerlake.workspace import checkpoint, checkpoint_measured, concurrently
 
 RESTARTS = 4
@@ -25,11 +25,14 @@ def user_behaviour_clusters(spark: SparkSession, source: Source, clusters: int =
     """
     loaded = Loaded(spark, source)
     events = activity_events(loaded.impressions(), loaded.installs(), loaded.actions())
-    counts = events.groupBy("user_id").agg(*(total(name).alias(name) for name in ACTIVITY_COUNTS))
+    counts = events.groupBy("user_id").agg(*totals(*ACTIVITY_COUNTS))
     users, measured = checkpoint_measured(counts, users=F.count("*"))
     if not measured["users"]:
         return users.withColumn("cluster_id", F.lit(0))
     points = checkpoint(_with_point(users.groupBy(*ACTIVITY_COUNTS).count().sortWithinPartitions(*ACTIVITY_COUNTS)))
-    starts = [KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster_id", tol=0.01) for seed in range(RESTARTS)]
-    best = min(concurrently(spark, lambda start: start.fit(points), starts), key=lambda model: model.summary.trainingCost)
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster_id", tol=0.01).fit(points)
+
+    best = min(concurrently(spark, fit, range(RESTARTS)), key=lambda model: model.summary.trainingCost)
     return best.transform(_with_point(users)).drop("features")

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from bannerlake.functions import measures
 from bannerlake.functions.money import unit_cost
 
+TOTALS_SCHEMA = "campaign_id string, impressions long, clicks long"
+
 # Each stored ratio: the count that the budget is divided by, and how many of those it prices.
 _RATIOS = {"calculated_cpm": ("impressions", 1000), "calculated_cpc": ("clicks", 1)}
 
@@ -19,7 +21,7 @@ def adjusted_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
     """Campaign totals after impressions were added (`sign` 1) and withdrawn (`sign` -1)."""
     sign = F.col("sign").cast("long")
     effect = changes.select("campaign_id", sign.alias("impressions"), (sign * F.col("is_clicked")).alias("clicks"))
-    sums = [measures.total(name).alias(name) for name in ("impressions", "clicks")]
+    sums = measures.totals("impressions", "clicks")
     return totals.select(*effect.columns).unionByName(effect).groupBy("campaign_id").agg(*sums)
 
 

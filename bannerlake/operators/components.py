@@ -29,8 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes: list[Lookup] = []
     while True:
-        links = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges, measured = checkpoint_measured(links.distinct(), edges=F.count("*"))
+        links = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        edges, measured = checkpoint_measured(links.where(F.col("a") != F.col("b")).distinct(), edges=F.count("*"))
         if passes and not measured["edges"]:
             break
         passes.append(_leaders(edges, seed=len(passes)))

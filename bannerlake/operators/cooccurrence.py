@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bannerlake.workspace import checkpoint_measured
 
-ROWS_PER_BLOCK = 2_000_000
+ROWS_PER_BLOCK = 250_000
 
 
 class Memberships:
@@ -21,10 +21,9 @@ class Memberships:
     member of a thousand sets costs arithmetic in one task, not half a million shuffled rows.
     """
 
-    def __init__(self, rows: DataFrame):
-        self.rows, measured = checkpoint_measured(rows.select("set_id", "member"), rows=F.count("*"))
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        self._blocks = max(cores, math.ceil(measured["rows"] / ROWS_PER_BLOCK))
+    def __init__(self, rows: DataFrame, rows_per_block: int = ROWS_PER_BLOCK):
+        self.rows, measured = checkpoint_measured(rows, rows=F.count("*"))
+        self._blocks = max(math.ceil(measured["rows"] / rows_per_block), 1)
 
     def sizes(self) -> DataFrame:
         """The number of `members` of each `set_id`."""
@@ -33,24 +32,29 @@ class Memberships:
     def shared(self) -> DataFrame:
         """The `shared` members of each `set_a` and later `set_b` that have any."""
 
+        # Being nested, this is shipped with the job, and executors need not have the package installed.
         def multiply(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
             block = pyarrow.Table.from_batches(list(batches))
-            sets = block["set_id"].combine_chunks().dictionary_encode()
-            members = block["member"].combine_chunks().dictionary_encode().indices.to_numpy()
-            by_member = numpy.lexsort((sets.indices.to_numpy(), members))
-            columns = sets.indices.to_numpy()[by_member]
-            row_ends = numpy.cumsum(numpy.bincount(members))[members[by_member]]
-            cells_by_column = numpy.split(numpy.argsort(columns, kind="stable"), numpy.cumsum(numpy.bincount(columns))[:-1])
-            for column, cells in enumerate(cells_by_column):
+            members, sets = (block[name].combine_chunks().dictionary_encode() for name in ("member", "set_id"))
+            rows, columns = members.indices.to_numpy(), sets.indices.to_numpy()
+            row_by_row = numpy.lexsort((columns, rows))
+            rows, columns = rows[row_by_row], columns[row_by_row]
+            row_ends, column_ends = numpy.cumsum(numpy.bincount(rows))[rows], numpy.cumsum(numpy.bincount(columns))
+            # A line of the product's upper triangle tallies the cells to the right of one column's cells.
+            for column, cells in enumerate(numpy.split(numpy.argsort(columns, kind="stable"), column_ends[:-1])):
                 lengths = row_ends[cells] - cells - 1
-                to_the_right = numpy.repeat(row_ends[cells] - numpy.cumsum(lengths), lengths) + numpy.arange(lengths.sum())
-                others, counts = numpy.unique(columns[to_the_right], return_counts=True)
+                offsets = numpy.repeat(row_ends[cells] - numpy.cumsum(lengths), lengths)
+                others, counts = numpy.unique(columns[offsets + numpy.arange(len(offsets))], return_counts=True)
                 names = [sets.dictionary.take(numpy.full(len(others), column)), sets.dictionary.take(others)]
                 yield pyarrow.record_batch([*names, pyarrow.array(counts, pyarrow.int64())], ["one", "other", "shared"])
 
-        products = self.rows.groupBy(F.pmod(F.xxhash64("member"), F.lit(self._blocks))).applyInArrow(multiply, "one string, other string, shared long")
-        pair = F.least("one", "other").alias("set_a"), F.greatest("one", "other").alias("set_b")
-        return products.groupBy(*pair).agg(F.sum("shared").alias("shared"))
+        return (
+            self.rows.select("set_id", "member")
+            .groupBy(F.pmod(F.xxhash64("member"), F.lit(self._blocks)))
+            .applyInArrow(multiply, "one string, other string, shared long")
+            .groupBy(F.least("one", "other").alias("set_a"), F.greatest("one", "other").alias("set_b"))
+            .agg(F.sum("shared").alias("shared"))
+        )
 
 
 def describe_both(pairs: DataFrame, sets: DataFrame) -> DataFrame:

@@ -53,6 +53,28 @@ def keep_best(rows: DataFrame, key: Sequence[str], highest: str | None = None, *
     )
 
 
+def _contest(stored: DataFrame, arrived: DataFrame, key: Sequence[str], preference: Preference) -> DataFrame:
+    """For each key that arrived, its best stored row (`old`, null if none) and its best row of all (`new`), packed."""
+    # Stored rows are thinned by the hashes of the arrived keys, which for a small delivery saves shuffling them.
+    # A chance match is harmless: that key's best row stays the same.
+    fingerprint = F.xxhash64(*key).alias("_fingerprint")
+    wanted = arrived.select(fingerprint).distinct()
+    rivals = stored.select(*arrived.columns, fingerprint).join(wanted, "_fingerprint", "semi")
+    row = preference.pack()
+    return (
+        rivals.unionByName(arrived, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(F.min(F.when(F.col("_fingerprint").isNotNull(), row)).alias("old"), F.min(row).alias("new"))
+    )
+
+
+def first_arrivals(stored: DataFrame, arrived: DataFrame, key: Sequence[str], highest: str | None = None) -> DataFrame:
+    """The best `arrived` row of each key that `stored` does not have yet."""
+    preference = Preference.among(arrived, key, highest)
+    unseen = _contest(stored, arrived, key, preference).where(F.col("old").isNull())
+    return unseen.withColumns(preference.unpack(F.col("new"))).select(*arrived.columns)
+
+
 def winner_changes(stored: DataFrame, arrived: DataFrame, key: Sequence[str], highest: str | None = None) -> DataFrame:
     """How `arrived` rows change the best row of each key in `stored`.
 
@@ -60,18 +82,17 @@ def winner_changes(stored: DataFrame, arrived: DataFrame, key: Sequence[str], hi
     to a total keeps the total exact, and rows that are offered a second time change nothing.
     """
     preference = Preference.among(arrived, key, highest)
-    # A hash matches null keys too. A chance match is harmless: that key's best row stays the same.
-    fingerprint = F.xxhash64(*key).alias("_fingerprint")
-    rivals = stored.select(*arrived.columns, fingerprint).join(arrived.select(fingerprint), "_fingerprint", "semi")
-    contest = rivals.select(*key, preference.pack().alias("row"), F.lit(True).alias("is_stored")).unionByName(
-        arrived.select(*key, preference.pack().alias("row"), F.lit(False).alias("is_stored"))
-    )
-    best = contest.groupBy(*key).agg(F.min("row").alias("new"), F.min(F.when(F.col("is_stored"), F.col("row"))).alias("old"))
-    signed = F.array(*(F.struct(F.lit(sign).alias("sign"), F.col(row).alias("row")) for sign, row in ((1, "new"), (-1, "old"))))
     return (
-        best.where(~F.col("new").eqNullSafe(F.col("old")))
-        .select(*key, F.inline(signed))
+        _contest(stored, arrived, key, preference)
+        .where(~F.col("new").eqNullSafe(F.col("old")))
+        .select(*key, F.stack(F.lit(2), F.lit(1), "new", F.lit(-1), "old").alias("sign", "row"))
         .where(F.col("row").isNotNull())
         .withColumns(preference.unpack(F.col("row")))
         .select(*arrived.columns, "sign")
     )
+
+
+def net_changes(changes: DataFrame) -> DataFrame:
+    """Signed rows without those that cancel out. Of a table's whole history, these are the rows that still stand."""
+    values = [name for name in changes.columns if name != "sign"]
+    return changes.groupBy(*values).agg(F.sum("sign").cast("int").alias("sign")).where(F.col("sign") != 0)

@@ -1,11 +1,12 @@
 """Many-to-one joins that stay balanced when one key dominates the many side."""
 
+import re
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from bannerlake.functions.measures import total
 from bannerlake.workspace import checkpoint_measured
@@ -23,12 +24,15 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's limit on broadcast tables in bytes; negative if it allows none."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    """The memory that a row of scalars and numeric arrays takes in a broadcast table."""
-    size = F.lit(16 + 16 * len(table.columns)).cast("long")
+    """The memory that a row takes in a broadcast table. Arrays and structs are taken to hold numbers."""
+    slots = sum(len(field.dataType) + 1 if isinstance(field.dataType, StructType) else 1 for field in table.schema)
+    size = F.lit(16 + 16 * slots).cast("long")
     for field in table.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
@@ -45,8 +49,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, *key: str):
         self.key = list(key)
-        self.table, measured = checkpoint_measured(table, rows=F.count("*"), size=total(_row_bytes(table)))
-        self.row_count = measured["rows"]
+        self.table, measured = checkpoint_measured(table, size=total(_row_bytes(table)))
         self.fits_in_memory = measured["size"] <= broadcast_limit(table.sparkSession)
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
@@ -56,7 +59,9 @@ class Lookup:
         return salted_join(rows, self.table, self.key, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: list[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
     """Join `rows` to a `table` with one row per key, spreading each frequent key over many tasks.
 
     Only frequent keys are salted, each in proportion to its rows, so the table barely grows. Unlike
@@ -65,16 +70,18 @@ def salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str = "i
     frequent = (
         rows.groupBy(*key)
         .count()
-        .where(F.col("count") > ROWS_PER_SALT)
+        .where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), *key)
         .limit(MOST_SALTED_KEYS)
     )
-    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MOST_SALTS))
+    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MOST_SALTS))
+    # As a struct, a null key matches itself and is salted like any other.
     plan = F.broadcast(frequent.select(F.struct(*key).alias("_key"), salts.alias("_salts")))
     ways = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.withColumn("_key", F.struct(*key)).join(plan, "_key", "left").select(*side.columns, salt.alias("_salt"))
+        planned = side.withColumn("_key", F.struct(*key)).join(plan, "_key", "left")
+        return planned.select(*side.columns, salt.alias("_salt"))
 
     # The task number spreads rows that are exact copies of each other.
     spread = salted(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), ways))

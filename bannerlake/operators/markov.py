@@ -1,8 +1,8 @@
 """How much of an absorbing Markov chain's way to a goal leads through each state."""
 
 import numpy
-from pyspark.mllib.linalg.distributed import CoordinateMatrix
-from pyspark.sql import DataFrame
+from pyspark.mllib.linalg.distributed import BlockMatrix, CoordinateMatrix
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bannerlake.workspace import checkpoint, local_table
@@ -12,7 +12,7 @@ MOST_STATES_IN_MEMORY = 2000
 _UNFINISHED = 1e-13
 
 
-def shares_through(steps: DataFrame, start: str, goal: str) -> DataFrame:
+def shares_through(steps: DataFrame, start: str, goal: str, most_in_memory: int = MOST_STATES_IN_MEMORY) -> DataFrame:
     """For each `state`, the `share` of the chance of getting from `start` to `goal` that passes through it.
 
     `steps` holds the `chance` of moving from each `source` to each `target`; what is missing from 1
@@ -20,14 +20,17 @@ def shares_through(steps: DataFrame, start: str, goal: str) -> DataFrame:
     N[start, s] * N[s, goal] / N[s, s], so one inversion serves all states. States that have no share
     may be left out.
     """
+    steps = checkpoint(steps)
     states = steps.select(F.explode(F.array("source", "target")).alias("state")).distinct()
-    solve = _solve_in_memory if states.count() <= MOST_STATES_IN_MEMORY else _solve_in_blocks
-    through = solve(steps, states, start, goal)
-    whole = through.where(F.col("state") == goal).agg(F.sum("chance")).first()[0]
-    return through.select("state", F.try_divide("chance", F.lit(whole).cast("double")).alias("share"))
+    if states.count() <= most_in_memory:
+        through = _solve_in_memory(steps, start, goal)
+    else:
+        through = _solve_in_blocks(steps, states, start, goal)
+    at_goal = through.where(F.col("state") == goal).first()
+    return through.select("state", F.try_divide("chance", F.lit(at_goal.chance if at_goal else 0.0)).alias("share"))
 
 
-def _solve_in_memory(steps: DataFrame, states: DataFrame, start: str, goal: str) -> DataFrame:
+def _solve_in_memory(steps: DataFrame, start: str, goal: str) -> DataFrame:
     table = steps.toArrow().to_pydict()
     place = {state: number for number, state in enumerate(sorted({start, goal, *table["source"], *table["target"]}))}
     moves = numpy.zeros((len(place), len(place)))
@@ -37,21 +40,37 @@ def _solve_in_memory(steps: DataFrame, states: DataFrame, start: str, goal: str)
     return local_table(steps.sparkSession, zip(place, chances.tolist()), "state string, chance double")
 
 
-def _solve_in_blocks(steps: DataFrame, states: DataFrame, start: str, goal: str) -> DataFrame:
-    """Sum I + Q + Q^2 + ... on a distributed matrix, doubling the number of terms until no walk is unfinished."""
-    places = checkpoint(states.rdd.zipWithIndex().toDF("row struct<state: string>, place long").select("row.state", "place"))
-    size = places.count()
-    moves = steps.join(places.toDF("source", "i"), "source").join(places.toDF("target", "j"), "target").select("i", "j", "chance")
-    identity = places.select(F.col("place").alias("i"), F.col("place").alias("j"), F.lit(1.0))
-    power, visits = (CoordinateMatrix(cells.rdd.map(tuple), size, size).toBlockMatrix() for cells in (moves, identity))
+def _expected_visits(steps: DataFrame, states: DataFrame) -> DataFrame:
+    """N as rows of `source`, `target` and `visits`.
+
+    I + Q + Q^2 + ... is summed on a distributed matrix, doubling the number of terms until no walk is unfinished.
+    """
+    numbered = checkpoint(states).rdd.zipWithIndex().toDF("row struct<state: string>, place long")
+    places = checkpoint(numbered.select("row.state", "place"))
+    sources, targets, size = places.toDF("source", "i"), places.toDF("target", "j"), places.count()
+
+    def matrix(cells: DataFrame) -> BlockMatrix:
+        return CoordinateMatrix(cells.rdd.map(tuple), size, size).toBlockMatrix()
+
+    power = matrix(steps.join(sources, "source").join(targets, "target").select("i", "j", "chance"))
+    visits = matrix(places.select("place", "place", F.lit(1.0)))
     while power.blocks.values().map(lambda block: block.values.sum()).sum() > _UNFINISHED:
         power, visits = power.multiply(power), visits.add(visits.multiply(power))
     cells = visits.toCoordinateMatrix().entries.toDF("i long, j long, value double")
-    named = cells.join(places.toDF("source", "i"), "i").join(places.toDF("target", "j"), "j")
+    return cells.join(sources, "i").join(targets, "j").select("source", "target", F.col("value").alias("visits"))
+
+
+def _solve_in_blocks(steps: DataFrame, states: DataFrame, start: str, goal: str) -> DataFrame:
     source, target = F.col("source"), F.col("target")
-    needed = checkpoint(named.where((source == start) | (target == goal) | (source == target)))
-    into, onward, returns = (
-        needed.where(wanted).select(state.alias("state"), F.col("value").alias(name))
-        for wanted, state, name in ((source == start, target, "into"), (target == goal, source, "onward"), (source == target, source, "returns"))
+    visits = _expected_visits(steps, states)
+    needed = checkpoint(visits.where((source == start) | (target == goal) | (source == target)))
+
+    def line(wanted: Column, state: Column, name: str) -> DataFrame:
+        return needed.where(wanted).select(state.alias("state"), F.col("visits").alias(name))
+
+    return (
+        line(source == start, target, "into")
+        .join(line(target == goal, source, "onward"), "state")
+        .join(line(source == target, source, "returns"), "state")
+        .select("state", (F.col("into") * F.col("onward") / F.col("returns")).alias("chance"))
     )
-    return into.join(onward, "state").join(returns, "state").select("state", (F.col("into") * F.col("onward") / F.col("returns")).alias("chance"))

@@ -6,12 +6,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bannerlake.functions.measures import totals
 from bannerlake.functions.times import period_of
 
 
 def span_totals(*counts: str) -> list[Column]:
     """Aggregates that merge spans into one: its bounds and the sums of `counts`."""
-    return [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), *(F.sum(name).alias(name) for name in counts)]
+    return [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), *totals(*counts)]
 
 
 def condense(spans: DataFrame, key: Sequence[str], gap: timedelta, *counts: str) -> DataFrame:
@@ -19,12 +20,16 @@ def condense(spans: DataFrame, key: Sequence[str], gap: timedelta, *counts: str)
 
     This is a plain aggregate, and leaves the busiest key one row per period of the calendar.
     """
-    return spans.groupBy(*key, period_of(F.col("first_time"), gap).alias("_period")).agg(*span_totals(*counts)).drop("_period")
+    period = period_of(F.col("first_time"), gap).alias("_period")
+    return spans.groupBy(*key, period).agg(*span_totals(*counts)).drop("_period")
 
 
 def with_session_no(spans: DataFrame, key: Sequence[str], gap: timedelta) -> DataFrame:
     """Number each key's sessions from 1. A span starts one if it begins more than `gap` after all before it ended."""
     in_order = Window.partitionBy(*key).orderBy("first_time")
     quiet_since = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.coalesce(F.col("first_time") > quiet_since + F.lit(gap), F.lit(True))
-    return spans.withColumn("_starts", starts).withColumn("session_no", F.count_if("_starts").over(in_order).cast("int")).drop("_starts")
+    return (
+        spans.withColumn("_starts", F.coalesce(F.col("first_time") > quiet_since + F.lit(gap), F.lit(True)))
+        .withColumn("session_no", F.count_if("_starts").over(in_order).cast("int"))
+        .drop("_starts")
+    )

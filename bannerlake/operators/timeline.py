@@ -19,9 +19,10 @@ from bannerlake.workspace import checkpoint
 SLICE = timedelta(hours=1)
 
 Aggregate = Callable[[Column | str], Column]
+Order = Sequence[str | Column]
 
 
-def with_running(events: DataFrame, key: Sequence[str], order: Sequence[str | Column], **totals: tuple[Aggregate, Column]) -> DataFrame:
+def with_running(events: DataFrame, key: Sequence[str], order: Order, **totals: tuple[Aggregate, Column]) -> DataFrame:
     """Add running aggregates over each key's events up to and including the row.
 
     `order` starts with the name of a non-null time. Each total is a pair of `F.sum`, `F.min` or
@@ -46,7 +47,14 @@ def with_running(events: DataFrame, key: Sequence[str], order: Sequence[str | Co
     )
 
 
-def as_of_join(probes: DataFrame, events: DataFrame, key: Sequence[str], probe_time: str, event_time: str, within: timedelta | None = None) -> DataFrame:
+def as_of_join(
+    probes: DataFrame,
+    events: DataFrame,
+    key: Sequence[str],
+    probe_time: str,
+    event_time: str,
+    within: timedelta | None = None,
+) -> DataFrame:
     """Give each probe the columns of its key's latest event at or before it, and at most `within` before.
 
     Simultaneous events are decided by their other columns: the least wins, nulls last. Without an
@@ -54,20 +62,19 @@ def as_of_join(probes: DataFrame, events: DataFrame, key: Sequence[str], probe_t
     """
     preference = Preference.among(events, key)
     latest_first = F.struct((epoch() - F.col(event_time)).alias("age"), preference.pack().alias("row"))
-    timeline = union_all(
-        [
-            events.select(*key, F.col(event_time).alias(probe_time), latest_first.alias("_event"), F.lit(False).alias("_is_probe")),
-            probes.withColumn("_is_probe", F.lit(True)),
-        ]
-    )
-    matched = with_running(timeline, key, [probe_time, "_is_probe"], _event=(F.min, F.col("_event"))).where("_is_probe")
+    offers = events.select(*key, F.col(event_time).alias(probe_time), latest_first.alias("_event"))
+    timeline = union_all([offers.withColumn("_is_probe", F.lit(False)), probes.withColumn("_is_probe", F.lit(True))])
+    matched = with_running(timeline, key, [probe_time, "_is_probe"], _event=(F.min, F.col("_event")))
     event = F.col("_event.row")
     if within is not None:
         event = F.when(event[event_time] >= F.col(probe_time) - F.lit(within), event)
-    return matched.withColumns(preference.unpack(event)).drop("_event", "_is_probe")
+    found = preference.unpack(event)
+    return matched.where("_is_probe").withColumns(found).select(*probes.columns, *found)
 
 
-def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], value: str, name: str, offset: int = 1) -> DataFrame:
+def with_previous(
+    rows: DataFrame, key: Sequence[str], order: Order, value: str, name: str, offset: int = 1
+) -> DataFrame:
     """Add as `name` the `value` of the `offset`-th row before, like `F.lag`, not counting rows that tie in `order`.
 
     `order` starts with the name of a non-null time. Most rows of a busy slice find that row within
@@ -80,12 +87,16 @@ def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str | Col
     def before_ties(window: WindowSpec) -> Column:
         return F.first("_lagged").over(window.rangeBetween(Window.currentRow, Window.currentRow))
 
-    is_settled = F.rank().over(in_slice) > offset
-    is_needed_later = F.lead(order[0], offset).over(in_slice).isNull()
+    within_slice = {
+        "_lagged": F.lag(value, offset).over(in_slice),
+        "_is_settled": F.rank().over(in_slice) > offset,
+        "_is_needed_later": F.lead(order[0], offset).over(in_slice).isNull(),
+    }
+    lane = F.when(F.col("_is_settled") & ~F.col("_is_needed_later"), F.col("_slice"))
     return (
         rows.withColumn("_slice", period_of(F.col(order[0]), SLICE))
-        .withColumns({"_lagged": F.lag(value, offset).over(in_slice), "_is_settled": is_settled, "_is_needed_later": is_needed_later})
-        .withColumns({name: before_ties(in_slice), "_lane": F.when(F.col("_is_settled") & ~F.col("_is_needed_later"), F.col("_slice"))})
+        .withColumns(within_slice)
+        .withColumns({name: before_ties(in_slice), "_lane": lane})
         .withColumn("_lagged", F.lag(value, offset).over(in_lane))
         .withColumn(name, F.when(F.col("_is_settled"), F.col(name)).otherwise(before_ties(in_lane)))
         .select(*rows.columns, name)
@@ -100,11 +111,21 @@ def with_trailing_count(rows: DataFrame, key: Sequence[str], time: str, span: ti
     """
     width = max(SLICE, span * 2)
     enters, leaves = F.col(time), F.col(time) + F.lit(span + timedelta.resolution)
+    own_slice, last_slice = period_of(enters, width), period_of(leaves, width)
 
-    def step(in_slice_of: Column, at: Column, change: int, is_row: bool) -> Column:
-        return F.struct(period_of(in_slice_of, width).alias("_slice"), at.alias("_at"), F.lit(change).alias("_change"), F.lit(is_row).alias("_is_row"))
+    def step(in_slice: Column, at: Column, change: int, is_row: bool = False) -> Column:
+        parts = {"_slice": in_slice, "_at": at, "_change": F.lit(change), "_is_row": F.lit(is_row)}
+        return F.struct(*(part.alias(label) for label, part in parts.items()))
 
-    handed_on = F.when(period_of(enters, width) != period_of(leaves, width), step(leaves, enters, 1, False))
-    steps = F.array_compact(F.array(step(enters, enters, 1, True), step(leaves, leaves, -1, False), handed_on))
-    alive = F.sum("_change").over(Window.partitionBy("_slice", *key).orderBy("_at"))
-    return rows.select("*", F.inline(steps)).withColumn(name, alive).where("_is_row").select(*rows.columns, name)
+    steps = F.array(
+        step(own_slice, enters, 1, is_row=True),
+        F.when(own_slice != last_slice, step(last_slice, enters, 1)),
+        step(last_slice, leaves, -1),
+    )
+    return (
+        rows.select("*", F.inline(steps))
+        .where(F.col("_change").isNotNull())
+        .withColumn(name, F.sum("_change").over(Window.partitionBy("_slice", *key).orderBy("_at")))
+        .where("_is_row")
+        .select(*rows.columns, name)
+    )

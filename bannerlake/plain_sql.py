@@ -8,6 +8,7 @@ import re
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
+_COMMON_TABLES = ("plans/sql/loaded_tables.sql", "sources/sql/export_tables.sql")
 
 # Shorthands for expressions. Their arguments are plain names or numbers, which replace $1, $2 and $3.
 SHORTHANDS = {
@@ -46,12 +47,12 @@ def _expand(call: re.Match) -> str:
 
 def complete(statement: str) -> str:
     """A statement made self-contained: preceded by the common tables, and with its shorthands written out."""
-    common = [(_PACKAGE / name).read_text("utf-8") for name in ("plans/sql/loaded_tables.sql", "sources/sql/export_tables.sql")]
+    common = [(_PACKAGE / name).read_text("utf-8") for name in _COMMON_TABLES]
     whole = "WITH\n" + ",\n".join(common) + f"SELECT * FROM (\n{statement}\n)"
     return re.sub(rf"\b({'|'.join(SHORTHANDS)})\(([\w., ]+)\)", _expand, whole)
 
 
-def plain_sql(name: str) -> str:
-    """The self-contained statement of a query, over views that are named after the input tables."""
-    (path,) = _PACKAGE.glob(f"*/sql/{name}.sql")
-    return complete(path.read_text("utf-8"))
+def plain_sql(name: str) -> str | None:
+    """The self-contained statement of a query, over views named after the input tables; None if it has none."""
+    path = next(_PACKAGE.glob(f"*/sql/{name}.sql"), None)
+    return complete(path.read_text("utf-8")) if path else None

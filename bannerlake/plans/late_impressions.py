@@ -1,6 +1,8 @@
 """Apply a later delivery of impressions at the cost of the days it touches, not of the whole history.
 
 Copies of an impression share its time and so its day, which makes every day independent of the rest.
+Each job works on the tables at `location`, and first stores the folder's regular feed there if they
+do not exist yet. Give each of the three a location of its own.
 """
 
 from datetime import date
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from bannerlake.defaults import NEXT_RUN_DATE, RUN_DATE
 from bannerlake.functions import measures
 from bannerlake.functions.money import to_cents
-from bannerlake.operators.campaign_metrics import adjusted_totals, campaign_totals, with_metrics
+from bannerlake.operators.campaign_metrics import TOTALS_SCHEMA, adjusted_totals, campaign_totals, with_metrics
 from bannerlake.operators.cleaning import clean, resolve_repeats, usable_records
 from bannerlake.operators.dedup import winner_changes
 from bannerlake.plans.layout import FactTables, as_fact
@@ -19,8 +21,11 @@ from bannerlake.sinks.day_tables import EVENT_DAY, BatchLog, DayTable, days_in
 from bannerlake.sources.feeds import read_feed
 from bannerlake.tables import CAMPAIGNS, IMPRESSIONS, LATE_IMPRESSIONS_FEED, NEXT_CAMPAIGNS_FEED, PROCESSING_DATE
 
-_TOTALS = "campaign_id string, impressions long, clicks long"
-_DAILY_TOTALS = f"{EVENT_DAY} date, {_TOTALS}, {PROCESSING_DATE} date"
+
+def daily_totals(impressions: DataFrame, run_date: date) -> DataFrame:
+    """Impressions and clicks per day and campaign."""
+    totals = impressions.groupBy(EVENT_DAY, "campaign_id").agg(measures.impressions(), measures.clicks())
+    return totals.withColumn(PROCESSING_DATE, F.lit(run_date))
 
 
 class Delivery:
@@ -43,8 +48,10 @@ class Delivery:
 
         The totals go first, while the stored impressions still show what the delivery replaces.
         """
-        columns = (*IMPRESSIONS.repeat_key, "is_clicked", "campaign_id")
-        changes = winner_changes(impressions.read(self.days), self.rows.select(*columns), IMPRESSIONS.repeat_key, "is_clicked")
+        if not 0 < number <= totals.last_batch() + 1:
+            raise ValueError(f"Delivery {number} is out of turn; the next is number {totals.last_batch() + 1}.")
+        arrived = self.rows.select(*IMPRESSIONS.repeat_key, "is_clicked", "campaign_id")
+        changes = winner_changes(impressions.read(self.days), arrived, IMPRESSIONS.repeat_key, "is_clicked")
         totals.append(number, adjusted_totals(totals.batch(number - 1), changes))
         self.merge_into(impressions)
 
@@ -54,53 +61,51 @@ class Delivery:
         summary.replace_days(daily_totals(impressions.read(self.days), self.run_date))
 
 
-def daily_totals(impressions: DataFrame, run_date: date) -> DataFrame:
-    """Impressions and clicks per day and campaign."""
-    totals = impressions.groupBy(EVENT_DAY, "campaign_id").agg(measures.impressions(), measures.clicks())
-    return totals.withColumn(PROCESSING_DATE, F.lit(run_date))
-
-
-def open_campaign_totals(facts: FactTables) -> BatchLog:
-    """Campaign totals beside the facts: batch 0 after the first load and batch n after delivery n."""
-    return BatchLog(facts.spark, f"{facts.location}/campaign_totals", _TOTALS)
-
-
-def open_daily_totals(facts: FactTables) -> DayTable:
-    """The daily campaign summary beside the facts."""
-    return DayTable(facts.spark, f"{facts.location}/daily_totals", _DAILY_TOTALS, order=["campaign_id"])
-
-
-def _first_load_and_delivery(spark: SparkSession, folder: str) -> tuple[FactTables, Delivery]:
-    facts = FactTables(spark).fill(folder, IMPRESSIONS, run_date=RUN_DATE)
-    return facts, Delivery(read_feed(spark, folder, LATE_IMPRESSIONS_FEED), NEXT_RUN_DATE)
+def merge_late_impressions(
+    spark: SparkSession,
+    folder: str,
+    first_run_date: date = RUN_DATE,
+    run_date: date = NEXT_RUN_DATE,
+    location: str | None = None,
+) -> DataFrame:
+    """Merge the folder's late delivery into the stored impressions, and return the whole table."""
+    impressions = FactTables(spark, location).fill(folder, IMPRESSIONS, run_date=first_run_date).open(IMPRESSIONS)
+    Delivery(read_feed(spark, folder, LATE_IMPRESSIONS_FEED), run_date).merge_into(impressions)
+    return impressions.read().drop(EVENT_DAY)
 
 
-def merge_late_impressions(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the folder's impressions, merge its late delivery into them, and return the table."""
-    facts, delivery = _first_load_and_delivery(spark, folder)
-    impressions = facts.open(IMPRESSIONS)
-    delivery.merge_into(impressions)
-    return impressions.read().drop(EVENT_DAY)
+def _with_changes(after: DataFrame, before: DataFrame) -> DataFrame:
+    """Campaign totals with how far each count moved. No campaign ever drops out of the totals."""
+    earlier = before.select("campaign_id", F.struct("impressions", "clicks").alias("before"))
+    changes = {f"{name}_change": F.col(name) - F.zeroifnull(f"before.{name}") for name in ("impressions", "clicks")}
+    return after.join(earlier, "campaign_id", "left").withColumns(changes).drop("before")
 
 
-def update_campaign_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def update_campaign_metrics(
+    spark: SparkSession,
+    folder: str,
+    first_run_date: date = RUN_DATE,
+    run_date: date = NEXT_RUN_DATE,
+    delivery_no: int = 1,
+    location: str | None = None,
+) -> DataFrame:
     """Metrics for the new campaign export after the late delivery, with how far each count moved.
 
+    Deliveries are numbered from 1, and one that is run again under its number is not counted twice.
     A count can fall, because a corrected copy may move an impression to another campaign.
     """
-    facts, delivery = _first_load_and_delivery(spark, folder)
-    impressions, totals = facts.open(IMPRESSIONS), open_campaign_totals(facts)
+    facts = FactTables(spark, location).fill(folder, IMPRESSIONS, run_date=first_run_date)
+    impressions, totals = facts.open(IMPRESSIONS), BatchLog(spark, f"{facts.location}/campaign_totals", TOTALS_SCHEMA)
     totals.append(0, campaign_totals(impressions.read()))
-    delivery.merge_with_totals(impressions, totals, 1)
-    counts = ("impressions", "clicks")
-    before = totals.batch(0).withColumnsRenamed({name: f"{name}_change" for name in counts})
-    moved = totals.batch(1).join(before, "campaign_id", "left").fillna(0)
-    moved = moved.withColumns({f"{name}_change": F.col(name) - F.col(f"{name}_change") for name in counts})
+    delivery = Delivery(read_feed(spark, folder, LATE_IMPRESSIONS_FEED), run_date)
+    delivery.merge_with_totals(impressions, totals, delivery_no)
+
     campaigns = clean(read_feed(spark, folder, NEXT_CAMPAIGNS_FEED), CAMPAIGNS).where(F.col("campaign_id").isNotNull())
-    return with_metrics(campaigns, moved).select(
+    return with_metrics(campaigns, _with_changes(totals.batch(delivery_no), totals.batch(delivery_no - 1))).select(
         "campaign_id",
         to_cents(F.col("daily_budget")).alias("daily_budget"),
-        *counts,
+        "impressions",
+        "clicks",
         "calculated_cpm",
         "calculated_cpc",
         "impressions_change",
@@ -108,10 +113,18 @@ def update_campaign_metrics(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def backfill_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a daily campaign summary, rebuild the days that the late delivery touches, and return it."""
-    facts, delivery = _first_load_and_delivery(spark, folder)
-    impressions, summary = facts.open(IMPRESSIONS), open_daily_totals(facts)
-    summary.replace_days(daily_totals(impressions.read(), RUN_DATE))
-    delivery.backfill(impressions, summary)
+def backfill_daily_totals(
+    spark: SparkSession,
+    folder: str,
+    first_run_date: date = RUN_DATE,
+    run_date: date = NEXT_RUN_DATE,
+    location: str | None = None,
+) -> DataFrame:
+    """Rebuild those days of the stored daily campaign summary that the late delivery touches, and return it."""
+    facts = FactTables(spark, location).fill(folder, IMPRESSIONS, run_date=first_run_date)
+    impressions = facts.open(IMPRESSIONS)
+    schema = f"{EVENT_DAY} date, {TOTALS_SCHEMA}, {PROCESSING_DATE} date"
+    summary = DayTable(spark, f"{facts.location}/daily_totals", schema, order=["campaign_id"])
+    summary.fill_once(lambda: daily_totals(impressions.read(), first_run_date))
+    Delivery(read_feed(spark, folder, LATE_IMPRESSIONS_FEED), run_date).backfill(impressions, summary)
     return summary.read()

@@ -1,10 +1,11 @@
 """Lay the fact tables out for lookups, doing with files what a database does with indexes.
 
 Time is served by day partitions, a campaign by the sort order within a day, and a user by that
-order together with a Bloom filter in every row group.
+order together with a Bloom filter in every row group. Jobs here take the `location` of the tables
+and store the facts first only if they are not there yet.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ from bannerlake.tables import ACTIONS, FACTS, IMPRESSIONS, INSTALLS, Table
 from bannerlake.workspace import concurrently, new_folder
 
 # What each fact is called on a user's timeline, and the column that describes it there.
-_TIMELINE = ((IMPRESSIONS, "impression", "banner_id"), (INSTALLS, "install", "source"), (ACTIONS, "action", "actions"))
+_TIMELINE = {IMPRESSIONS: ("impression", "banner_id"), INSTALLS: ("install", "source"), ACTIONS: ("action", "actions")}
+_TIMELINE_COLUMNS = ("user_id", "kind", "event_time", "detail")
 
 
 def as_fact(rows: DataFrame, table: Table, run_date: date) -> DataFrame:
@@ -36,63 +38,73 @@ class FactTables:
         self.location = location or new_folder(spark, "facts")
 
     def open(self, table: Table) -> DayTable:
+        """One of the tables."""
         schema = table.stored_schema.add(EVENT_DAY, "date")
         # Ending the order in the time lets range partitioning split a dominant campaign or user.
         order = (*table.lookup_columns, table.time_column)
         return DayTable(self.spark, f"{self.location}/{table.name}", schema, order, searched=("user_id",))
 
     def fill(self, source: Source, *tables: Table, run_date: date = RUN_DATE) -> "FactTables":
-        """Store the loaded rows of the tables."""
+        """Store the loaded rows of those of the tables that were never filled."""
         loaded = Loaded(self.spark, source)
-        concurrently(self.spark, lambda table: self.open(table).replace_days(as_fact(loaded.rows(table), table, run_date)), tables)
+
+        def fill_one(table: Table) -> None:
+            self.open(table).fill_once(lambda: as_fact(loaded.rows(table), table, run_date))
+
+        concurrently(self.spark, fill_one, tables)
         return self
 
+    def _events(self) -> DataFrame:
+        """The rows of all three tables under common names."""
+
+        def events_of(table: Table) -> DataFrame:
+            kind, detail = _TIMELINE[table]
+            rows = self.open(table).read().withColumnsRenamed({table.time_column: "event_time", detail: "detail"})
+            labelled = rows.withColumns({"table_name": F.lit(table.name), "kind": F.lit(kind)})
+            return labelled.select("table_name", EVENT_DAY, *_TIMELINE_COLUMNS)
+
+        return union_all(concurrently(self.spark, events_of, FACTS))
+
     def inventory(self) -> DataFrame:
         """What each day of each table holds."""
-        rows = union_all(
-            self.open(table).read().select(F.lit(table.name).alias("table_name"), EVENT_DAY, "user_id", F.col(table.time_column).alias("time"))
-            for table in FACTS
-        )
-        return rows.groupBy("table_name", EVENT_DAY).agg(
+        days = self._events().groupBy("table_name", EVENT_DAY)
+        return days.agg(
             F.count("*").alias("stored_rows"),
             F.count_distinct("user_id").alias("distinct_users"),
-            F.min("time").alias("first_time"),
-            F.max("time").alias("last_time"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
         )
 
     def campaign_period(self, campaign_id: str, start: datetime, end: datetime) -> DataFrame:
         """A campaign's impressions from `start` up to but not including `end`; other days stay unread."""
+        first_day, last_day = start.date(), (end - timedelta.resolution).date()
+        days = [str(first_day + timedelta(days=offset)) for offset in range((last_day - first_day).days + 1)]
         time = F.col("event_timestamp")
-        days = F.col(EVENT_DAY).between(start.date(), (end - timedelta.resolution).date())
-        wanted = days & (time >= moment(start)) & (time < moment(end)) & (F.col("campaign_id") == campaign_id)
-        return self.open(IMPRESSIONS).read().where(wanted).select(*IMPRESSIONS.field_names)
-
-    def _timelines(self, keep_wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        events = union_all(
-            self.open(table).read().select("user_id", F.lit(kind).alias("kind"), F.col(table.time_column).alias("event_time"), F.col(detail).alias("detail"))
-            for table, kind, detail in _TIMELINE
-        )
-        return keep_wanted(events)
+        wanted = (F.col("campaign_id") == campaign_id) & (time >= moment(start)) & (time < moment(end))
+        return self.open(IMPRESSIONS).read(days).where(wanted).select(*IMPRESSIONS.field_names)
 
     def timelines_of_ids(self, user_ids: Collection[str]) -> DataFrame:
         """Everything stored about a few users. The ids reach the scan, which skips row groups without them."""
-        return self._timelines(lambda events: events.where(F.col("user_id").isin(*user_ids)))
+        return self._events().where(F.col("user_id").isin(*user_ids)).select(*_TIMELINE_COLUMNS)
 
     def timelines_of(self, users: DataFrame) -> DataFrame:
         """Everything stored about any number of users, given as distinct `user_id`s."""
-        wanted = Lookup(users.select("user_id"), "user_id")
-        return self._timelines(lambda events: wanted.attach(events, "semi"))
+        return Lookup(users.select("user_id"), "user_id").attach(self._events().select(*_TIMELINE_COLUMNS), "semi")
 
 
-def layout_fact_tables(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
+def layout_fact_tables(
+    spark: SparkSession, source: Source, run_date: date = RUN_DATE, location: str | None = None
+) -> DataFrame:
     """Store the three fact tables for lookups, and list the rows, users and time span of each stored day."""
-    return FactTables(spark, location).fill(source, *FACTS).inventory()
+    return FactTables(spark, location).fill(source, *FACTS, run_date=run_date).inventory()
 
 
-def lookup_user_timelines(spark: SparkSession, source: Source, month: date = date(2024, 5, 1)) -> DataFrame:
-    """Store the facts, then fetch every impression, install and session of the users who left in `month`."""
+def lookup_user_timelines(
+    spark: SparkSession, source: Source, month: date = date(2024, 5, 1), location: str | None = None
+) -> DataFrame:
+    """Fetch every stored impression, install and session of the users whose contract ended in `month`."""
     leavers = Loaded(spark, source).profiles().where(F.trunc("date_end", "month") == month.replace(day=1))
-    return FactTables(spark).fill(source, *FACTS).timelines_of(leavers)
+    return FactTables(spark, location).fill(source, *FACTS).timelines_of(leavers)
 
 
 def lookup_campaign_period(
@@ -101,6 +113,7 @@ def lookup_campaign_period(
     campaign_id: str = "C1000",
     start: datetime = datetime(2024, 4, 8),
     end: datetime = datetime(2024, 4, 22),
+    location: str | None = None,
 ) -> DataFrame:
-    """Store the impressions, then fetch those of one campaign in a time range."""
-    return FactTables(spark).fill(source, IMPRESSIONS).campaign_period(campaign_id, start, end)
+    """Fetch one campaign's stored impressions in a time range, reading only the days of that range."""
+    return FactTables(spark, location).fill(source, IMPRESSIONS).campaign_period(campaign_id, start, end)

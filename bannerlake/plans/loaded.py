@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bannerlake.functions.text import has_label
 from bannerlake.operators.cleaning import resolve_repeats, usable_records
 from bannerlake.operators.dedup import keep_best
 from bannerlake.sinks.store import Store
@@ -13,6 +14,7 @@ from bannerlake.sources.feeds import read_feed
 from bannerlake.tables import ACTIONS, BANNERS, CAMPAIGNS, IMPRESSIONS, INSTALLS, USERS, Table
 
 Source = str | os.PathLike | Store
+RowFilter = Callable[[DataFrame], DataFrame]
 
 
 def profiles_of(users: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ class Loaded:
         """The table's loaded rows with every field."""
         return self._resolved(self.records(table), table)
 
-    def impressions(self, *columns: str, timed: bool = False, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def impressions(self, *columns: str, timed: bool = False, only: RowFilter | None = None) -> DataFrame:
         """One row per impression with its banner, user, time and flag, and the further `columns` asked for.
 
         `only` filters the copies before they are shuffled. If it keeps any copy of an impression,
@@ -64,7 +66,7 @@ class Loaded:
         copies = self.records(IMPRESSIONS, timed).select(*always, *needed)
         return self._resolved(only(copies) if only else copies, IMPRESSIONS).select(*always, *columns)
 
-    def campaign_impressions(self, timed: bool = False, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def campaign_impressions(self, timed: bool = False, only: RowFilter | None = None) -> DataFrame:
         """The impressions that have a `campaign_id`, listed or not."""
         return self.impressions("campaign_id", timed=timed, only=only).where(F.col("campaign_id").isNotNull())
 
@@ -73,6 +75,7 @@ class Loaded:
         return self.impressions(*columns, timed=True, only=lambda copies: copies.where(F.col("is_clicked") > 0))
 
     def installs(self, timed: bool = False) -> DataFrame:
+        """Every install with a user, repeats included."""
         return self.records(INSTALLS, timed)
 
     def distinct_installs(self) -> DataFrame:
@@ -84,8 +87,13 @@ class Loaded:
         return self.installs(timed=True).groupBy("user_id").agg(F.min("install_timestamp").alias("install_timestamp"))
 
     def actions(self, timed: bool = False) -> DataFrame:
+        """Every app session with a user, repeats included."""
         return self.records(ACTIONS, timed)
 
+    def sessions_with(self, label: str, timed: bool = False) -> DataFrame:
+        """The user and start of each app session whose actions include `label`."""
+        return self.actions(timed).where(has_label(F.col("actions"), label)).select("user_id", "session_start")
+
     def banners(self) -> DataFrame:
         """One row per banner that has an id."""
         return self._resolved(self.records(BANNERS).where(F.col("banner_id").isNotNull()), BANNERS)

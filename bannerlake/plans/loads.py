@@ -20,7 +20,9 @@ from bannerlake.tables import ACTIONS, BANNERS, CAMPAIGNS, IMPRESSIONS, INSTALLS
 from bannerlake.workspace import unique_name
 
 
-def reload_table(store: Store, table: Table, raw: DataFrame, run_date: date, impressions: DataFrame | None = None) -> Snapshot:
+def reload_table(
+    store: Store, table: Table, raw: DataFrame, run_date: date, impressions: DataFrame | None = None
+) -> Snapshot:
     """Offer a feed to its table and return the audited snapshot, which was published if it has no bad rows."""
     store.create_tables(table)
     snapshot = stage(raw, table, run_date, store.snapshot_folder(table, unique_name()), impressions)
@@ -34,7 +36,9 @@ def _load(spark: SparkSession, folder: str, table: Table, run_date: date, store:
     return reload_table(store or CatalogStore(spark), table, raw, run_date, impressions).rows(spark)
 
 
-def load_impressions(spark: SparkSession, folder: str, run_date: date = RUN_DATE, store: Store | None = None) -> DataFrame:
+def load_impressions(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE, store: Store | None = None
+) -> DataFrame:
     """Reload `fct_banners`: rows with a user, one per banner, user and time, a click winning over a mere view."""
     return _load(spark, folder, IMPRESSIONS, run_date, store)
 
@@ -54,7 +58,9 @@ def load_banners(spark: SparkSession, folder: str, run_date: date = RUN_DATE, st
     return _load(spark, folder, BANNERS, run_date, store)
 
 
-def load_campaigns(spark: SparkSession, folder: str, run_date: date = RUN_DATE, store: Store | None = None) -> DataFrame:
+def load_campaigns(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE, store: Store | None = None
+) -> DataFrame:
     """Reload `cd_campaign`: one row per campaign, with its impressions, clicks, CPM and CPC."""
     return _load(spark, folder, CAMPAIGNS, run_date, store)
 

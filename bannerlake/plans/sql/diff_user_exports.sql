@@ -1,4 +1,5 @@
-SELECT user_id, 'added' AS change_type, NULL::VARCHAR AS changed_columns FROM next_profiles ANTI JOIN profiles USING (user_id)
+SELECT user_id, 'added' AS change_type, NULL::VARCHAR AS changed_columns FROM next_profiles
+ANTI JOIN profiles USING (user_id)
 UNION ALL SELECT user_id, 'removed', NULL FROM profiles ANTI JOIN next_profiles USING (user_id)
 UNION ALL SELECT user_id, 'changed', concat_ws(',',
     CASE WHEN o.segment IS DISTINCT FROM n.segment THEN 'segment' END,

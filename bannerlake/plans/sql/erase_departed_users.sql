@@ -1,0 +1,7 @@
+SELECT table_name, event_time::DATE AS event_day, count(*) AS erased_rows, count(DISTINCT user_id) AS erased_users
+FROM (
+    SELECT 'fct_banners' AS table_name, user_id, event_timestamp AS event_time FROM loaded_impressions
+    UNION ALL SELECT 'installs', user_id, install_timestamp FROM loaded_installs
+    UNION ALL SELECT 'fct_actions', user_id, session_start FROM loaded_actions)
+WHERE user_id IN (SELECT user_id FROM profiles WHERE date_end < DATE '2024-06-01' - 30)
+GROUP BY ALL

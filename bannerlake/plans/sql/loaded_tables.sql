@@ -34,7 +34,8 @@ loaded_actions AS (
 labelled_actions AS (SELECT *, LABELS(actions) AS label_list FROM loaded_actions),
 loaded_banners AS (
     SELECT * FROM raw_banners
-    QUALIFY row_number() OVER (PARTITION BY banner_id ORDER BY creative_type, message, size, target_audience_segment) = 1
+    QUALIFY row_number() OVER (PARTITION BY banner_id
+        ORDER BY creative_type, message, size, target_audience_segment) = 1
 ),
 loaded_campaigns AS (
     SELECT * FROM (
@@ -44,7 +45,8 @@ loaded_campaigns AS (
     QUALIFY row_number() OVER (PARTITION BY campaign_id ORDER BY daily_budget, start_date, end_date) = 1
 ),
 measured_campaigns AS (
-    SELECT *, UNIT_COST(daily_budget, impressions, 1000) AS calculated_cpm, UNIT_COST(daily_budget, clicks, 1) AS calculated_cpc
+    SELECT *, UNIT_COST(daily_budget, impressions, 1000) AS calculated_cpm,
+        UNIT_COST(daily_budget, clicks, 1) AS calculated_cpc
     FROM (
         SELECT c.*, count(i.user_id) AS impressions, coalesce(sum(is_clicked), 0)::BIGINT AS clicks
         FROM loaded_campaigns c LEFT JOIN loaded_impressions i USING (campaign_id) GROUP BY ALL)
@@ -79,10 +81,12 @@ prepared_rows AS (
     FROM loaded_banners
     UNION ALL SELECT 'cd_campaign', campaign_id,
         campaign_id IS NULL OR TOO_LONG(campaign_id, 50)
-        OR daily_budget IS NOT NULL AND (CENTS(daily_budget) IS NULL OR calculated_cpm IS NULL OR calculated_cpc IS NULL)
+        OR daily_budget IS NOT NULL
+            AND (CENTS(daily_budget) IS NULL OR calculated_cpm IS NULL OR calculated_cpc IS NULL)
     FROM measured_campaigns
     UNION ALL SELECT 'cd_user', user_id,
-        count(*) OVER (PARTITION BY user_id) > 1 OR TOO_LONG(user_id, 50) OR TOO_LONG(segment, 50) OR TOO_LONG(tariff, 50)
+        count(*) OVER (PARTITION BY user_id) > 1
+        OR TOO_LONG(user_id, 50) OR TOO_LONG(segment, 50) OR TOO_LONG(tariff, 50)
     FROM loaded_users
 ),
 refresh_audit AS (
@@ -90,9 +94,11 @@ refresh_audit AS (
         CASE WHEN sum(bad_rows) OVER (ORDER BY step) > bad_rows THEN 'skipped'
             WHEN bad_rows > 0 THEN 'failed' ELSE 'loaded' END AS status
     FROM (
-        SELECT step, table_name, rows_read, rows_with_user, count(is_bad) AS rows_prepared, count(*) FILTER (is_bad) AS bad_rows
+        SELECT step, table_name, rows_read, rows_with_user, count(is_bad) AS rows_prepared,
+            count(*) FILTER (is_bad) AS bad_rows
         FROM (
-            SELECT 1 AS step, 'fct_banners' AS table_name, count(*) AS rows_read, count(user_id) AS rows_with_user FROM raw_impressions
+            SELECT 1 AS step, 'fct_banners' AS table_name, count(*) AS rows_read, count(user_id) AS rows_with_user
+            FROM raw_impressions
             UNION ALL SELECT 2, 'installs', count(*), count(user_id) FROM raw_installs
             UNION ALL SELECT 3, 'fct_actions', count(*), count(user_id) FROM raw_actions
             UNION ALL SELECT 4, 'cd_banner', count(*), NULL FROM raw_banners

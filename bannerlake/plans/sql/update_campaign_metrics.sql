@@ -4,9 +4,11 @@ WITH campaigns AS (
 ), totals AS (
     SELECT *,
         (SELECT count(*) FROM merged_impressions i WHERE i.campaign_id = c.campaign_id) AS impressions,
-        (SELECT coalesce(sum(is_clicked), 0)::BIGINT FROM merged_impressions i WHERE i.campaign_id = c.campaign_id) AS clicks,
+        (SELECT coalesce(sum(is_clicked), 0)::BIGINT FROM merged_impressions i
+            WHERE i.campaign_id = c.campaign_id) AS clicks,
         (SELECT count(*) FROM loaded_impressions i WHERE i.campaign_id = c.campaign_id) AS old_impressions,
-        (SELECT coalesce(sum(is_clicked), 0)::BIGINT FROM loaded_impressions i WHERE i.campaign_id = c.campaign_id) AS old_clicks
+        (SELECT coalesce(sum(is_clicked), 0)::BIGINT FROM loaded_impressions i
+            WHERE i.campaign_id = c.campaign_id) AS old_clicks
     FROM campaigns c
 )
 SELECT campaign_id, CENTS(budget) AS daily_budget, impressions, clicks,

@@ -4,20 +4,21 @@ A feed is scanned once. Its row counts and faults are observed while the snapsho
 """
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from bannerlake.files import Files
 from bannerlake.functions.measures import total
 from bannerlake.operators.campaign_metrics import campaign_totals, ratio_faults, with_metrics
 from bannerlake.operators.cleaning import is_usable, type_fields
 from bannerlake.operators.dedup import keep_best
 from bannerlake.operators.rules import any_of, key_faults, row_faults
 from bannerlake.sinks.store import Store, retry_once
-from bannerlake.tables import CAMPAIGNS, PROCESSING_DATE, Table
-from bannerlake.workspace import Files, unique_name
+from bannerlake.tables import CAMPAIGNS, PROCESSING_DATE, TABLES, Table
+from bannerlake.workspace import unique_name
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +39,9 @@ class Snapshot:
     faults: dict[str, int]
 
     def rows(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        """The prepared rows, whether or not they were published."""
+        table = next(table for table in TABLES if table.name == self.table_name)
+        return spark.read.schema(table.stored_schema).parquet(self.path)
 
     def __str__(self) -> str:
         with_user = "" if self.rows_with_user is None else f", {self.rows_with_user} with a user"
@@ -48,8 +51,13 @@ class Snapshot:
 
 def as_stored(rows: DataFrame, table: Table, run_date: date) -> DataFrame:
     """Typed rows in the table's stored shape: stamped with the run date, and with money in cents."""
-    columns = [F.col(column.name).try_cast(column.dataType).alias(column.name) for column in table.stored_schema]
-    return rows.withColumn(PROCESSING_DATE, F.lit(run_date)).select(*columns)
+    stamped = rows.withColumn(PROCESSING_DATE, F.lit(run_date))
+    narrowed = {
+        column.name: F.col(column.name).try_cast(column.dataType)
+        for column in table.stored_schema
+        if column.dataType != stamped.schema[column.name].dataType
+    }
+    return stamped.withColumns(narrowed).select(*table.stored_schema.names)
 
 
 def _with_copies(raw: DataFrame, table: Table) -> DataFrame:
@@ -65,8 +73,8 @@ def _with_copies(raw: DataFrame, table: Table) -> DataFrame:
 
 
 def _write_observed(rows: DataFrame, table: Table, faults: dict[str, Column], run_date: date, path: str) -> Snapshot:
-    usable = is_usable(table)
-    audit = Observation()
+    """Write the usable rows, counting on the way what can be seen in each row alone."""
+    usable, audit = is_usable(table), Observation()
     observed = rows.observe(
         audit,
         total("copies").alias("rows_read"),
@@ -77,14 +85,23 @@ def _write_observed(rows: DataFrame, table: Table, faults: dict[str, Column], ru
     )
     as_stored(observed.where(usable), table, run_date).write.parquet(path)
     counts = audit.get
-    if table.primary_key and not table.repeat_key:
-        stored = rows.sparkSession.read.schema(table.stored_schema).parquet(path)
-        shared = key_faults(stored, table.primary_key, F.count_if(~any_of(faults.values())).alias("otherwise_sound"))
-        sharing, newly_bad = shared.agg(total("row_count"), total("otherwise_sound")).first()
-        counts |= {f"{table.primary_key} repeated": sharing, "bad_rows": counts["bad_rows"] + newly_bad}
-    read, with_user, prepared, bad = (counts.pop(name) for name in ("rows_read", "rows_with_user", "rows_prepared", "bad_rows"))
-    found = {fault: count for fault, count in counts.items() if count}
-    return Snapshot(table.name, path, read, with_user if table.needs_user else None, prepared, bad, found)
+    return Snapshot(
+        table_name=table.name,
+        path=path,
+        rows_read=counts["rows_read"],
+        rows_with_user=counts["rows_with_user"] if table.needs_user else None,
+        rows_prepared=counts["rows_prepared"],
+        bad_rows=counts["bad_rows"],
+        faults={fault: counts[fault] for fault in faults if counts[fault]},
+    )
+
+
+def _with_key_audit(spark: SparkSession, snapshot: Snapshot, key: str, faults: dict[str, Column]) -> Snapshot:
+    """Add to an audit the rows that share their key."""
+    shared = key_faults(snapshot.rows(spark), key, F.count_if(~any_of(faults.values())).alias("otherwise_sound"))
+    sharing, newly_bad = shared.agg(total("row_count"), total("otherwise_sound")).first()
+    found = {f"{key} repeated": sharing} if sharing else {}
+    return replace(snapshot, bad_rows=snapshot.bad_rows + newly_bad, faults=snapshot.faults | found)
 
 
 def stage(raw: DataFrame, table: Table, run_date: date, folder: str, impressions: DataFrame | None = None) -> Snapshot:
@@ -99,7 +116,13 @@ def stage(raw: DataFrame, table: Table, run_date: date, folder: str, impressions
     rows, faults = _with_copies(raw, table), row_faults(table)
     if table is CAMPAIGNS:
         rows, faults = with_metrics(rows, campaign_totals(impressions)), faults | ratio_faults()
-    snapshot = retry_once(table.name, lambda: _write_observed(rows, table, faults, run_date, f"{folder}/{unique_name()}"))
+
+    def write(attempt: int) -> Snapshot:
+        return _write_observed(rows, table, faults, run_date, f"{folder}/attempt-{attempt}-{unique_name()}")
+
+    snapshot = retry_once(table.name, write)
+    if table.primary_key and not table.repeat_key:
+        snapshot = _with_key_audit(raw.sparkSession, snapshot, table.primary_key, faults)
     files.write_note(note, asdict(snapshot))
     return snapshot
 

@@ -1,5 +1,6 @@
 """Ways to apply a new user export: all or nothing, with a quarantine, as an upsert, or keeping history."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -27,25 +28,27 @@ USER_HISTORY = replace(
 )
 QUARANTINE = "cd_user_quarantine"
 
-_EXPORTS = ((USERS.feed, RUN_DATE), (NEXT_USERS_FEED, NEXT_RUN_DATE))
-_ATTRIBUTES = USERS.field_names[1:]
+# User feeds in the order in which they are applied, each with its run date.
+Exports = Sequence[tuple[str, date]]
+BOTH_EXPORTS: Exports = ((USERS.feed, RUN_DATE), (NEXT_USERS_FEED, NEXT_RUN_DATE))
 
 
 def _exported_profiles(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     return profiles_of(usable_records(read_feed(spark, folder, feed), USERS))
 
 
-def compare_profiles(old: DataFrame, new: DataFrame) -> DataFrame:
+def compare_profiles(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Each user's `old` and `new` row side by side, null where absent, with the `change_type` and `changed_columns`.
 
     Both sides have one row per user, so the join cannot be skewed. An unchanged user has no change type.
     """
-    sides = [rows.select("user_id", F.struct("*").alias(side)) for side, rows in (("old", old), ("new", new))]
-    differing = F.concat_ws(",", *(F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in _ATTRIBUTES))
-    change_type = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(differing != "", "changed")
+    old, new = F.col("old"), F.col("new")
+    attributes = [name for name in USERS.field_names if name != USERS.primary_key]
+    differing = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in attributes))
+    change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(differing != "", "changed")
     return (
-        sides[0]
-        .join(sides[1], "user_id", "full")
+        old_rows.select("user_id", F.struct("*").alias("old"))
+        .join(new_rows.select("user_id", F.struct("*").alias("new")), "user_id", "full")
         .withColumn("change_type", change_type)
         .withColumn("changed_columns", F.when(F.col("change_type") == "changed", differing))
     )
@@ -63,15 +66,12 @@ def record_history(store: Store, profiles: DataFrame, run_date: date) -> None:
     """Close the versions that a full export ends, and open those it begins. An export applied twice does neither."""
     store.create_tables(USER_HISTORY)
     history, is_current = store.read(USER_HISTORY), F.col("valid_to").isNull()
-    offered = as_stored(profiles.withColumns({"valid_from": F.lit(run_date), "valid_to": F.lit(None)}), USER_HISTORY, run_date)
-    change = F.col("change_type")
-    versions = F.array(
-        F.col("old").withField("valid_to", F.when(change.isNotNull(), F.lit(run_date))),
-        F.when(change.isNotNull(), F.col("new")),
-    )
+    offered = profiles.withColumns({"valid_from": F.lit(run_date), "valid_to": F.lit(None)})
+    differs = F.col("change_type").isNotNull()
+    closed, opened = F.col("old").withField("valid_to", F.when(differs, F.lit(run_date))), F.when(differs, F.col("new"))
     revised = (
-        compare_profiles(history.where(is_current), offered)
-        .select(F.explode(versions).alias("version"))
+        compare_profiles(history.where(is_current), as_stored(offered, USER_HISTORY, run_date))
+        .select(F.explode(F.array(closed, opened)).alias("version"))
         .where(F.col("version").isNotNull())
         .select("version.*")
     )
@@ -90,46 +90,60 @@ def with_verdicts(raw: DataFrame) -> DataFrame:
     return shared_ids.attach(raw, "left").select(*raw.columns, verdict.alias("verdict"))
 
 
-def guarded_reload(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
-    """Offer the user table both exports in turn and return what it then holds.
+def guarded_reload(
+    spark: SparkSession, folder: str, exports: Exports = BOTH_EXPORTS, store: Store | None = None
+) -> DataFrame:
+    """Offer the user table each export in turn and return what it then holds.
 
     An export that breaks the key or a limit is refused whole, with the reason logged, and the
     previous rows stay. The default store starts empty.
     """
     store = store or CatalogStore.empty(spark)
-    for feed, run_date in _EXPORTS:
+    for feed, run_date in exports:
         reload_table(store, USERS, read_feed(spark, folder, feed), run_date)
     return store.read(USERS)
 
 
-def quarantine_user_rows(spark: SparkSession, folder: str, run_date: date = NEXT_RUN_DATE, store: CatalogStore | None = None) -> DataFrame:
-    """Load the sound rows of the new export, quarantine the rest as raw text, and return all with their verdicts."""
+def quarantine_user_rows(
+    spark: SparkSession,
+    folder: str,
+    feed: str = NEXT_USERS_FEED,
+    run_date: date = NEXT_RUN_DATE,
+    store: CatalogStore | None = None,
+) -> DataFrame:
+    """Load the sound rows of an export, quarantine the rest as raw text, and return all with their verdicts."""
     store = store or CatalogStore.empty(spark)
     store.create_tables(USERS)
-    judged, is_sound = with_verdicts(read_feed(spark, folder, NEXT_USERS_FEED)), F.col("verdict") == "ok"
-    store.save(judged.where(~is_sound), QUARANTINE)
+    judged, is_sound = with_verdicts(read_feed(spark, folder, feed)), F.col("verdict") == "ok"
+    quarantined = store.save(judged.where(~is_sound), QUARANTINE)
     replace_rows(store, USERS, as_stored(type_fields(judged.where(is_sound), USERS), USERS, run_date))
     sound = store.read(USERS).select(*USERS.field_names, F.lit("ok").alias("verdict"))
-    return sound.unionByName(type_fields(spark.table(store.full_name(QUARANTINE)), USERS))
+    return sound.unionByName(type_fields(quarantined, USERS))
 
 
-def diff_user_exports(spark: SparkSession, folder: str) -> DataFrame:
+def diff_user_exports(
+    spark: SparkSession, folder: str, old_feed: str = USERS.feed, new_feed: str = NEXT_USERS_FEED
+) -> DataFrame:
     """The users whom a reload from the new export would add, remove or change. A respelled date is no change."""
-    compared = compare_profiles(*(_exported_profiles(spark, folder, feed) for feed, _ in _EXPORTS))
+    compared = compare_profiles(*(_exported_profiles(spark, folder, feed) for feed in (old_feed, new_feed)))
     return compared.where(F.col("change_type").isNotNull()).select("user_id", "change_type", "changed_columns")
 
 
-def upsert_users(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
-    """Upsert both exports in turn and return the user table, which keeps users that the new export omits."""
+def upsert_users(
+    spark: SparkSession, folder: str, exports: Exports = BOTH_EXPORTS, store: Store | None = None
+) -> DataFrame:
+    """Upsert each export in turn and return the user table, which keeps users that a later export omits."""
     store = store or CatalogStore.empty(spark)
-    for feed, run_date in _EXPORTS:
+    for feed, run_date in exports:
         upsert_profiles(store, _exported_profiles(spark, folder, feed), run_date)
     return store.read(USERS)
 
 
-def user_history(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
-    """Record both exports in turn and return every version of every user; `valid_to` is exclusive."""
+def user_history(
+    spark: SparkSession, folder: str, exports: Exports = BOTH_EXPORTS, store: Store | None = None
+) -> DataFrame:
+    """Record each export in turn and return every version of every user; `valid_to` is exclusive."""
     store = store or CatalogStore.empty(spark)
-    for feed, run_date in _EXPORTS:
+    for feed, run_date in exports:
         record_history(store, _exported_profiles(spark, folder, feed), run_date)
     return store.read(USER_HISTORY).drop(PROCESSING_DATE).withColumn("is_current", F.col("valid_to").isNull())

@@ -3,14 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bannerlake.functions.measures import total
+from bannerlake.functions.measures import total, totals
 from bannerlake.operators.campaign_metrics import campaign_totals
 from bannerlake.operators.joins import union_all
 from bannerlake.plans.loaded import Loaded, Source
 from bannerlake.sources.feeds import read_feed
-from bannerlake.tables import ACTIONS, BANNERS, CAMPAIGNS, IMPRESSIONS, INSTALLS, USERS, Table
-
-_DIMENSIONS = (BANNERS, CAMPAIGNS, USERS)
+from bannerlake.tables import ACTIONS, CAMPAIGNS, DIMENSIONS, IMPRESSIONS, INSTALLS, Table
 
 
 def _varies(name: str) -> Column:
@@ -36,25 +34,53 @@ def duplicate_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ids_used(facts: DataFrame, table: Table) -> DataFrame:
-    keys = [dimension.primary_key for dimension in _DIMENSIONS if dimension.primary_key in table.field_names]
+    keys = [dimension.primary_key for dimension in DIMENSIONS if dimension.primary_key in table.field_names]
     timed = facts.select(F.lit(table.name).alias("table_name"), F.col(table.time_column).alias("time"), *keys)
-    return timed.unpivot(["table_name", "time"], keys, "column_name", "missing_id").where(F.col("missing_id").isNotNull())
+    return timed.unpivot(["table_name", "time"], keys, "column_name", "id").where(F.col("id").isNotNull())
+
+
+def _ids_known(loaded: Loaded) -> DataFrame:
+    listed = (loaded.records(table).select(F.lit(table.primary_key), table.primary_key) for table in DIMENSIONS)
+    return union_all(ids.toDF("column_name", "id") for ids in listed).distinct()
+
+
+def _orphans(loaded: Loaded) -> DataFrame:
+    facts = {IMPRESSIONS: loaded.impressions("campaign_id"), INSTALLS: loaded.installs(), ACTIONS: loaded.actions()}
+    used = (
+        union_all(_ids_used(rows, table) for table, rows in facts.items())
+        .groupBy("table_name", "column_name", "id")
+        .agg(F.count("*").alias("fact_rows"), F.min("time").alias("first_seen"), F.max("time").alias("last_seen"))
+    )
+    unknown = used.join(_ids_known(loaded), ["column_name", "id"], "anti")
+    return unknown.select(*used.columns).withColumnRenamed("id", "missing_id")
 
 
 def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     """Banner, campaign and user ids that facts use and no dimension knows. Facts are summed per id before the join."""
+    return _orphans(Loaded(spark, source))
+
+
+def id_spelling_variants(spark: SparkSession, source: Source) -> DataFrame:
+    """The unknown ids that differ from a listed one only in case or padding, and so can be repaired at their source.
+
+    `likely_id` is the least of the listed ids that fit, and `candidates` their number.
+    """
     loaded = Loaded(spark, source)
-    facts = ((loaded.impressions("campaign_id"), IMPRESSIONS), (loaded.installs(), INSTALLS), (loaded.actions(), ACTIONS))
-    known = union_all(
-        loaded.records(table).select(F.lit(table.primary_key).alias("column_name"), F.col(table.primary_key).alias("missing_id"))
-        for table in _DIMENSIONS
+
+    def folded(name: str) -> Column:
+        return F.lower(F.trim(name)).alias("folded")
+
+    spellings = (
+        _ids_known(loaded)
+        .groupBy("column_name", folded("id"))
+        .agg(F.min("id").alias("likely_id"), F.count("*").alias("candidates"))
     )
-    used = (
-        union_all(_ids_used(rows, table) for rows, table in facts)
-        .groupBy("table_name", "column_name", "missing_id")
-        .agg(F.count("*").alias("fact_rows"), F.min("time").alias("first_seen"), F.max("time").alias("last_seen"))
+    return (
+        _orphans(loaded)
+        .select("*", folded("missing_id"))
+        .join(spellings, ["column_name", "folded"])
+        .select("table_name", "column_name", "missing_id", "fact_rows", "likely_id", "candidates")
     )
-    return used.join(known.distinct(), ["column_name", "missing_id"], "anti").select(*used.columns)
 
 
 def reconcile_campaign_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,10 +97,8 @@ def reconcile_campaign_totals(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("campaign_id")
         .agg(
             (F.count_if("listed") > 0).alias("listed"),
-            total("raw_rows").alias("raw_rows"),
-            total("without_user").alias("without_user"),
+            *totals("raw_rows", "without_user"),
             (total("raw_rows") - total("without_user") - total("impressions")).alias("repeats_dropped"),
-            total("impressions").alias("impressions"),
-            total("clicks").alias("clicks"),
+            *totals("impressions", "clicks"),
         )
     )

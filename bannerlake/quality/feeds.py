@@ -8,21 +8,23 @@ from bannerlake.functions.money import out_of_range
 from bannerlake.functions.text import stored_length, too_long
 from bannerlake.operators.joins import union_all
 from bannerlake.operators.rules import key_faults
-from bannerlake.sources.feeds import read_feed
-from bannerlake.tables import FEEDS, MONEY, TABLES, TEXT, Field
+from bannerlake.sources.feeds import read_feeds
+from bannerlake.tables import FEEDS, MONEY, TABLES, TEXT, Field, Table
 from bannerlake.workspace import local_table
 
 
+def _key_findings(raw: DataFrame, feed: str, table: Table) -> DataFrame:
+    key = F.col(table.primary_key)
+    survives_cleaning = F.when(key.isNull(), not table.needs_user).otherwise(not table.repeat_key)
+    return key_faults(raw, table.primary_key).select(
+        F.lit(feed).alias("feed"), key.alias("key_value"), "row_count", survives_cleaning.alias("blocks_load")
+    )
+
+
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Null and repeated keys in the dimension feeds; `blocks_load` marks those that cleaning does not remove."""
-    findings = []
-    for feed, table in FEEDS.items():
-        if table.primary_key:
-            key = F.col(table.primary_key)
-            survives_cleaning = F.when(key.isNull(), not table.needs_user).otherwise(not table.repeat_key)
-            faults = key_faults(read_feed(spark, folder, feed), table.primary_key)
-            findings.append(faults.select(F.lit(feed).alias("feed"), key.alias("key_value"), "row_count", survives_cleaning.alias("blocks_load")))
-    return union_all(findings)
+    keyed = [feed for feed, table in FEEDS.items() if table.primary_key]
+    return union_all(_key_findings(raw, feed, FEEDS[feed]) for feed, raw in read_feeds(spark, folder, keyed).items())
 
 
 def _limit_finding(field: Field) -> Column:
@@ -36,32 +38,32 @@ def _limit_finding(field: Field) -> Column:
     )
 
 
+def _limit_findings(raw: DataFrame, feed: str, table: Table) -> DataFrame:
+    findings = F.array(*(_limit_finding(field) for field in table.fields if field.limit or field.form is MONEY))
+    return raw.agg(findings.alias("findings")).select(F.lit(feed).alias("feed"), F.inline("findings"))
+
+
 def check_column_limits(spark: SparkSession, folder: str) -> DataFrame:
     """For every limited column of every feed, the values too long or too large to store. One scan per feed."""
-    return union_all(
-        read_feed(spark, folder, feed)
-        .agg(F.array(*(_limit_finding(field) for field in table.fields if field.limit or field.form is MONEY)).alias("findings"))
-        .select(F.lit(feed).alias("feed"), F.inline("findings"))
-        for feed, table in FEEDS.items()
-    )
+    return union_all(_limit_findings(raw, feed, FEEDS[feed]) for feed, raw in read_feeds(spark, folder, FEEDS).items())
 
 
 def _tally(spark: SparkSession, folder: str, cells: dict[str, dict[str, Column]]) -> DataFrame:
     """Count each `feed`'s rows by `column_name` and by the struct that `cells` makes of that column.
 
-    Every column also gets a row that counts nothing, so that it is reported even for an empty feed.
+    Columns travel as numbers, which keeps the shuffle narrow. Every column also gets a row that
+    counts nothing, so that it is reported even for an empty feed.
     """
-    stacked = union_all(
-        read_feed(spark, folder, feed).select(F.lit(number).alias("feed_no"), F.posexplode(F.array(*columns.values())).alias("column_no", "cell"))
-        for number, (feed, columns) in enumerate(cells.items())
-    ).select("feed_no", "column_no", "cell.*")
+    feeds, parts, columns = read_feeds(spark, folder, cells), [], []
+    for feed, raw in feeds.items():
+        exploded = raw.select(F.posexplode(F.array(*cells[feed].values())).alias("position", "cell"))
+        parts.append(exploded.select((F.col("position") + len(columns)).alias("column_no"), "cell.*"))
+        columns += [(feed, name) for name in cells[feed]]
+    stacked = union_all(parts)
+    feed_name, column_name = (F.lit(list(names))[F.col("column_no")] for names in zip(*columns))
     counted = stacked.groupBy(*stacked.columns).agg(F.count("*").alias("rows"))
-    names = {
-        "feed": F.lit(list(cells))[F.col("feed_no")],
-        "column_name": F.lit([list(columns) for columns in cells.values()])[F.col("feed_no")][F.col("column_no")],
-    }
-    expected = [(feed, name, 0) for feed, columns in cells.items() for name in columns]
-    return union_all([counted.withColumns(names), local_table(spark, expected, "feed string, column_name string, rows long")])
+    blanks = local_table(spark, [(*column, 0) for column in columns], "feed string, column_name string, rows long")
+    return union_all([counted.withColumns({"feed": feed_name, "column_name": column_name}), blanks])
 
 
 def _rows_where(condition: Column) -> Column:
@@ -83,7 +85,10 @@ def parse_failure_audit(spark: SparkSession, folder: str) -> DataFrame:
 
     Readable values collapse into one group before the shuffle, so only unreadable text is moved.
     """
-    typed = {table.feed: {field.name: _reading(field) for field in table.fields if field.form is not TEXT} for table in TABLES}
+    typed = {
+        table.feed: {field.name: _reading(field) for field in table.fields if field.form is not TEXT}
+        for table in TABLES
+    }
     missing, bad_text = F.col("is_missing"), F.col("bad_text")
     return (
         _tally(spark, folder, {feed: columns for feed, columns in typed.items() if columns})
@@ -98,7 +103,7 @@ def parse_failure_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    """Nulls, padding, distinct values, lengths and the top value of every raw column, all from one tally of values."""
+    """Nulls, padding, distinct values, lengths and the top value of every raw column, from one tally of values."""
     cells = {table.feed: {name: F.struct(F.col(name).alias("value")) for name in table.field_names} for table in TABLES}
     value = F.col("value")
     return (

@@ -1,5 +1,6 @@
 WITH limits(feeds, names, max_allowed) AS (VALUES
-    (['raw_impressions', 'raw_impressions_late'], ['banner_id', 'campaign_id', 'user_id', 'device_type', 'os', 'geo'], 50),
+    (['raw_impressions', 'raw_impressions_late'],
+        ['banner_id', 'campaign_id', 'user_id', 'device_type', 'os', 'geo'], 50),
     (['raw_impressions', 'raw_impressions_late'], ['placement'], 100),
     (['raw_installs', 'raw_actions'], ['user_id'], 50),
     (['raw_installs'], ['source'], 100),

@@ -1,8 +1,11 @@
 """What users do in the app, how many are active and how long they stay."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bannerlake.defaults import FIRST_ORDER, RUN_DATE
 from bannerlake.functions import measures
 from bannerlake.functions.text import action_labels
 from bannerlake.operators.dedup import keep_best
@@ -15,7 +18,9 @@ _ACTIVITY_PERIODS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 30}
 def _labelled_actions(spark: SparkSession, source: Source) -> DataFrame:
     """One row per `label` of each session, with its `position` from 0 among the session's `labels`."""
     sessions = Loaded(spark, source).actions().withColumn("labels", action_labels(F.col("actions")))
-    return sessions.select("*", F.posexplode_outer("labels").alias("position", "label")).where(F.col("label").isNotNull())
+    # For an inner explode Spark would add a filter that splits every list two more times.
+    labelled = sessions.select("*", F.posexplode_outer("labels").alias("position", "label"))
+    return labelled.where(F.col("label").isNotNull())
 
 
 def daily_action_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -24,7 +29,11 @@ def daily_action_counts(spark: SparkSession, source: Source) -> DataFrame:
     return (
         _labelled_actions(spark, source)
         .groupBy(measures.event_day("session_start"), "label")
-        .agg(F.count("*").alias("occurrences"), F.count_if(is_first_mention).alias("sessions"), F.count_distinct("user_id").alias("distinct_users"))
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.count_if(is_first_mention).alias("sessions"),
+            F.count_distinct("user_id").alias("distinct_users"),
+        )
     )
 
 
@@ -46,7 +55,10 @@ def active_app_users(spark: SparkSession, source: Source) -> DataFrame:
     """
     longest = max(_ACTIVITY_PERIODS.values())
     next_active_day = F.lead("event_day").over(Window.partitionBy("user_id").orderBy("event_day"))
-    counts = [measures.total(F.when(F.col("days_ago") < days, F.col("count"))).alias(name) for name, days in _ACTIVITY_PERIODS.items()]
+    counts = [
+        measures.total(F.when(F.col("days_ago") < days, F.col("count"))).alias(name)
+        for name, days in _ACTIVITY_PERIODS.items()
+    ]
     return (
         Loaded(spark, source)
         .actions(timed=True)
@@ -63,12 +75,16 @@ def active_app_users(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _new_users(loaded: Loaded) -> DataFrame:
+    """Each user's first install with its declared source; of simultaneous installs, the one with the least."""
+    return keep_best(loaded.installs(timed=True).select("user_id", "install_timestamp", "source"), ["user_id"])
+
+
 def install_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
-    """The share of each week's new users, by declared source, who have a session in each week after their first install."""
+    """The share of each week's new users, by declared source, who have a session in each week after installing."""
     loaded = Loaded(spark, source)
     cohort, installed_on = ("cohort_week", "source"), F.col("install_timestamp").cast("date")
-    first_installs = keep_best(loaded.installs(timed=True), ["user_id"]).withColumn("cohort_week", F.trunc(installed_on, "week"))
-    members = Lookup(first_installs, "user_id")
+    members = Lookup(_new_users(loaded).withColumn("cohort_week", F.trunc(installed_on, "week")), "user_id")
     week_no = F.floor(F.datediff(F.col("session_start").cast("date"), installed_on) / 7).cast("int")
     active = (
         members.attach(loaded.actions(timed=True).drop("actions"))
@@ -84,3 +100,31 @@ def install_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("cohort_users", F.sum("cohort_users").over(Window.partitionBy(*cohort)))
         .withColumn("retention", F.col("active_users") / F.col("cohort_users"))
     )
+
+
+def time_to_first_order(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
+    """By declared install source, the share of new users who have ordered by each day after installing.
+
+    Recent users have had less time to order, so a plain share would understate it. This is the
+    Kaplan-Meier estimate: a user counts as `waiting` up to the day of their order or the eve of
+    `run_date`. There is a row for each `day_no`, from 0, on which somebody `ordered`.
+    """
+    loaded = Loaded(spark, source)
+    installed_on, ordered_on = F.col("install_timestamp").cast("date"), F.col("session_start").cast("date")
+    users = Lookup(_new_users(loaded).where(installed_on < run_date), "user_id")
+    orders = (
+        users.attach(loaded.sessions_with(FIRST_ORDER))
+        .where((F.col("session_start") >= F.col("install_timestamp")) & (ordered_on < run_date))
+        .groupBy("user_id")
+        .agg(F.min(ordered_on).alias("order_day"))
+    )
+    last_day = F.coalesce("order_day", F.date_sub(F.lit(run_date), 1))
+    by_source, hazard = Window.partitionBy("source"), F.col("ordered") / F.col("waiting")
+    return (
+        users.table.join(orders, "user_id", "left")
+        .groupBy("source", F.datediff(last_day, installed_on).alias("day_no"))
+        .agg(F.count("*").alias("waiting"), F.count("order_day").alias("ordered"))
+        .withColumn("waiting", F.sum("waiting").over(by_source.orderBy(F.desc("day_no"))))
+        .where(F.col("ordered") > 0)
+        .withColumn("ordered_share", 1 - F.product(1 - hazard).over(by_source.orderBy("day_no")))
+    )

@@ -1,42 +1,19 @@
-"""Which banners and campaigns earned the app's installs and orders.
+"""Which banners and campaigns earned the app's installs and orders."""
 
-Installs are never paired with a user's impressions, because a busy id would square the work. Both
-are laid on one timeline and answered from running aggregates.
-"""
-
-from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannerlake.defaults import ATTRIBUTION_PERIOD, FIRST_ORDER, SIGN_UP
 from bannerlake.functions import measures
 from bannerlake.functions.money import unrounded_unit_cost
-from bannerlake.functions.text import has_label
-from bannerlake.functions.times import seconds_between
+from bannerlake.operators.attribution import credit_touches, near_installs, with_last_click
 from bannerlake.operators.joins import Lookup, union_all
-from bannerlake.operators.timeline import as_of_join, with_previous, with_running
+from bannerlake.operators.timeline import with_running
 from bannerlake.plans.loaded import Loaded, Source
 from bannerlake.tables import IMPRESSIONS
-from bannerlake.workspace import checkpoint
-
-# The order of simultaneous events, which puts touches at both ends of an install's period inside it.
-_OPENS, _TOUCH, _CLOSES = 0, 1, 2
-
-
-def with_last_click(installs: DataFrame, clicks: DataFrame, period: timedelta | None) -> DataFrame:
-    """Give each install its user's last click within `period`, and `delay_seconds` since. The least banner wins a tie."""
-    candidates = clicks.drop("is_clicked").withColumnRenamed("event_timestamp", "click_timestamp")
-    credited = as_of_join(installs, candidates, ["user_id"], "install_timestamp", "click_timestamp", period)
-    return credited.withColumn("delay_seconds", seconds_between(F.col("click_timestamp"), F.col("install_timestamp")))
-
-
-def _near_installs(installs: DataFrame, period: timedelta) -> Callable[[DataFrame], DataFrame]:
-    """A filter that drops impressions which lie outside the stretch covered by their user's install periods."""
-    covered = installs.groupBy("user_id").agg((F.min("install_timestamp") - F.lit(period)).alias("since"), F.max("install_timestamp").alias("until"))
-    lookup = Lookup(covered, "user_id")
-    return lambda shown: lookup.attach(shown).where(F.col("event_timestamp").between(F.col("since"), F.col("until"))).select(*shown.columns)
 
 
 def last_click_attribution(spark: SparkSession, source: Source, period: timedelta = ATTRIBUTION_PERIOD) -> DataFrame:
@@ -47,74 +24,35 @@ def last_click_attribution(spark: SparkSession, source: Source, period: timedelt
     )
 
 
-def _period_edges(installs: DataFrame, period: timedelta) -> DataFrame:
-    """Two timeline rows per install: one where its period opens and one where it closes."""
-    closes = F.col("install_timestamp")
-    edges = installs.withColumn("kind", F.explode(F.lit([_OPENS, _CLOSES])))
-    return edges.withColumn("time", F.when(F.col("kind") == _OPENS, closes - F.lit(period)).otherwise(closes)).drop("install_timestamp")
-
-
-def credit_touches(touches: DataFrame, installs: DataFrame, period: timedelta) -> DataFrame:
-    """What each touch earns under four rules, summed over all the installs whose period holds it.
-
-    All periods are equally long, so they open and close in the same order. A touch therefore lies
-    in the periods numbered `closed` + 1 to `opened`, and a period holds a run of numbered touches.
-    """
-    kind, order = F.col("kind"), ["time", "kind", F.asc_nulls_last("banner_id")]
-    timeline = union_all(
-        [
-            touches.select("user_id", F.col("event_timestamp").alias("time"), F.lit(_TOUCH).alias("kind"), "banner_id", "campaign_id"),
-            _period_edges(installs, period),
-        ]
-    )
-    counters = {name: (F.sum, (kind == counted).cast("long")) for name, counted in (("opened", _OPENS), ("touch_no", _TOUCH), ("closed", _CLOSES))}
-    numbered = checkpoint(with_running(timeline, ["user_id"], order, **counters))
-
-    runs = (
-        numbered.where(kind != _TOUCH)
-        .groupBy("user_id", F.when(kind == _OPENS, F.col("opened")).otherwise(F.col("closed")).alias("install_no"))
-        .agg(F.max("time").alias("install_timestamp"), (F.min("touch_no") + 1).alias("first"), F.max("touch_no").alias("last"))
-        .where(F.col("first") <= F.col("last"))
-    )
-    ends = (
-        runs.unpivot("user_id", ["first", "last"], "end", "touch_no")
-        .groupBy("user_id", "touch_no")
-        .agg(*(F.count_if(F.col("end") == end).alias(f"{end}_touch") for end in ("first", "last")))
-    )
-    # A decimal share cancels exactly when its period closes, where a double would leave a residue.
-    share = (1 / (F.col("last") - F.col("first") + 1)).cast("decimal(20,18)")
-    shares = _period_edges(runs, period).select("user_id", "time", "kind", F.when(kind == _OPENS, share).otherwise(-share).alias("share"))
-    inside = numbered.where((kind == _TOUCH) & (F.col("opened") > F.col("closed")))
-    credited = with_running(union_all([inside, shares]), ["user_id"], order, linear_credit=(F.sum, F.col("share"))).where(kind == _TOUCH)
-    # An install counts for a campaign once: at the campaign's first touch in its period.
-    return (
-        with_previous(credited, ["user_id", "campaign_id"], order, "opened", "opened_before")
-        .withColumn("touched_installs", F.col("opened") - F.greatest("closed", "opened_before"))
-        .join(ends, ["user_id", "touch_no"], "left")
-        .select("user_id", "time", "banner_id", "campaign_id", "touched_installs", "first_touch", "last_touch", "linear_credit")
-    )
-
-
 def multi_touch_attribution(spark: SparkSession, source: Source, period: timedelta = ATTRIBUTION_PERIOD) -> DataFrame:
     """The installs each campaign touched, and those it earns under first-touch, last-touch and evenly shared credit."""
     loaded = Loaded(spark, source)
-    touches = loaded.campaign_impressions(timed=True, only=_near_installs(loaded.installs(timed=True), period))
-    counts = [measures.total(name).alias(name) for name in ("touched_installs", "first_touch", "last_touch")]
-    credits = credit_touches(touches, loaded.distinct_installs(), period)
-    return credits.groupBy("campaign_id").agg(*counts, F.sum("linear_credit").cast("double").alias("linear_credit"))
+    in_reach = partial(near_installs, installs=loaded.installs(timed=True), period=period)
+    touches = loaded.campaign_impressions(timed=True, only=in_reach)
+    return (
+        credit_touches(touches, loaded.distinct_installs(), period)
+        .groupBy("campaign_id")
+        .agg(*measures.totals("touched_installs", "first_touch", "last_touch", "linear_credit"))
+        .withColumn("linear_credit", F.col("linear_credit").cast("double"))
+    )
 
 
 def campaign_acquisition_cost(spark: SparkSession, source: Source, period: timedelta = ATTRIBUTION_PERIOD) -> DataFrame:
-    """Each campaign's spend on the days it ran, per new app user it earned by last click and per such user who ordered."""
+    """Each campaign's spend on the days it ran, per new user earned by last click and per such user who ordered."""
     loaded = Loaded(spark, source)
-    orders = loaded.actions(timed=True).where(has_label(F.col("actions"), FIRST_ORDER))
+    last_orders = loaded.sessions_with(FIRST_ORDER).groupBy("user_id").agg(F.max("session_start").alias("last_order"))
+    has_ordered = F.col("last_order") >= F.col("install_timestamp")
     earned = (
         with_last_click(loaded.first_installs(), loaded.clicks("campaign_id"), period)
-        .join(orders.groupBy("user_id").agg(F.max("session_start").alias("last_order")), "user_id", "left")
+        .join(last_orders, "user_id", "left")
+        .groupBy("campaign_id")
+        .agg(F.count("*").alias("installs"), F.count_if(has_ordered).alias("buyers"))
+    )
+    active = (
+        loaded.campaign_impressions(timed=True)
         .groupBy("campaign_id")
-        .agg(F.count("*").alias("installs"), F.count_if(F.col("last_order") >= F.col("install_timestamp")).alias("buyers"))
+        .agg(F.count_distinct(measures.event_day()).alias("active_days"))
     )
-    active = loaded.campaign_impressions(timed=True).groupBy("campaign_id").agg(F.count_distinct(measures.event_day()).alias("active_days"))
     spend = F.col("daily_budget").cast("double") * F.col("active_days")
     return (
         loaded.campaigns()
@@ -135,20 +73,26 @@ def campaign_acquisition_cost(spark: SparkSession, source: Source, period: timed
 
 def install_source_check(spark: SparkSession, source: Source, period: timedelta = ATTRIBUTION_PERIOD) -> DataFrame:
     """For each declared install source, how many installs followed a logged click, only a view, or nothing."""
-    loaded = Loaded(spark, source)
-    installs, time, shown_at = loaded.installs().distinct(), F.col("install_timestamp"), F.col("event_timestamp")
-    contacts = _near_installs(loaded.installs(timed=True), period)(loaded.records(IMPRESSIONS).select("user_id", shown_at, "is_clicked"))
-    timeline = union_all([contacts.withColumn("install_timestamp", shown_at), installs.where(time.isNotNull()).withColumn("is_install", F.lit(True))])
+    loaded, time, shown_at = Loaded(spark, source), F.col("time"), F.col("event_timestamp")
+    installs = loaded.installs().distinct().withColumnRenamed("install_timestamp", "time")
+    # Repeats cannot change a latest time, so they need not be resolved.
+    contacts = near_installs(
+        loaded.records(IMPRESSIONS).select("user_id", shown_at, "is_clicked"), loaded.installs(timed=True), period
+    )
+    timeline = union_all(
+        [contacts.withColumn("time", shown_at), installs.where(time.isNotNull()).withColumn("is_install", F.lit(True))]
+    )
     latest = {"last_view": (F.max, shown_at), "last_click": (F.max, F.when(measures.is_click(), shown_at))}
-
-    def is_recent(contact: str) -> Column:
-        return F.col(contact) >= time - F.lit(period)
-
-    evidence = F.when(is_recent("last_click"), "click").when(is_recent("last_view"), "view").otherwise("none")
-    timed = with_running(timeline, ["user_id"], ["install_timestamp", "is_install"], **latest).where("is_install")
+    timed = with_running(timeline, ["user_id"], ["time", F.asc_nulls_first("is_install")], **latest).where("is_install")
+    evidence = (
+        F.when(time.isNull(), "untimed")
+        .when(F.col("last_click") >= time - F.lit(period), "click")
+        .when(F.col("last_view") >= time - F.lit(period), "view")
+        .otherwise("none")
+    )
     return (
-        union_all([timed.withColumn("evidence", evidence), installs.where(time.isNull()).withColumn("evidence", F.lit("untimed"))])
-        .groupBy("source", "evidence")
+        union_all([timed, installs.where(time.isNull())])
+        .groupBy("source", evidence.alias("evidence"))
         .agg(F.count("*").alias("installs"))
         .withColumn("source_share", measures.share_within("installs", "source"))
     )
@@ -160,12 +104,12 @@ def conversion_funnel(spark: SparkSession, source: Source) -> DataFrame:
     Each stage needs only an earliest time per user, so repeats need not be resolved.
     """
     loaded = Loaded(spark, source)
-    shown, actions = loaded.records(IMPRESSIONS, timed=True), loaded.actions(timed=True)
+    shown = loaded.records(IMPRESSIONS, timed=True)
     stages = {
         "clicked": shown.where(measures.is_click()).select("user_id", "event_timestamp"),
         "installed": loaded.installs(timed=True).select("user_id", "install_timestamp"),
-        "signed_up": actions.where(has_label(F.col("actions"), SIGN_UP)).select("user_id", "session_start"),
-        "ordered": actions.where(has_label(F.col("actions"), FIRST_ORDER)).select("user_id", "session_start"),
+        "signed_up": loaded.sessions_with(SIGN_UP, timed=True),
+        "ordered": loaded.sessions_with(FIRST_ORDER, timed=True),
     }
     progress, reached = [shown.select("user_id", F.lit(0).alias("stage"))], None
     for number, rows in enumerate(stages.values(), start=1):

@@ -83,12 +83,14 @@ def frequency_response(spark: SparkSession, source: Source, last_exposure: int =
     )
 
 
-def frequency_cap_excess(spark: SparkSession, source: Source, cap: int = 3, period: timedelta = timedelta(hours=24)) -> DataFrame:
+def frequency_cap_excess(
+    spark: SparkSession, source: Source, cap: int = 3, period: timedelta = timedelta(hours=24)
+) -> DataFrame:
     """The impressions each campaign served to a user who had already seen it `cap` times within `period`."""
-    shown = Loaded(spark, source).campaign_impressions(timed=True).drop("banner_id")
-    is_excess = F.col("capped_since") >= F.col("event_timestamp") - F.lit(period)
+    shown, time = Loaded(spark, source).campaign_impressions(timed=True).drop("banner_id"), "event_timestamp"
+    is_excess = F.col("capped_since") >= F.col(time) - F.lit(period)
     return (
-        with_previous(shown, ["user_id", "campaign_id"], ["event_timestamp"], "event_timestamp", "capped_since", offset=cap)
+        with_previous(shown, ["user_id", "campaign_id"], [time], time, "capped_since", offset=cap)
         .groupBy("campaign_id")
         .agg(
             measures.impressions(),
@@ -117,8 +119,8 @@ def cumulative_reach(spark: SparkSession, source: Source) -> DataFrame:
 
 def campaign_audience_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """The exact number of users that each pair of campaigns shares, and the Jaccard similarity of their audiences."""
-    seen = Loaded(spark, source).campaign_impressions().select(F.col("campaign_id").alias("set_id"), F.col("user_id").alias("member"))
-    audiences = Memberships(seen.distinct())
+    seen = Loaded(spark, source).campaign_impressions().select("campaign_id", "user_id").distinct()
+    audiences = Memberships(seen.toDF("set_id", "member"))
     jaccard = F.col("shared") / (F.col("members_a") + F.col("members_b") - F.col("shared"))
     return (
         describe_both(audiences.shared(), audiences.sizes())
@@ -137,11 +139,12 @@ def impression_sessions(spark: SparkSession, source: Source, gap: timedelta = SE
     instants = (
         Loaded(spark, source)
         .impressions("campaign_id", timed=True)
-        .withColumns({"first_time": time, "last_time": time, "impressions": F.lit(1), "clicked": measures.is_click().cast("int")})
+        .withColumns({"first_time": time, "last_time": time})
+        .withColumns({"impressions": F.lit(1), "clicked": measures.is_click().cast("int")})
     )
-    stretches = condense(instants, ["user_id", "campaign_id"], gap, *counts).select("*", measures.event_day("first_time"))
+    stretches = condense(instants, ["user_id", "campaign_id"], gap, *counts)
     within_days = (
-        with_session_no(stretches, ["user_id", "event_day"], gap)
+        with_session_no(stretches.select("*", measures.event_day("first_time")), ["user_id", "event_day"], gap)
         .groupBy("user_id", "event_day", "session_no", "campaign_id")
         .agg(*span_totals(*counts))
     )

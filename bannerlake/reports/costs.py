@@ -1,8 +1,11 @@
 """What campaigns cost per day and per flight, setting a budget against the counts of the period it paid for."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bannerlake.defaults import RUN_DATE
 from bannerlake.functions import measures
 from bannerlake.functions.money import unrounded_unit_cost
 from bannerlake.plans.loaded import Loaded, Source
@@ -34,7 +37,11 @@ def campaign_flight_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Price each campaign with sound dates over its booked days, and count what was served outside them."""
     loaded = Loaded(spark, source)
     day, start, end = F.col("event_day"), F.col("start_date"), F.col("end_date")
-    daily = loaded.campaign_impressions(timed=True).groupBy("campaign_id", measures.event_day()).agg(measures.impressions(), measures.clicks())
+    daily = (
+        loaded.campaign_impressions(timed=True)
+        .groupBy("campaign_id", measures.event_day())
+        .agg(measures.impressions(), measures.clicks())
+    )
     return (
         loaded.campaigns()
         .where(start <= end)
@@ -51,3 +58,30 @@ def campaign_flight_cost(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("flight_cpm", unrounded_unit_cost(F.col("total_budget"), F.col("in_flight"), 1000))
         .withColumn("flight_cpc", unrounded_unit_cost(F.col("total_budget"), F.col("flight_clicks")))
     )
+
+
+def campaign_delivery_gaps(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
+    """Each run of booked days before `run_date` on which a campaign was never shown, and the budget it left idle."""
+    loaded, day = Loaded(spark, source), F.col("event_day")
+    flights = (
+        loaded.campaigns()
+        .where(F.col("start_date") <= F.col("end_date"))
+        .withColumn("day_after", F.least(F.date_add("end_date", 1), F.lit(run_date)))
+    )
+    served = (
+        loaded.campaign_impressions(timed=True)
+        .select("campaign_id", measures.event_day())
+        .distinct()
+        .join(flights, "campaign_id")
+        .where((day >= F.col("start_date")) & (day < F.col("day_after")))
+    )
+    # The day after a flight counts as served, which closes a gap at its end without listing the booked days.
+    after_previous = F.date_add(F.lag(day).over(Window.partitionBy("campaign_id").orderBy(day)), 1)
+    return (
+        served.unionByName(flights.withColumn("event_day", F.col("day_after")))
+        .withColumn("first_day", F.coalesce(after_previous, "start_date"))
+        .where(F.col("first_day") < day)
+        .withColumns({"last_day": F.date_sub(day, 1), "idle_days": F.datediff(day, "first_day")})
+        .withColumn("idle_budget", F.col("daily_budget").cast("double") * F.col("idle_days"))
+        .select("campaign_id", "first_day", "last_day", "idle_days", "idle_budget")
+    )

@@ -19,8 +19,8 @@ def delivery_cube(spark: SparkSession, source: Source) -> DataFrame:
     A plain cube with a distinct count would shuffle sixteen copies of the audience. Here each user's
     summary rows are brought together first, so the copies are made and counted inside one task.
     """
-    sums = [F.sum(name).alias(name) for name in ("impressions", "clicked")]
-    kept = {name: F.when(F.col("rolled_up").bitwiseAND(weight) == 0, F.col(name)) for name, weight in CUBE_WEIGHTS.items()}
+    sums, rolled_up = measures.totals("impressions", "clicked"), F.col("rolled_up")
+    kept = {name: F.when(rolled_up.bitwiseAND(weight) == 0, F.col(name)) for name, weight in CUBE_WEIGHTS.items()}
     return (
         Loaded(spark, source)
         .impressions(*CUBE_WEIGHTS)
@@ -39,10 +39,11 @@ def delivery_cube(spark: SparkSession, source: Source) -> DataFrame:
 
 def daypart_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Each placement's traffic and click rate by UTC hour of the week, Monday being day 1."""
+    time = F.col("event_timestamp")
     return (
         Loaded(spark, source)
         .impressions("placement", timed=True)
-        .groupBy("placement", (F.weekday("event_timestamp") + 1).alias("day_of_week"), F.hour("event_timestamp").alias("hour_of_day"))
+        .groupBy("placement", (F.weekday(time) + 1).alias("day_of_week"), F.hour(time).alias("hour_of_day"))
         .agg(measures.impressions(), measures.clicked())
         .select("*", measures.click_rate(), measures.share_within("impressions", "placement").alias("traffic_share"))
     )
@@ -106,7 +107,9 @@ def banner_significance(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def click_rate_anomalies(spark: SparkSession, source: Source, baseline_days: int = 7, threshold: float = 3.0) -> DataFrame:
+def click_rate_anomalies(
+    spark: SparkSession, source: Source, baseline_days: int = 7, threshold: float = 3.0
+) -> DataFrame:
     """Score each campaign's daily clicks against its click rate in the days before, and flag sharp departures."""
     days_before = Window.partitionBy("campaign_id").orderBy(F.unix_date("event_day")).rangeBetween(-baseline_days, -1)
     expected = F.col("impressions") * F.col("baseline_rate")

@@ -5,17 +5,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bannerlake.defaults import ATTRIBUTION_PERIOD
+from bannerlake.operators.attribution import with_last_click
 from bannerlake.operators.components import connected_components
 from bannerlake.operators.joins import Lookup
 from bannerlake.operators.timeline import with_trailing_count
 from bannerlake.plans.loaded import Loaded, Source
 
 
-def click_burst_users(spark: SparkSession, source: Source, least_clicks: int = 5, span: timedelta = timedelta(seconds=60)) -> DataFrame:
-    """Users who made `least_clicks` or more clicks within `span`, with their largest burst and when they first reached it."""
-    bursts = with_trailing_count(Loaded(spark, source).clicks("campaign_id"), ["user_id"], "event_timestamp", span, "burst")
+def click_burst_users(
+    spark: SparkSession, source: Source, least_clicks: int = 5, span: timedelta = timedelta(seconds=60)
+) -> DataFrame:
+    """Users who made `least_clicks` or more clicks within `span`, with their largest burst and when it first came."""
+    clicks = Loaded(spark, source).clicks("campaign_id")
     return (
-        bursts.groupBy("user_id")
+        with_trailing_count(clicks, ["user_id"], "event_timestamp", span, "burst")
+        .groupBy("user_id")
         .agg(
             F.max("burst").alias("peak_clicks"),
             F.min(F.struct(-F.col("burst"), "event_timestamp"))["event_timestamp"].alias("peak_time"),
@@ -34,8 +39,36 @@ def click_rings(spark: SparkSession, source: Source) -> DataFrame:
     """
     instant = ("event_timestamp", "banner_id")
     clicks = Loaded(spark, source).clicks().where(F.col("banner_id").isNotNull())
-    crowds = clicks.groupBy(*instant).agg(F.min("user_id").alias("a"), F.count("*").alias("users")).where(F.col("users") > 1)
+    instants = clicks.groupBy(*instant).agg(F.min("user_id").alias("a"), F.count("*").alias("users"))
+    crowds = instants.where(F.col("users") > 1)
     links = Lookup(crowds, *instant).attach(clicks).select("a", F.col("user_id").alias("b"))
     members = connected_components(links)
     rings = members.groupBy("component").agg(F.min("member").alias("ring_id"), F.count("*").alias("ring_size"))
     return Lookup(rings, "component").attach(members).select(F.col("member").alias("user_id"), "ring_id", "ring_size")
+
+
+def install_timing_check(
+    spark: SparkSession,
+    source: Source,
+    too_soon: timedelta = timedelta(seconds=30),
+    too_late: timedelta = timedelta(hours=24),
+    period: timedelta = ATTRIBUTION_PERIOD,
+) -> DataFrame:
+    """For each campaign and placement, the credited installs that came implausibly soon or long after their click.
+
+    An app cannot be fetched within `too_soon`, so such a click was probably injected once the
+    download had begun. Many installs after more than `too_late` point to clicks that are sent
+    blindly in the hope of preceding an install that would have come anyway.
+    """
+    loaded, delay = Loaded(spark, source), F.col("delay_seconds")
+    return (
+        with_last_click(loaded.distinct_installs(), loaded.clicks("campaign_id", "placement"), period)
+        .where(delay.isNotNull())
+        .groupBy("campaign_id", "placement")
+        .agg(
+            F.count("*").alias("installs"),
+            F.count_if(delay < too_soon.total_seconds()).alias("too_soon"),
+            F.count_if(delay > too_late.total_seconds()).alias("too_late"),
+        )
+        .withColumn("suspect_share", (F.col("too_soon") + F.col("too_late")) / F.col("installs"))
+    )

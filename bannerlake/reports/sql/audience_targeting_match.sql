@@ -1,4 +1,5 @@
-SELECT *, clicked / impressions AS click_rate, impressions / sum(impressions) OVER (PARTITION BY campaign_id) AS delivery_share
+SELECT *, clicked / impressions AS click_rate,
+    impressions / sum(impressions) OVER (PARTITION BY campaign_id) AS delivery_share
 FROM (
     SELECT campaign_id,
         CASE WHEN segment IS NULL OR target_audience_segment IS NULL THEN 'unknown'

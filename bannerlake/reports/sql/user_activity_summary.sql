@@ -1,9 +1,12 @@
 WITH shown AS (
-    SELECT user_id, count(*) AS impressions, count(*) FILTER (is_clicked > 0) AS clicked, max(event_timestamp) AS last_shown,
+    SELECT user_id, count(*) AS impressions, count(*) FILTER (is_clicked > 0) AS clicked,
+        max(event_timestamp) AS last_shown,
         first(placement ORDER BY uses DESC, placement) AS top_placement
-    FROM (SELECT *, count(placement) OVER (PARTITION BY user_id, placement) AS uses FROM loaded_impressions) GROUP BY ALL
+    FROM (SELECT *, count(placement) OVER (PARTITION BY user_id, placement) AS uses FROM loaded_impressions)
+    GROUP BY ALL
 ), installed AS (
-    SELECT user_id, count(*) AS installs, min(install_timestamp) AS first_install, max(install_timestamp) AS last_install
+    SELECT user_id, count(*) AS installs, min(install_timestamp) AS first_install,
+        max(install_timestamp) AS last_install
     FROM loaded_installs GROUP BY ALL
 ), acted AS (
     SELECT user_id, count(*) AS sessions, max(session_start) AS last_session FROM loaded_actions GROUP BY ALL

@@ -4,51 +4,38 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bannerlake.functions import measures
-from bannerlake.operators.joins import union_all
+from bannerlake.operators.activity import ACTIVITY_COUNTS, activity_events
 from bannerlake.plans.loaded import Loaded, Source
 from bannerlake.sinks.catalog import CatalogStore
 
-ACTIVITY_COUNTS = ("impressions", "clicked", "installs", "sessions")
-
-
-def activity_events(impressions: DataFrame | None = None, installs: DataFrame | None = None, actions: DataFrame | None = None) -> DataFrame:
-    """The given facts as one log of `user_id` and `time`, with a 1 in each of the activity counts that a row adds to."""
-    one = F.lit(1)
-    facts = (
-        (impressions, {"time": F.col("event_timestamp"), "impressions": one, "clicked": measures.is_click().cast("int")}),
-        (installs, {"time": F.col("install_timestamp"), "installs": one}),
-        (actions, {"time": F.col("session_start"), "sessions": one}),
-    )
-    return union_all(rows.withColumns(added) for rows, added in facts if rows is not None)
-
 
 def user_activity_summary(spark: SparkSession, source: Source, store: CatalogStore | None = None) -> DataFrame:
     """Store and return one row per user with profile, activity counts, favourite placement and key times."""
-    loaded, store = Loaded(spark, source), store or CatalogStore.empty(spark)
+    loaded, placement = Loaded(spark, source), F.col("placement")
     totals = [
-        *(measures.total(name).alias(name) for name in ACTIVITY_COUNTS),
-        F.min("install_timestamp").alias("install_timestamp"),
-        F.max("time").alias("time"),
+        *measures.totals(*ACTIVITY_COUNTS),
+        F.min("first_install").alias("first_install"),
+        F.max("last_seen").alias("last_seen"),
     ]
-    favourite = F.min(F.when(F.col("placement").isNotNull(), F.struct(-F.col("impressions"), "placement")))["placement"]
+    favourite = F.min(F.when(placement.isNotNull(), F.struct(-F.col("impressions"), placement)))["placement"]
+    profile = ("user_id", "has_profile", "segment", "tariff")
     summary = (
         activity_events(loaded.impressions("placement"), loaded.installs(), loaded.actions())
+        .withColumnsRenamed({"install_timestamp": "first_install", "time": "last_seen"})
         .groupBy("user_id", "placement")
         .agg(*totals)
         .groupBy("user_id")
         .agg(*totals, favourite.alias("top_placement"))
         .join(loaded.profiles().withColumn("has_profile", F.lit(True)), "user_id", "full")
         .fillna({"has_profile": False, **dict.fromkeys(ACTIVITY_COUNTS, 0)})
-        .withColumnsRenamed({"install_timestamp": "first_install", "time": "last_seen"})
-        .select("user_id", "has_profile", "segment", "tariff", *ACTIVITY_COUNTS, "top_placement", "first_install", "last_seen")
+        .select(*profile, *ACTIVITY_COUNTS, "top_placement", "first_install", "last_seen")
     )
-    store.save(summary, "user_activity_summary")
-    return spark.table(store.full_name("user_activity_summary"))
+    return (store or CatalogStore.empty(spark)).save(summary, "user_activity_summary")
 
 
 def subscriber_base_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """Subscribers gained, lost and kept on each tariff in each month with a change, and the churn rate."""
-    start, end = F.col("date_create"), F.col("date_end")
+    start, end, change = F.col("date_create"), F.col("date_end"), F.col("change")
     net = F.col("gained") - F.col("lost")
     return (
         Loaded(spark, source)
@@ -57,8 +44,9 @@ def subscriber_base_monthly(spark: SparkSession, source: Source) -> DataFrame:
         .unpivot("tariff", ["date_create", "date_end"], "change", "day")
         .where(F.col("day").isNotNull())
         .groupBy("tariff", F.trunc("day", "month").alias("month_start"))
-        .agg(F.count_if(F.col("change") == "date_create").alias("gained"), F.count_if(F.col("change") == "date_end").alias("lost"))
+        .agg(F.count_if(change == "date_create").alias("gained"), F.count_if(change == "date_end").alias("lost"))
         .withColumn("active_at_end", F.sum(net).over(Window.partitionBy("tariff").orderBy("month_start")))
         .withColumn("active_at_start", F.col("active_at_end") - net)
-        .select("tariff", "month_start", "active_at_start", "gained", "lost", "active_at_end", F.try_divide("lost", "active_at_start").alias("churn_rate"))
+        .withColumn("churn_rate", F.try_divide("lost", "active_at_start"))
+        .select("tariff", "month_start", "active_at_start", "gained", "lost", "active_at_end", "churn_rate")
     )

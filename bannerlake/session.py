@@ -2,19 +2,25 @@
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A year of day partitions is listed faster in one process than by a job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+    # Jobs share their parsing stages, so their generated code is worth keeping, also across streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line behind every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Sizing is left to `spark-submit` and to `settings`."""
     builder = SparkSession.builder.appName("bannerlake")
     if master:
         builder = builder.master(master)
-    return builder.config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.sql.adaptive.enabled": "true",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    ).getOrCreate()
+    return builder.config(map=SETTINGS | (settings or {})).getOrCreate()

@@ -4,8 +4,9 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bannerlake.files import Files
 from bannerlake.tables import SCHEMA, Table
-from bannerlake.workspace import Files, new_folder, unique_name
+from bannerlake.workspace import new_folder, unique_name
 
 
 def _quoted(text: str) -> str:
@@ -21,20 +22,25 @@ class CatalogStore:
     """
 
     def __init__(self, spark: SparkSession, schema: str = SCHEMA, location: str | None = None):
-        """Use `schema`, creating it at `location`, by default in the shared folder, if it is missing."""
+        """Use `schema`, creating it if it is missing, and keep snapshots under `location`.
+
+        The default is the place of an existing schema, or else a new one in the shared folder.
+        """
         self.spark = spark
         self.schema = schema
-        location = Files(spark).qualified(location or new_folder(spark, schema))
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION {_quoted(location)}")
-        details = dict(spark.sql(f"DESCRIBE DATABASE `{schema}`").collect())
-        self.location = details["Location"]
+        self._files = Files(spark)
+        self.location = self._files.qualified(location or new_folder(spark, schema))
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION {_quoted(self.location)}")
+        if not location:
+            self.location = dict(spark.sql(f"DESCRIBE DATABASE `{schema}`").collect())["Location"]
 
     @classmethod
     def empty(cls, spark: SparkSession) -> "CatalogStore":
         """A store under a new schema name, for a run that must start from nothing."""
-        return cls(spark, f"{SCHEMA}_{unique_name()}")
+        return cls(spark, f"{SCHEMA}_{unique_name()}", new_folder(spark, SCHEMA))
 
     def full_name(self, name: str) -> str:
+        """A table's name for use in SQL."""
         return f"`{self.schema}`.`{name}`"
 
     def create_tables(self, *tables: Table) -> None:
@@ -43,25 +49,33 @@ class CatalogStore:
         A table that was published at this location before gets those rows back, so the store
         outlives a session whose catalog is only in memory.
         """
-        files = Files(self.spark)
         for table in tables:
-            if self.spark.catalog.tableExists(self.full_name(table.name)):
+            name = self.full_name(table.name)
+            if self.spark.catalog.tableExists(name):
                 continue
-            published = files.last_note(f"{self.location}/{table.name}/published")
-            snapshot = files.read_note(published) if published else self.snapshot_folder(table, "empty")
-            files.make_folder(snapshot)
-            self.spark.catalog.createTable(self.full_name(table.name), snapshot, "parquet", table.stored_schema)
+            snapshot = self._files.read_last_note(self._publications(table)) or self.snapshot_folder(table, "empty")
+            self._files.make_folder(snapshot)
+            columns = table.stored_schema.toDDL()
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {_quoted(snapshot)}")
+
+    def _publications(self, table: Table) -> str:
+        return f"{self.location}/{table.name}/published"
 
     def snapshot_folder(self, table: Table, run_id: str) -> str:
+        """Where a run stages the table's next rows, and where they then stay."""
         return f"{self.location}/{table.name}/snapshots/{run_id}"
 
     def publish(self, table: Table, snapshot: str) -> None:
+        """Point the table at a snapshot."""
         self.spark.sql(f"ALTER TABLE {self.full_name(table.name)} SET LOCATION {_quoted(snapshot)}")
-        Files(self.spark).write_note(f"{self.location}/{table.name}/published/{time.time_ns()}.json", snapshot)
+        self._files.write_note(f"{self._publications(table)}/{time.time_ns()}.json", snapshot)
 
     def read(self, table: Table) -> DataFrame:
+        """The table's present rows; none if it was never published."""
+        self.create_tables(table)
         return self.spark.table(self.full_name(table.name))
 
-    def save(self, rows: DataFrame, name: str, mode: str = "overwrite") -> None:
-        """Write a side table, which has no keys or limits, under a save mode: overwrite, append, ignore or error."""
-        rows.write.saveAsTable(self.full_name(name), format="parquet", mode=mode)
+    def save(self, rows: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
+        """Write and return a side table, without keys or limits. `mode` is overwrite, append, ignore or error."""
+        rows.write.saveAsTable(self.full_name(name), "parquet", mode, path=f"{self.location}/{name}")
+        return self.spark.table(self.full_name(name))

@@ -2,19 +2,20 @@
 
 import time
 from collections.abc import Callable, Collection, Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bannerlake.workspace import Files, unique_name
+from bannerlake.files import Files
+from bannerlake.workspace import unique_name
 
 EVENT_DAY = "event_day"
 BATCH_ID = "batch_id"
 
-# Rows without a time form the day None.
-Days = Collection[date | None]
+# Days go by the names of their partitions: `yyyy-MM-dd`, or this one for rows without a time.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+Days = Collection[str]
 
 
 def with_day(rows: DataFrame, time_column: str) -> DataFrame:
@@ -22,19 +23,37 @@ def with_day(rows: DataFrame, time_column: str) -> DataFrame:
     return rows.withColumn(EVENT_DAY, F.col(time_column).cast("date"))
 
 
-def days_in(rows: DataFrame) -> set[date | None]:
-    """The days that the rows fall on. The calendar, not the row count, bounds what is collected."""
-    return {day for (day,) in rows.select(EVENT_DAY).distinct().collect()}
+def _day_name() -> Column:
+    return F.coalesce(F.col(EVENT_DAY).cast("string"), F.lit(NO_DAY))
 
 
-def on_days(days: Days) -> Column:
-    """A partition filter for the days."""
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(filter(None, days)))
-    dated = F.expr(f"{EVENT_DAY} IN ({listed})") if listed else F.lit(False)
-    return dated | F.col(EVENT_DAY).isNull() if None in days else dated
+def days_in(rows: DataFrame, margin: int = 0) -> set[str]:
+    """The days that the rows fall on, or within `margin` days of. The calendar bounds what is collected."""
+    around = F.sequence(F.date_sub(EVENT_DAY, margin), F.date_add(EVENT_DAY, margin))
+    days = rows.select(EVENT_DAY).distinct().select(F.explode_outer(around).alias(EVENT_DAY))
+    return {day for (day,) in days.select(_day_name()).collect()}
 
 
-class DayTable:
+class _PartitionedFolder:
+    """A Parquet table of a known schema that is empty until it is first written."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._files = Files(spark)
+        self._files.make_folder(path)
+
+    def _scan(self, schema: StructType, days: Days | None) -> DataFrame:
+        """The whole table, or some days of it. The files of other days are not even listed."""
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        if days is None:
+            return reader.parquet(self.path)
+        stored = self._files.names_in(self.path) & {f"{EVENT_DAY}={day}" for day in days}
+        return reader.parquet(*(f"{self.path}/{name}" for name in sorted(stored)))
+
+
+class DayTable(_PartitionedFolder):
     """A table whose days are replaced whole. Any Parquet reader can open it at `path`.
 
     Within a day, rows are range-partitioned and sorted by `order`, so a large day is written by
@@ -46,22 +65,30 @@ class DayTable:
     change that was interrupted. There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, order: Sequence[str], searched: Sequence[str] = ()):
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        order: Sequence[str],
+        searched: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, schema)
         self._order = [EVENT_DAY, *order]
         self._options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in searched}
         self._options |= {"parquet.bloom.filter.adaptive.enabled": "true", "partitionOverwriteMode": "dynamic"}
-        self._files = Files(spark)
-        self._files.make_folder(path)
-        if latest := self._files.last_note(f"{path}/_changes/staged"):
-            self._apply(**self._files.read_note(latest))
+        if latest := self._files.read_last_note(f"{path}/_changes/staged"):
+            self._apply(**latest)
 
     def read(self, days: Days | None = None) -> DataFrame:
-        """The whole table, or only some days' files."""
-        rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-        return rows if days is None else rows.where(on_days(days))
+        """The whole table, or only some days."""
+        return self._scan(self.schema, days).select(*self.schema.names)
+
+    def fill_once(self, rows: Callable[[], DataFrame]) -> None:
+        """Give the table its first `rows`, unless it already got them."""
+        if not self._is_applied("first-rows"):
+            self.replace_days(rows())
+            self._mark_applied("first-rows")
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in `rows`, which must not be computed from this table."""
@@ -74,31 +101,34 @@ class DayTable:
         A change whose `change_id` was applied before is skipped.
         """
         change_id = change_id or unique_name()
-        if not days or self._files.exists(self._applied_note(change_id)):
+        if not days or self._is_applied(change_id):
             return
-        staged, kept = f"{self.path}/_changes/rows/{unique_name()}", Observation()
+        staged, written = f"{self.path}/_changes/rows/{unique_name()}", Observation()
         revised = revision(self.read(days)).select(*self.schema.names)
-        revised.observe(kept, F.to_json(F.collect_set(EVENT_DAY)).alias("days")).write.parquet(staged)
-        kept_days = kept.get["days"]
-        change = {"change_id": change_id, "staged": staged, "emptied": [str(day) for day in days if day and str(day) not in kept_days]}
+        revised.observe(written, F.array_join(F.collect_set(_day_name()), " ").alias("days")).write.parquet(staged)
+        emptied = sorted(set(days) - set(written.get["days"].split()))
+        change = {"change_id": change_id, "staged": staged, "emptied": emptied}
         self._files.write_note(f"{self.path}/_changes/staged/{time.time_ns()}.json", change)
         self._apply(**change)
         self._files.remove_own(staged)
 
-    def _applied_note(self, change_id: str) -> str:
-        return f"{self.path}/_changes/applied/{change_id}.json"
+    def _is_applied(self, change_id: str) -> bool:
+        return self._files.exists(f"{self.path}/_changes/applied/{change_id}.json")
+
+    def _mark_applied(self, change_id: str) -> None:
+        self._files.write_note(f"{self.path}/_changes/applied/{change_id}.json", True)
 
     def _apply(self, change_id: str, staged: str, emptied: list[str]) -> None:
-        if self._files.exists(self._applied_note(change_id)):
+        if self._is_applied(change_id):
             return
         rows = self.spark.read.schema(self.schema).parquet(staged)
         self.replace_days(rows)
         for day in emptied:
             rows.where(F.lit(False)).drop(EVENT_DAY).write.parquet(f"{self.path}/{EVENT_DAY}={day}", mode="overwrite")
-        self._files.write_note(self._applied_note(change_id), True)
+        self._mark_applied(change_id)
 
 
-class BatchLog:
+class BatchLog(_PartitionedFolder):
     """A table that only grows, by numbered batches. It is partitioned by day too if its schema has one.
 
     A batch has partitions of its own, so writing it again after a crash replaces what it left
@@ -106,13 +136,6 @@ class BatchLog:
     often it is interrupted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._files = Files(spark)
-        self._files.make_folder(path)
-
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add a batch, unless it was added before."""
         note = f"{self.path}/_batches/{batch_id:019d}.json"
@@ -122,25 +145,25 @@ class BatchLog:
         numbered = rows.select(*self.schema.names, F.lit(batch_id).alias(BATCH_ID))
         # Rebalancing gives each day files of a sensible size, and splits a day that is too large for one task.
         sized = numbered.hint("rebalance", EVENT_DAY) if by_day else numbered
-        sized.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite", partitionBy=[*by_day, BATCH_ID])
+        writer = sized.write.option("partitionOverwriteMode", "dynamic").partitionBy(*by_day, BATCH_ID)
+        writer.parquet(self.path, mode="overwrite")
         self._files.write_note(note, batch_id)
 
     def last_batch(self) -> int:
         """The number of the last finished batch, or -1."""
-        note = self._files.last_note(f"{self.path}/_batches")
-        return self._files.read_note(note) if note else -1
+        last = self._files.read_last_note(f"{self.path}/_batches")
+        return -1 if last is None else last
 
-    def _scan(self, batches: Column, days: Days | None) -> DataFrame:
-        rows = self.spark.read.schema(StructType(list(self.schema)).add(BATCH_ID, "long")).parquet(self.path)
-        return rows.where(batches if days is None else batches & on_days(days))
+    def _batches(self, wanted: Column, days: Days | None = None) -> DataFrame:
+        return self._scan(StructType(list(self.schema)).add(BATCH_ID, "long"), days).where(wanted)
 
-    def batch(self, batch_id: int, days: Days | None = None) -> DataFrame:
-        """The rows of one batch, optionally only on some days."""
-        return self._scan(F.col(BATCH_ID) == batch_id, days).select(*self.schema.names)
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        return self._batches(F.col(BATCH_ID) == batch_id).select(*self.schema.names)
 
     def before(self, batch_id: int, days: Days | None = None) -> DataFrame:
         """The rows of earlier batches, optionally only on some days."""
-        return self._scan(F.col(BATCH_ID) < batch_id, days).select(*self.schema.names)
+        return self._batches(F.col(BATCH_ID) < batch_id, days).select(*self.schema.names)
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
@@ -149,5 +172,5 @@ class BatchLog:
     def latest(self, *key: str) -> DataFrame:
         """The log as a table of upserts: for each key, the row of the last batch that wrote it."""
         values = F.struct(*(name for name in self.schema.names if name not in key))
-        versions = self._scan(F.col(BATCH_ID) <= self.last_batch(), None)
+        versions = self._batches(F.col(BATCH_ID) <= self.last_batch())
         return versions.groupBy(*key).agg(F.max_by(values, BATCH_ID).alias("row")).select(*key, "row.*")

@@ -15,6 +15,10 @@ log = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
 
+class WriteError(RuntimeError):
+    """A write ended without an error of its own but left the wrong rows."""
+
+
 class Store(Protocol):
     """A set of tables that are replaced whole from checked Parquet snapshots."""
 
@@ -31,11 +35,11 @@ class Store(Protocol):
         """The table's present rows."""
 
 
-def retry_once(what: str, first: Callable[[], Result], second: Callable[[], Result] | None = None) -> Result:
-    """Run `first`; if Spark fails it, report the error and run `second`, by default the same write again."""
+def retry_once(what: str, write: Callable[[int], Result]) -> Result:
+    """Call `write` with attempt number 1; if that fails, report the error and call it with 2."""
     try:
-        return first()
-    except (PySparkException, Py4JJavaError) as error:
+        return write(1)
+    except (PySparkException, Py4JJavaError, WriteError) as error:
         cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
         log.warning("Writing %s failed and is tried once more: %s", what, cause.partition("\n")[0])
-    return (second or first)()
+    return write(2)

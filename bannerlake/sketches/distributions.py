@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bannerlake.operators.attribution import with_last_click
 from bannerlake.plans.loaded import Loaded, Source
-from bannerlake.reports.attribution import with_last_click
 from bannerlake.sources.feeds import read_feed
 from bannerlake.tables import IMPRESSIONS
 
@@ -18,35 +18,36 @@ def approx_install_delay_quantiles(spark: SparkSession, source: Source) -> DataF
     """The median, 90th and 99th percentile of the time from last click to install, by the click's placement."""
     loaded, percents = Loaded(spark, source), (50, 90, 99)
     quantiles = F.percentile_approx("delay_seconds", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    named = [F.col("quantiles")[index].alias(f"p{percent}_seconds") for index, percent in enumerate(percents)]
     return (
         with_last_click(loaded.distinct_installs(), loaded.clicks("placement"), period=None)
         .where(F.col("delay_seconds").isNotNull())
         .groupBy("placement")
         .agg(F.count("*").alias("installs"), quantiles.alias("quantiles"))
-        .select("placement", "installs", *(F.col("quantiles")[index].alias(f"p{percent}_seconds") for index, percent in enumerate(percents)))
+        .select("placement", "installs", *named)
     )
 
 
 def frequent_values(rows: DataFrame, columns: list[str], share: float) -> DataFrame:
-    """The values that make up at least `share` of their column's non-null rows, in one pass that shuffles only summaries.
+    """The values that hold at least `share` of their column's non-null rows, in one pass that shuffles only summaries.
 
     Counts are off by less than half that share, so nothing below half of it is reported.
     """
     # The frequent-items sketch errs by at most 3.5 rows in as many as it has counters.
     counters = F.lit(round(20 / share))
-    summaries = (
+    summary = F.call_function("approx_top_k_accumulate", F.col("value"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("summary"), counters)
+    # No more than 2 / share values can each hold half the share.
+    leaders = F.call_function("approx_top_k_estimate", F.col("summary"), F.lit(round(2 / share)))
+    return (
         rows.unpivot([], columns, "column_name", "value")
         .where(F.col("value").isNotNull())
         .withColumn("merge_group", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
         .groupBy("column_name", "merge_group")
-        .agg(F.count("*").alias("column_rows"), F.call_function("approx_top_k_accumulate", F.col("value"), counters).alias("summary"))
+        .agg(F.count("*").alias("column_rows"), summary.alias("summary"))
         .groupBy("column_name")
-        .agg(F.sum("column_rows").alias("column_rows"), F.call_function("approx_top_k_combine", F.col("summary"), counters).alias("summary"))
-    )
-    # No more than 2 / share values can each hold half the share.
-    leaders = F.call_function("approx_top_k_estimate", F.col("summary"), F.lit(round(2 / share)))
-    return (
-        summaries.select("column_name", F.inline(leaders).alias("id_value", "estimated_rows"), "column_rows")
+        .agg(F.sum("column_rows").alias("column_rows"), merged.alias("summary"))
+        .select("column_name", F.inline(leaders).alias("id_value", "estimated_rows"), "column_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("column_rows"))
     )
 

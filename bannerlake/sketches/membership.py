@@ -7,37 +7,39 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bannerlake.files import Files
 from bannerlake.plans.loaded import Loaded, Source
 from bannerlake.tables import IMPRESSIONS
-from bannerlake.workspace import Files, new_folder
+from bannerlake.workspace import new_folder
 
 # Six bits for each of four ids in a 64-bit word let about 0.5% of other ids pass.
 IDS_PER_WORD = 4
 BITS_PER_ID = 6
 
 
+def _word_no(column: str, word_count: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(word_count)).alias("word_no")
+
+
+def _mask(column: str) -> Column:
+    """An id's bits within its word. Each is placed by another six bits of a second hash."""
+    hashed, one = F.xxhash64(F.lit("bits"), column), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(BITS_PER_ID))
+    return reduce(lambda left, right: left.bitwiseOR(right), (F.call_function("shiftleft", one, at) for at in places))
+
+
 @dataclass(frozen=True)
 class BloomTable:
-    """A blocked Bloom filter (Putze, Sanders and Singler, 2007): all the bits of an id lie in one word, which is one row."""
+    """A blocked Bloom filter (Putze, Sanders and Singler, 2007): all bits of an id lie in one word, which is a row."""
 
     words: DataFrame
     word_count: int
 
-    @staticmethod
-    def _word_no(column: str, word_count: int) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(word_count)).alias("word_no")
-
-    @staticmethod
-    def _mask(column: str) -> Column:
-        places = F.xxhash64(F.lit("bits"), column)
-        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(places, 6 * n).bitwiseAND(63).cast("int")) for n in range(BITS_PER_ID))
-        return reduce(lambda left, right: left.bitwiseOR(right), bits)
-
     @classmethod
     def build(cls, rows: DataFrame, column: str, path: str) -> "BloomTable":
         """Store a filter of the ids in `column` at `path`."""
         word_count = math.ceil(rows.agg(F.approx_count_distinct(column)).first()[0] / IDS_PER_WORD) + 1
-        words = rows.groupBy(cls._word_no(column, word_count)).agg(F.bit_or(cls._mask(column)).alias("bits"))
+        words = rows.groupBy(_word_no(column, word_count)).agg(F.bit_or(_mask(column)).alias("bits"))
         # Sorted word numbers shrink to a few bits each under the delta encoding of Parquet's second version.
         words.sortWithinPartitions("word_no").write.option("parquet.writer.version", "v2").parquet(path)
         Files(rows.sparkSession).write_note(f"{path}/_word_count.json", word_count)
@@ -45,17 +47,19 @@ class BloomTable:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BloomTable":
-        return cls(spark.read.schema("word_no long, bits long").parquet(path), Files(spark).read_note(f"{path}/_word_count.json"))
+        """The filter stored at `path`."""
+        words = spark.read.schema("word_no long, bits long").parquet(path)
+        return cls(words, Files(spark).read_note(f"{path}/_word_count.json"))
 
     def mark(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add `name` to rows with distinct ids: true for every id in the filter, and for a few others."""
-        mask = self._mask(column)
-        probed = rows.select("*", self._word_no(column, self.word_count)).join(self.words, "word_no", "left")
-        return probed.select(*rows.columns, F.coalesce(F.col("bits").bitwiseAND(mask) == mask, F.lit(False)).alias(name))
+        mask = _mask(column)
+        probed = rows.select("*", _word_no(column, self.word_count)).join(self.words, "word_no", "left")
+        return probed.select(*rows.columns, F.col("bits").bitwiseAND(mask).eqNullSafe(mask).alias(name))
 
 
 def approx_installer_suppression(spark: SparkSession, source: Source, filter_path: str | None = None) -> DataFrame:
-    """Store a compact filter of users who have the app, and mark the banner viewers who should get no more install ads."""
+    """Store a compact filter of users who have the app, and mark the viewers who should get no more install ads."""
     loaded = Loaded(spark, source)
     installers = BloomTable.build(loaded.installs(), "user_id", filter_path or new_folder(spark, "installers"))
     viewers = loaded.records(IMPRESSIONS).groupBy("user_id").agg(F.count("*").alias("raw_rows"))

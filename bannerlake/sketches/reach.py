@@ -33,11 +33,15 @@ def approx_campaign_reach(spark: SparkSession, source: Source) -> DataFrame:
 def rolling_reach(daily_sketches: DataFrame, *periods: int) -> DataFrame:
     """Estimated users in the days ending with each day, for each period, from the daily sketches alone."""
     by_day = Window.partitionBy("campaign_id").orderBy(F.unix_date("event_day"))
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg("users").over(by_day.rangeBetween(1 - days, 0))).alias(f"reach_{days}d") for days in periods]
+    estimates = [
+        F.hll_sketch_estimate(F.hll_union_agg("users").over(by_day.rangeBetween(1 - days, 0))).alias(f"reach_{days}d")
+        for days in periods
+    ]
     return daily_sketches.select("campaign_id", "event_day", *estimates)
 
 
 def approx_rolling_reach(spark: SparkSession, source: Source, sketch_path: str | None = None) -> DataFrame:
     """Store one sketch per campaign and day at `sketch_path`, and estimate 7-day and 30-day reach from them."""
-    daily = _campaign_rows(spark, source, timed=True).groupBy("campaign_id", event_day()).agg(_users_sketch().alias("users"))
+    shown = _campaign_rows(spark, source, timed=True)
+    daily = shown.groupBy("campaign_id", event_day()).agg(_users_sketch().alias("users"))
     return rolling_reach(save(daily, sketch_path or new_folder(spark, "daily-reach")), 7, 30)

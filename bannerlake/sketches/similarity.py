@@ -1,40 +1,48 @@
-"""Similar audiences from bottom-k MinHash signatures (Broder, 1997)."""
+"""Similar audiences from coordinated samples of their users (Broder, 1997; Gibbons and Tirthapura, 2001)."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannerlake.operators.cooccurrence import Memberships, describe_both
+from bannerlake.operators.joins import Lookup
 from bannerlake.plans.loaded import Loaded, Source
 from bannerlake.tables import IMPRESSIONS
 
-# A similarity near 0.15 then has a standard error of 0.011, and audiences below this size are exact.
+# A signature has from this many members to twice as many, and smaller sets are kept whole.
+# A similarity near 0.15 then has a standard error of at most 0.011.
 SIGNATURE_SIZE = 1000
 
 
 def similar_sets(members: DataFrame, threshold: float, signature_size: int = SIGNATURE_SIZE) -> DataFrame:
     """Pairs of sets whose estimated Jaccard `similarity` is at least `threshold`, from rows of (`set_id`, `member`).
 
-    A set's signature is its smallest member hashes. Up to the lower of two full signatures' last
-    hashes, both sets are known completely, and their similarity there estimates the whole.
+    A member's hash decides how many halvings of any set it survives, and each set is halved until
+    it is small. Beyond the deeper of two sets' levels both are known completely, and their
+    similarity there estimates the whole. Only the survivors are shuffled, however large the sets.
     """
-    smallest_first = Window.partitionBy("set_id").orderBy("member")
-    hashes = members.select("set_id", F.xxhash64("member").alias("member")).distinct()
-    signatures = Memberships(hashes.withColumn("place", F.row_number().over(smallest_first)).where(F.col("place") <= signature_size))
-    shared = F.col("shared")
-
-    # The union is at least as large as the longer signature, which rules most pairs out before any is compared.
-    sized = describe_both(signatures.shared(), signatures.sizes())
-    candidates = sized.where(shared >= threshold * F.greatest("members_a", "members_b"))
-
-    cut_off = F.when(F.count("*") == signature_size, F.max("member"))
-    lists = signatures.rows.groupBy("set_id").agg(F.collect_list("member").alias("hashes"), cut_off.alias("cut_off"))
-    limit = F.least("cut_off_a", "cut_off_b")
-
-    def known_members(name: str) -> Column:
-        return F.array_size(F.when(limit.isNull(), F.col(name)).otherwise(F.filter(name, lambda value: value <= limit)))
-
-    similarity = shared / (known_members("hashes_a") + known_members("hashes_b") - shared)
-    return describe_both(candidates, lists).select("set_a", "set_b", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
+    halvings = F.greatest(F.floor(F.log2(F.approx_count_distinct("member") / signature_size)), F.lit(0))
+    levels = Lookup(members.groupBy("set_id").agg(halvings.alias("level")), "set_id")
+    survives = F.floor(63 - F.log2(F.shiftrightunsigned("member", 1) + 1.0))
+    signatures = Memberships(
+        levels.attach(members.withColumn("member", F.xxhash64("member"))).where(survives >= F.col("level")).distinct()
+    )
+    sizes = (
+        signatures.rows.withColumn("level", F.explode(F.sequence("level", survives)))
+        .groupBy("set_id", "level")
+        .count()
+        .groupBy("set_id")
+        .agg(
+            F.min("level").alias("level"),
+            F.map_from_entries(F.collect_list(F.struct("level", "count"))).alias("size_at"),
+        )
+    )
+    level, shared = F.greatest("level_a", "level_b"), F.col("shared")
+    return (
+        describe_both(signatures.shared(), sizes)
+        .withColumn("similarity", shared / (F.col("size_at_a")[level] + F.col("size_at_b")[level] - shared))
+        .where(F.col("similarity") >= threshold)
+        .select("set_a", "set_b", "similarity")
+    )
 
 
 def approx_similar_banner_audiences(spark: SparkSession, source: Source, threshold: float = 0.16) -> DataFrame:
@@ -44,5 +52,5 @@ def approx_similar_banner_audiences(spark: SparkSession, source: Source, thresho
     that must not be, below 0.1, several standard errors from each.
     """
     shown = Loaded(spark, source).records(IMPRESSIONS).where(F.col("banner_id").isNotNull())
-    members = shown.select(F.col("banner_id").alias("set_id"), F.col("user_id").alias("member"))
+    members = shown.select("banner_id", "user_id").toDF("set_id", "member")
     return similar_sets(members, threshold).toDF("banner_a", "banner_b", "similarity")

@@ -1,6 +1,7 @@
 """Read semicolon CSV files with Spark's own reader, which streams through files of any size."""
 
 from collections import defaultdict
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,20 @@ from bannerlake.tables import Table
 DIALECT = {"header": True, "sep": ";", "quote": '"', "escape": '"'}
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], multi_line: bool = True) -> DataFrame:
-    """Files that share a header, as text columns under that header. A file with another header fails the scan.
+@dataclass(frozen=True)
+class CsvShape:
+    """What is known about CSV feeds. The defaults assume nothing, and each promise saves work.
 
-    A file whose fields may hold line breaks must be read by one task. Turn `multi_line` off for a
-    feed that has none, and Spark splits large files among tasks.
+    A file whose fields may hold line breaks must be read by one task; the files of the tables named
+    in `single_line` are split among tasks. Finding out which of a feed's files share a header costs
+    a pass over their text; `one_header` skips it, and a file with another header then fails the scan.
     """
-    return spark.read.csv(paths, multiLine=multi_line, enforceSchema=False, **DIALECT)
+
+    single_line: tuple[str, ...] = ()
+    one_header: bool = False
+
+
+ANY_CSV = CsvShape()
 
 
 def _files_by_header(lines: DataFrame) -> list[list[str]]:
@@ -43,8 +51,9 @@ def _files_by_header(lines: DataFrame) -> list[list[str]]:
     return list(groups.values())
 
 
-def read_csv_feed(spark: SparkSession, path: str, table: Table, multi_line: bool = True) -> DataFrame:
-    """A feed from one CSV file or a folder of them, each matched to the table by its own header."""
+def read_csv_feed(spark: SparkSession, path: str, table: Table, shape: CsvShape = ANY_CSV) -> DataFrame:
+    """A feed's text from one CSV file or a folder of them, each matched to the table by its own header."""
     lines = spark.read.text(path)
-    groups = _files_by_header(lines) if len(lines.inputFiles()) > 1 else []
-    return union_all(align_columns(read_csv(spark, files, multi_line), table) for files in groups or [path])
+    groups = [] if shape.one_header or len(lines.inputFiles()) < 2 else _files_by_header(lines)
+    options = DIALECT | {"multiLine": table.name not in shape.single_line, "enforceSchema": False}
+    return union_all(align_columns(spark.read.csv(files, **options), table) for files in groups or [path])

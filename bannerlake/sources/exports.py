@@ -1,15 +1,20 @@
-"""CSV exports kept as a table with one row per file: `file_id`, `file_name`, `received_at`, `content`.
+"""CSV exports as a table with one row per file: `file_id`, `file_name`, `received_at` and `content`.
 
 Every file brings its own header, so headers are judged and records are aligned as row-level
 expressions. Nothing here shuffles, and no file's content leaves the task that read it.
 """
 
+import json
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
+from bannerlake.files import Files
 from bannerlake.functions import csv_text
+from bannerlake.functions.times import utc_time
 from bannerlake.sources.feeds import parquet_path
 from bannerlake.sources.headers import clean_header_value
 from bannerlake.tables import IMPRESSIONS, TABLES, Table
@@ -18,74 +23,130 @@ from bannerlake.workspace import new_folder, save
 log = logging.getLogger(__name__)
 
 EXPORT_FILES = "export_files"
+EXPORT_SCHEMA = (
+    StructType()
+    .add("file_id", "long")
+    .add("file_name", "string")
+    .add("received_at", "timestamp_ntz")
+    .add("content", "string")
+)
+
+_SLOTS = [f"value_{position}" for position in range(max(len(table.fields) for table in TABLES))]
+
+
+def dropped_exports(reader: DataFrameReader | DataStreamReader, drop_folder: str) -> DataFrame:
+    """The files anywhere under a folder as exports, identified by their path and received when last written."""
+    return reader.text(drop_folder, wholetext=True, recursiveFileLookup=True).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        utc_time(F.col("_metadata.file_modification_time")).alias("received_at"),
+        F.col("value").alias("content"),
+    )
 
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The table of export files in an input folder."""
-    return spark.read.parquet(parquet_path(folder, EXPORT_FILES))
+    """The exports of an input folder: the files under `export_files/`, or else the table `export_files.parquet`."""
+    if Files(spark).is_folder(f"{folder}/{EXPORT_FILES}"):
+        return dropped_exports(spark.read, f"{folder}/{EXPORT_FILES}")
+    return spark.read.schema(EXPORT_SCHEMA).parquet(parquet_path(folder, EXPORT_FILES))
 
 
-def _of_table(value) -> Column:
-    """`value(table)` for the table that a row's file name belongs to; null for an unknown name."""
-    return F.create_map(*(F.lit(part) for table in TABLES for part in (table.file_name, value(table))))[F.col("file_name")]
+def _feed() -> Column:
+    """The description of the feed that a row's file name belongs to; null for an unknown name."""
+    feeds = {
+        table.file_name: {
+            "table_name": table.name,
+            "columns": table.field_names,
+            "required": table.required_names,
+            "headers": table.header_names,
+        }
+        for table in TABLES
+    }
+    shape = "table_name: string, columns: array<string>, required: array<string>, headers: map<string, string>"
+    return F.from_json(F.lit(json.dumps(feeds)), f"map<string, struct<{shape}>>")[F.col("file_name")]
 
 
-def _column_name(clean_name: Column) -> Column:
-    """The stored column that a cleaned header names in the row's feed."""
-    headers = _of_table(lambda table: F.map_from_arrays(*(F.lit(list(part)) for part in zip(*table.header_names.items()))))
-    return headers[F.lower(clean_name)]
+def _column_name(raw_name: Column) -> Column:
+    """The stored column that a header names in the row's `feed`."""
+    return F.col("feed.headers")[F.lower(clean_header_value(raw_name))]
 
 
 def inspect_headers(files: DataFrame) -> DataFrame:
-    """Add each file's `table_name`, the stored name at each header position (`columns`) and the verdict.
+    """Judge each file's header against its feed.
 
-    The verdict is four counts, `accepted`, and a `reason` that is null for an accepted file.
+    Adds the `table_name`, where each of its columns stands in the file (`positions`, from 0), the
+    lists `unknown_headers`, `repeated_columns`, `missing_required` and `missing_optional`, whether
+    the file is `accepted`, and if not, the `reason`.
     """
-    named = F.array_compact("columns")
-    required = _of_table(lambda table: [field.name for field in table.fields if field.required])
-    unknown = F.filter("header", lambda _, position: F.get("columns", position).isNull())
+    named = F.col("named")
     repeated = F.filter(named, lambda name, position: F.array_position(named, name) <= position)
-    problems = {"unknown_headers": unknown, "repeated_columns": F.array_distinct(repeated), "missing_required": F.array_except(required, named)}
-    missing = F.array_except(_of_table(lambda table: table.field_names), named)
-    known = F.col("table_name").isNotNull()
+    faults = {
+        "unknown_headers": F.filter("header", lambda _, position: F.get(named, position).isNull()),
+        "repeated_columns": F.array_distinct(repeated),
+        "missing_required": F.array_except("feed.required", named),
+    }
     complaints = [
-        F.when(F.col(count) > 0, F.concat(F.lit(f"{count.replace('_', ' ')}: "), F.array_join(names, ", ", "(empty)")))
-        for count, names in problems.items()
+        F.when(F.array_size(fault) > 0, F.concat(F.lit(f"{fault.replace('_', ' ')}: "), F.to_json(fault)))
+        for fault in faults
     ]
+    reason = F.when(F.col("table_name").isNull(), "unknown file name").otherwise(F.concat_ws("; ", *complaints))
     return (
-        files.withColumns({"table_name": _of_table(lambda table: table.name), "header": csv_text.header(F.col("content"))})
-        .withColumn("columns", F.transform("header", lambda name: _column_name(clean_header_value(name))))
-        .withColumns({count: F.when(known, F.array_size(names)) for count, names in problems.items()})
-        .withColumn("missing_optional", F.array_size(missing) - F.col("missing_required"))
-        .withColumn("accepted", known & (sum(F.col(count) for count in problems) == 0))
-        .withColumn("reason", F.when(~known, "unknown file name").when(~F.col("accepted"), F.concat_ws("; ", *complaints)))
+        files.withColumns({"feed": _feed(), "header": csv_text.header(F.col("content"))})
+        .withColumn("named", F.transform("header", _column_name))
+        .select(
+            *files.columns,
+            "feed.table_name",
+            F.transform("feed.columns", lambda name: F.array_position(named, name).cast("int") - 1).alias("positions"),
+            *(names.alias(fault) for fault, names in faults.items()),
+            F.array_except("feed.columns", F.concat("feed.required", named)).alias("missing_optional"),
+        )
+        .withColumn("reason", reason)
+        .withColumn("accepted", F.col("reason") == "")
     )
 
 
-def body_records() -> Column:
-    """The records that follow a file's header."""
-    return F.filter(csv_text.records(F.col("content")), lambda _, position: position > 0)
-
+def split_records(inspected: DataFrame, *file_columns: str) -> DataFrame:
+    """The records of all accepted files after the wanted `file_columns`, their values in the order of their table.
 
-def feed_records(inspected: DataFrame, table: Table, *file_columns: str) -> DataFrame:
-    """The records of the table's accepted files as text under the stored names, after the wanted `file_columns`."""
-    positions = [(F.array_position("columns", name) - 1).cast("int").alias(name) for name in table.field_names]
-    values = [csv_text.field_value(F.col(name)).alias(name) for name in table.field_names]
+    One pass serves all six feeds; `feed_records` then picks one and names its values.
+    """
+    records = F.when(F.col("accepted"), csv_text.records(F.col("content")))
+    values = [
+        csv_text.value_at(F.col("fields"), F.get("positions", position)).alias(slot)
+        for position, slot in enumerate(_SLOTS)
+    ]
     return (
-        inspected.where(F.col("file_name") == table.file_name)
-        .select(*file_columns, *positions, "accepted", "content")
-        .withColumn("record", F.explode(F.when(F.col("accepted"), body_records())))
+        inspected.select(*file_columns, "table_name", "positions", F.posexplode(records).alias("record_no", "record"))
+        .where(F.col("record_no") > 0)
         .withColumn("fields", csv_text.fields(F.col("record")))
-        .withColumns({name: F.get("fields", F.col(name)) for name in table.field_names})
-        .select(*file_columns, *values)
+        .select(*file_columns, "table_name", *values)
     )
 
 
-def report_refusals(inspected: DataFrame, path: str) -> DataFrame:
-    """Write the refused files' ids, names and reasons to a new table at `path`, and return it."""
-    refused = save(inspected.where(~F.col("accepted")).select("file_id", "file_name", "received_at", "reason"), path)
+def feed_records(records: DataFrame, table: Table) -> DataFrame:
+    """Those of `split_records` that belong to one table, as text under its column names."""
+    own = records.where(F.col("table_name") == table.name)
+    return own.withColumnsRenamed(dict(zip(_SLOTS, table.field_names))).drop("table_name", *_SLOTS)
+
+
+def refused_files(inspected: DataFrame) -> DataFrame:
+    """The inspected files that were not accepted."""
+    # Spark would push a plain filter beneath the steps of the inspection, and repeat each of them many times.
+    return inspected.withColumn("reason", F.explode(F.when(~F.col("accepted"), F.array("reason"))))
+
+
+def report_refusals(inspected: DataFrame, path: str | None = None) -> None:
+    """Write the refused files' ids, names and reasons to a new table at `path`, by default in the shared folder."""
+    path = path or new_folder(inspected.sparkSession, "refused-files")
+    refused_files(inspected).select("file_id", "file_name", "received_at", "reason").write.parquet(path)
     log.info("Refused export files are listed with their reasons in %s", path)
-    return refused
+
+
+def unpack_exports(spark: SparkSession, folder: str, refusals_path: str | None = None) -> DataFrame:
+    """Store `split_records` of all exports by table, so that a load reads only its own, and report refused files."""
+    inspected = inspect_headers(read_export_files(spark, folder))
+    report_refusals(inspected, refusals_path)
+    return save(split_records(inspected), new_folder(spark, "export-records"), partition_by="table_name")
 
 
 def read_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,39 +162,44 @@ def read_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("record_no") > 0)
         .withColumn("fields", csv_text.fields(F.col("record")))
         .withColumn("field_no", F.explode(F.sequence(F.lit(1), "width")))
-        .withColumn("field", F.get("fields", F.col("field_no") - 1))
-        .select("file_id", F.col("record_no").cast("long"), "field_no", csv_text.field_value(F.col("field")).alias("field_value"))
+        .withColumn("field_value", csv_text.value_at(F.col("fields"), F.col("field_no") - 1))
+        .select("file_id", F.col("record_no").cast("long"), "field_no", "field_value")
     )
 
 
 def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Each header field of each export: as written, cleaned, and as the stored column it names, if any."""
+    raw_name = F.nullif(F.col("name"), F.lit(""))
     return (
         read_export_files(spark, folder)
-        .select("file_id", "file_name", F.posexplode(csv_text.header(F.col("content"))).alias("position", "raw_name"))
-        .withColumn("clean_name", clean_header_value(F.col("raw_name")))
+        .withColumn("feed", _feed())
+        .select("file_id", "feed", F.posexplode(csv_text.header(F.col("content"))).alias("position", "name"))
         .select(
             "file_id",
             (F.col("position") + 1).alias("field_no"),
-            "raw_name",
-            "clean_name",
-            _column_name(F.col("clean_name")).alias("column_name"),
+            raw_name.alias("raw_name"),
+            clean_header_value(raw_name).alias("clean_name"),
+            _column_name(raw_name).alias("column_name"),
         )
     )
 
 
 def check_export_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Which exports a load would refuse, with the number of unknown, repeated and missing columns in each."""
-    return inspect_headers(read_export_files(spark, folder)).select(
-        "file_id", "table_name", "unknown_headers", "repeated_columns", "missing_required", "missing_optional", "accepted"
-    )
+    counts = [
+        F.when(F.col("table_name").isNotNull(), F.array_size(names)).alias(names)
+        for names in ("unknown_headers", "repeated_columns", "missing_required", "missing_optional")
+    ]
+    return inspect_headers(read_export_files(spark, folder)).select("file_id", "table_name", *counts, "accepted")
 
 
-def align_export_records(spark: SparkSession, folder: str, table: Table = IMPRESSIONS, refusals_path: str | None = None) -> DataFrame:
+def align_export_records(
+    spark: SparkSession, folder: str, table: Table = IMPRESSIONS, refusals_path: str | None = None
+) -> DataFrame:
     """Combine a feed's files, whatever their headers' spelling and order, into one untyped feed.
 
     Files that cannot be matched to the table are left out and reported at `refusals_path`.
     """
     inspected = inspect_headers(read_export_files(spark, folder).where(F.col("file_name") == table.file_name))
-    report_refusals(inspected, refusals_path or new_folder(spark, "refused-files"))
-    return feed_records(inspected, table, "file_id")
+    report_refusals(inspected, refusals_path)
+    return feed_records(split_records(inspected, "file_id"), table)

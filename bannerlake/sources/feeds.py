@@ -1,11 +1,14 @@
 """Find a feed in an input folder, as Parquet or as the CSV export itself."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from bannerlake.sources.csv_files import read_csv_feed
+from bannerlake.files import Files
+from bannerlake.sources.csv_files import ANY_CSV, CsvShape, read_csv_feed
 from bannerlake.sources.headers import align_columns
 from bannerlake.tables import FEEDS
-from bannerlake.workspace import Files
+from bannerlake.workspace import concurrently
 
 
 def parquet_path(folder: str, name: str) -> str:
@@ -13,7 +16,7 @@ def parquet_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_feed(spark: SparkSession, folder: str, feed: str, multi_line: bool = True) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, feed: str, csv_shape: CsvShape = ANY_CSV) -> DataFrame:
     """The raw text of `feed` under its table's column names.
 
     It is read from `<feed>.parquet` or, failing that, from CSV: the export's usual file name for
@@ -26,5 +29,19 @@ def read_feed(spark: SparkSession, folder: str, feed: str, multi_line: bool = Tr
         return align_columns(spark.read.parquet(as_parquet), table)
     as_csv = f"{folder}/{table.file_name}" if feed == table.feed else f"{folder}/{feed}.csv"
     if files.exists(as_csv):
-        return read_csv_feed(spark, as_csv, table, multi_line)
+        return read_csv_feed(spark, as_csv, table, csv_shape)
     raise FileNotFoundError(f"Found neither {as_parquet} nor {as_csv}")
+
+
+def read_feeds(spark: SparkSession, folder: str, feeds: Iterable[str]) -> dict[str, DataFrame]:
+    """Several feeds by name. Those of a follow-up delivery are left out if the folder has none."""
+
+    def read(feed: str) -> tuple[str, DataFrame | None]:
+        try:
+            return feed, read_feed(spark, folder, feed)
+        except FileNotFoundError:
+            if feed == FEEDS[feed].feed:
+                raise
+            return feed, None
+
+    return {feed: raw for feed, raw in concurrently(spark, read, feeds) if raw is not None}

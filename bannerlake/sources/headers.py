@@ -32,7 +32,7 @@ def match_headers(headers: list[str], table: Table) -> list[str]:
         if uses > 1:
             spellings = " and ".join(repr(header) for header, named in zip(headers, names) if named == name)
             problems.append(f"{spellings} name the same column")
-    problems += [f"missing column {field.name}" for field in table.fields if field.required and field.name not in names]
+    problems += [f"missing column {name}" for name in table.required_names if name not in names]
     if problems:
         raise HeaderError(f"Feed for {table.name} refused: {'; '.join(problems)}")
     return names
@@ -40,6 +40,8 @@ def match_headers(headers: list[str], table: Table) -> list[str]:
 
 def align_columns(feed: DataFrame, table: Table) -> DataFrame:
     """The feed as text under the table's names and in its order, with absent optional columns null."""
+    if feed.schema == table.raw_schema:
+        return feed
     names = match_headers(feed.columns, table)
-    columns = [(F.col(name) if name in names else F.lit(None)).cast("string").alias(name) for name in table.field_names]
-    return feed.toDF(*names).select(*columns)
+    values = {name: F.col(name) if name in names else F.lit(None) for name in table.field_names}
+    return feed.toDF(*names).select(*(value.cast("string").alias(name) for name, value in values.items()))

@@ -1,7 +1,8 @@
 -- CSV exports taken apart into records, values and headers, and the verdict on each file.
 feed_files(file_name, table_name, required, optional) AS (VALUES
     ('Fct_banners_show.csv', 'fct_banners',
-        ['banner_id', 'campaign_id', 'user_id', 'event_timestamp', 'is_clicked'], ['placement', 'device_type', 'os', 'geo']),
+        ['banner_id', 'campaign_id', 'user_id', 'event_timestamp', 'is_clicked'],
+        ['placement', 'device_type', 'os', 'geo']),
     ('Installs.csv', 'installs', ['user_id', 'install_timestamp'], ['source']),
     ('Fct_actions.csv', 'fct_actions', ['user_id', 'session_start'], ['actions']),
     ('CD_banner.csv', 'cd_banner', ['banner_id'], ['creative_type', 'message', 'size', 'target_audience_segment']),
@@ -35,7 +36,8 @@ export_lines AS (
 export_headers AS (
     SELECT file_id, field_no, raw_name, clean_name, column_name
     FROM (
-        SELECT *, coalesce(nullif(trim(regexp_replace(raw_name, '[^\pL\pN]+', '_', 'g'), '_'), ''), raw_name) AS clean_name
+        SELECT *, coalesce(nullif(trim(regexp_replace(raw_name, '[^\pL\pN]+', '_', 'g'), '_'), ''),
+            raw_name) AS clean_name
         FROM (
             SELECT file_id, file_name, generate_subscripts(fields, 1)::INT AS field_no, unnest(fields) AS raw_name
             FROM export_lines WHERE record_no = 0)) h
@@ -49,7 +51,8 @@ export_verdicts AS (
     SELECT *, coalesce(unknown_headers + repeated_columns + missing_required = 0, false) AS accepted
     FROM (
         SELECT file_id, table_name,
-            CASE WHEN table_name IS NOT NULL THEN coalesce(len(named) - list_count(named), 0) END::INT AS unknown_headers,
+            CASE WHEN table_name IS NOT NULL THEN coalesce(len(named) - list_count(named),
+                0) END::INT AS unknown_headers,
             CASE WHEN table_name IS NOT NULL THEN
                 len(list_filter(required || optional, lambda c: len(list_filter(named, lambda n: n = c)) > 1))
             END::INT AS repeated_columns,
@@ -64,8 +67,10 @@ accepted_records AS (
     FROM export_values JOIN export_verdicts USING (file_id) WHERE accepted GROUP BY ALL
 ),
 exported_impressions AS (
-    SELECT file_id, record['banner_id'] AS banner_id, record['campaign_id'] AS campaign_id, record['user_id'] AS user_id,
-        record['event_timestamp'] AS event_timestamp, record['placement'] AS placement, record['device_type'] AS device_type,
+    SELECT file_id, record['banner_id'] AS banner_id, record['campaign_id'] AS campaign_id,
+        record['user_id'] AS user_id,
+        record['event_timestamp'] AS event_timestamp, record['placement'] AS placement,
+        record['device_type'] AS device_type,
         record['os'] AS os, record['geo'] AS geo, record['is_clicked'] AS is_clicked
     FROM accepted_records WHERE table_name = 'fct_banners'
 )

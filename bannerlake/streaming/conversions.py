@@ -1,7 +1,6 @@
 """Jobs that follow users from banners into the app across several live feeds."""
 
 from datetime import timedelta
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +11,20 @@ from bannerlake.functions.text import has_label
 from bannerlake.functions.times import period_of, seconds_between
 from bannerlake.operators.cleaning import usable_records
 from bannerlake.operators.joins import union_all
-from bannerlake.sinks.day_tables import EVENT_DAY, BatchLog, days_in, with_day
+from bannerlake.sinks.day_tables import EVENT_DAY, days_in, with_day
 from bannerlake.streaming.job import StreamJob
-from bannerlake.tables import ACTIONS, FACTS, IMPRESSIONS, INSTALLS
+from bannerlake.tables import ACTIONS, FACTS, IMPRESSIONS, INSTALLS, Table
+from bannerlake.workspace import cached
 
 MATCH_PERIOD = timedelta(hours=24)
 MILESTONES = ("first_impression", "first_click", "first_install", "first_sign_up", "first_order")
 
 
+def _timed_records(raw: DataFrame, table: Table) -> DataFrame:
+    """A feed's typed rows that have a user and a `time`."""
+    return usable_records(raw, table).withColumnRenamed(table.time_column, "time").where(F.col("time").isNotNull())
+
+
 def _matches(install_side: DataFrame, click_side: DataFrame) -> DataFrame:
     """Pair the installs among one set of events with the clicks before them among another.
 
@@ -45,31 +50,24 @@ class ClickInstallMatches(StreamJob):
     stream-to-stream join's state. A batch meets only the logged days next to its own.
     """
 
-    @cached_property
-    def _events(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.location}/events", f"time timestamp_ntz, user_id string, banner_id string, is_install boolean, {EVENT_DAY} date")
-
-    @cached_property
-    def matches(self) -> BatchLog:
-        schema = "user_id string, install_timestamp timestamp_ntz, banner_id string, click_timestamp timestamp_ntz, delay_seconds long"
-        return BatchLog(self.spark, f"{self.location}/matches", schema)
+    def __init__(self, spark: SparkSession, location: str | None = None):
+        super().__init__(spark, location)
+        event = "time timestamp_ntz, user_id string, banner_id string, is_install boolean"
+        install = "user_id string, install_timestamp timestamp_ntz"
+        click = "banner_id string, click_timestamp timestamp_ntz"
+        self._events = self._log("events", f"{event}, {EVENT_DAY} date")
+        self.matches = self._log("matches", f"{install}, {click}, delay_seconds long")
 
     def prepare(self, raw_impressions: DataFrame, raw_installs: DataFrame) -> DataFrame:
-        clicks = usable_records(raw_impressions, IMPRESSIONS).where(is_click())
-        events = union_all(
-            [
-                clicks.withColumns({"time": F.col("event_timestamp"), "is_install": F.lit(False)}),
-                usable_records(raw_installs, INSTALLS).withColumns({"time": F.col("install_timestamp"), "is_install": F.lit(True)}),
-            ]
-        )
-        return with_day(events.where(F.col("time").isNotNull()), "time").select(*self._events.schema.names)
+        clicks = _timed_records(raw_impressions, IMPRESSIONS).where(is_click()).withColumn("is_install", F.lit(False))
+        installs = _timed_records(raw_installs, INSTALLS).withColumn("is_install", F.lit(True))
+        return with_day(union_all([clicks, installs]), "time").select(*self._events.schema.names)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        days = days_in(batch.select(F.explode(F.sequence(F.date_sub(EVENT_DAY, 1), F.date_add(EVENT_DAY, 1))).alias(EVENT_DAY)))
-        old = self._events.before(batch_id, days)
-        self._events.append(batch_id, batch.distinct().subtract(old))
-        new = self._events.batch(batch_id, days)
-        self.matches.append(batch_id, _matches(new, old.unionByName(new)).unionByName(_matches(old, new)))
+        old = self._events.before(batch_id, days_in(batch, margin=1))
+        with cached(batch.distinct().subtract(old)) as new:
+            self.matches.append(batch_id, _matches(new, old.unionByName(new)).unionByName(_matches(old, new)))
+            self._events.append(batch_id, new)
 
 
 class UserMilestones(StreamJob):
@@ -81,19 +79,24 @@ class UserMilestones(StreamJob):
 
     output_mode = "update"
 
-    @cached_property
-    def _upserts(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.location}/milestones", f"user_id string, {', '.join(f'{name} timestamp_ntz' for name in MILESTONES)}")
+    def __init__(self, spark: SparkSession, location: str | None = None):
+        super().__init__(spark, location)
+        columns = ["user_id string", *(f"{name} timestamp_ntz" for name in MILESTONES)]
+        self._upserts = self._log("milestones", ", ".join(columns))
 
     def prepare(self, raw_impressions: DataFrame, raw_installs: DataFrame, raw_actions: DataFrame) -> DataFrame:
-        shown, session, actions = F.col("event_timestamp"), F.col("session_start"), F.col("actions")
-        offers = (
-            (raw_impressions, IMPRESSIONS, {"first_impression": shown, "first_click": F.when(is_click(), shown)}),
-            (raw_installs, INSTALLS, {"first_install": F.col("install_timestamp")}),
-            (raw_actions, ACTIONS, {"first_sign_up": F.when(has_label(actions, SIGN_UP), session), "first_order": F.when(has_label(actions, FIRST_ORDER), session)}),
-        )
-        events = union_all(usable_records(raw, table).where(F.col(table.time_column).isNotNull()).withColumns(times) for raw, table, times in offers)
-        return events.groupBy("user_id").agg(*(F.min(name).alias(name) for name in MILESTONES))
+        time, actions = F.col("time"), F.col("actions")
+        shown = {"first_impression": time, "first_click": F.when(is_click(), time)}
+        in_app = {
+            "first_sign_up": F.when(has_label(actions, SIGN_UP), time),
+            "first_order": F.when(has_label(actions, FIRST_ORDER), time),
+        }
+        events = [
+            _timed_records(raw_impressions, IMPRESSIONS).withColumns(shown),
+            _timed_records(raw_installs, INSTALLS).withColumn("first_install", time),
+            _timed_records(raw_actions, ACTIONS).withColumns(in_app),
+        ]
+        return union_all(events).groupBy("user_id").agg(*(F.min(name).alias(name) for name in MILESTONES))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > self._upserts.last_batch():
@@ -110,12 +113,12 @@ class UserMilestones(StreamJob):
 def stream_click_install_matches(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Stream impressions and installs, and return every install with each click of the 24 hours before it."""
     job = ClickInstallMatches(spark, location)
-    job.catch_up(job.feed(folder, IMPRESSIONS), job.feed(folder, INSTALLS))
+    job.catch_up(*job.feeds(folder, IMPRESSIONS, INSTALLS))
     return job.matches.read()
 
 
 def stream_user_milestones(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Stream the three fact feeds, and return each user's first impression, click, install, sign-up and order."""
     job = UserMilestones(spark, location)
-    job.catch_up(*(job.feed(folder, table) for table in FACTS))
+    job.catch_up(*job.feeds(folder, *FACTS))
     return job.current()

@@ -5,24 +5,26 @@ for ever. What has been seen is kept in day-partitioned Parquet instead, and a b
 the days on which it has rows.
 """
 
+from abc import abstractmethod
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bannerlake.defaults import RUN_DATE, SESSION_GAP
-from bannerlake.functions.measures import is_click
+from bannerlake.functions.measures import is_click, totals
 from bannerlake.functions.times import hour_start
-from bannerlake.operators.campaign_metrics import adjusted_totals, with_metrics
-from bannerlake.operators.cleaning import resolve_repeats, usable_records
-from bannerlake.operators.dedup import winner_changes
+from bannerlake.operators.campaign_metrics import TOTALS_SCHEMA, adjusted_totals, with_metrics
+from bannerlake.operators.cleaning import usable_records
+from bannerlake.operators.dedup import first_arrivals, net_changes, winner_changes
 from bannerlake.operators.sessions import condense, span_totals, with_session_no
 from bannerlake.plans.layout import as_fact
 from bannerlake.plans.loaded import Loaded
-from bannerlake.sinks.day_tables import EVENT_DAY, BatchLog, Days, DayTable, days_in, with_day
+from bannerlake.sinks.day_tables import EVENT_DAY, Days, DayTable, days_in, with_day
 from bannerlake.streaming.job import StreamJob
-from bannerlake.tables import IMPRESSIONS
+from bannerlake.tables import CAMPAIGNS, IMPRESSIONS
+from bannerlake.workspace import cached, checkpoint
 
 _KEY = (*IMPRESSIONS.repeat_key, EVENT_DAY)
 _COUNTS = ("impressions", "clicked")
@@ -34,39 +36,46 @@ class ImpressionLoad(StreamJob):
     def __init__(self, spark: SparkSession, location: str | None = None, run_date: date = RUN_DATE):
         super().__init__(spark, location)
         self.run_date = run_date
-        self.facts = BatchLog(spark, f"{self.location}/{IMPRESSIONS.name}", IMPRESSIONS.stored_schema.add(EVENT_DAY, "date"))
+        self.facts = self._log(IMPRESSIONS.name, IMPRESSIONS.stored_schema.add(EVENT_DAY, "date"))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return as_fact(usable_records(raw, IMPRESSIONS), IMPRESSIONS, self.run_date)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        arrived, stored = resolve_repeats(batch, IMPRESSIONS), self.facts.before(batch_id, days_in(batch))
-        self.facts.append(batch_id, arrived.join(stored, [arrived[name].eqNullSafe(stored[name]) for name in IMPRESSIONS.repeat_key], "anti"))
+        stored = self.facts.before(batch_id, days_in(batch))
+        self.facts.append(batch_id, first_arrivals(stored, batch, _KEY, IMPRESSIONS.highest_wins))
+
+    def current(self) -> DataFrame:
+        """The fact table."""
+        return self.facts.read().drop(EVENT_DAY)
 
 
 class _CountingJob(StreamJob):
-    """Turns each batch into signed changes, +1 for a copy that now counts and -1 for the one it replaces, and logs them."""
+    """Turns each batch into signed changes: +1 for a copy that now counts, and -1 for the one it replaces."""
 
     timed_only = True
-    columns = ("is_clicked",)
+    counted_columns = ("is_clicked",)
 
-    @cached_property
-    def _changes(self) -> BatchLog:
-        fields = IMPRESSIONS.stored_schema.add(EVENT_DAY, "date")
-        schema = ", ".join(f"{name} {fields[name].dataType.simpleString()}" for name in (*_KEY, *self.columns))
-        return BatchLog(self.spark, f"{self.location}/changes", f"{schema}, sign int")
+    def __init__(self, spark: SparkSession, location: str | None = None):
+        super().__init__(spark, location)
+        self._columns = (*_KEY, *self.counted_columns)
+        fact = IMPRESSIONS.stored_schema.add(EVENT_DAY, "date")
+        self._changes = self._log("changes", StructType([fact[name] for name in self._columns]).add("sign", "integer"))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        copies = with_day(usable_records(raw, IMPRESSIONS), "event_timestamp").select(*_KEY, *self.columns)
-        return copies.where(F.col(EVENT_DAY).isNotNull()) if self.timed_only else copies
+        copies = with_day(usable_records(raw, IMPRESSIONS), "event_timestamp").select(*self._columns)
+        return copies.where(F.col("event_timestamp").isNotNull()) if self.timed_only else copies
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         days = days_in(batch)
-        self._changes.append(batch_id, winner_changes(self._changes.before(batch_id, days), batch, _KEY, "is_clicked"))
-        self.count(self._changes.batch(batch_id, days), days, batch_id)
+        seen = self._changes.before(batch_id, days)
+        with cached(winner_changes(seen, batch, _KEY, IMPRESSIONS.highest_wins)) as changes:
+            self.count(changes, days, batch_id)
+            self._changes.append(batch_id, changes)
 
+    @abstractmethod
     def count(self, changes: DataFrame, days: Days, batch_id: int) -> None:
-        raise NotImplementedError
+        """Apply a batch's changes, which fall on `days`, unless they were applied before."""
 
 
 def _signed_counts() -> dict[str, Column]:
@@ -78,14 +87,13 @@ class CampaignMetrics(_CountingJob):
     """Stores every campaign's totals, and the metrics of the listed `campaigns`, anew after each batch."""
 
     timed_only = False
-    columns = ("is_clicked", "campaign_id")
+    counted_columns = ("is_clicked", "campaign_id")
 
     def __init__(self, spark: SparkSession, campaigns: DataFrame, location: str | None = None):
         super().__init__(spark, location)
-        totals = "campaign_id string, impressions long, clicks long"
         self.campaigns = campaigns
-        self.totals = BatchLog(spark, f"{self.location}/totals", totals)
-        self.metrics = BatchLog(spark, f"{self.location}/metrics", f"{totals}, calculated_cpm decimal(15,2), calculated_cpc decimal(15,2)")
+        self.totals = self._log("totals", TOTALS_SCHEMA)
+        self.metrics = self._log("metrics", StructType([CAMPAIGNS.stored_schema["campaign_id"], *CAMPAIGNS.measures]))
 
     def count(self, changes: DataFrame, days: Days, batch_id: int) -> None:
         self.totals.append(batch_id, adjusted_totals(self.totals.batch(batch_id - 1), changes))
@@ -99,72 +107,87 @@ class CampaignMetrics(_CountingJob):
 class HourlyBannerDelivery(_CountingJob):
     """Keeps impression and click counts per banner and hour of the event time."""
 
-    @cached_property
-    def hours(self) -> DayTable:
+    def __init__(self, spark: SparkSession, location: str | None = None):
+        super().__init__(spark, location)
         schema = f"hour_start timestamp_ntz, banner_id string, impressions long, clicked long, {EVENT_DAY} date"
-        return DayTable(self.spark, f"{self.location}/hours", schema, order=["hour_start", "banner_id"])
+        self.hours = DayTable(spark, f"{self.location}/hours", schema, order=["hour_start", "banner_id"])
 
     def count(self, changes: DataFrame, days: Days, batch_id: int) -> None:
         effect = changes.withColumns({"hour_start": hour_start(F.col("event_timestamp")), **_signed_counts()})
 
         def add_effect(stored: DataFrame) -> DataFrame:
             rows = stored.unionByName(effect.select(*stored.columns))
-            return rows.groupBy("hour_start", "banner_id", EVENT_DAY).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+            return rows.groupBy("hour_start", "banner_id", EVENT_DAY).agg(*totals(*_COUNTS))
 
         self.hours.revise(days, add_effect, f"batch-{batch_id}")
 
+    def current(self) -> DataFrame:
+        """One row per hour and banner."""
+        return self.hours.read().drop(EVENT_DAY)
+
 
 class ImpressionSessions(_CountingJob):
-    """Keeps one row per visit, under the day on which it ends so far. A late row may extend or join stored visits."""
+    """Keeps users' visits. A late row may extend or join stored ones, which are then withdrawn and written anew.
 
-    @cached_property
-    def sessions(self) -> DayTable:
-        schema = f"user_id string, first_time timestamp_ntz, last_time timestamp_ntz, impressions long, clicked long, {EVENT_DAY} date"
-        return DayTable(self.spark, f"{self.location}/sessions", schema, order=["user_id"])
+    A visit is logged under each day that it spans. A batch therefore finds all that it can affect
+    next to its own days, and writes only what changed.
+    """
 
-    def _days_within_reach(self, days: Days) -> Days:
-        """`days`, and the days under which a stored visit lies that a row on them could belong to."""
-        gap = F.lit(SESSION_GAP)
-        spanned = F.sequence((F.col("first_time") - gap).cast("date"), (F.col("last_time") + gap).cast("date"))
-        candidates = self.sessions.read().where(F.col(EVENT_DAY) >= F.date_sub(F.lit(min(days)), 1))
-        return {*days, *days_in(candidates.where(F.arrays_overlap(spanned, F.lit(sorted(days)))))}
+    def __init__(self, spark: SparkSession, location: str | None = None):
+        super().__init__(spark, location)
+        visit = "user_id string, first_time timestamp_ntz, last_time timestamp_ntz, impressions long, clicked long"
+        self.visits = self._log("visits", f"{visit}, sign int, {EVENT_DAY} date")
+
+    @staticmethod
+    def _standing(logged: DataFrame) -> DataFrame:
+        return net_changes(logged.drop(EVENT_DAY)).drop("sign")
 
     def count(self, changes: DataFrame, days: Days, batch_id: int) -> None:
-        if not days:
-            return
         time = F.col("event_timestamp")
-        arrived = condense(changes.withColumns({"first_time": time, "last_time": time, **_signed_counts()}), ["user_id"], SESSION_GAP, *_COUNTS)
-
-        def merge(stored: DataFrame) -> DataFrame:
-            spans = with_session_no(stored.drop(EVENT_DAY).unionByName(arrived), ["user_id"], SESSION_GAP)
-            return with_day(spans.groupBy("user_id", "session_no").agg(*span_totals(*_COUNTS)), "last_time")
+        instants = changes.withColumns({"first_time": time, "last_time": time, **_signed_counts()})
+        nearby = self.visits.before(batch_id, days_in(changes, margin=1))
+        old = self._standing(nearby.join(changes.select("user_id").distinct(), "user_id", "semi"))
+        spans = old.unionByName(condense(instants, ["user_id"], SESSION_GAP, *_COUNTS))
+        new = (
+            with_session_no(spans, ["user_id"], SESSION_GAP)
+            .groupBy("user_id", "session_no")
+            .agg(*span_totals(*_COUNTS))
+            .drop("session_no")
+        )
+        difference = net_changes(new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1))))
+        spanned = F.sequence(F.col("first_time").cast("date"), F.col("last_time").cast("date"))
+        self.visits.append(batch_id, difference.withColumn(EVENT_DAY, F.explode(spanned)))
 
-        self.sessions.revise(self._days_within_reach(days), merge, f"batch-{batch_id}")
+    def current(self) -> DataFrame:
+        """One row per visit, open ones included."""
+        return self._standing(self.visits.read())
 
 
-def stream_load_impressions(spark: SparkSession, folder: str, location: str | None = None, run_date: date = RUN_DATE) -> DataFrame:
+def stream_load_impressions(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE, location: str | None = None
+) -> DataFrame:
     """Stream the impression feed into a fact table that takes each impression once, and return the table."""
     job = ImpressionLoad(spark, location, run_date)
-    job.catch_up(job.feed(folder, IMPRESSIONS))
-    return job.facts.read().drop(EVENT_DAY)
+    job.catch_up(*job.feeds(folder, IMPRESSIONS))
+    return job.current()
 
 
 def stream_campaign_metrics(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Stream the impression feed into campaign metrics that always equal those of a full reload, and return them."""
-    job = CampaignMetrics(spark, Loaded(spark, folder).campaigns(), location)
-    job.catch_up(job.feed(folder, IMPRESSIONS))
+    job = CampaignMetrics(spark, checkpoint(Loaded(spark, folder).campaigns()), location)
+    job.catch_up(*job.feeds(folder, IMPRESSIONS))
     return job.current()
 
 
 def stream_hourly_banner_delivery(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Stream the impression feed into hourly counts per banner, late rows in their own hour, and return them."""
     job = HourlyBannerDelivery(spark, location)
-    job.catch_up(job.feed(folder, IMPRESSIONS))
-    return job.hours.read().drop(EVENT_DAY)
+    job.catch_up(*job.feeds(folder, IMPRESSIONS))
+    return job.current()
 
 
 def stream_impression_sessions(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Stream the impression feed into a table of visits, open ones included, and return it."""
     job = ImpressionSessions(spark, location)
-    job.catch_up(job.feed(folder, IMPRESSIONS))
-    return job.sessions.read().drop(EVENT_DAY)
+    job.catch_up(*job.feeds(folder, IMPRESSIONS))
+    return job.current()

@@ -1,31 +1,19 @@
-"""Feeds as file streams, and running a job until it has caught up with them."""
+"""What all streaming jobs share: a place for their tables and progress, and ways to run them."""
 
-import math
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from bannerlake.sources.exports import EXPORT_FILES, read_export_files
-from bannerlake.sources.feeds import parquet_path, read_feed
+from bannerlake.sinks.day_tables import BatchLog
+from bannerlake.streaming.inputs import export_stream, feed_stream
 from bannerlake.tables import Table
-from bannerlake.workspace import Files, new_folder, unique_name
+from bannerlake.workspace import concurrently, new_folder
 
-BACKLOG_BATCHES = 3
-MOST_FILES_PER_BATCH = 10_000
 
-
-def parquet_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = MOST_FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that are in `path` or arrive there later, oldest first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-
-class StreamJob:
-    """A streaming job with its tables and its progress under `location`. Opening the same location resumes it.
-
-    Subclasses say how to `prepare` the stream and how to `absorb` a batch. Spark offers a batch
-    again after a crash, so `absorb` must be harmless to repeat.
-    """
+class StreamJob(ABC):
+    """A streaming job with its tables and its progress under `location`. Opening the same location resumes it."""
 
     output_mode = "append"
 
@@ -33,14 +21,28 @@ class StreamJob:
         self.spark = spark
         self.location = location or new_folder(spark, type(self).__name__)
 
+    @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        """Make one stream of the job's inputs."""
 
+    @abstractmethod
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        raise NotImplementedError
+        """Apply a batch of that stream to the tables. Spark offers it again after a crash, which must do no harm."""
 
-    def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
-        """Start the job with one of Spark's triggers, such as `processingTime="10 minutes"`."""
+    def _log(self, name: str, schema: StructType | str) -> BatchLog:
+        return BatchLog(self.spark, f"{self.location}/{name}", schema)
+
+    def feeds(self, folder: str, *tables: Table) -> list[DataFrame]:
+        """The feeds of some tables in an input folder as streams."""
+        inbox = f"{self.location}/inbox"
+        return concurrently(self.spark, lambda table: feed_stream(self.spark, folder, table, inbox), tables)
+
+    def exports(self, folder: str) -> DataFrame:
+        """The CSV exports of an input folder as a stream."""
+        return export_stream(self.spark, folder, f"{self.location}/inbox")
+
+    def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        """Start the job with one of Spark's triggers, such as `processingTime="1 hour"`."""
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.absorb)
         return writer.option("checkpointLocation", f"{self.location}/progress").trigger(**trigger).start()
 
@@ -51,29 +53,3 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
-
-    def feed(self, folder: str, table: Table) -> DataFrame:
-        """A feed of an input folder as a stream of raw text."""
-        return self._backlog(folder, table.feed, read_feed(self.spark, folder, table.feed))
-
-    def exports(self, folder: str) -> DataFrame:
-        """The export files of an input folder as a stream."""
-        return self._backlog(folder, EXPORT_FILES, read_export_files(self.spark, folder))
-
-    def _backlog(self, folder: str, name: str, rows: DataFrame) -> DataFrame:
-        """Stream stored rows in several batches.
-
-        A file stream cannot split a file. A folder of enough Parquet files is therefore watched where
-        it is, and any other input is first cut, once and in its own order, into files of the job's.
-        """
-        path, files = parquet_path(folder, name), Files(self.spark)
-        file_count = len(rows.inputFiles())
-        if not (file_count >= BACKLOG_BATCHES and files.exists(path) and self.spark.read.parquet(path).dtypes == rows.dtypes):
-            note = f"{self.location}/inbox/{name}.json"
-            if not files.exists(note):
-                path = f"{self.location}/inbox/{unique_name()}"
-                rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / BACKLOG_BATCHES)).parquet(path)
-                files.write_note(note, path)
-            path = files.read_note(note)
-            file_count = len(self.spark.read.schema(rows.schema).parquet(path).inputFiles())
-        return parquet_stream(self.spark, path, rows.schema, min(max(round(file_count / BACKLOG_BATCHES), 1), MOST_FILES_PER_BATCH))

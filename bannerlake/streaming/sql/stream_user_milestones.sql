@@ -1,5 +1,6 @@
 SELECT * FROM (
-    SELECT user_id, min(event_timestamp) AS first_impression, min(event_timestamp) FILTER (is_clicked > 0) AS first_click
+    SELECT user_id, min(event_timestamp) AS first_impression,
+        min(event_timestamp) FILTER (is_clicked > 0) AS first_click
     FROM timed_impressions GROUP BY ALL
 ) FULL JOIN (
     SELECT user_id, min(install_timestamp) AS first_install FROM distinct_installs GROUP BY ALL

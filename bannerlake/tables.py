@@ -75,10 +75,17 @@ class Table:
 
     @property
     def field_names(self) -> list[str]:
+        """The exported columns under their stored names."""
         return [field.name for field in self.fields]
 
+    @property
+    def required_names(self) -> list[str]:
+        """The columns that a feed must have."""
+        return [field.name for field in self.fields if field.required]
+
     @property
     def limited_fields(self) -> list[Field]:
+        """The text columns that have a length limit."""
         return [field for field in self.fields if field.limit]
 
     @property
@@ -88,10 +95,12 @@ class Table:
 
     @property
     def raw_schema(self) -> StructType:
+        """The feed before it is typed."""
         return StructType([StructField(name, StringType()) for name in self.field_names])
 
     @property
     def stored_schema(self) -> StructType:
+        """The table as it is stored: typed fields, computed measures and the day of the load."""
         exported = [StructField(field.name, field.form.stored_type) for field in self.fields]
         return StructType([*exported, *self.measures, StructField(PROCESSING_DATE, DateType())])
 
@@ -199,7 +208,8 @@ USERS = Table(
 )
 
 FACTS = (IMPRESSIONS, INSTALLS, ACTIONS)
-TABLES = (*FACTS, BANNERS, CAMPAIGNS, USERS)
+DIMENSIONS = (BANNERS, CAMPAIGNS, USERS)
+TABLES = (*FACTS, *DIMENSIONS)
 
 # A follow-up delivery: more impressions, and new full exports of two dimensions.
 LATE_IMPRESSIONS_FEED = "raw_impressions_late"

@@ -1,10 +1,11 @@
 """Working storage that every executor can reach, so that losing one never loses a result."""
 
-import json
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow
@@ -16,25 +17,19 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the application's own JVM."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+_choosing_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`; a temporary one only in local mode without that setting."""
+    """The folder named by `spark.checkpoint.dir`; a temporary one only on a single machine without that setting."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not runs_in_one_process(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="bannerlake-"))
-        return context.getCheckpointDir()
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    with _choosing_folder:
+        if not context.getCheckpointDir():
+            if not named and not context.master.startswith("local"):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="bannerlake-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def unique_name() -> str:
@@ -60,9 +55,19 @@ def checkpoint_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFra
     return kept, observation.get
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors within a block. Their lineage stays, so a lost part is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def save(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write `rows` as a new Parquet table and return that table."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -79,64 +84,3 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in started]
-
-
-class Files:
-    """Listings and small JSON notes on any file system that Spark can reach."""
-
-    def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
-        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def _locate(self, path: str):
-        location = self._jvm.org.apache.hadoop.fs.Path(path)
-        return location.getFileSystem(self._settings), location
-
-    def exists(self, path: str) -> bool:
-        system, location = self._locate(path)
-        return system.exists(location)
-
-    def qualified(self, path: str) -> str:
-        """The absolute form of `path`, with its scheme."""
-        system, location = self._locate(path)
-        return system.makeQualified(location).toString()
-
-    def make_folder(self, path: str) -> None:
-        system, location = self._locate(path)
-        system.mkdirs(location)
-
-    def last_note(self, folder: str) -> str | None:
-        """The path of the folder's note whose name sorts last, or None if it has no notes."""
-        system, location = self._locate(f"{folder}/*.json")
-        in_name_order = system.globStatus(location)
-        return in_name_order[len(in_name_order) - 1].getPath().toString() if in_name_order else None
-
-    def write_note(self, path: str, value: Any) -> None:
-        """Write a note once. It appears whole or not at all, and an existing note is kept."""
-        system, location = self._locate(path)
-        if system.exists(location):
-            return
-        draft = location.suffix(f".{unique_name()}.draft")
-        stream = system.create(draft)
-        try:
-            stream.write(json.dumps(value).encode())
-        finally:
-            stream.close()
-        if not system.rename(draft, location):
-            raise OSError(f"Could not write {path}")
-
-    def read_note(self, path: str) -> Any:
-        """The value of a note, or None if there is none."""
-        system, location = self._locate(path)
-        if not system.exists(location):
-            return None
-        stream = system.open(location)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
-
-    def remove_own(self, path: str) -> None:
-        """Remove a folder that the caller has just made under a unique name."""
-        system, location = self._locate(path)
-        system.delete(location, True)
