@@ -1,16 +1,36 @@
 """Compare Spark results with DuckDB's or with plain Python values, ignoring row order."""
 
+import io
 import math
+from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bannerlake.plain_sql import complete
+from bannerlake.workspace import local_table
+from tests.runs import Result
 
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+
+
+def rows_of(frame: DataFrame) -> list[tuple]:
+    return Result.of(frame).rows
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    return plan.getvalue()
 
-def rows_of(result: DataFrame) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str | None]) -> dict:
+    """What a column function makes of each text."""
+    table = local_table(spark, [(text,) for text in texts], "text string")
+    return dict(rows_of(table.select("text", function(F.col("text")))))
 
 
 def _connect(folder: str) -> duckdb.DuckDBPyConnection:
@@ -22,14 +42,14 @@ def _connect(folder: str) -> duckdb.DuckDBPyConnection:
 
 def sql_rows(folder: str, statement: str) -> list[tuple]:
     """The rows of a statement that may use the common tables, such as `loaded_impressions`."""
-    return _connect(folder).sql(complete(statement)).fetchall()
-
+    with _connect(folder) as connection:
+        return connection.sql(complete(statement)).fetchall()
 
-def _in_order(rows) -> list[tuple]:
-    def key(row):
-        return [repr(value) for value in row if not isinstance(value, float)], [value for value in row if isinstance(value, float)]
 
-    return sorted(map(tuple, rows), key=key)
+def _sort_key(row: tuple) -> tuple[list[str], list[float]]:
+    """Floats come last, so that their rounding errors do not reorder rows."""
+    floats = [value for value in row if isinstance(value, float)]
+    return [repr(value) for value in row if not isinstance(value, float)], floats
 
 
 def _same(left, right) -> bool:
@@ -38,19 +58,20 @@ def _same(left, right) -> bool:
     return left == right
 
 
-def assert_same_rows(actual, expected) -> None:
-    actual, expected = (_in_order(rows_of(rows) if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
+def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
+    actual, expected = (
+        sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key) for rows in (actual, expected)
+    )
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
-
-
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | Result, folder: str, sql: str) -> None:
     """The result has the columns, types and rows of a self-contained statement."""
-    expected = _connect(folder).sql(sql)
-    types = [str(sql_type).lower() for sql_type in expected.types]
-    assert result.dtypes == [(name, _SPARK_TYPES.get(sql_type, sql_type)) for name, sql_type in zip(expected.columns, types)]
-    assert_same_rows(result, expected.fetchall())
+    result = Result.of(result) if isinstance(result, DataFrame) else result
+    with _connect(folder) as connection:
+        expected = connection.sql(sql)
+        types = [_SPARK_TYPES.get(str(sql_type).lower(), str(sql_type).lower()) for sql_type in expected.types]
+        assert result.dtypes == list(zip(expected.columns, types))
+        assert_same_rows(result.rows, expected.fetchall())
