@@ -33,15 +33,21 @@ def _path_events(loaded: Loaded) -> DataFrame:
     )
 
 
-def _step_counts(events: DataFrame) -> DataFrame:
-    """The `steps` from each `source` to each `target`. An install with no impression before it is on no path."""
+def _path_counts(events: DataFrame) -> DataFrame:
+    """The `steps` from each `source` to each `target` and, in rows without a source, the `paths` that hold the target.
+
+    An install with no impression before it is on no path.
+    """
     marked = events.withColumn("is_install", F.col("target") == _INSTALLED)
     order = ["event_timestamp", "is_install", F.asc_nulls_last("banner_id")]
     return (
         with_previous(marked, ["user_id"], order, "target", "source")
         .where(F.col("source").isNotNull() | ~F.col("is_install"))
-        .groupBy(F.coalesce("source", F.lit(_START)).alias("source"), "target")
-        .agg(F.count("*").alias("steps"))
+        .fillna({"source": _START})
+        .groupingSets([["target", "source"], ["target", "user_id"]], "target", "source", "user_id")
+        .count()
+        .groupBy("source", "target")
+        .agg(F.sum("count").alias("steps"), F.count("user_id").alias("paths"))
     )
 
 
@@ -57,17 +63,15 @@ def markov_attribution(spark: SparkSession, source: Source) -> DataFrame:
 
     The paths are reduced to counts of steps between campaigns, which define a first-order chain.
     """
-    events, target, steps = _path_events(Loaded(spark, source)), F.col("target"), F.col("steps")
-    path_counts = events.groupBy("target").agg(F.count_distinct("user_id").alias("paths"))
-    # Computing both counts in one job lets them share the deduplicated impressions.
+    origin, target, steps = F.col("source"), F.col("target"), F.col("steps")
     counts, paths = checkpoint_measured(
-        union_all([_step_counts(events), path_counts]),
-        started=total(F.when(F.col("source") == _START, steps)),
-        installed=total(F.when(target == _INSTALLED, steps)),
+        _path_counts(_path_events(Loaded(spark, source))),
+        started=total(F.when(origin == _START, steps)),
+        installed=total(F.when(origin.isNotNull() & (target == _INSTALLED), steps)),
     )
-    shares = shares_through(_chances(counts.where(steps.isNotNull()), paths["started"]), _START, _INSTALLED)
+    shares = shares_through(_chances(counts.where(origin.isNotNull()), paths["started"]), _START, _INSTALLED)
     effects, measured = checkpoint_measured(
-        counts.where(F.col("paths").isNotNull() & (target != _INSTALLED))
+        counts.where(origin.isNull() & (target != _INSTALLED))
         .join(shares.withColumnRenamed("state", "target"), "target", "left")
         .select(
             F.substr(target, F.lit(len(_CAMPAIGN) + 1)).alias("campaign_id"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bannerlake.operators.joins import Lookup
-from bannerlake.workspace import checkpoint_measured
+from bannerlake.workspace import new_folder, save
 
 
 def _relabel(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
@@ -27,11 +27,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     n nodes takes about log n passes. Hubs cost nothing extra: choosing leaders is an aggregate and
     following them is a lookup. Nodes that are linked only to themselves are left out.
     """
+    folder = new_folder(edges.sparkSession, "components")
     passes: list[Lookup] = []
     while True:
         links = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges, measured = checkpoint_measured(links.where(F.col("a") != F.col("b")).distinct(), edges=F.count("*"))
-        if passes and not measured["edges"]:
+        # A checkpoint would keep Spark's size estimate, whose digits multiply with every pass until planning stalls.
+        edges = save(links.where(F.col("a") != F.col("b")).distinct(), f"{folder}/{len(passes)}")
+        if passes and edges.isEmpty():
             break
         passes.append(_leaders(edges, seed=len(passes)))
         edges = _relabel(_relabel(edges, "a", passes[-1]), "b", passes[-1])

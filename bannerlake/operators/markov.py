@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from bannerlake.workspace import checkpoint, local_table
 
-# A matrix of this many states has at most 32 MB and is inverted in about a second.
+# A matrix of this many states has at most 32 MB and is solved in seconds.
 MOST_STATES_IN_MEMORY = 2000
-_UNFINISHED = 1e-13
+_UNFINISHED = 1e-15
 
 
 def shares_through(steps: DataFrame, start: str, goal: str, most_in_memory: int = MOST_STATES_IN_MEMORY) -> DataFrame:
     """For each `state`, the `share` of the chance of getting from `start` to `goal` that passes through it.
 
     `steps` holds the `chance` of moving from each `source` to each `target`; what is missing from 1
-    ends the walk. With N the inverse of I - Q, the chance of reaching the goal by way of state s is
-    N[start, s] * N[s, goal] / N[s, s], so one inversion serves all states. States that have no share
-    may be left out.
+    ends the walk. With the expected visits N = I + Q + Q^2 + ..., the chance of reaching the goal by
+    way of state s is N[start, s] * N[s, goal] / N[s, s], so one matrix serves all states. It is summed
+    by doubling the number of terms until no walk is unfinished. States without a share may be left out.
     """
     steps = checkpoint(steps)
     states = steps.select(F.explode(F.array("source", "target")).alias("state")).distinct()
@@ -33,18 +33,17 @@ def shares_through(steps: DataFrame, start: str, goal: str, most_in_memory: int
 def _solve_in_memory(steps: DataFrame, start: str, goal: str) -> DataFrame:
     table = steps.toArrow().to_pydict()
     place = {state: number for number, state in enumerate(sorted({start, goal, *table["source"], *table["target"]}))}
-    moves = numpy.zeros((len(place), len(place)))
-    moves[[place[state] for state in table["source"]], [place[state] for state in table["target"]]] = table["chance"]
-    visits = numpy.linalg.inv(numpy.eye(len(place)) - moves)
+    power, visits = numpy.zeros((len(place), len(place))), numpy.eye(len(place))
+    power[[place[state] for state in table["source"]], [place[state] for state in table["target"]]] = table["chance"]
+    # Not `numpy.linalg`: with OpenBLAS 0.3.30 it can deadlock in a process that has forked, as PySpark's has.
+    while power.sum() > _UNFINISHED:
+        power, visits = power @ power, visits + visits @ power
     chances = visits[place[start], :] * visits[:, place[goal]] / visits.diagonal()
     return local_table(steps.sparkSession, zip(place, chances.tolist()), "state string, chance double")
 
 
 def _expected_visits(steps: DataFrame, states: DataFrame) -> DataFrame:
-    """N as rows of `source`, `target` and `visits`.
-
-    I + Q + Q^2 + ... is summed on a distributed matrix, doubling the number of terms until no walk is unfinished.
-    """
+    """N as rows of `source`, `target` and `visits`, summed on a distributed matrix."""
     numbered = checkpoint(states).rdd.zipWithIndex().toDF("row struct<state: string>, place long")
     places = checkpoint(numbered.select("row.state", "place"))
     sources, targets, size = places.toDF("source", "i"), places.toDF("target", "j"), places.count()

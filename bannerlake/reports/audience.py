@@ -15,16 +15,23 @@ from bannerlake.plans.loaded import Loaded, Source
 
 
 def audience_targeting_match(spark: SparkSession, source: Source) -> DataFrame:
-    """How much of each campaign's delivery reached the segment its banners aim at, and how each part clicked."""
-    loaded = Loaded(spark, source)
+    """How much of each campaign's delivery reached the segment its banners aim at, and how each part clicked.
+
+    Impressions are summed before they meet the profiles, so a busy user brings only a few rows to that join.
+    """
+    loaded, sums = Loaded(spark, source), measures.totals("impressions", "clicked")
     aims = Lookup(loaded.banners().select("banner_id", "target_audience_segment"), "banner_id")
-    segments = Lookup(loaded.profiles().select("user_id", "segment"), "user_id")
     matches = F.col("segment") == F.col("target_audience_segment")
     targeting = F.when(matches, "on_target").when(~matches, "off_target").otherwise("unknown")
     return (
-        segments.attach(aims.attach(loaded.impressions("campaign_id"), "left"), "left")
-        .groupBy("campaign_id", targeting.alias("targeting"))
-        .agg(measures.impressions(), measures.clicked(), measures.reach())
+        aims.attach(loaded.impressions("campaign_id"), "left")
+        .groupBy("user_id", "campaign_id", "target_audience_segment")
+        .agg(measures.impressions(), measures.clicked())
+        .join(loaded.profiles(), "user_id", "left")
+        .groupBy("user_id", "campaign_id", targeting.alias("targeting"))
+        .agg(*sums)
+        .groupBy("campaign_id", "targeting")
+        .agg(*sums, F.count("*").alias("reach"))
         .select("*", measures.click_rate(), measures.share_within("impressions", "campaign_id").alias("delivery_share"))
     )
 

@@ -11,6 +11,7 @@ from bannerlake.operators.components import connected_components
 from bannerlake.operators.joins import Lookup
 from bannerlake.operators.timeline import with_trailing_count
 from bannerlake.plans.loaded import Loaded, Source
+from bannerlake.workspace import checkpoint
 
 
 def click_burst_users(
@@ -38,7 +39,7 @@ def click_rings(spark: SparkSession, source: Source) -> DataFrame:
     connects the same rings with one link per click. A ring is named after its least account.
     """
     instant = ("event_timestamp", "banner_id")
-    clicks = Loaded(spark, source).clicks().where(F.col("banner_id").isNotNull())
+    clicks = checkpoint(Loaded(spark, source).clicks().where(F.col("banner_id").isNotNull()).drop("is_clicked"))
     instants = clicks.groupBy(*instant).agg(F.min("user_id").alias("a"), F.count("*").alias("users"))
     crowds = instants.where(F.col("users") > 1)
     links = Lookup(crowds, *instant).attach(clicks).select("a", F.col("user_id").alias("b"))

@@ -157,9 +157,9 @@ class BatchLog(_PartitionedFolder):
     def _batches(self, wanted: Column, days: Days | None = None) -> DataFrame:
         return self._scan(StructType(list(self.schema)).add(BATCH_ID, "long"), days).where(wanted)
 
-    def batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return self._batches(F.col(BATCH_ID) == batch_id).select(*self.schema.names)
+    def batch(self, batch_id: int, days: Days | None = None) -> DataFrame:
+        """The rows of one batch, optionally only on some days."""
+        return self._batches(F.col(BATCH_ID) == batch_id, days).select(*self.schema.names)
 
     def before(self, batch_id: int, days: Days | None = None) -> DataFrame:
         """The rows of earlier batches, optionally only on some days."""

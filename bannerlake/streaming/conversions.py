@@ -14,7 +14,6 @@ from bannerlake.operators.joins import union_all
 from bannerlake.sinks.day_tables import EVENT_DAY, days_in, with_day
 from bannerlake.streaming.job import StreamJob
 from bannerlake.tables import ACTIONS, FACTS, IMPRESSIONS, INSTALLS, Table
-from bannerlake.workspace import cached
 
 MATCH_PERIOD = timedelta(hours=24)
 MILESTONES = ("first_impression", "first_click", "first_install", "first_sign_up", "first_order")
@@ -64,10 +63,11 @@ class ClickInstallMatches(StreamJob):
         return with_day(union_all([clicks, installs]), "time").select(*self._events.schema.names)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        old = self._events.before(batch_id, days_in(batch, margin=1))
-        with cached(batch.distinct().subtract(old)) as new:
-            self.matches.append(batch_id, _matches(new, old.unionByName(new)).unionByName(_matches(old, new)))
-            self._events.append(batch_id, new)
+        days = days_in(batch, margin=1)
+        old = self._events.before(batch_id, days)
+        self._events.append(batch_id, batch.distinct().subtract(old))
+        new = self._events.batch(batch_id, days)
+        self.matches.append(batch_id, _matches(new, old.unionByName(new)).unionByName(_matches(old, new)))
 
 
 class UserMilestones(StreamJob):

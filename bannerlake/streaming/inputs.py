@@ -18,6 +18,7 @@ from bannerlake.workspace import unique_name
 # A backlog is worked off in at least about this many batches, so that a crash loses only a part of the work.
 BACKLOG_BATCHES = 3
 MOST_FILES_PER_BATCH = 10_000
+ROWS_WORTH_A_TASK = 40_000
 
 
 def _file_count(spark: SparkSession, path: str, schema: StructType) -> int:
@@ -31,11 +32,17 @@ def _can_watch(spark: SparkSession, path: str, schema: StructType) -> bool:
     return not _file_count(spark, path, schema) or set(spark.read.parquet(path).columns) == set(schema.names)
 
 
+def _rows_per_file(rows: DataFrame) -> int:
+    """The file size that gives each batch of the backlog a file per core, as far as there are rows for it."""
+    per_batch, cores = rows.count() / BACKLOG_BATCHES, rows.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(per_batch / max(min(per_batch // ROWS_WORTH_A_TASK, cores), 1))
+
+
 def _cut_once(rows: DataFrame, inbox: str, name: str) -> str:
     files, note = Files(rows.sparkSession), f"{inbox}/{name}.json"
     if not files.exists(note):
         path = f"{inbox}/{unique_name()}"
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / BACKLOG_BATCHES)).parquet(path)
+        rows.write.option("maxRecordsPerFile", _rows_per_file(rows)).parquet(path)
         files.write_note(note, path)
     return files.read_note(note)
 

@@ -45,18 +45,20 @@ def head_start(runs):
     runs.announce_jobs([*PREDICTIVE, "user_behaviour_clusters"], ["large sample"])
 
 
-def chance_of_install(paths: list[list], without: str | None = None) -> float:
-    """Solve the chain of the paths, whose ends are True for installed and False for lost, from the start, None."""
-    steps = Counter(step for path in paths for step in pairwise([None, *path]))
+def chances_of_install(journeys: list[tuple[list[str], bool]]) -> dict[str | None, float]:
+    """The chance of an install when each campaign in turn is removed, and under None when none is."""
+    steps = Counter(step for campaigns, installed in journeys for step in pairwise([None, *campaigns, installed]))
     place = {state: number for number, state in enumerate({source for source, _ in steps})}
-    equations, installs = numpy.zeros((len(place), len(place))), numpy.zeros(len(place))
+    counts = numpy.zeros((len(place), len(place) + 2))
     for (source, target), count in steps.items():
-        equations[place[source], place[source]] += count
-        if target is True:
-            installs[place[source]] += count
-        elif target is not False and target != without:
-            equations[place[source], place[target]] -= count
-    return numpy.linalg.solve(equations, installs)[place[None]]
+        counts[place[source], -1 if target is True else -2 if target is False else place[target]] = count
+    moves = counts / counts.sum(axis=1, keepdims=True)
+    # Column c holds every state's chance in the chain where entering state c means being lost.
+    chances = numpy.zeros((len(place), len(place)))
+    for _ in range(1500):
+        numpy.fill_diagonal(chances, 0)
+        chances = moves[:, :-2] @ chances + moves[:, -1:]
+    return {state: float(chances[place[None], number]) for state, number in place.items()}
 
 
 @every_input
@@ -66,10 +68,9 @@ def test_markov_attribution_equals_removing_each_campaign(runs, inputs, input_na
         WHERE campaign_id IS NOT NULL AND coalesce(event_timestamp <= installed_at, true)
         GROUP BY user_id, installed_at"""
     journeys = sql_rows(inputs[input_name].folder, statement)
-    paths = [[*campaigns, installed] for campaigns, installed in journeys]
     holding = Counter(campaign for campaigns, _ in journeys for campaign in set(campaigns))
-    whole = chance_of_install(paths) if paths else 0
-    effects = {campaign: float(1 - chance_of_install(paths, campaign) / whole) for campaign in holding}
+    chances = chances_of_install(journeys)
+    effects = {campaign: 1 - chances[campaign] / chances[None] for campaign in holding}
     scale = sum(installed for _, installed in journeys) / (sum(effects.values()) or 1)
     expected = [(campaign, holding[campaign], effect, effect * scale) for campaign, effect in effects.items()]
     assert_same_rows(runs.result("markov_attribution", input_name).rows, expected)
