@@ -19,7 +19,7 @@ from bannerlake.models import (
     recommendations,
     segments,
 )
-from bannerlake.plans import erasure, late_impressions, layout, loads, refresh, targets, users
+from bannerlake.plans import late_impressions, layout, loads, refresh, targets, users
 from bannerlake.quality import facts, feeds, monitoring
 from bannerlake.reports import app_usage, attribution, audience, costs, delivery, fraud, subscribers
 from bannerlake.sketches import distributions, membership, reach, similarity
@@ -62,7 +62,6 @@ AREAS: dict[str, tuple[Job, ...]] = {
         layout.layout_fact_tables,
         layout.lookup_user_timelines,
         layout.lookup_campaign_period,
-        erasure.erase_departed_users,
     ),
     "Data quality": (
         feeds.check_primary_keys,

@@ -1,15 +1,24 @@
 """From a feed's text to the rows of its table, as the table's description says."""
 
+from functools import lru_cache
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bannerlake.operators.dedup import keep_best
-from bannerlake.tables import Table
+from bannerlake.tables import TEXT, Table
+
+
+@lru_cache(maxsize=32)
+def _readings(table: Table, context: SparkContext) -> dict[str, Column]:
+    """The expressions that read a table's fields. They are slow to build, and serve every plan of a Spark context."""
+    return {field.name: field.form.parse(F.col(field.name)) for field in table.fields if field.form is not TEXT}
 
 
 def type_fields(raw: DataFrame, table: Table) -> DataFrame:
     """Read each field by its form. Columns that are not fields pass through."""
-    return raw.withColumns({field.name: field.form.parse(F.col(field.name)) for field in table.fields})
+    return raw.withColumns(_readings(table, raw.sparkSession.sparkContext))
 
 
 def is_usable(table: Table) -> Column:

@@ -1,7 +1,8 @@
 """Count the members that each pair of sets has in common, without listing any member's pairs."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy
 import pyarrow
@@ -10,7 +11,38 @@ from pyspark.sql import functions as F
 
 from bannerlake.workspace import checkpoint_measured
 
-ROWS_PER_BLOCK = 250_000
+ROWS_PER_BLOCK = 2_000_000
+_SETS_PER_BATCH = 100
+
+Batches = Iterator[pyarrow.RecordBatch]
+
+
+def _block_product() -> Callable[[Batches], Batches]:
+    """The task that multiplies a block by itself. Nested functions travel with the job, so executors need no import."""
+
+    def lines(rows: numpy.ndarray, columns: numpy.ndarray) -> Iterator[numpy.ndarray]:
+        """Each line of the product's upper triangle, which tallies the cells to the right of one column's cells."""
+        row_by_row = numpy.lexsort((columns, rows))
+        rows, columns = rows[row_by_row], columns[row_by_row]
+        row_ends, column_ends = numpy.cumsum(numpy.bincount(rows))[rows], numpy.cumsum(numpy.bincount(columns))
+        for column, cells in enumerate(numpy.split(numpy.argsort(columns, kind="stable"), column_ends[:-1])):
+            lengths = row_ends[cells] - cells - 1
+            offsets = numpy.repeat(row_ends[cells] - numpy.cumsum(lengths), lengths)
+            others, counts = numpy.unique(columns[offsets + numpy.arange(len(offsets))], return_counts=True)
+            yield numpy.stack([numpy.full(len(others), column), others, counts])
+
+    def multiply(batches: Batches) -> Batches:
+        if not (parts := list(batches)):
+            return
+        block = pyarrow.Table.from_batches(parts)
+        members, sets = (block[name].combine_chunks().dictionary_encode() for name in ("member", "set_id"))
+        product = lines(members.indices.to_numpy(), sets.indices.to_numpy())
+        while some_lines := list(islice(product, _SETS_PER_BATCH)):
+            ones, others, counts = numpy.hstack(some_lines)
+            names = {"one": sets.dictionary.take(ones), "other": sets.dictionary.take(others)}
+            yield pyarrow.record_batch(names | {"shared": counts})
+
+    return multiply
 
 
 class Memberships:
@@ -23,7 +55,8 @@ class Memberships:
 
     def __init__(self, rows: DataFrame, rows_per_block: int = ROWS_PER_BLOCK):
         self.rows, measured = checkpoint_measured(rows, rows=F.count("*"))
-        self._blocks = max(math.ceil(measured["rows"] / rows_per_block), 1)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        self._blocks = max(math.ceil(measured["rows"] / rows_per_block), cores)
 
     def sizes(self) -> DataFrame:
         """The number of `members` of each `set_id`."""
@@ -31,27 +64,10 @@ class Memberships:
 
     def shared(self) -> DataFrame:
         """The `shared` members of each `set_a` and later `set_b` that have any."""
-
-        # Being nested, this is shipped with the job, and executors need not have the package installed.
-        def multiply(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
-            block = pyarrow.Table.from_batches(list(batches))
-            members, sets = (block[name].combine_chunks().dictionary_encode() for name in ("member", "set_id"))
-            rows, columns = members.indices.to_numpy(), sets.indices.to_numpy()
-            row_by_row = numpy.lexsort((columns, rows))
-            rows, columns = rows[row_by_row], columns[row_by_row]
-            row_ends, column_ends = numpy.cumsum(numpy.bincount(rows))[rows], numpy.cumsum(numpy.bincount(columns))
-            # A line of the product's upper triangle tallies the cells to the right of one column's cells.
-            for column, cells in enumerate(numpy.split(numpy.argsort(columns, kind="stable"), column_ends[:-1])):
-                lengths = row_ends[cells] - cells - 1
-                offsets = numpy.repeat(row_ends[cells] - numpy.cumsum(lengths), lengths)
-                others, counts = numpy.unique(columns[offsets + numpy.arange(len(offsets))], return_counts=True)
-                names = [sets.dictionary.take(numpy.full(len(others), column)), sets.dictionary.take(others)]
-                yield pyarrow.record_batch([*names, pyarrow.array(counts, pyarrow.int64())], ["one", "other", "shared"])
-
         return (
             self.rows.select("set_id", "member")
-            .groupBy(F.pmod(F.xxhash64("member"), F.lit(self._blocks)))
-            .applyInArrow(multiply, "one string, other string, shared long")
+            .repartition(self._blocks, "member")
+            .mapInArrow(_block_product(), "one string, other string, shared long")
             .groupBy(F.least("one", "other").alias("set_a"), F.greatest("one", "other").alias("set_b"))
             .agg(F.sum("shared").alias("shared"))
         )

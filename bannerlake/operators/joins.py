@@ -1,7 +1,7 @@
 """Many-to-one joins that stay balanced when one key dominates the many side."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 from bannerlake.functions.measures import total
 from bannerlake.workspace import checkpoint_measured
 
-ROWS_PER_SALT = 20_000
+ROWS_PER_SALT = 2_000
 MOST_SALTS = 4096
 # No key outside the 10,000 most frequent can hold more than 0.01% of the rows.
 MOST_SALTED_KEYS = 10_000
@@ -60,7 +60,7 @@ class Lookup:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: list[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
     """Join `rows` to a `table` with one row per key, spreading each frequent key over many tasks.
 

@@ -115,7 +115,7 @@ def quarantine_user_rows(
     store = store or CatalogStore.empty(spark)
     store.create_tables(USERS)
     judged, is_sound = with_verdicts(read_feed(spark, folder, feed)), F.col("verdict") == "ok"
-    quarantined = store.save(judged.where(~is_sound), QUARANTINE)
+    quarantined = store.replace(judged.where(~is_sound), QUARANTINE)
     replace_rows(store, USERS, as_stored(type_fields(judged.where(is_sound), USERS), USERS, run_date))
     sound = store.read(USERS).select(*USERS.field_names, F.lit("ok").alias("verdict"))
     return sound.unionByName(type_fields(quarantined, USERS))

@@ -28,7 +28,7 @@ def multi_touch_attribution(spark: SparkSession, source: Source, period: timedel
     """The installs each campaign touched, and those it earns under first-touch, last-touch and evenly shared credit."""
     loaded = Loaded(spark, source)
     in_reach = partial(near_installs, installs=loaded.installs(timed=True), period=period)
-    touches = loaded.campaign_impressions(timed=True, only=in_reach)
+    touches = loaded.campaign_impressions(only=in_reach)
     return (
         credit_touches(touches, loaded.distinct_installs(), period)
         .groupBy("campaign_id")
@@ -75,10 +75,8 @@ def install_source_check(spark: SparkSession, source: Source, period: timedelta
     """For each declared install source, how many installs followed a logged click, only a view, or nothing."""
     loaded, time, shown_at = Loaded(spark, source), F.col("time"), F.col("event_timestamp")
     installs = loaded.installs().distinct().withColumnRenamed("install_timestamp", "time")
-    # Repeats cannot change a latest time, so they need not be resolved.
-    contacts = near_installs(
-        loaded.records(IMPRESSIONS).select("user_id", shown_at, "is_clicked"), loaded.installs(timed=True), period
-    )
+    in_reach = partial(near_installs, installs=loaded.installs(timed=True), period=period)
+    contacts = loaded.impressions(only=in_reach).drop("banner_id")
     timeline = union_all(
         [contacts.withColumn("time", shown_at), installs.where(time.isNotNull()).withColumn("is_install", F.lit(True))]
     )

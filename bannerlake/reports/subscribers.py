@@ -30,7 +30,7 @@ def user_activity_summary(spark: SparkSession, source: Source, store: CatalogSto
         .fillna({"has_profile": False, **dict.fromkeys(ACTIVITY_COUNTS, 0)})
         .select(*profile, *ACTIVITY_COUNTS, "top_placement", "first_install", "last_seen")
     )
-    return (store or CatalogStore.empty(spark)).save(summary, "user_activity_summary")
+    return (store or CatalogStore.empty(spark)).replace(summary, "user_activity_summary")
 
 
 def subscriber_base_monthly(spark: SparkSession, source: Source) -> DataFrame:

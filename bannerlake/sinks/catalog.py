@@ -3,6 +3,7 @@
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from bannerlake.files import Files
 from bannerlake.tables import SCHEMA, Table
@@ -43,6 +44,23 @@ class CatalogStore:
         """A table's name for use in SQL."""
         return f"`{self.schema}`.`{name}`"
 
+    def _last_published(self, name: str) -> str | None:
+        return self._files.read_last_note(f"{self.location}/{name}/published")
+
+    def _snapshot_folder(self, name: str, run_id: str) -> str:
+        return f"{self.location}/{name}/snapshots/{run_id}"
+
+    def _is_listed(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.full_name(name))
+
+    def _create(self, name: str, schema: StructType, snapshot: str) -> None:
+        definition = f"({schema.toNullable().toDDL()}) USING parquet LOCATION {_quoted(snapshot)}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.full_name(name)} {definition}")
+
+    def _point(self, name: str, snapshot: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.full_name(name)} SET LOCATION {_quoted(snapshot)}")
+        self._files.write_note(f"{self.location}/{name}/published/{time.time_ns()}.json", snapshot)
+
     def create_tables(self, *tables: Table) -> None:
         """Create the tables that are missing.
 
@@ -50,32 +68,34 @@ class CatalogStore:
         outlives a session whose catalog is only in memory.
         """
         for table in tables:
-            name = self.full_name(table.name)
-            if self.spark.catalog.tableExists(name):
-                continue
-            snapshot = self._files.read_last_note(self._publications(table)) or self.snapshot_folder(table, "empty")
-            self._files.make_folder(snapshot)
-            columns = table.stored_schema.toDDL()
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {_quoted(snapshot)}")
-
-    def _publications(self, table: Table) -> str:
-        return f"{self.location}/{table.name}/published"
+            if not self._is_listed(table.name):
+                snapshot = self._last_published(table.name) or self.snapshot_folder(table, "empty")
+                self._files.make_folder(snapshot)
+                self._create(table.name, table.stored_schema, snapshot)
 
     def snapshot_folder(self, table: Table, run_id: str) -> str:
         """Where a run stages the table's next rows, and where they then stay."""
-        return f"{self.location}/{table.name}/snapshots/{run_id}"
+        return self._snapshot_folder(table.name, run_id)
 
     def publish(self, table: Table, snapshot: str) -> None:
         """Point the table at a snapshot."""
-        self.spark.sql(f"ALTER TABLE {self.full_name(table.name)} SET LOCATION {_quoted(snapshot)}")
-        self._files.write_note(f"{self._publications(table)}/{time.time_ns()}.json", snapshot)
+        self._point(table.name, snapshot)
 
     def read(self, table: Table) -> DataFrame:
-        """The table's present rows; none if it was never published."""
+        """The table's present rows."""
+        if not (self._is_listed(table.name) or self._last_published(table.name)):
+            raise FileNotFoundError(f"{table.name} was never loaded into {self.location}")
         self.create_tables(table)
         return self.spark.table(self.full_name(table.name))
 
-    def save(self, rows: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
-        """Write and return a side table, without keys or limits. `mode` is overwrite, append, ignore or error."""
-        rows.write.saveAsTable(self.full_name(name), "parquet", mode, path=f"{self.location}/{name}")
+    def replace(self, rows: DataFrame, name: str) -> DataFrame:
+        """Publish `rows` as the whole content of a side table, which has no keys or limits, and return that table."""
+        snapshot = self._snapshot_folder(name, unique_name())
+        rows.write.parquet(snapshot)
+        self._create(name, rows.schema, snapshot)
+        self._point(name, snapshot)
         return self.spark.table(self.full_name(name))
+
+    def save(self, rows: DataFrame, name: str, mode: str) -> None:
+        """Write a table that the catalog itself manages, under a save mode: overwrite, append, ignore or error."""
+        rows.write.saveAsTable(self.full_name(name), "parquet", mode)

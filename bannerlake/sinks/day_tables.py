@@ -3,7 +3,7 @@
 import time
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,15 +23,11 @@ def with_day(rows: DataFrame, time_column: str) -> DataFrame:
     return rows.withColumn(EVENT_DAY, F.col(time_column).cast("date"))
 
 
-def _day_name() -> Column:
-    return F.coalesce(F.col(EVENT_DAY).cast("string"), F.lit(NO_DAY))
-
-
 def days_in(rows: DataFrame, margin: int = 0) -> set[str]:
     """The days that the rows fall on, or within `margin` days of. The calendar bounds what is collected."""
     around = F.sequence(F.date_sub(EVENT_DAY, margin), F.date_add(EVENT_DAY, margin))
     days = rows.select(EVENT_DAY).distinct().select(F.explode_outer(around).alias(EVENT_DAY))
-    return {day for (day,) in days.select(_day_name()).collect()}
+    return {day or NO_DAY for (day,) in days.select(F.col(EVENT_DAY).cast("string")).collect()}
 
 
 class _PartitionedFolder:
@@ -78,7 +74,7 @@ class DayTable(_PartitionedFolder):
         self._options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in searched}
         self._options |= {"parquet.bloom.filter.adaptive.enabled": "true", "partitionOverwriteMode": "dynamic"}
         if latest := self._files.read_last_note(f"{path}/_changes/staged"):
-            self._apply(**latest)
+            self._apply(*latest)
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The whole table, or only some days."""
@@ -92,24 +88,23 @@ class DayTable(_PartitionedFolder):
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in `rows`, which must not be computed from this table."""
-        arranged = rows.select(*self.schema.names).repartitionByRange(*self._order).sortWithinPartitions(*self._order)
+        # The task number lets a range end among rows that are exact copies of each other.
+        numbered = rows.select(*self.schema.names, F.spark_partition_id().alias("_task"))
+        arranged = numbered.repartitionByRange(*self._order, "_task").drop("_task").sortWithinPartitions(*self._order)
         arranged.write.options(**self._options).parquet(self.path, mode="overwrite", partitionBy=EVENT_DAY)
 
     def revise(self, days: Days, revision: Callable[[DataFrame], DataFrame], change_id: str | None = None) -> None:
-        """Replace the rows of `days` with `revision` of them, leaving other days' files alone.
+        """Replace the rows of `days` with `revision` of them, which may add and change rows but not empty a day.
 
-        A change whose `change_id` was applied before is skipped.
+        Other days' files are left alone. A change whose `change_id` was applied before is skipped.
         """
         change_id = change_id or unique_name()
         if not days or self._is_applied(change_id):
             return
-        staged, written = f"{self.path}/_changes/rows/{unique_name()}", Observation()
-        revised = revision(self.read(days)).select(*self.schema.names)
-        revised.observe(written, F.array_join(F.collect_set(_day_name()), " ").alias("days")).write.parquet(staged)
-        emptied = sorted(set(days) - set(written.get["days"].split()))
-        change = {"change_id": change_id, "staged": staged, "emptied": emptied}
-        self._files.write_note(f"{self.path}/_changes/staged/{time.time_ns()}.json", change)
-        self._apply(**change)
+        staged = f"{self.path}/_changes/rows/{unique_name()}"
+        revision(self.read(days)).select(*self.schema.names).write.parquet(staged)
+        self._files.write_note(f"{self.path}/_changes/staged/{time.time_ns()}.json", [change_id, staged])
+        self._apply(change_id, staged)
         self._files.remove_own(staged)
 
     def _is_applied(self, change_id: str) -> bool:
@@ -118,14 +113,10 @@ class DayTable(_PartitionedFolder):
     def _mark_applied(self, change_id: str) -> None:
         self._files.write_note(f"{self.path}/_changes/applied/{change_id}.json", True)
 
-    def _apply(self, change_id: str, staged: str, emptied: list[str]) -> None:
-        if self._is_applied(change_id):
-            return
-        rows = self.spark.read.schema(self.schema).parquet(staged)
-        self.replace_days(rows)
-        for day in emptied:
-            rows.where(F.lit(False)).drop(EVENT_DAY).write.parquet(f"{self.path}/{EVENT_DAY}={day}", mode="overwrite")
-        self._mark_applied(change_id)
+    def _apply(self, change_id: str, staged: str) -> None:
+        if not self._is_applied(change_id):
+            self.replace_days(self.spark.read.schema(self.schema).parquet(staged))
+            self._mark_applied(change_id)
 
 
 class BatchLog(_PartitionedFolder):

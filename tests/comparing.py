@@ -27,6 +27,12 @@ def plan_of(frame: DataFrame) -> str:
     return plan.getvalue()
 
 
+def busiest_task_share(frame: DataFrame) -> float:
+    """The part of the rows that the fullest task of the last stage holds."""
+    counts = [rows for _, rows in rows_of(frame.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+    return max(counts) / sum(counts)
+
+
 def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str | None]) -> dict:
     """What a column function makes of each text."""
     table = local_table(spark, [(text,) for text in texts], "text string")

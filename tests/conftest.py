@@ -55,6 +55,15 @@ def spark_without_broadcasts(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def spark_with_all_tasks(spark) -> SparkSession:
+    """A session that also keeps small shuffles apart, so that a test can see how rows are shared among tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def inputs(spark, spark_without_broadcasts, tmp_path_factory) -> dict[str, Input]:
     """Sample data in two sizes, feeds full of odd rows, and feeds without any."""

@@ -22,18 +22,16 @@ class Input(NamedTuple):
 
 @dataclass(frozen=True)
 class Result:
-    """A collected DataFrame."""
+    """A collected DataFrame, and the physical plan of its last steps."""
 
     dtypes: list[tuple[str, str]]
     rows: list[tuple]
+    plan: str
 
     @classmethod
     def of(cls, frame: DataFrame) -> "Result":
-        return cls(frame.dtypes, list(zip(*(column.to_pylist() for column in frame.toArrow().columns))))
-
-    @property
-    def schema(self) -> str:
-        return ", ".join(f"{name} {data_type}" for name, data_type in self.dtypes)
+        rows = list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+        return cls(frame.dtypes, rows, frame._jdf.queryExecution().executedPlan().toString())
 
 
 class Runs(ThreadPoolExecutor):

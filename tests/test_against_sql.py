@@ -19,3 +19,9 @@ def head_start(runs):
 @pytest.mark.parametrize("job", STATED)
 def test_job_matches_its_sql(runs, inputs, job, input_name):
     assert_matches_sql(runs.result(job, input_name), inputs[input_name].folder, plain_sql(job))
+
+
+@pytest.mark.parametrize("job", STATED)
+def test_job_needs_no_cross_join_and_no_python_per_row(runs, job):
+    plan = runs.result(job, "sample").plan
+    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]

@@ -29,9 +29,10 @@ def test_refused_table_fails_the_command(spark, tmp_path, capsys):
     assert "failed" in capsys.readouterr().out
 
 
-def test_missing_feed_fails_the_command_with_a_message(spark, tmp_path, caplog):
+def test_missing_data_fails_the_command_with_a_message(spark, tmp_path, caplog):
     assert main(["run", "reach_frequency", "--input", str(tmp_path)]) == 1
-    assert "Found neither" in caplog.text
+    assert main(["run", "reach_frequency", *store_options(tmp_path)]) == 1
+    assert "Found neither" in caplog.text and "fct_banners was never loaded" in caplog.text
 
 
 @pytest.mark.parametrize(

@@ -40,10 +40,11 @@ def test_revision_is_applied_once_and_leaves_other_days_unwritten(spark, tmp_pat
     assert parquet_files(tmp_path) & before == {name for name in before if "2024-03-02" in name}
 
 
-def test_revision_can_empty_days(spark, tmp_path):
-    table = open_table(spark, tmp_path)
-    table.revise({"2024-03-01", NO_DAY}, lambda rows: rows.where("value > 100"))
-    assert_same_rows(table.read(), [(2, SECOND)])
+def test_exact_copies_are_shared_among_writers(spark_with_all_tasks, tmp_path):
+    spark = spark_with_all_tasks
+    copies = spark.range(8000, numPartitions=8).select(F.lit(1).cast("long"), F.lit(FIRST)).toDF("value", "event_day")
+    DayTable(spark, str(tmp_path), SCHEMA, order=["value"]).replace_days(copies)
+    assert len(parquet_files(tmp_path)) >= 4 and spark.read.parquet(str(tmp_path)).count() == 8000
 
 
 def test_interrupted_revision_is_finished_when_the_table_is_opened(spark, tmp_path, monkeypatch):

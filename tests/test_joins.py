@@ -5,27 +5,19 @@ from pyspark.sql import functions as F
 
 from bannerlake.operators.joins import Lookup, broadcast_limit, salted_join
 from bannerlake.workspace import local_table
-from tests.comparing import assert_same_rows, plan_of, rows_of
+from tests.comparing import assert_same_rows, busiest_task_share, plan_of
 
 
 @pytest.fixture(scope="module")
-def session(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return session
-
-
-@pytest.fixture(scope="module")
-def facts(session):
+def facts(spark_with_all_tasks):
     """One key has a third of the rows, and null has another third."""
     key = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, F.col("id").cast("string"))
-    return session.range(9000).select(key.alias("key"), "id")
+    return spark_with_all_tasks.range(9000).select(key.alias("key"), "id")
 
 
 @pytest.fixture(scope="module")
-def table(session):
-    return local_table(session, [("hot", 1), ("1", 2), ("unused", 3), (None, 4)], "key string, value int")
+def table(spark_with_all_tasks):
+    return local_table(spark_with_all_tasks, [("hot", 1), ("1", 2), ("unused", 3), (None, 4)], "key string, value int")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -34,9 +26,7 @@ def test_salt_does_not_change_the_result(facts, table, how):
 
 
 def test_no_task_gets_a_hot_key_whole(facts, table):
-    joined = salted_join(facts, table, ["key"], "left", rows_per_salt=50)
-    per_task = rows_of(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count())
-    assert max(rows for _, rows in per_task) < 9000 / 4
+    assert busiest_task_share(salted_join(facts, table, ["key"], "left", rows_per_salt=50)) < 1 / 4
 
 
 @pytest.mark.parametrize(("text_length", "is_broadcast"), [(10, True), (5000, False)])

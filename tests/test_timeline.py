@@ -6,9 +6,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from bannerlake.functions.times import epoch
 from bannerlake.operators.timeline import as_of_join, with_previous, with_running, with_trailing_count
 from bannerlake.workspace import local_table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, busiest_task_share
 
 SCHEMA = "key string, time timestamp_ntz, id long"
 
@@ -61,3 +62,18 @@ def test_as_of_join_takes_the_latest_event_and_the_least_of_equals(spark, within
     probe_table = local_table(spark, probes, "key string, at timestamp_ntz")
     found = as_of_join(probe_table, local_table(spark, EVENTS, SCHEMA), ["key"], "at", "time", within)
     assert_same_rows(found, [(*probe, *match(*probe)) for probe in probes])
+
+
+@pytest.mark.parametrize(
+    "operation",
+    [
+        lambda rows: with_running(rows, ["key"], ["time"], answer=(F.sum, F.col("id"))),
+        lambda rows: with_previous(rows, ["key"], ["time"], "id", "answer", offset=3),
+        lambda rows: with_trailing_count(rows, ["key"], "time", timedelta(minutes=1), "answer"),
+    ],
+    ids=["running", "previous", "trailing count"],
+)
+def test_one_key_with_all_the_rows_is_shared_among_tasks(spark_with_all_tasks, operation):
+    time = F.timestamp_add("SECOND", F.col("id") * 10, epoch())
+    rows = spark_with_all_tasks.range(60_000).withColumns({"key": F.lit("hot"), "time": time})
+    assert busiest_task_share(operation(rows).where("answer > 0")) < 1 / 4
