@@ -1,12 +1,12 @@
-"""How many conversions each campaign caused, by indirect standardisation of person-time.
+"""How many conversions each campaign caused, by indirect standardisation of user-days.
 
 Comparing everybody who ever saw a campaign with everybody who did not would be biased: heavy users
-see more banners, and a late viewer must have gone without converting until then. Instead each user's
-time before converting is split into time just after seeing the campaign and all other time. Users
-of the same segment and activity, in the same week, give the rate to expect without the campaign.
-This is an observational estimate, and cannot allow for differences that the feeds do not record.
+see more banners, a late viewer must have gone without converting until then, and campaigns that are
+seen together would each claim the others' effect. So the unit is a day on which a user had not
+converted yet. Days just after seeing the campaign are compared with days without it in the same
+week, of users with the same segment and activity, under equally many other campaigns.
 
-Times in this module are seconds since the start of the study.
+This is an observational estimate, and cannot allow for differences that the feeds do not record.
 """
 
 from datetime import date, timedelta
@@ -15,83 +15,103 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bannerlake.defaults import ATTRIBUTION_PERIOD, FIRST_ORDER, RUN_DATE
-from bannerlake.functions.measures import event_day, total
+from bannerlake.functions.measures import total, totals
 from bannerlake.functions.text import has_label
-from bannerlake.functions.times import moment, seconds_between
 from bannerlake.operators.joins import union_all
 from bannerlake.plans.loaded import Loaded, Source
 from bannerlake.workspace import checkpoint
 
-_DAY = 24 * 60 * 60
-_WEEK = 7 * _DAY
+_OUTCOMES = ["install", "first_order"]
 _STRATUM = ["outcome", "segment", "activity", "week_no"]
+_TALLIES = ("days", "conversions")
 
 
-def _second(start: date, time: str) -> Column:
-    return seconds_between(moment(start), F.col(time))
-
+def _day_no(start: date, time: str) -> Column:
+    """Days are counted from the start of the study."""
+    return F.datediff(F.col(time).cast("date"), F.lit(start))
 
-def _daily_views(loaded: Loaded, start: date, weeks: int) -> DataFrame:
-    """When each user first saw each campaign on each day of the study, as `since`."""
-    shown_at = _second(start, "event_timestamp")
-    return (
-        loaded.campaign_impressions(timed=True)
-        .groupBy("user_id", "campaign_id", event_day())
-        .agg(F.min(shown_at).alias("since"))
-        .where(F.col("since").between(0, weeks * _WEEK - 1))
-        .drop("event_day")
-    )
 
-
-def _users_at_risk(loaded: Loaded, views: DataFrame, start: date, weeks: int) -> DataFrame:
-    """Each user and `outcome`, with their stratum, when they converted, and `until` when they could."""
-    ordered_at = F.when(has_label(F.col("actions"), FIRST_ORDER), _second(start, "session_start"))
+def _users(loaded: Loaded, views: DataFrame, start: date) -> DataFrame:
+    """Each user's segment and activity, and the day of each outcome."""
+    ordered_on = F.when(has_label(F.col("actions"), FIRST_ORDER), _day_no(start, "session_start"))
     facts = [
-        views.select("user_id", "since"),
+        views.select("user_id", "day_no"),
         loaded.profiles().select("user_id", "segment"),
-        loaded.installs().select("user_id", _second(start, "install_timestamp").alias("install")),
-        loaded.actions().select("user_id", ordered_at.alias("first_order")),
+        loaded.installs().select("user_id", _day_no(start, "install_timestamp").alias("install")),
+        loaded.actions().select("user_id", ordered_on.alias("first_order")),
     ]
     return (
         union_all(facts)
         .groupBy("user_id")
         .agg(
             F.coalesce(F.min("segment"), F.lit("")).alias("segment"),
-            F.floor(F.log2(1 + F.count("since"))).alias("activity"),
-            F.min("install").alias("install"),
-            F.min("first_order").alias("first_order"),
+            F.floor(F.log2(1 + F.count("day_no"))).alias("activity"),
+            *(F.min(outcome).alias(outcome) for outcome in _OUTCOMES),
         )
-        .unpivot(["user_id", "segment", "activity"], ["install", "first_order"], "outcome", "converted_at")
-        .withColumn("until", F.least(F.col("converted_at") + 1, F.lit(weeks * _WEEK)))
     )
 
 
-def _weekly_tally(spells: DataFrame, *key: str) -> DataFrame:
-    """Cut spells, from `since` up to `until`, at week boundaries; sum their `seconds` and `conversions` by stratum."""
-    since, until, week = F.col("since"), F.col("until"), F.col("week_no")
-    begins, ends = F.greatest(since, week * _WEEK), F.least(until, (week + 1) * _WEEK)
-    converts = F.col("converted_at").between(begins, ends - 1)
+def _per_outcome(rows: DataFrame) -> DataFrame:
+    return rows.unpivot([name for name in rows.columns if name not in _OUTCOMES], _OUTCOMES, "outcome", "converted_on")
+
+
+def _exposed_days(views: DataFrame, users: DataFrame, period: timedelta, last_day: int) -> DataFrame:
+    """Tally each campaign's user-days by stratum and by the number of `campaigns` that acted on the user that day.
+
+    A user has at most one row per campaign and day, which bounds the windows.
+    """
+    day, converted_on = F.col("day_no"), F.col("converted_on")
+    next_view = F.lead(day).over(Window.partitionBy("user_id", "campaign_id").orderBy(day))
+    exposures = (
+        views.repartition("user_id")
+        .withColumn("acts_until", F.least(next_view - 1, day + period.days, F.lit(last_day)))
+        .select("user_id", "campaign_id", F.explode(F.sequence(day, "acts_until")).alias("day_no"))
+        .withColumn("campaigns", F.count("*").over(Window.partitionBy("user_id", "day_no")))
+        .withColumn("week_no", F.floor(day / 7))
+    )
     return (
-        spells.where(since < until)
-        .withColumn("week_no", F.explode(F.sequence(F.floor(since / _WEEK), F.floor((until - 1) / _WEEK))))
-        .groupBy(*key, *_STRATUM)
-        .agg(F.sum(ends - begins).alias("seconds"), F.count_if(converts).alias("conversions"))
+        _per_outcome(exposures.join(users, "user_id"))
+        .where(converted_on.isNull() | (day <= converted_on))
+        .groupBy("campaign_id", *_STRATUM, "campaigns")
+        .agg(F.count("*").alias("days"), F.count_if(day == converted_on).alias("conversions"))
     )
 
 
-def _standardised(exposed: DataFrame, everyone: DataFrame) -> DataFrame:
-    """Set each campaign's conversions against those that the rest of each stratum makes in as much time."""
-    observed, others = F.col("conversions"), F.col("all_conversions") - F.col("conversions")
-    weight = F.try_divide("seconds", F.col("all_seconds") - F.col("seconds"))
-    strata = everyone.withColumnsRenamed({"seconds": "all_seconds", "conversions": "all_conversions"})
+def _all_days(users: DataFrame, exposed: DataFrame, weeks: int) -> DataFrame:
+    """Tally every user-day once, by stratum and number of `campaigns`. Those under none are what the rest leave."""
+    week, converted_on = F.col("week_no"), F.col("converted_on")
+    days_in_week = F.least(converted_on - 7 * week + 1, F.lit(7))
+    at_risk = (
+        _per_outcome(users)
+        .withColumn("week_no", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
+        .where(days_in_week > 0)
+        .groupBy(*_STRATUM)
+        .agg(F.sum(days_in_week).alias("days"), F.count_if(F.floor(converted_on / 7) == week).alias("conversions"))
+    )
+    once_each = [(F.sum(name) / F.col("campaigns")).alias(name) for name in _TALLIES]
+    under_some = exposed.groupBy(*_STRATUM, "campaigns").agg(*once_each)
+    remainder = union_all([at_risk, under_some.withColumns({name: -F.col(name) for name in _TALLIES})])
+    return union_all([under_some, remainder.groupBy(*_STRATUM).agg(F.lit(0).alias("campaigns"), *totals(*_TALLIES))])
+
+
+def _standardised(exposed: DataFrame, all_days: DataFrame) -> DataFrame:
+    """Set each campaign's conversions against those of as many comparable days without it."""
+
+    def with_one_fewer(tallies: DataFrame, whose: str) -> DataFrame:
+        renamed = tallies.withColumnsRenamed({name: f"{whose}_{name}" for name in _TALLIES})
+        return renamed.withColumn("campaigns", F.col("campaigns") + 1)
+
+    other_days, other_conversions = (F.col(f"all_{name}") - F.zeroifnull(f"own_{name}") for name in _TALLIES)
+    weight = F.try_divide("days", other_days)
     return (
-        exposed.join(strata, _STRATUM)
+        exposed.join(with_one_fewer(all_days, "all"), [*_STRATUM, "campaigns"], "left")
+        .join(with_one_fewer(exposed, "own"), ["campaign_id", *_STRATUM, "campaigns"], "left")
         .groupBy("campaign_id", "outcome")
         .agg(
-            (F.sum("seconds") / _DAY).alias("exposed_days"),
-            F.sum(observed).alias("observed"),
-            F.sum(F.coalesce(others * weight, observed)).alias("expected"),
-            total(others * weight * weight).alias("variance"),
+            F.sum("days").alias("exposed_days"),
+            F.sum("conversions").alias("observed"),
+            F.sum(F.coalesce(other_conversions * weight, "conversions")).alias("expected"),
+            total(other_conversions * weight * weight).alias("variance"),
         )
         .withColumn("incremental", F.col("observed") - F.col("expected"))
         .withColumn("standard_error", F.sqrt(F.greatest("observed", "expected") + F.col("variance")))
@@ -109,16 +129,16 @@ def campaign_incremental_lift(
     """Estimate the first installs and first orders that each campaign caused in the `weeks` before `run_date`.
 
     One row per `campaign_id` and `outcome`: the `exposed_days` that users spent within `period` of
-    seeing it, the conversions `observed` in that time, those `expected` anyway, the `incremental`
+    seeing it, the conversions `observed` on those days, those `expected` anyway, the `incremental`
     difference and its `standard_error`. Exposure with nobody to compare it to counts as no effect.
     """
-    loaded, start = Loaded(spark, source), run_date - timedelta(weeks=weeks)
-    views = checkpoint(_daily_views(loaded, start, weeks))
-    users = checkpoint(_users_at_risk(loaded, views, start, weeks))
-    next_view = F.lead("since").over(Window.partitionBy("user_id", "campaign_id").orderBy("since"))
-    exposures = (
-        views.withColumn("fades", F.least(next_view, F.col("since") + int(period.total_seconds())))
-        .join(users, "user_id")
-        .withColumn("until", F.least("until", "fades"))
+    loaded, start, last_day = Loaded(spark, source), run_date - timedelta(weeks=weeks), 7 * weeks - 1
+    views = checkpoint(
+        loaded.campaign_impressions()
+        .select("user_id", "campaign_id", _day_no(start, "event_timestamp").alias("day_no"))
+        .where(F.col("day_no").between(0, last_day))
+        .distinct()
     )
-    return _standardised(_weekly_tally(exposures, "campaign_id"), _weekly_tally(users.withColumn("since", F.lit(0))))
+    users = checkpoint(_users(loaded, views, start))
+    exposed = checkpoint(_exposed_days(views, users, period, last_day))
+    return _standardised(exposed, _all_days(users, exposed, weeks))

@@ -124,7 +124,7 @@ def backfill_daily_totals(
     facts = FactTables(spark, location).fill(folder, IMPRESSIONS, run_date=first_run_date)
     impressions = facts.open(IMPRESSIONS)
     schema = f"{EVENT_DAY} date, {TOTALS_SCHEMA}, {PROCESSING_DATE} date"
-    summary = DayTable(spark, f"{facts.location}/daily_totals", schema, order=["campaign_id"])
+    summary = DayTable(spark, f"{facts.location}/daily_totals", schema)
     summary.fill_once(lambda: daily_totals(impressions.read(), first_run_date))
     Delivery(read_feed(spark, folder, LATE_IMPRESSIONS_FEED), run_date).backfill(impressions, summary)
     return summary.read()

@@ -20,6 +20,8 @@ from bannerlake.sinks.day_tables import EVENT_DAY, DayTable, with_day
 from bannerlake.tables import ACTIONS, FACTS, IMPRESSIONS, INSTALLS, Table
 from bannerlake.workspace import concurrently, new_folder
 
+MOST_IDS_IN_A_FILTER = 200
+
 # What each fact is called on a user's timeline, and the column that describes it there.
 _TIMELINE = {IMPRESSIONS: ("impression", "banner_id"), INSTALLS: ("install", "source"), ACTIONS: ("action", "actions")}
 _TIMELINE_COLUMNS = ("user_id", "kind", "event_time", "detail")
@@ -88,8 +90,12 @@ class FactTables:
         return self._events().where(F.col("user_id").isin(*user_ids)).select(*_TIMELINE_COLUMNS)
 
     def timelines_of(self, users: DataFrame) -> DataFrame:
-        """Everything stored about any number of users, given as distinct `user_id`s."""
-        return Lookup(users.select("user_id"), "user_id").attach(self._events().select(*_TIMELINE_COLUMNS), "semi")
+        """Everything stored about any number of users, given as distinct `user_id`s. Many are found by a join."""
+        wanted = Lookup(users.select("user_id"), "user_id")
+        first_ids = [user_id for (user_id,) in wanted.table.take(MOST_IDS_IN_A_FILTER + 1)]
+        if len(first_ids) <= MOST_IDS_IN_A_FILTER:
+            return self.timelines_of_ids(first_ids)
+        return wanted.attach(self._events().select(*_TIMELINE_COLUMNS), "semi")
 
 
 def layout_fact_tables(

@@ -17,6 +17,9 @@ BATCH_ID = "batch_id"
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 Days = Collection[str]
 
+# A Bloom filter has at most 1 MB, which stays selective up to about a million values.
+_BLOOM_OPTIONS = {"parquet.bloom.filter.adaptive.enabled": True, "parquet.block.row.count.limit": 1_000_000}
+
 
 def with_day(rows: DataFrame, time_column: str) -> DataFrame:
     """Add the partition column."""
@@ -54,7 +57,8 @@ class DayTable(_PartitionedFolder):
 
     Within a day, rows are range-partitioned and sorted by `order`, so a large day is written by
     many tasks and file statistics serve lookups on the leading column. Lookups on the `searched`
-    columns are served by Parquet's Bloom filters.
+    columns are served by Parquet's Bloom filters. A summary, whose days are small, needs no order
+    and gets a file per day.
 
     Spark replaces a partition by deleting it and moving new files in, and a crash in between would
     lose the day. A change is therefore staged and noted first, and opening the table finishes a
@@ -66,13 +70,12 @@ class DayTable(_PartitionedFolder):
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        order: Sequence[str],
+        order: Sequence[str] = (),
         searched: Sequence[str] = (),
     ):
         super().__init__(spark, path, schema)
-        self._order = [EVENT_DAY, *order]
-        self._options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in searched}
-        self._options |= {"parquet.bloom.filter.adaptive.enabled": "true", "partitionOverwriteMode": "dynamic"}
+        self._order = order
+        self._options = _BLOOM_OPTIONS | {f"parquet.bloom.filter.enabled#{name}": True for name in searched}
         if latest := self._files.read_last_note(f"{path}/_changes/staged"):
             self._apply(*latest)
 
@@ -86,12 +89,17 @@ class DayTable(_PartitionedFolder):
             self.replace_days(rows())
             self._mark_applied("first-rows")
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        if not self._order:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, EVENT_DAY)
+        # The task number lets a range end among rows that are exact copies of each other.
+        ranges = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(EVENT_DAY, *self._order, "_task")
+        return ranges.drop("_task").sortWithinPartitions(EVENT_DAY, *self._order)
+
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in `rows`, which must not be computed from this table."""
-        # The task number lets a range end among rows that are exact copies of each other.
-        numbered = rows.select(*self.schema.names, F.spark_partition_id().alias("_task"))
-        arranged = numbered.repartitionByRange(*self._order, "_task").drop("_task").sortWithinPartitions(*self._order)
-        arranged.write.options(**self._options).parquet(self.path, mode="overwrite", partitionBy=EVENT_DAY)
+        writer = self._arranged(rows.select(*self.schema.names)).write.partitionBy(EVENT_DAY)
+        writer.options(partitionOverwriteMode="dynamic", **self._options).parquet(self.path, mode="overwrite")
 
     def revise(self, days: Days, revision: Callable[[DataFrame], DataFrame], change_id: str | None = None) -> None:
         """Replace the rows of `days` with `revision` of them, which may add and change rows but not empty a day.

@@ -110,7 +110,7 @@ class HourlyBannerDelivery(_CountingJob):
     def __init__(self, spark: SparkSession, location: str | None = None):
         super().__init__(spark, location)
         schema = f"hour_start timestamp_ntz, banner_id string, impressions long, clicked long, {EVENT_DAY} date"
-        self.hours = DayTable(spark, f"{self.location}/hours", schema, order=["hour_start", "banner_id"])
+        self.hours = DayTable(spark, f"{self.location}/hours", schema)
 
     def count(self, changes: DataFrame, days: Days, batch_id: int) -> None:
         effect = changes.withColumns({"hour_start": hour_start(F.col("event_timestamp")), **_signed_counts()})

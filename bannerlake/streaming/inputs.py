@@ -15,7 +15,7 @@ from bannerlake.sources.feeds import parquet_path, read_feed
 from bannerlake.tables import Table
 from bannerlake.workspace import unique_name
 
-# A backlog is worked off in at least about this many batches, so that a crash loses only a part of the work.
+# A backlog is worked off in this many batches or more, so that a crash loses only a part of the work.
 BACKLOG_BATCHES = 3
 MOST_FILES_PER_BATCH = 10_000
 ROWS_WORTH_A_TASK = 40_000
@@ -47,11 +47,15 @@ def _cut_once(rows: DataFrame, inbox: str, name: str) -> str:
     return files.read_note(note)
 
 
+def _files_per_batch(backlog: int) -> int:
+    even_share, leaving_one_for_last = math.ceil(backlog / BACKLOG_BATCHES), (backlog - 1) // (BACKLOG_BATCHES - 1)
+    return max(min(even_share, leaving_one_for_last, MOST_FILES_PER_BATCH), 1)
+
+
 def parquet_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that are in `path` or arrive there later, oldest first."""
-    share_of_backlog = min(max(round(_file_count(spark, path, schema) / BACKLOG_BATCHES), 1), MOST_FILES_PER_BATCH)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or share_of_backlog)
-    return reader.parquet(path)
+    files_per_batch = files_per_batch or _files_per_batch(_file_count(spark, path, schema))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def feed_stream(spark: SparkSession, folder: str, table: Table, inbox: str) -> DataFrame:

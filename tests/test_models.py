@@ -9,14 +9,19 @@ from random import Random
 import numpy
 import pandas
 import pytest
+from pyspark.sql import functions as F
 
 from bannerlake.defaults import FIRST_ORDER
+from bannerlake.functions.measures import is_click
 from bannerlake.jobs import AREAS, JOBS
 from bannerlake.models.budgets import allocate, fit_response_curves
 from bannerlake.models.clicks import ClickModel, click_probability_model, served_impressions
 from bannerlake.models.incremental_lift import campaign_incremental_lift
 from bannerlake.models.recommendations import banner_recommendations
+from bannerlake.operators.cleaning import clean
 from bannerlake.plans.loaded import Loaded
+from bannerlake.sources.feeds import parquet_path, read_feed
+from bannerlake.tables import BANNERS, IMPRESSIONS, USERS
 from bannerlake.workspace import concurrently, local_table
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 from tests.feeds import impression, write_feeds
@@ -245,6 +250,18 @@ def test_recommendations_find_held_out_banners_of_a_users_true_taste(spark, tmp_
     assert len(picks & held_out) >= 0.95 * len(held_out)
 
 
+def test_recommended_banners_are_clicked_more_often_than_other_held_out_ones(spark, inputs, tmp_path):
+    sample = inputs["large sample"].folder
+    raw, is_held_out = read_feed(spark, sample, IMPRESSIONS.feed), F.pmod(F.hash("user_id", "banner_id"), 3) == 0
+    raw.where(~is_held_out).write.parquet(parquet_path(tmp_path, IMPRESSIONS.feed))
+    for table in (BANNERS, USERS):
+        read_feed(spark, sample, table.feed).write.parquet(parquet_path(tmp_path, table.feed))
+    held_out = clean(raw.where(is_held_out), IMPRESSIONS)
+    picked = held_out.join(banner_recommendations(spark, str(tmp_path)), ["user_id", "banner_id"])
+    usual_rate, picked_rate = (rows.agg(F.avg(is_click().cast("int"))).first()[0] for rows in (held_out, picked))
+    assert picked_rate >= 2 * usual_rate
+
+
 @every_input
 def test_lift_is_observed_less_expected(runs, input_name):
     rows = runs.result("campaign_incremental_lift", input_name).rows
@@ -254,7 +271,7 @@ def test_lift_is_observed_less_expected(runs, input_name):
         assert incremental == pytest.approx(observed - expected)
 
 
-def test_lift_finds_a_planted_effect_and_is_not_fooled_by_a_keen_audience(spark, tmp_path):
+def test_lift_finds_a_planted_effect_and_is_not_fooled_by_a_keen_audience_or_by_company(spark, tmp_path):
     random, shown, installs, caused = Random(0), [], [], 0
     segments = {f"U{number}": "keen" if number % 2 else "cool" for number in range(6000)}
 
@@ -267,14 +284,19 @@ def test_lift_finds_a_planted_effect_and_is_not_fooled_by_a_keen_audience(spark,
             shown.append(impression(user, some_time(), campaign="useless"))
         elif random.random() < 0.5:
             shown.append(impression(user, shown_at := some_time(), campaign="effective"))
+            if segment == "cool" and random.random() < 0.5:
+                shown.append(impression(user, shown_at, "B2", campaign="shown alongside"))
             if random.random() < 0.2 and not (times and times[0] < shown_at + timedelta(days=7)):
                 times, caused = [shown_at + timedelta(days=random.uniform(0, 7))], caused + 1
+        elif segment == "cool":
+            shown += [impression(user, some_time(), campaign="shown alongside") for _ in range(random.randint(0, 2))]
         installs += [(user, str(time), None) for time in times]
     users = [(user, segment, None, None, None) for user, segment in segments.items()]
     folder = write_feeds(tmp_path, raw_impressions=shown, raw_installs=installs, raw_users=users)
     lifts = {row.campaign_id: row for row in campaign_incremental_lift(spark, folder).collect() if row.observed}
     assert lifts["effective"].incremental == pytest.approx(caused, rel=0.15)
-    assert abs(lifts["useless"].incremental) < 3 * lifts["useless"].standard_error
+    for campaign in ("useless", "shown alongside"):
+        assert abs(lifts[campaign].incremental) < 3 * lifts[campaign].standard_error
 
 
 @every_input
