@@ -8,17 +8,19 @@ from bannerlake.functions.times import utc_time
 
 _YEAR = r"(?!0000)\d{4}"
 _LOCAL_TIME = rf"^\s*{_YEAR}(?:-[-\d]*+(?:[ T][\d:.]++)?)?\s*\z"
-_ZONED_TIME = rf"^\s*{_YEAR}-[-\d]+[ T][\d:.]+\s*[-+A-Za-z]"
+_ZONED_TIME = rf"^\s*{_YEAR}-[-\d]+[ T][\d:.]+\s*[-+A-Za-z][-+\w:/]*+\s*\z"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _DOTTED_DATE = rf"^(\d\d)\.(\d\d)\.({_YEAR})\z"
 
 
 def parse_time(text: Column) -> Column:
     """Read `yyyy-M-d H:m:s`, which may stop after any field, as a UTC time with any offset applied."""
-    # Nearly all values are too short to hold an offset, which spares them the patterns.
-    short = (F.octet_length(text) <= 19) & (F.substring(text, 5, 1) == "-") & (text >= "0001") & ~text.contains("Z")
+    # Nearly all values are written in full and end in their seconds, which spares them the patterns.
+    has_year = (F.substring(text, 5, 1) == "-") & (text >= "0001")
+    has_seconds = (F.substring(text, 14, 1) == ":") & F.substring(text, 17, 3).between(":00", ":59")
+    is_usual = (F.octet_length(text) == 19) & has_year & has_seconds
     as_written, shifted = text.try_cast("timestamp_ntz"), utc_time(text.try_cast("timestamp_ltz"))
-    return F.when(short | text.rlike(_LOCAL_TIME), as_written).when(text.rlike(_ZONED_TIME), shifted)
+    return F.when(is_usual | text.rlike(_LOCAL_TIME), as_written).when(text.rlike(_ZONED_TIME), shifted)
 
 
 def parse_day(text: Column) -> Column:

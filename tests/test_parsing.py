@@ -21,9 +21,11 @@ TIMES = {
     "2024-03-01 10:00:00.1234569": datetime(2024, 3, 1, 10, 0, 0, 123456),
     "2024-03-01T10:00:00+03:00": datetime(2024, 3, 1, 7),
     "2024-03-01 23:00:00-05:00": datetime(2024, 3, 2, 4),
+    "2024-3-1 9:2:3+03": datetime(2024, 3, 1, 6, 2, 3),
     "2024-3-1 1:2:3Z": datetime(2024, 3, 1, 1, 2, 3),
     # Clocks in the session's zone skip this time.
     "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30),
+    "2024-03-01\N{NULL}": None,
     **dict.fromkeys(["2024-02-30", "2024-03-01 24:00:00", "01.03.2024 10:00", "２０２４-03-01", "now", "", " ", None]),
 }
 DAYS = {"2024-03-01 23:59:59": date(2024, 3, 1), "2024-03-01T01:00:00+03:00": date(2024, 2, 29), "15.01.2023": None}
