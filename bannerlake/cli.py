@@ -10,7 +10,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import SparkSession
 
 from bannerlake.jobs import JOBS, Job
-from bannerlake.plans.refresh import LOADED, audit_table, folder_feeds, refresh
+from bannerlake.plans.refresh import LOADED, audit_table, export_feeds, folder_feeds, refresh
 from bannerlake.plans.users import Exports
 from bannerlake.session import build_session
 from bannerlake.sinks.catalog import CatalogStore
@@ -79,21 +79,14 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job, today: date) ->
         parser.add_argument(flag, type=_READERS[option.annotation], default=default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of both commands. Each job's options follow from its parameters."""
-    today = datetime.now(UTC).date()
-    parser = argparse.ArgumentParser(prog="bannerlake", description="Load, check and analyse banner-advertising data.")
-    parser.set_defaults(store=None, database=False)
-    commands = parser.add_subparsers(required=True)
-
-    reload = commands.add_parser("refresh", help="reload all six tables; exits with 1 if one is refused")
-    reload.set_defaults(command=_refresh)
-    reload.add_argument("--input", metavar="PATH", required=True, help="the folder of raw feeds")
-    _add_store_options(reload, required=True)
-    reload.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today in UTC")
-    reload.add_argument("--run-id", help="names the run; an interrupted run is resumed by giving its name again")
-    reload.add_argument("--one-header", action="store_true", help="all CSV files of a feed have the same header")
-    reload.add_argument(
+def _add_refresh_options(parser: argparse.ArgumentParser, today: date) -> None:
+    parser.add_argument("--input", metavar="PATH", required=True, help="the folder of raw feeds")
+    _add_store_options(parser, required=True)
+    parser.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today in UTC")
+    parser.add_argument("--run-id", help="names the run; an interrupted run is resumed by giving its name again")
+    parser.add_argument("--export-files", action="store_true", help="load the folder's export_files, not its feeds")
+    parser.add_argument("--one-header", action="store_true", help="all CSV files of a feed have the same header")
+    parser.add_argument(
         "--single-line",
         nargs="+",
         default=(),
@@ -102,6 +95,18 @@ def build_parser() -> argparse.ArgumentParser:
         help="these tables' CSV fields hold no line breaks, so large files can be split among tasks",
     )
 
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of both commands. Each job's options follow from its parameters."""
+    today = datetime.now(UTC).date()
+    parser = argparse.ArgumentParser(prog="bannerlake", description="Load, check and analyse banner-advertising data.")
+    parser.set_defaults(store=None, database=False)
+    commands = parser.add_subparsers(required=True)
+
+    options = commands.add_parser("refresh", help="reload all six tables; exits with 1 if one is refused")
+    options.set_defaults(command=_refresh)
+    _add_refresh_options(options, today)
+
     jobs = commands.add_parser("run", help="start one job").add_subparsers(required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
@@ -118,7 +123,10 @@ def _open_store(spark: SparkSession, arguments: argparse.Namespace) -> Store | N
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    feeds = folder_feeds(spark, arguments.input, CsvShape(tuple(arguments.single_line), arguments.one_header))
+    if arguments.export_files:
+        feeds = export_feeds(spark, arguments.input)
+    else:
+        feeds = folder_feeds(spark, arguments.input, CsvShape(tuple(arguments.single_line), arguments.one_header))
     outcomes = refresh(spark, feeds, arguments.run_date, _open_store(spark, arguments), arguments.run_id)
     audit_table(spark, outcomes).show(truncate=False)
     return 0 if all(outcome.status == LOADED for outcome in outcomes.values()) else 1

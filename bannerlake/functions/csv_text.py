@@ -23,6 +23,11 @@ def records(content: Column) -> Column:
     return F.regexp_extract_all(without_byte_order_mark(content), F.lit(_RECORD), 0)
 
 
+def record_count(content: Column) -> Column:
+    """The number of a file's records after its header."""
+    return F.greatest(F.array_size(records(content)) - 1, F.lit(0)).cast("long")
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)

@@ -74,6 +74,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         facts.reconcile_campaign_totals,
         monitoring.feed_volume_gaps,
         monitoring.delivery_drift,
+        monitoring.resent_export_files,
     ),
     "Delivery and cost": (
         costs.campaign_daily_performance,
@@ -92,6 +93,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         audience.frequency_response,
         audience.frequency_cap_excess,
         audience.cumulative_reach,
+        audience.exclusive_reach,
         audience.campaign_audience_overlap,
         audience.impression_sessions,
         subscribers.user_activity_summary,
@@ -104,6 +106,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         attribution.install_source_check,
         attribution.conversion_funnel,
         fraud.click_burst_users,
+        fraud.valid_click_costs,
         fraud.click_rings,
         fraud.install_timing_check,
     ),

@@ -1,4 +1,4 @@
-"""Audits that compare a feed with its own past, to catch an export that is missing or has changed its ways."""
+"""Audits that compare a feed with its own past, to catch an export that is missing, resent or has changed."""
 
 from datetime import date
 
@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannerlake.defaults import RUN_DATE
+from bannerlake.functions import csv_text
 from bannerlake.functions.measures import event_day, total
-from bannerlake.operators.joins import union_all
+from bannerlake.functions.times import seconds_between
+from bannerlake.operators.dedup import keep_best
+from bannerlake.operators.joins import Lookup, union_all
 from bannerlake.plans.loaded import Loaded, Source
+from bannerlake.sources.exports import read_export_files
 from bannerlake.sources.feeds import read_feed
 from bannerlake.tables import FACTS, IMPRESSIONS, LATE_IMPRESSIONS_FEED
+from bannerlake.workspace import checkpoint
 
 # The impression columns whose mix of values should hold steady from one delivery to the next.
 STEADY_COLUMNS = ["placement", "device_type", "os", "geo", "is_clicked"]
@@ -74,3 +79,23 @@ def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Before a late delivery is merged, measure how its placements, devices, towns and flags differ from the past."""
     past, delivery = (read_feed(spark, folder, feed) for feed in (IMPRESSIONS.feed, LATE_IMPRESSIONS_FEED))
     return value_drift(past, delivery, STEADY_COLUMNS)
+
+
+def resent_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Exports with records that repeat an earlier file exactly. Loading them would double installs and sessions.
+
+    Each row has the `original_file_id`, the `delay_seconds` since that file came, and the repeated `records`.
+    Files are compared by a digest, so their contents are never shuffled.
+    """
+    content, key = F.col("content"), ("file_name", "digest")
+    summary = F.sha2(content, 256).alias("digest"), csv_text.record_count(content).alias("records")
+    files = checkpoint(read_export_files(spark, folder).select("file_id", "file_name", "received_at", *summary))
+    earliest = keep_best(files.select(*key, "received_at", "file_id"), key, copies=F.count("*"))
+    originals = earliest.where(F.col("copies") > 1).toDF(*key, "first_received_at", "original_file_id", "copies")
+    delay = seconds_between(F.col("first_received_at"), F.col("received_at"))
+    return (
+        Lookup(originals, *key)
+        .attach(files.where(F.col("records") > 0))
+        .where(F.col("file_id") != F.col("original_file_id"))
+        .select("file_id", "file_name", "original_file_id", delay.alias("delay_seconds"), "records")
+    )

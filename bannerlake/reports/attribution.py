@@ -53,7 +53,7 @@ def campaign_acquisition_cost(spark: SparkSession, source: Source, period: timed
         .groupBy("campaign_id")
         .agg(F.count_distinct(measures.event_day()).alias("active_days"))
     )
-    spend = F.col("daily_budget").cast("double") * F.col("active_days")
+    spend = (F.col("daily_budget") * F.col("active_days")).cast("double")
     return (
         loaded.campaigns()
         .join(active, "campaign_id", "left")

@@ -124,6 +124,20 @@ def cumulative_reach(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def exclusive_reach(spark: SparkSession, source: Source) -> DataFrame:
+    """How many of each campaign's users saw no other campaign, and would not have been reached without it."""
+    return (
+        Loaded(spark, source)
+        .campaign_impressions()
+        .select("user_id", "campaign_id")
+        .distinct()
+        .withColumn("is_exclusive", F.count("*").over(Window.partitionBy("user_id")) == 1)
+        .groupBy("campaign_id")
+        .agg(F.count("*").alias("reach"), F.count_if("is_exclusive").alias("exclusive_users"))
+        .withColumn("exclusive_share", F.col("exclusive_users") / F.col("reach"))
+    )
+
+
 def campaign_audience_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """The exact number of users that each pair of campaigns shares, and the Jaccard similarity of their audiences."""
     seen = Loaded(spark, source).campaign_impressions().select("campaign_id", "user_id").distinct()

@@ -46,7 +46,7 @@ def campaign_flight_cost(spark: SparkSession, source: Source) -> DataFrame:
         loaded.campaigns()
         .where(start <= end)
         .withColumn("flight_days", F.datediff(end, start) + 1)
-        .withColumn("total_budget", F.col("daily_budget").cast("double") * F.col("flight_days"))
+        .withColumn("total_budget", (F.col("daily_budget") * F.col("flight_days")).cast("double"))
         .join(daily, "campaign_id", "left")
         .groupBy("campaign_id", "flight_days", "total_budget")
         .agg(
@@ -82,6 +82,6 @@ def campaign_delivery_gaps(spark: SparkSession, source: Source, run_date: date =
         .withColumn("first_day", F.coalesce(after_previous, "start_date"))
         .where(F.col("first_day") < day)
         .withColumns({"last_day": F.date_sub(day, 1), "idle_days": F.datediff(day, "first_day")})
-        .withColumn("idle_budget", F.col("daily_budget").cast("double") * F.col("idle_days"))
+        .withColumn("idle_budget", (F.col("daily_budget") * F.col("idle_days")).cast("double"))
         .select("campaign_id", "first_day", "last_day", "idle_days", "idle_budget")
     )

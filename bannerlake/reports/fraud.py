@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannerlake.defaults import ATTRIBUTION_PERIOD
+from bannerlake.functions import measures
+from bannerlake.functions.money import unit_cost
 from bannerlake.operators.attribution import with_last_click
 from bannerlake.operators.components import connected_components
 from bannerlake.operators.joins import Lookup
@@ -32,6 +34,29 @@ def click_burst_users(
     )
 
 
+def valid_click_costs(spark: SparkSession, source: Source) -> DataFrame:
+    """Each listed campaign's cost per click as stored, and without the clicks of `click_burst_users`."""
+    loaded, budget, clicks = Loaded(spark, source), F.col("daily_budget"), F.col("clicks")
+    suspects = Lookup(click_burst_users(spark, source).select("user_id", F.lit(True).alias("is_suspect")), "user_id")
+    totals = (
+        suspects.attach(loaded.campaign_impressions().where(F.col("is_clicked") != 0), "left")
+        .groupBy("campaign_id")
+        .agg(measures.clicks(), F.sum(F.when(F.col("is_suspect"), F.col("is_clicked"))).alias("suspect_clicks"))
+    )
+    return (
+        loaded.campaigns()
+        .join(totals, "campaign_id", "left")
+        .fillna(0, ["clicks", "suspect_clicks"])
+        .select(
+            "campaign_id",
+            "clicks",
+            "suspect_clicks",
+            unit_cost(budget, clicks).alias("calculated_cpc"),
+            unit_cost(budget, clicks - F.col("suspect_clicks")).alias("valid_cpc"),
+        )
+    )
+
+
 def click_rings(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of accounts chained together by clicking the same banner at the same instant.
 

@@ -43,12 +43,12 @@ class _PartitionedFolder:
         self._files = Files(spark)
         self._files.make_folder(path)
 
-    def _scan(self, schema: StructType, days: Days | None) -> DataFrame:
-        """The whole table, or some days of it. The files of other days are not even listed."""
+    def _scan(self, schema: StructType, values: Collection | None, column: str = EVENT_DAY) -> DataFrame:
+        """The whole table, or some `values` of its first partition column. Other partitions are not even listed."""
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        if days is None:
+        if values is None:
             return reader.parquet(self.path)
-        stored = self._files.names_in(self.path) & {f"{EVENT_DAY}={day}" for day in days}
+        stored = self._files.names_in(self.path) & {f"{column}={value}" for value in values}
         return reader.parquet(*(f"{self.path}/{name}" for name in sorted(stored)))
 
 
@@ -158,6 +158,8 @@ class BatchLog(_PartitionedFolder):
 
     def batch(self, batch_id: int, days: Days | None = None) -> DataFrame:
         """The rows of one batch, optionally only on some days."""
+        if EVENT_DAY not in self.schema.names:
+            return self._scan(self.schema, [batch_id], BATCH_ID).select(*self.schema.names)
         return self._batches(F.col(BATCH_ID) == batch_id, days).select(*self.schema.names)
 
     def before(self, batch_id: int, days: Days | None = None) -> DataFrame:

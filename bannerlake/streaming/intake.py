@@ -51,8 +51,8 @@ class ExportIngest(StreamJob):
     def _intake_entries(files: DataFrame, passed_on: list[DataFrame]) -> DataFrame:
         origins = union_all(rows.select("file_id") for rows in passed_on)
         kept = origins.groupBy("file_id").agg(F.count("*").alias("records_kept"))
-        after_header = F.greatest(F.array_size(csv_text.records(F.col("content"))) - 1, F.lit(0)).cast("long")
-        received = files.select("file_id", "table_name", "accepted", after_header.alias("records"))
+        records = csv_text.record_count(F.col("content")).alias("records")
+        received = files.select("file_id", "table_name", "accepted", records)
         return received.join(kept, "file_id", "left").fillna(0, ["records_kept"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:

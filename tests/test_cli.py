@@ -29,6 +29,13 @@ def test_refused_table_fails_the_command(spark, tmp_path, capsys):
     assert "failed" in capsys.readouterr().out
 
 
+def test_refresh_from_dropped_files_leaves_out_an_unfit_one(spark, tmp_path, capsys):
+    write_exports(tmp_path / "export_files" / "monday")
+    (tmp_path / "export_files" / USERS.file_name).write_text("user_id;comment\nU1;would repeat a key\n")
+    assert main(["refresh", "--input", str(tmp_path), "--export-files", *store_options(tmp_path)]) == 0
+    assert capsys.readouterr().out.count("loaded") == 6
+
+
 def test_missing_data_fails_the_command_with_a_message(spark, tmp_path, caplog):
     assert main(["run", "reach_frequency", "--input", str(tmp_path)]) == 1
     assert main(["run", "reach_frequency", *store_options(tmp_path)]) == 1
