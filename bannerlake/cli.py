@@ -133,7 +133,8 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    job, store = arguments.job, _open_store(spark, arguments)
+    job = arguments.job
+    store = _open_store(spark, arguments)
     options = {option.name: getattr(arguments, option.name) for option in _options_of(job)}
     if "store" in inspect.signature(job).parameters:
         options["store"] = store

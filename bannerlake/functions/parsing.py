@@ -19,7 +19,8 @@ def parse_time(text: Column) -> Column:
     has_year = (F.substring(text, 5, 1) == "-") & (text >= "0001")
     has_seconds = (F.substring(text, 14, 1) == ":") & F.substring(text, 17, 3).between(":00", ":59")
     is_usual = (F.octet_length(text) == 19) & has_year & has_seconds
-    as_written, shifted = text.try_cast("timestamp_ntz"), utc_time(text.try_cast("timestamp_ltz"))
+    as_written = text.try_cast("timestamp_ntz")
+    shifted = utc_time(text.try_cast("timestamp_ltz"))
     return F.when(is_usual | text.rlike(_LOCAL_TIME), as_written).when(text.rlike(_ZONED_TIME), shifted)
 
 

@@ -56,7 +56,8 @@ def allocate(curves: DataFrame, largest_change: float) -> DataFrame:
     falls as that return rises. Each pass tries many returns at once and narrows the range.
     """
     budget, elasticity = F.col("current_budget"), F.col("elasticity")
-    log_marginal, reach = F.log(elasticity * F.col("current_installs") / budget), F.log(F.lit(largest_change))
+    log_marginal = F.log(elasticity * F.col("current_installs") / budget)
+    reach = F.log(F.lit(largest_change))
 
     def budget_at(log_return: Column | float) -> Column:
         return budget * F.exp(F.least(F.greatest((log_marginal - log_return) / (1 - elasticity), -reach), reach))
@@ -66,7 +67,8 @@ def allocate(curves: DataFrame, largest_change: float) -> DataFrame:
     )
     if not known["total"] or largest_change <= 1:
         return curves.withColumn("proposed_budget", budget)
-    low, high = known["low"], known["high"]
+    low = known["low"]
+    high = known["high"]
     for _ in range(_SEARCH_PASSES):
         points = curves.withColumn("point", F.explode(F.sequence(F.lit(-1), F.lit(_SEARCH_POINTS + 1))))
         log_return = low + (high - low) * F.col("point") / _SEARCH_POINTS
@@ -106,7 +108,8 @@ def budget_reallocation(spark: SparkSession, source: Source, largest_change: flo
     `proposed_budget`, and the `current_installs` and `expected_installs` of a day. A curve is only
     trusted near the spend that was seen, so no budget moves by more than the factor `largest_change`.
     """
-    loaded, current = Loaded(spark, source), F.col("current_budget")
+    loaded = Loaded(spark, source)
+    current = F.col("current_budget")
     priced = loaded.campaigns().withColumn("current_budget", to_cents(F.col("daily_budget")).cast("double"))
     campaigns = checkpoint(priced.where(current > 0))
     curves = fit_response_curves(_paid_days(loaded, campaigns)).join(campaigns, "campaign_id")

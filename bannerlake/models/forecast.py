@@ -21,7 +21,8 @@ def hourly_traffic_forecast(
     out by each weekday's and each clock hour's part of the past traffic.
     """
     time, hour = F.col("event_timestamp"), F.col("hour_no")
-    since, until = week_start - timedelta(weeks=history_weeks), week_start + timedelta(weeks=1)
+    since = week_start - timedelta(weeks=history_weeks)
+    until = week_start + timedelta(weeks=1)
     in_scope = (time >= moment(since)) & (time < moment(until))
     hourly = checkpoint(
         Loaded(spark, source)

@@ -69,8 +69,9 @@ def _exposed_days(views: DataFrame, users: DataFrame, period: timedelta, last_da
         .withColumn("campaigns", F.count("*").over(Window.partitionBy("user_id", "day_no")))
         .withColumn("week_no", F.floor(day / 7))
     )
+    # The exposures are sorted by user already, and far more numerous than Spark's estimate of them.
     return (
-        _per_outcome(exposures.join(users, "user_id"))
+        _per_outcome(exposures.join(users.hint("merge"), "user_id"))
         .where(converted_on.isNull() | (day <= converted_on))
         .groupBy("campaign_id", *_STRATUM, "campaigns")
         .agg(F.count("*").alias("days"), F.count_if(day == converted_on).alias("conversions"))
@@ -132,7 +133,9 @@ def campaign_incremental_lift(
     seeing it, the conversions `observed` on those days, those `expected` anyway, the `incremental`
     difference and its `standard_error`. Exposure with nobody to compare it to counts as no effect.
     """
-    loaded, start, last_day = Loaded(spark, source), run_date - timedelta(weeks=weeks), 7 * weeks - 1
+    loaded = Loaded(spark, source)
+    start = run_date - timedelta(weeks=weeks)
+    last_day = 7 * weeks - 1
     views = checkpoint(
         loaded.campaign_impressions()
         .select("user_id", "campaign_id", _day_no(start, "event_timestamp").alias("day_no"))

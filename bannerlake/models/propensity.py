@@ -54,7 +54,8 @@ def install_propensity_model(
     spark: SparkSession, source: Source, cutoff: date = MODEL_CUTOFF, model_path: str | None = None
 ) -> DataFrame:
     """For each viewer without the app at `cutoff`, the chance of an install within a month, and whether it came."""
-    loaded, installed_on = Loaded(spark, source), F.col("install_timestamp").cast("date")
+    loaded = Loaded(spark, source)
+    installed_on = F.col("install_timestamp").cast("date")
     activity, features = _recent_activity(activity_events(loaded.impressions()), ["impressions", "clicked"], cutoff)
     viewers = (
         activity.join(loaded.first_installs(), "user_id", "left")
@@ -69,7 +70,9 @@ def churn_risk_model(
     spark: SparkSession, source: Source, cutoff: date = MODEL_CUTOFF, model_path: str | None = None
 ) -> DataFrame:
     """For each subscriber at `cutoff`, the chance that their contract ends within a month, and whether it did."""
-    loaded, as_of, end = Loaded(spark, source), F.col("as_of"), F.col("date_end")
+    loaded = Loaded(spark, source)
+    as_of = F.col("as_of")
+    end = F.col("date_end")
     events = activity_events(impressions=loaded.impressions(), actions=loaded.actions())
     activity, features = _recent_activity(events, ["impressions", "clicked", "sessions"], cutoff)
     days = F.datediff(as_of, "date_create")

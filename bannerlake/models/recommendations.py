@@ -57,7 +57,8 @@ def _group_rates(links: DataFrame, catalogue: DataFrame) -> DataFrame:
     by the banner's record with everybody and then by its record with the group.
     """
     shown, clicked, rate = F.col("impressions"), F.col("clicked"), F.col("rate")
-    alike, banner = Window.partitionBy("group", F.col("group") == F.col("aimed_at")), Window.partitionBy("banner_id")
+    alike = Window.partitionBy("group", F.col("group") == F.col("aimed_at"))
+    banner = Window.partitionBy("banner_id")
     counts = links.groupBy("banner_id", "group").agg(*measures.totals("impressions", "clicked"))
     with_everybody = _shrunk(F.sum(clicked).over(banner), F.sum(shown * rate).over(banner), BANNER_PRIOR_CLICKS)
     return (
@@ -82,8 +83,10 @@ def _regroup(links: DataFrame, rates: DataFrame, groups: range) -> DataFrame:
         return F.sum(listed_only).over(Window.partitionBy("user_id"))
 
     def candidate(group: int) -> Column:
-        rate, clicks = F.col("rates")[group], over_listed(F.col("clicked"))
-        expected, matches = over_listed(F.col("impressions") * rate), over_listed(F.col("clicked") * F.log(rate))
+        rate = F.col("rates")[group]
+        clicks = over_listed(F.col("clicked"))
+        expected = over_listed(F.col("impressions") * rate)
+        matches = over_listed(F.col("clicked") * F.log(rate))
         likelihood = matches - (USER_PRIOR_CLICKS + clicks) * F.log(USER_PRIOR_CLICKS + expected)
         prior = F.when(F.col("declared") == group, DECLARED_LOG_ODDS).otherwise(0.0)
         habit = _shrunk(clicks, expected, USER_PRIOR_CLICKS)

@@ -89,7 +89,8 @@ def credit_touches(touches: DataFrame, installs: DataFrame, period: timedelta) -
     in the periods numbered `closed` + 1 to `opened`, and a period holds a run of numbered touches.
     """
     numbered = checkpoint(_numbered_timeline(touches, installs, period))
-    runs, order = _touch_runs(numbered), _timeline_order()
+    runs = _touch_runs(numbered)
+    order = _timeline_order()
     ends = (
         runs.unpivot("user_id", ["first", "last"], "end", "touch_no")
         .groupBy("user_id", "touch_no")

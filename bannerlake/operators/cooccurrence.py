@@ -23,8 +23,10 @@ def _block_product() -> Callable[[Batches], Batches]:
     def lines(rows: numpy.ndarray, columns: numpy.ndarray) -> Iterator[numpy.ndarray]:
         """Each line of the product's upper triangle, which tallies the cells to the right of one column's cells."""
         row_by_row = numpy.lexsort((columns, rows))
-        rows, columns = rows[row_by_row], columns[row_by_row]
-        row_ends, column_ends = numpy.cumsum(numpy.bincount(rows))[rows], numpy.cumsum(numpy.bincount(columns))
+        rows = rows[row_by_row]
+        columns = columns[row_by_row]
+        row_ends = numpy.cumsum(numpy.bincount(rows))[rows]
+        column_ends = numpy.cumsum(numpy.bincount(columns))
         for column, cells in enumerate(numpy.split(numpy.argsort(columns, kind="stable"), column_ends[:-1])):
             lengths = row_ends[cells] - cells - 1
             offsets = numpy.repeat(row_ends[cells] - numpy.cumsum(lengths), lengths)

@@ -33,7 +33,8 @@ def shares_through(steps: DataFrame, start: str, goal: str, most_in_memory: int
 def _solve_in_memory(steps: DataFrame, start: str, goal: str) -> DataFrame:
     table = steps.toArrow().to_pydict()
     place = {state: number for number, state in enumerate(sorted({start, goal, *table["source"], *table["target"]}))}
-    power, visits = numpy.zeros((len(place), len(place))), numpy.eye(len(place))
+    power = numpy.zeros((len(place), len(place)))
+    visits = numpy.eye(len(place))
     power[[place[state] for state in table["source"]], [place[state] for state in table["target"]]] = table["chance"]
     # Not `numpy.linalg`: with OpenBLAS 0.3.30 it can deadlock in a process that has forked, as PySpark's has.
     while power.sum() > _UNFINISHED:
@@ -46,7 +47,9 @@ def _expected_visits(steps: DataFrame, states: DataFrame) -> DataFrame:
     """N as rows of `source`, `target` and `visits`, summed on a distributed matrix."""
     numbered = checkpoint(states).rdd.zipWithIndex().toDF("row struct<state: string>, place long")
     places = checkpoint(numbered.select("row.state", "place"))
-    sources, targets, size = places.toDF("source", "i"), places.toDF("target", "j"), places.count()
+    sources = places.toDF("source", "i")
+    targets = places.toDF("target", "j")
+    size = places.count()
 
     def matrix(cells: DataFrame) -> BlockMatrix:
         return CoordinateMatrix(cells.rdd.map(tuple), size, size).toBlockMatrix()

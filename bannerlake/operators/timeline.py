@@ -110,8 +110,10 @@ def with_trailing_count(rows: DataFrame, key: Sequence[str], time: str, span: ti
     it lives into it. The cost is one sort, where a sliding frame would be quadratic in a burst.
     """
     width = max(SLICE, span * 2)
-    enters, leaves = F.col(time), F.col(time) + F.lit(span + timedelta.resolution)
-    own_slice, last_slice = period_of(enters, width), period_of(leaves, width)
+    enters = F.col(time)
+    leaves = F.col(time) + F.lit(span + timedelta.resolution)
+    own_slice = period_of(enters, width)
+    last_slice = period_of(leaves, width)
 
     def step(in_slice: Column, at: Column, change: int, is_row: bool = False) -> Column:
         parts = {"_slice": in_slice, "_at": at, "_change": F.lit(change), "_is_row": F.lit(is_row)}

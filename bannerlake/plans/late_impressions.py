@@ -95,7 +95,8 @@ def update_campaign_metrics(
     A count can fall, because a corrected copy may move an impression to another campaign.
     """
     facts = FactTables(spark, location).fill(folder, IMPRESSIONS, run_date=first_run_date)
-    impressions, totals = facts.open(IMPRESSIONS), BatchLog(spark, f"{facts.location}/campaign_totals", TOTALS_SCHEMA)
+    impressions = facts.open(IMPRESSIONS)
+    totals = BatchLog(spark, f"{facts.location}/campaign_totals", TOTALS_SCHEMA)
     totals.append(0, campaign_totals(impressions.read()))
     delivery = Delivery(read_feed(spark, folder, LATE_IMPRESSIONS_FEED), run_date)
     delivery.merge_with_totals(impressions, totals, delivery_no)

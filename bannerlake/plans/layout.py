@@ -79,7 +79,8 @@ class FactTables:
 
     def campaign_period(self, campaign_id: str, start: datetime, end: datetime) -> DataFrame:
         """A campaign's impressions from `start` up to but not including `end`; other days stay unread."""
-        first_day, last_day = start.date(), (end - timedelta.resolution).date()
+        first_day = start.date()
+        last_day = (end - timedelta.resolution).date()
         days = [str(first_day + timedelta(days=offset)) for offset in range((last_day - first_day).days + 1)]
         time = F.col("event_timestamp")
         wanted = (F.col("campaign_id") == campaign_id) & (time >= moment(start)) & (time < moment(end))

@@ -74,7 +74,8 @@ def _with_copies(raw: DataFrame, table: Table) -> DataFrame:
 
 def _write_observed(rows: DataFrame, table: Table, faults: dict[str, Column], run_date: date, path: str) -> Snapshot:
     """Write the usable rows, counting on the way what can be seen in each row alone."""
-    usable, audit = is_usable(table), Observation()
+    usable = is_usable(table)
+    audit = Observation()
     observed = rows.observe(
         audit,
         total("copies").alias("rows_read"),
@@ -110,12 +111,15 @@ def stage(raw: DataFrame, table: Table, run_date: date, folder: str, impressions
     Each attempt writes to a path of its own and the audit is noted last. A run that is repeated
     with the same folder therefore reuses a finished snapshot and never sees an unfinished one.
     """
-    files, note = Files(raw.sparkSession), f"{folder}/audit.json"
+    files = Files(raw.sparkSession)
+    note = f"{folder}/audit.json"
     if finished := files.read_note(note):
         return Snapshot(**finished)
-    rows, faults = _with_copies(raw, table), row_faults(table)
+    rows = _with_copies(raw, table)
+    faults = row_faults(table)
     if table is CAMPAIGNS:
-        rows, faults = with_metrics(rows, campaign_totals(impressions)), faults | ratio_faults()
+        rows = with_metrics(rows, campaign_totals(impressions))
+        faults = faults | ratio_faults()
 
     def write(attempt: int) -> Snapshot:
         return _write_observed(rows, table, faults, run_date, f"{folder}/attempt-{attempt}-{unique_name()}")

@@ -65,10 +65,12 @@ def upsert_profiles(store: Store, profiles: DataFrame, run_date: date) -> None:
 def record_history(store: Store, profiles: DataFrame, run_date: date) -> None:
     """Close the versions that a full export ends, and open those it begins. An export applied twice does neither."""
     store.create_tables(USER_HISTORY)
-    history, is_current = store.read(USER_HISTORY), F.col("valid_to").isNull()
+    history = store.read(USER_HISTORY)
+    is_current = F.col("valid_to").isNull()
     offered = profiles.withColumns({"valid_from": F.lit(run_date), "valid_to": F.lit(None)})
     differs = F.col("change_type").isNotNull()
-    closed, opened = F.col("old").withField("valid_to", F.when(differs, F.lit(run_date))), F.when(differs, F.col("new"))
+    closed = F.col("old").withField("valid_to", F.when(differs, F.lit(run_date)))
+    opened = F.when(differs, F.col("new"))
     revised = (
         compare_profiles(history.where(is_current), as_stored(offered, USER_HISTORY, run_date))
         .select(F.explode(F.array(closed, opened)).alias("version"))
@@ -114,9 +116,10 @@ def quarantine_user_rows(
     """Load the sound rows of an export, quarantine the rest as raw text, and return all with their verdicts."""
     store = store or CatalogStore.empty(spark)
     store.create_tables(USERS)
-    judged, is_sound = with_verdicts(read_feed(spark, folder, feed)), F.col("verdict") == "ok"
-    quarantined = store.replace(judged.where(~is_sound), QUARANTINE)
-    replace_rows(store, USERS, as_stored(type_fields(judged.where(is_sound), USERS), USERS, run_date))
+    checked = with_verdicts(read_feed(spark, folder, feed))
+    is_sound = F.col("verdict") == "ok"
+    quarantined = store.replace(checked.where(~is_sound), QUARANTINE)
+    replace_rows(store, USERS, as_stored(type_fields(checked.where(is_sound), USERS), USERS, run_date))
     sound = store.read(USERS).select(*USERS.field_names, F.lit("ok").alias("verdict"))
     return sound.unionByName(type_fields(quarantined, USERS))
 

@@ -28,7 +28,8 @@ def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _limit_finding(field: Field) -> Column:
-    value, nothing = F.col(field.name), F.lit(None).cast("int")
+    value = F.col(field.name)
+    nothing = F.lit(None).cast("int")
     breaks_limit = too_long(value, field.limit) if field.limit else out_of_range(field.form.parse(value))
     return F.struct(
         F.lit(field.name).alias("column_name"),
@@ -54,7 +55,9 @@ def _tally(spark: SparkSession, folder: str, cells: dict[str, dict[str, Column]]
     Columns travel as numbers, which keeps the shuffle narrow. Every column also gets a row that
     counts nothing, so that it is reported even for an empty feed.
     """
-    feeds, parts, columns = read_feeds(spark, folder, cells), [], []
+    feeds = read_feeds(spark, folder, cells)
+    parts = []
+    columns = []
     for feed, raw in feeds.items():
         exploded = raw.select(F.posexplode(F.array(*cells[feed].values())).alias("position", "cell"))
         parts.append(exploded.select((F.col("position") + len(columns)).alias("column_no"), "cell.*"))

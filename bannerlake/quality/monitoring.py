@@ -30,7 +30,8 @@ def feed_volume_gaps(
     `baseline_days`. It `is_short` with less than `least_share` of the `usual_records`, and
     `silent_hours` counts its clock hours without any.
     """
-    loaded, days_later = Loaded(spark, source), F.col("days_later")
+    loaded = Loaded(spark, source)
+    days_later = F.col("days_later")
     times = union_all(
         loaded.records(table, timed=True).select(F.lit(table.name), table.time_column).toDF("table_name", "time")
         for table in FACTS
@@ -87,7 +88,8 @@ def resent_export_files(spark: SparkSession, folder: str) -> DataFrame:
     Each row has the `original_file_id`, the `delay_seconds` since that file came, and the repeated `records`.
     Files are compared by a digest, so their contents are never shuffled.
     """
-    content, key = F.col("content"), ("file_name", "digest")
+    content = F.col("content")
+    key = ("file_name", "digest")
     summary = F.sha2(content, 256).alias("digest"), csv_text.record_count(content).alias("records")
     files = checkpoint(read_export_files(spark, folder).select("file_id", "file_name", "received_at", *summary))
     earliest = keep_best(files.select(*key, "received_at", "file_id"), key, copies=F.count("*"))

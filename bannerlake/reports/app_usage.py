@@ -83,7 +83,8 @@ def _new_users(loaded: Loaded) -> DataFrame:
 def install_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each week's new users, by declared source, who have a session in each week after installing."""
     loaded = Loaded(spark, source)
-    cohort, installed_on = ("cohort_week", "source"), F.col("install_timestamp").cast("date")
+    cohort = ("cohort_week", "source")
+    installed_on = F.col("install_timestamp").cast("date")
     members = Lookup(_new_users(loaded).withColumn("cohort_week", F.trunc(installed_on, "week")), "user_id")
     week_no = F.floor(F.datediff(F.col("session_start").cast("date"), installed_on) / 7).cast("int")
     active = (
@@ -110,7 +111,8 @@ def time_to_first_order(spark: SparkSession, source: Source, run_date: date = RU
     `run_date`. There is a row for each `day_no`, from 0, on which somebody `ordered`.
     """
     loaded = Loaded(spark, source)
-    installed_on, ordered_on = F.col("install_timestamp").cast("date"), F.col("session_start").cast("date")
+    installed_on = F.col("install_timestamp").cast("date")
+    ordered_on = F.col("session_start").cast("date")
     users = Lookup(_new_users(loaded).where(installed_on < run_date), "user_id")
     orders = (
         users.attach(loaded.sessions_with(FIRST_ORDER))
@@ -119,7 +121,8 @@ def time_to_first_order(spark: SparkSession, source: Source, run_date: date = RU
         .agg(F.min(ordered_on).alias("order_day"))
     )
     last_day = F.coalesce("order_day", F.date_sub(F.lit(run_date), 1))
-    by_source, hazard = Window.partitionBy("source"), F.col("ordered") / F.col("waiting")
+    by_source = Window.partitionBy("source")
+    hazard = F.col("ordered") / F.col("waiting")
     return (
         users.table.join(orders, "user_id", "left")
         .groupBy("source", F.datediff(last_day, installed_on).alias("day_no"))

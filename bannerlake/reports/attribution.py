@@ -73,7 +73,9 @@ def campaign_acquisition_cost(spark: SparkSession, source: Source, period: timed
 
 def install_source_check(spark: SparkSession, source: Source, period: timedelta = ATTRIBUTION_PERIOD) -> DataFrame:
     """For each declared install source, how many installs followed a logged click, only a view, or nothing."""
-    loaded, time, shown_at = Loaded(spark, source), F.col("time"), F.col("event_timestamp")
+    loaded = Loaded(spark, source)
+    time = F.col("time")
+    shown_at = F.col("event_timestamp")
     installs = loaded.installs().distinct().withColumnRenamed("install_timestamp", "time")
     in_reach = partial(near_installs, installs=loaded.installs(timed=True), period=period)
     contacts = loaded.impressions(only=in_reach).drop("banner_id")
@@ -109,7 +111,8 @@ def conversion_funnel(spark: SparkSession, source: Source) -> DataFrame:
         "signed_up": loaded.sessions_with(SIGN_UP, timed=True),
         "ordered": loaded.sessions_with(FIRST_ORDER, timed=True),
     }
-    progress, reached = [shown.select("user_id", F.lit(0).alias("stage"))], None
+    progress = [shown.select("user_id", F.lit(0).alias("stage"))]
+    reached = None
     for number, rows in enumerate(stages.values(), start=1):
         events = rows.toDF("user_id", "time")
         if reached:

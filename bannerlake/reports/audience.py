@@ -19,7 +19,8 @@ def audience_targeting_match(spark: SparkSession, source: Source) -> DataFrame:
 
     Impressions are summed before they meet the profiles, so a busy user brings only a few rows to that join.
     """
-    loaded, sums = Loaded(spark, source), measures.totals("impressions", "clicked")
+    loaded = Loaded(spark, source)
+    sums = measures.totals("impressions", "clicked")
     aims = Lookup(loaded.banners().select("banner_id", "target_audience_segment"), "banner_id")
     matches = F.col("segment") == F.col("target_audience_segment")
     targeting = F.when(matches, "on_target").when(~matches, "off_target").otherwise("unknown")
@@ -94,7 +95,8 @@ def frequency_cap_excess(
     spark: SparkSession, source: Source, cap: int = 3, period: timedelta = timedelta(hours=24)
 ) -> DataFrame:
     """The impressions each campaign served to a user who had already seen it `cap` times within `period`."""
-    shown, time = Loaded(spark, source).campaign_impressions(timed=True).drop("banner_id"), "event_timestamp"
+    shown = Loaded(spark, source).campaign_impressions(timed=True).drop("banner_id")
+    time = "event_timestamp"
     is_excess = F.col("capped_since") >= F.col(time) - F.lit(period)
     return (
         with_previous(shown, ["user_id", "campaign_id"], [time], time, "capped_since", offset=cap)
@@ -156,7 +158,8 @@ def impression_sessions(spark: SparkSession, source: Source, gap: timedelta = SE
     Visits are assembled by half hour, then by day, then across days. Each step leaves a busy user
     only a row per campaign and period, so no task ever holds a user's impressions.
     """
-    counts, time = ("impressions", "clicked"), F.col("event_timestamp")
+    counts = ("impressions", "clicked")
+    time = F.col("event_timestamp")
     instants = (
         Loaded(spark, source)
         .impressions("campaign_id", timed=True)

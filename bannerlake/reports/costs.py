@@ -62,7 +62,8 @@ def campaign_flight_cost(spark: SparkSession, source: Source) -> DataFrame:
 
 def campaign_delivery_gaps(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
     """Each run of booked days before `run_date` on which a campaign was never shown, and the budget it left idle."""
-    loaded, day = Loaded(spark, source), F.col("event_day")
+    loaded = Loaded(spark, source)
+    day = F.col("event_day")
     flights = (
         loaded.campaigns()
         .where(F.col("start_date") <= F.col("end_date"))

@@ -19,7 +19,8 @@ def delivery_cube(spark: SparkSession, source: Source) -> DataFrame:
     A plain cube with a distinct count would shuffle sixteen copies of the audience. Here each user's
     summary rows are brought together first, so the copies are made and counted inside one task.
     """
-    sums, rolled_up = measures.totals("impressions", "clicked"), F.col("rolled_up")
+    sums = measures.totals("impressions", "clicked")
+    rolled_up = F.col("rolled_up")
     kept = {name: F.when(rolled_up.bitwiseAND(weight) == 0, F.col(name)) for name, weight in CUBE_WEIGHTS.items()}
     return (
         Loaded(spark, source)
@@ -89,7 +90,8 @@ def banner_significance(spark: SparkSession, source: Source) -> DataFrame:
     """A two-proportion z-test of each banner's click rate against the rest of its campaign."""
     campaign = Window.partitionBy("campaign_id")
     shown, clicked, others = F.col("impressions"), F.col("clicked"), F.col("other_impressions")
-    all_shown, all_clicked = F.sum(shown).over(campaign), F.sum(clicked).over(campaign)
+    all_shown = F.sum(shown).over(campaign)
+    all_clicked = F.sum(clicked).over(campaign)
     variance = F.col("pooled") * (1 - F.col("pooled")) * (1 / shown + F.try_divide(F.lit(1), others))
     return (
         _banner_totals(Loaded(spark, source))

@@ -36,7 +36,9 @@ def click_burst_users(
 
 def valid_click_costs(spark: SparkSession, source: Source) -> DataFrame:
     """Each listed campaign's cost per click as stored, and without the clicks of `click_burst_users`."""
-    loaded, budget, clicks = Loaded(spark, source), F.col("daily_budget"), F.col("clicks")
+    loaded = Loaded(spark, source)
+    budget = F.col("daily_budget")
+    clicks = F.col("clicks")
     suspects = Lookup(click_burst_users(spark, source).select("user_id", F.lit(True).alias("is_suspect")), "user_id")
     totals = (
         suspects.attach(loaded.campaign_impressions().where(F.col("is_clicked") != 0), "left")
@@ -86,7 +88,8 @@ def install_timing_check(
     download had begun. Many installs after more than `too_late` point to clicks that are sent
     blindly in the hope of preceding an install that would have come anyway.
     """
-    loaded, delay = Loaded(spark, source), F.col("delay_seconds")
+    loaded = Loaded(spark, source)
+    delay = F.col("delay_seconds")
     return (
         with_last_click(loaded.distinct_installs(), loaded.clicks("campaign_id", "placement"), period)
         .where(delay.isNotNull())

@@ -11,7 +11,8 @@ from bannerlake.sinks.catalog import CatalogStore
 
 def user_activity_summary(spark: SparkSession, source: Source, store: CatalogStore | None = None) -> DataFrame:
     """Store and return one row per user with profile, activity counts, favourite placement and key times."""
-    loaded, placement = Loaded(spark, source), F.col("placement")
+    loaded = Loaded(spark, source)
+    placement = F.col("placement")
     totals = [
         *measures.totals(*ACTIVITY_COUNTS),
         F.min("first_install").alias("first_install"),

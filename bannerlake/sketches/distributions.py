@@ -16,7 +16,8 @@ MERGE_GROUPS = 512
 
 def approx_install_delay_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The median, 90th and 99th percentile of the time from last click to install, by the click's placement."""
-    loaded, percents = Loaded(spark, source), (50, 90, 99)
+    loaded = Loaded(spark, source)
+    percents = (50, 90, 99)
     quantiles = F.percentile_approx("delay_seconds", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     named = [F.col("quantiles")[index].alias(f"p{percent}_seconds") for index, percent in enumerate(percents)]
     return (

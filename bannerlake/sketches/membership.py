@@ -23,7 +23,8 @@ def _word_no(column: str, word_count: int) -> Column:
 
 def _mask(column: str) -> Column:
     """An id's bits within its word. Each is placed by another six bits of a second hash."""
-    hashed, one = F.xxhash64(F.lit("bits"), column), F.lit(1).cast("long")
+    hashed = F.xxhash64(F.lit("bits"), column)
+    one = F.lit(1).cast("long")
     places = (F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(BITS_PER_ID))
     return reduce(lambda left, right: left.bitwiseOR(right), (F.call_function("shiftleft", one, at) for at in places))
 

@@ -36,7 +36,8 @@ def similar_sets(members: DataFrame, threshold: float, signature_size: int = SIG
             F.map_from_entries(F.collect_list(F.struct("level", "count"))).alias("size_at"),
         )
     )
-    level, shared = F.greatest("level_a", "level_b"), F.col("shared")
+    level = F.greatest("level_a", "level_b")
+    shared = F.col("shared")
     return (
         describe_both(signatures.shared(), sizes)
         .withColumn("similarity", shared / (F.col("size_at_a")[level] + F.col("size_at_b")[level] - shared))

@@ -1,6 +1,6 @@
 """CSV exports as a table with one row per file: `file_id`, `file_name`, `received_at` and `content`.
 
-Every file brings its own header, so headers are judged and records are aligned as row-level
+Every file brings its own header, so headers are checked and records are aligned as row-level
 expressions. Nothing here shuffles, and no file's content leaves the task that read it.
 """
 
@@ -72,7 +72,7 @@ def _column_name(raw_name: Column) -> Column:
 
 
 def inspect_headers(files: DataFrame) -> DataFrame:
-    """Judge each file's header against its feed.
+    """Check each file's header against its feed.
 
     Adds the `table_name`, where each of its columns stands in the file (`positions`, from 0), the
     lists `unknown_headers`, `repeated_columns`, `missing_required` and `missing_optional`, whether

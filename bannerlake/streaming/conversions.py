@@ -30,7 +30,9 @@ def _matches(install_side: DataFrame, click_side: DataFrame) -> DataFrame:
     The join key holds a stretch of the day as well as the user, which spreads a busy user over many
     tasks and keeps the candidate pairs close to the real ones.
     """
-    width, installed, clicked = MATCH_PERIOD / 8, F.col("install_timestamp"), F.col("click_timestamp")
+    width = MATCH_PERIOD / 8
+    installed = F.col("install_timestamp")
+    clicked = F.col("click_timestamp")
     earliest = installed - F.lit(MATCH_PERIOD)
     installs = install_side.where("is_install").select("user_id", F.col("time").alias("install_timestamp"))
     clicks = click_side.where("NOT is_install").select("user_id", "banner_id", F.col("time").alias("click_timestamp"))

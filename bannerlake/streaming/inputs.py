@@ -34,12 +34,14 @@ def _can_watch(spark: SparkSession, path: str, schema: StructType) -> bool:
 
 def _rows_per_file(rows: DataFrame) -> int:
     """The file size that gives each batch of the backlog a file per core, as far as there are rows for it."""
-    per_batch, cores = rows.count() / BACKLOG_BATCHES, rows.sparkSession.sparkContext.defaultParallelism
+    per_batch = rows.count() / BACKLOG_BATCHES
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     return math.ceil(per_batch / max(min(per_batch // ROWS_WORTH_A_TASK, cores), 1))
 
 
 def _cut_once(rows: DataFrame, inbox: str, name: str) -> str:
-    files, note = Files(rows.sparkSession), f"{inbox}/{name}.json"
+    files = Files(rows.sparkSession)
+    note = f"{inbox}/{name}.json"
     if not files.exists(note):
         path = f"{inbox}/{unique_name()}"
         rows.write.option("maxRecordsPerFile", _rows_per_file(rows)).parquet(path)
@@ -48,7 +50,8 @@ def _cut_once(rows: DataFrame, inbox: str, name: str) -> str:
 
 
 def _files_per_batch(backlog: int) -> int:
-    even_share, leaving_one_for_last = math.ceil(backlog / BACKLOG_BATCHES), (backlog - 1) // (BACKLOG_BATCHES - 1)
+    even_share = math.ceil(backlog / BACKLOG_BATCHES)
+    leaving_one_for_last = (backlog - 1) // (BACKLOG_BATCHES - 1)
     return max(min(even_share, leaving_one_for_last, MOST_FILES_PER_BATCH), 1)
 
 
@@ -68,7 +71,8 @@ def feed_stream(spark: SparkSession, folder: str, table: Table, inbox: str) -> D
 
 def export_stream(spark: SparkSession, folder: str, inbox: str) -> DataFrame:
     """The CSV exports as a stream with a row per file: those dropped under `export_files/`, or else their table."""
-    path, drop_folder = parquet_path(folder, EXPORT_FILES), f"{folder}/{EXPORT_FILES}"
+    path = parquet_path(folder, EXPORT_FILES)
+    drop_folder = f"{folder}/{EXPORT_FILES}"
     if Files(spark).is_folder(drop_folder):
         return dropped_exports(spark.readStream.option("maxFilesPerTrigger", MOST_FILES_PER_BATCH), drop_folder)
     if not _can_watch(spark, path, EXPORT_SCHEMA):

@@ -42,7 +42,8 @@ class _Maker(Random):
         if self.random() < 0.08:
             return self.choice(_ODD_TIMES)
         at = self.instant()
-        east, west = f"{at + timedelta(hours=3)}+03:00", f"{at - timedelta(hours=9.5)}-09:30"
+        east = f"{at + timedelta(hours=3)}+03:00"
+        west = f"{at - timedelta(hours=9.5)}-09:30"
         return self.choice([str(at), str(at), f" {at.isoformat()}Z\t", east, west])
 
     def row(self, table: Table) -> tuple:
@@ -60,7 +61,8 @@ class _Maker(Random):
         if table is CAMPAIGNS:
             ids = [*_CAMPAIGNS[:6], "C90", "C91", *_ODD_IDS]
             return pick(ids), pick(_BUDGETS), pick(_DOTTED[:2] + _DOTTED), pick(_DOTTED[2:5] + _DOTTED)
-        tariff, ids = pick(["basic", "plus", "я" * 51, None]), _USERS[:36] + _ODD_IDS
+        tariff = pick(["basic", "plus", "я" * 51, None])
+        ids = _USERS[:36] + _ODD_IDS
         return pick(ids), pick(_SEGMENTS), tariff, pick(_CONTRACT_DAYS), pick([None, "2099-12-31", *_CONTRACT_DAYS])
 
     def rows(self, table: Table, count: int) -> list[tuple]:
@@ -81,7 +83,8 @@ class _Maker(Random):
         header += self.choice([[]] * 12 + [["comment"], [""], ["???"], header[:1]])
         records = [[row[at] for at in kept] for row in self.rows(table, self.choice([0, 6, 30]))]
         records = [self.choice([record] * 6 + [record[:-1], [*record, "extra"], []]) for record in records]
-        text, quoting = io.StringIO(), self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        text = io.StringIO()
+        quoting = self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         writer = csv.writer(text, delimiter=";", quoting=quoting, lineterminator=self.choice(["\n", "\r\n"]))
         writer.writerows([header, *records])
         return self.choice(["", "\N{ZERO WIDTH NO-BREAK SPACE}"]) + text.getvalue()

@@ -98,7 +98,8 @@ def test_very_long_quoted_field_is_read_whole(spark, tmp_path):
 def test_refused_exports_are_reported_with_their_reason(spark, tmp_path):
     contents = ["user_id;install_timestamp\nU1;T1", "user_id;USER ID;note\nU2;U2;x"]
     files = [(number, INSTALLS.file_name, NOON, content) for number, content in enumerate(contents)]
-    folder, refusals = write_feeds(tmp_path, export_files=files), str(tmp_path / "refused")
+    folder = write_feeds(tmp_path, export_files=files)
+    refusals = str(tmp_path / "refused")
     assert rows_of(align_export_records(spark, folder, INSTALLS, refusals)) == [(0, "U1", "T1", None)]
     reason = 'unknown headers: ["note"]; repeated columns: ["user_id"]; missing required: ["install_timestamp"]'
     assert rows_of(spark.read.parquet(refusals).select("file_id", "reason")) == [(1, reason)]

@@ -11,7 +11,8 @@ from tests.comparing import assert_same_rows
 from tests.feeds import parquet_files
 
 SCHEMA = "value long, event_day date"
-FIRST, SECOND = date(2024, 3, 1), date(2024, 3, 2)
+FIRST = date(2024, 3, 1)
+SECOND = date(2024, 3, 2)
 ROWS = [(1, FIRST), (2, SECOND), (3, None)]
 
 
@@ -59,7 +60,8 @@ def test_interrupted_revision_is_finished_when_the_table_is_opened(spark, tmp_pa
 
 
 def test_log_takes_each_batch_once_and_hides_an_unfinished_one(spark, tmp_path):
-    log, rows = BatchLog(spark, str(tmp_path), SCHEMA), local_table(spark, ROWS, SCHEMA)
+    log = BatchLog(spark, str(tmp_path), SCHEMA)
+    rows = local_table(spark, ROWS, SCHEMA)
     assert log.last_batch() == -1 and log.read().isEmpty()
     log.append(0, rows)
     log.append(0, plus_ten(rows))

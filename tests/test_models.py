@@ -86,7 +86,8 @@ def test_adjusted_lift_equals_plain_alternation(runs, inputs, input_name):
     statement = """SELECT user_id, banner_id, coalesce(is_clicked > 0, false)::INT
         FROM loaded_impressions WHERE banner_id IS NOT NULL"""
     shown = pandas.DataFrame(sql_rows(inputs[input_name].folder, statement), columns=["user", "banner", "clicked"])
-    rate, shown["factor"] = shown.clicked.mean(), 1.0
+    rate = shown.clicked.mean()
+    shown["factor"] = 1.0
     for side in ["user", "banner"] * 10:
         sums = shown.groupby(side)[["clicked", "factor"]].transform("sum")
         shown["factor"] = (1 + sums.clicked) / (1 + rate * sums.factor)
@@ -141,7 +142,9 @@ def test_click_chances_beat_the_overall_rate(runs, inputs, input_name):
 
 def feeds_with_future(seed: int) -> dict[str, list[tuple]]:
     """Feeds that are the same up to the end of April for every seed, and differ from then on."""
-    past, future, feeds = Random(0), Random(seed), defaultdict(list)
+    past = Random(0)
+    future = Random(seed)
+    feeds = defaultdict(list)
     for user in (f"U{number}" for number in range(150)):
         for month, random in ((3, past), (4, past), (5, future)):
             shown_at = datetime(2024, month, past.randint(1, 28), past.randrange(24))
@@ -149,7 +152,8 @@ def feeds_with_future(seed: int) -> dict[str, list[tuple]]:
             feeds["raw_impressions"] += [impression(user, shown_at), rival_copy]
             feeds["raw_actions"] += [(user, str(shown_at), None)] * random.randrange(3)
             feeds["raw_installs"] += [(user, str(shown_at), None)] * (random.random() < 0.2)
-        ended, will_end = past.choice(["2024-04-10", None, None]), future.choice(["2024-05-10", "2024-07-01", None])
+        ended = past.choice(["2024-04-10", None, None])
+        will_end = future.choice(["2024-05-10", "2024-07-01", None])
         feeds["raw_users"].append((user, past.choice("ab"), "basic", "2023-01-01", ended or will_end))
     return feeds
 
@@ -169,7 +173,8 @@ def test_the_future_does_not_leak_into_predictions(spark, tmp_path, job):
 
 
 def test_stored_click_model_gives_the_same_scores(spark, tmp_path):
-    folder, path = write_feeds(tmp_path, **feeds_with_future(1)), str(tmp_path / "model")
+    folder = write_feeds(tmp_path, **feeds_with_future(1))
+    path = str(tmp_path / "model")
     scored = click_probability_model(spark, folder, model_path=path)
     may = served_impressions(Loaded(spark, folder)).where("month(event_timestamp) = 5")
     assert_same_rows(ClickModel.load(spark, path).score(may).select(*scored.columns), scored)
@@ -205,7 +210,8 @@ def hourly_counts(folder: str) -> dict[datetime, int]:
 
 @every_input
 def test_forecast_has_every_hour_of_the_week(runs, inputs, input_name):
-    counts, rows = hourly_counts(inputs[input_name].folder), runs.result("hourly_traffic_forecast", input_name).rows
+    counts = hourly_counts(inputs[input_name].folder)
+    rows = runs.result("hourly_traffic_forecast", input_name).rows
     hours = [datetime(2024, 5, 25) + timedelta(hours=number) for number in range(168)]
     assert sorted(row[:2] for row in rows) == [(hour, counts.get(hour, 0)) for hour in hours]
     assert all(0 <= forecast < math.inf for *_, forecast in rows)
@@ -213,7 +219,8 @@ def test_forecast_has_every_hour_of_the_week(runs, inputs, input_name):
 
 @both_samples
 def test_forecast_beats_a_flat_one(runs, inputs, input_name):
-    counts, rows = hourly_counts(inputs[input_name].folder), runs.result("hourly_traffic_forecast", input_name).rows
+    counts = hourly_counts(inputs[input_name].folder)
+    rows = runs.result("hourly_traffic_forecast", input_name).rows
     past = [count for hour, count in counts.items() if datetime(2024, 3, 1) <= hour < datetime(2024, 5, 25)]
     flat_error = sum(abs(actual - sum(past) / (85 * 24)) for _, actual, _ in rows)
     assert sum(abs(actual - forecast) for _, actual, forecast in rows) <= 0.75 * flat_error
@@ -221,23 +228,29 @@ def test_forecast_beats_a_flat_one(runs, inputs, input_name):
 
 @every_input
 def test_everybody_is_recommended_listed_banners_they_have_not_seen(runs, inputs, input_name):
-    folder, picks = inputs[input_name].folder, defaultdict(list)
+    folder = inputs[input_name].folder
+    picks = defaultdict(list)
     listed = {banner for (banner,) in sql_rows(folder, "SELECT banner_id FROM raw_banners WHERE banner_id IS NOT NULL")}
     statement = "SELECT user_id, list(banner_id) FROM loaded_impressions FULL JOIN profiles USING (user_id) GROUP BY 1"
     for user, *pick in sorted(runs.result("banner_recommendations", input_name).rows):
         picks[user].append(pick)
     for user, seen in sql_rows(folder, statement):
-        unseen, chances = listed - set(seen), [chance for *_, chance in picks[user]]
+        unseen = listed - set(seen)
+        chances = [chance for *_, chance in picks[user]]
         assert [place for place, *_ in picks[user]] == list(range(1, min(len(unseen), 5) + 1))
         assert len({banner for _, banner, _ in picks[user]} & unseen) == len(picks[user])
         assert chances == sorted(chances, reverse=True) and all(0 < chance <= 1 for chance in chances)
 
 
 def test_recommendations_find_held_out_banners_of_a_users_true_taste(spark, tmp_path):
-    random, shown, users, held_out = Random(0), [], [], set()
+    random = Random(0)
+    shown = []
+    users = []
+    held_out = set()
     banners = {taste: [f"{taste} {number}" for number in range(12)] for taste in ("sport", "music")}
     for number, (taste, other) in enumerate([("sport", "music"), ("music", "sport")] * 60):
-        user, hidden = f"U{number}", {name: random.sample(banners[name], 2) for name in banners}
+        user = f"U{number}"
+        hidden = {name: random.sample(banners[name], 2) for name in banners}
         # A fifth of the users declared the wrong segment.
         users.append((user, other if number % 5 == 0 else taste, "basic", "2023-01-01", None))
         held_out |= {(user, banner) for banner in hidden[taste]}
@@ -252,7 +265,8 @@ def test_recommendations_find_held_out_banners_of_a_users_true_taste(spark, tmp_
 
 def test_recommended_banners_are_clicked_more_often_than_other_held_out_ones(spark, inputs, tmp_path):
     sample = inputs["large sample"].folder
-    raw, is_held_out = read_feed(spark, sample, IMPRESSIONS.feed), F.pmod(F.hash("user_id", "banner_id"), 3) == 0
+    raw = read_feed(spark, sample, IMPRESSIONS.feed)
+    is_held_out = F.pmod(F.hash("user_id", "banner_id"), 3) == 0
     raw.where(~is_held_out).write.parquet(parquet_path(tmp_path, IMPRESSIONS.feed))
     for table in (BANNERS, USERS):
         read_feed(spark, sample, table.feed).write.parquet(parquet_path(tmp_path, table.feed))
@@ -272,7 +286,10 @@ def test_lift_is_observed_less_expected(runs, input_name):
 
 
 def test_lift_finds_a_planted_effect_and_is_not_fooled_by_a_keen_audience_or_by_company(spark, tmp_path):
-    random, shown, installs, caused = Random(0), [], [], 0
+    random = Random(0)
+    shown = []
+    installs = []
+    caused = 0
     segments = {f"U{number}": "keen" if number % 2 else "cool" for number in range(6000)}
 
     def some_time() -> datetime:
@@ -287,7 +304,8 @@ def test_lift_finds_a_planted_effect_and_is_not_fooled_by_a_keen_audience_or_by_
             if segment == "cool" and random.random() < 0.5:
                 shown.append(impression(user, shown_at, "B2", campaign="shown alongside"))
             if random.random() < 0.2 and not (times and times[0] < shown_at + timedelta(days=7)):
-                times, caused = [shown_at + timedelta(days=random.uniform(0, 7))], caused + 1
+                times = [shown_at + timedelta(days=random.uniform(0, 7))]
+                caused = caused + 1
         elif segment == "cool":
             shown += [impression(user, some_time(), campaign="shown alongside") for _ in range(random.randint(0, 2))]
         installs += [(user, str(time), None) for time in times]
@@ -309,7 +327,8 @@ def test_reallocation_keeps_the_total_and_gains_installs(runs, input_name):
 
 
 def test_response_curves_recover_planted_elasticities(spark):
-    random, planted = numpy.random.default_rng(0), {"flat": 0.3, "steep": 0.8}
+    random = numpy.random.default_rng(0)
+    planted = {"flat": 0.3, "steep": 0.8}
     days = [
         (campaign, shown, int(random.poisson(3 * shown**elasticity)))
         for campaign, elasticity in planted.items()

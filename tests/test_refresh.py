@@ -22,7 +22,8 @@ from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.feeds import parquet_files
 from tests.golden import write_exports
 
-DAY, NEXT_DAY = date(2024, 6, 1), date(2024, 6, 2)
+DAY = date(2024, 6, 1)
+NEXT_DAY = date(2024, 6, 2)
 
 
 def new_store(spark, location) -> CatalogStore:
@@ -57,7 +58,8 @@ def test_audit_counts_every_stage(spark, refreshed):
 
 
 def test_campaign_metrics(store):
-    first, last = date(2024, 3, 1), date(2024, 3, 31)
+    first = date(2024, 3, 1)
+    last = date(2024, 3, 31)
     assert_same_rows(
         store.read(CAMPAIGNS),
         [
@@ -143,7 +145,8 @@ def test_unfit_header_stops_the_refresh_before_anything_is_written(spark, tmp_pa
 
 
 def test_resumed_refresh_reuses_what_was_staged(spark, golden, store, tmp_path):
-    resumed, feeds = new_store(spark, tmp_path), folder_feeds(spark, golden)
+    resumed = new_store(spark, tmp_path)
+    feeds = folder_feeds(spark, golden)
     list(islice(refresh_steps(spark, feeds, DAY, resumed, "nightly"), 2))
     staged = parquet_files(tmp_path)
     assert resumed.read(ACTIONS).isEmpty()

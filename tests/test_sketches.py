@@ -67,10 +67,12 @@ def test_install_delay_quantiles(runs, inputs, input_name):
     found = runs.result("approx_install_delay_quantiles", input_name).rows
     assert len(found) == len(exact)
     for placement, installs, *quantiles in found:
-        delays, slack = exact[placement], 0.005 * installs + 1
+        delays = exact[placement]
+        slack = 0.005 * installs + 1
         assert installs == len(delays) and quantiles == sorted(quantiles)
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
-            first, last = bisect_left(delays, value) + 1, bisect_right(delays, value)
+            first = bisect_left(delays, value) + 1
+            last = bisect_right(delays, value)
             assert first <= last and first - slack <= share * installs <= last + slack
 
 
@@ -119,7 +121,8 @@ def test_similarity_of_sets_far_larger_than_their_signatures(spark):
 
 @every_input
 def test_installer_suppression(runs, inputs, input_name):
-    folder, found = inputs[input_name].folder, runs.result("approx_installer_suppression", input_name).rows
+    folder = inputs[input_name].folder
+    found = runs.result("approx_installer_suppression", input_name).rows
     viewers = dict(sql_rows(folder, "SELECT user_id, count(*) FROM typed_impressions GROUP BY ALL"))
     installers = {user for (user,) in sql_rows(folder, "SELECT user_id FROM loaded_installs")} & viewers.keys()
     suppressed = {user for user, _, suppress in found if suppress}

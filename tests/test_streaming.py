@@ -35,7 +35,8 @@ STREAMS = {
 
 def crash_and_resume(name: str, source: Input) -> tuple[StreamJob, Result]:
     """Stop a job when its second batch is stored but Spark does not know it yet, then run it again to the end."""
-    (spark, folder), (kind, tables) = source, STREAMS[name]
+    spark, folder = source
+    kind, tables = STREAMS[name]
     extras = {"campaigns": Loaded(spark, folder).campaigns()} if kind is impressions.CampaignMetrics else {}
     job = kind(spark, location=new_folder(spark, name), **extras)
 
@@ -65,7 +66,8 @@ def test_resumed_stream_loses_and_doubles_nothing(resumed, inputs, name):
 
 
 def test_resumed_load_has_one_whole_copy_of_every_impression(resumed, inputs):
-    folder, (_, result) = inputs["awkward"].folder, resumed("stream_load_impressions")
+    folder = inputs["awkward"].folder
+    _, result = resumed("stream_load_impressions")
     keys = sql_rows(folder, "SELECT banner_id, user_id, event_timestamp FROM loaded_impressions")
     assert_same_rows([(banner, user, time) for banner, _, user, time, *_ in result.rows], keys)
     assert set(result.rows) <= set(sql_rows(folder, "SELECT *, DATE '2024-06-01' FROM typed_impressions"))
@@ -92,7 +94,8 @@ def deliver(spark, job: str, folder: Path, name: str, *rows: tuple) -> list[tupl
 
 
 def test_late_row_joins_two_visits_across_midnight(spark, tmp_path):
-    evening, morning = datetime(2024, 3, 1, 23, 35), datetime(2024, 3, 2, 0, 35)
+    evening = datetime(2024, 3, 1, 23, 35)
+    morning = datetime(2024, 3, 2, 0, 35)
     visits_after = partial(deliver, spark, "stream_impression_sessions", tmp_path)
     apart = visits_after("first", impression("U1", evening), impression("U1", morning))
     assert apart == [("U1", evening, evening, 1, 0), ("U1", morning, morning, 1, 0)]
