@@ -1,5 +1,6 @@
 """The logistic regression behind the click, install and churn models."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -16,6 +17,8 @@ HASHED_FEATURES = 4096
 # The inverse variance of the Gaussian prior on every weight.
 PRIOR_PRECISION = 8.0
 LEAST_PROBABILITY = 1e-6
+# Every step of the fit is a Spark job, so a small training set is better kept in few tasks.
+EXAMPLES_WORTH_A_TASK = 40_000
 
 
 def fit_classifier(examples: DataFrame, label: str, features: Sequence[str], path: str) -> PipelineModel:
@@ -30,7 +33,8 @@ def fit_classifier(examples: DataFrame, label: str, features: Sequence[str], pat
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
     penalty = PRIOR_PRECISION / measured["examples"]
     regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=50, tol=1e-5)
-    Pipeline(stages=[hasher, regression]).fit(labelled).save(path)
+    tasks = math.ceil(measured["examples"] / EXAMPLES_WORTH_A_TASK)
+    Pipeline(stages=[hasher, regression]).fit(labelled.coalesce(tasks)).save(path)
     # The fitted object holds on to its training session, which cannot be sent to executors. The stored one does not.
     return PipelineModel.load(path)
 

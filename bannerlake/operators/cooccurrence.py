@@ -67,8 +67,7 @@ class Memberships:
     def shared(self) -> DataFrame:
         """The `shared` members of each `set_a` and later `set_b` that have any."""
         return (
-            self.rows.select("set_id", "member")
-            .repartition(self._blocks, "member")
+            self.rows.repartition(self._blocks, "member")
             .mapInArrow(_block_product(), "one string, other string, shared long")
             .groupBy(F.least("one", "other").alias("set_a"), F.greatest("one", "other").alias("set_b"))
             .agg(F.sum("shared").alias("shared"))

@@ -33,3 +33,24 @@ def with_session_no(spans: DataFrame, key: Sequence[str], gap: timedelta) -> Dat
         .withColumn("session_no", F.count_if("_starts").over(in_order).cast("int"))
         .drop("_starts")
     )
+
+
+def session_changes(
+    stored: DataFrame, arrived: DataFrame, key: Sequence[str], gap: timedelta, *counts: str
+) -> DataFrame:
+    """How `arrived` spans change the `stored` sessions.
+
+    A session that is new or has grown has `sign` 1, and each stored session that it takes in has -1.
+    """
+    is_new, sign = F.col("_is_new"), F.col("sign")
+    new_spans = condense(arrived, key, gap, *counts).withColumn("_is_new", F.lit(True))
+    spans = stored.withColumn("_is_new", F.lit(False)).unionByName(new_spans)
+    return (
+        with_session_no(spans, key, gap)
+        .withColumn("_has_changed", F.bool_or(is_new).over(Window.partitionBy(*key, "session_no")))
+        .where("_has_changed")
+        .withColumn("sign", F.explode(F.when(is_new, F.lit([1])).otherwise(F.lit([1, -1]))))
+        .groupBy(*key, "session_no", "sign", F.when(sign < 0, F.col("first_time")).alias("_withdrawn"))
+        .agg(*span_totals(*counts))
+        .select(*stored.columns, "sign")
+    )

@@ -1,45 +1,80 @@
 """Similar audiences from coordinated samples of their users (Broder, 1997; Gibbons and Tirthapura, 2001)."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bannerlake.operators.cooccurrence import Memberships, describe_both
 from bannerlake.operators.joins import Lookup
 from bannerlake.plans.loaded import Loaded, Source
 from bannerlake.tables import IMPRESSIONS
+from bannerlake.workspace import checkpoint
 
 # A signature has from this many members to twice as many, and smaller sets are kept whole.
 # A similarity near 0.15 then has a standard error of at most 0.011.
 SIGNATURE_SIZE = 1000
+# A member of more signatures than this is a hub, such as a catch-all user.
+HUB_SETS = 50
 
 
-def similar_sets(members: DataFrame, threshold: float, signature_size: int = SIGNATURE_SIZE) -> DataFrame:
-    """Pairs of sets whose estimated Jaccard `similarity` is at least `threshold`, from rows of (`set_id`, `member`).
+def _halvings_survived() -> Column:
+    return F.floor(63 - F.log2(F.shiftrightunsigned("member", 1) + 1.0))
+
 
-    A member's hash decides how many halvings of any set it survives, and each set is halved until
-    it is small. Beyond the deeper of two sets' levels both are known completely, and their
-    similarity there estimates the whole. Only the survivors are shuffled, however large the sets.
+def _signatures(members: DataFrame) -> DataFrame:
+    """The hashed members that are left of each set when it has been halved `level` times, which makes it small.
+
+    A member's hash decides how many halvings it survives, in all sets alike. Only survivors are shuffled.
     """
-    halvings = F.greatest(F.floor(F.log2(F.approx_count_distinct("member") / signature_size)), F.lit(0))
+    halvings = F.greatest(F.floor(F.log2(F.approx_count_distinct("member") / SIGNATURE_SIZE)), F.lit(0))
     levels = Lookup(members.groupBy("set_id").agg(halvings.alias("level")), "set_id")
-    survives = F.floor(63 - F.log2(F.shiftrightunsigned("member", 1) + 1.0))
-    signatures = Memberships(
-        levels.attach(members.withColumn("member", F.xxhash64("member"))).where(survives >= F.col("level")).distinct()
-    )
-    sizes = (
-        signatures.rows.withColumn("level", F.explode(F.sequence("level", survives)))
+    hashed = members.withColumn("member", F.xxhash64("member"))
+    return levels.attach(hashed).where(_halvings_survived() >= F.col("level")).distinct()
+
+
+def _with_hubs(signatures: DataFrame, threshold: float) -> DataFrame:
+    """Mark the members that are a `hub`, and those through which a set `is_paired` with others.
+
+    A hub would make every two of its sets a candidate pair. It is only allowed to in sets that consist
+    so largely of hubs that these alone could make them similar to another.
+    """
+    frequent = signatures.groupBy("member").count().where(F.col("count") > HUB_SETS)
+    hubs = Lookup(frequent.select("member", F.col("member").alias("hub")), "member")
+    own_set = Window.partitionBy("set_id")
+    rests_on_hubs = F.count("hub").over(own_set) >= threshold / 2 * F.count("*").over(own_set)
+    return hubs.attach(signatures, "left").withColumn("is_paired", F.col("hub").isNull() | rests_on_hubs)
+
+
+def _summaries(signatures: DataFrame) -> DataFrame:
+    """Each set's `level`, its `size_at` that level and deeper ones, its `hubs`, and whether it `pairs_hubs`."""
+    return (
+        signatures.withColumn("level", F.explode(F.sequence("level", _halvings_survived())))
         .groupBy("set_id", "level")
-        .count()
+        .agg(F.count("*").alias("size"), F.collect_list("hub").alias("hubs"), F.every("is_paired").alias("pairs_hubs"))
         .groupBy("set_id")
         .agg(
             F.min("level").alias("level"),
-            F.map_from_entries(F.collect_list(F.struct("level", "count"))).alias("size_at"),
+            F.map_from_entries(F.collect_list(F.struct("level", "size"))).alias("size_at"),
+            F.min_by("hubs", "level").alias("hubs"),
+            F.every("pairs_hubs").alias("pairs_hubs"),
         )
     )
+
+
+def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of sets whose estimated Jaccard `similarity` is at least `threshold`, from rows of (`set_id`, `member`).
+
+    Beyond the deeper of two sets' levels both are known completely, and their similarity there
+    estimates the whole. Shared hubs that did not pair two sets are added afterwards, so all count.
+    """
+    signatures = checkpoint(_with_hubs(checkpoint(_signatures(members)), threshold))
+    candidates = Memberships(signatures.where("is_paired").select("set_id", "member")).shared()
+    shared_hubs = F.array_size(F.array_intersect("hubs_a", "hubs_b"))
+    not_counted_yet = F.when(F.col("pairs_hubs_a") & F.col("pairs_hubs_b"), 0).otherwise(shared_hubs)
     level = F.greatest("level_a", "level_b")
     shared = F.col("shared")
     return (
-        describe_both(signatures.shared(), sizes)
+        describe_both(candidates, _summaries(signatures))
+        .withColumn("shared", shared + not_counted_yet)
         .withColumn("similarity", shared / (F.col("size_at_a")[level] + F.col("size_at_b")[level] - shared))
         .where(F.col("similarity") >= threshold)
         .select("set_a", "set_b", "similarity")

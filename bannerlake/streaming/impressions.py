@@ -18,7 +18,7 @@ from bannerlake.functions.times import hour_start
 from bannerlake.operators.campaign_metrics import TOTALS_SCHEMA, adjusted_totals, with_metrics
 from bannerlake.operators.cleaning import usable_records
 from bannerlake.operators.dedup import first_arrivals, net_changes, winner_changes
-from bannerlake.operators.sessions import condense, span_totals, with_session_no
+from bannerlake.operators.sessions import session_changes
 from bannerlake.plans.layout import as_fact
 from bannerlake.plans.loaded import Loaded
 from bannerlake.sinks.day_tables import EVENT_DAY, Days, DayTable, days_in, with_day
@@ -55,6 +55,8 @@ class _CountingJob(StreamJob):
 
     timed_only = True
     counted_columns = ("is_clicked",)
+    # How many days away from its own a row can have an effect.
+    reach_in_days = 0
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         super().__init__(spark, location)
@@ -67,7 +69,7 @@ class _CountingJob(StreamJob):
         return copies.where(F.col("event_timestamp").isNotNull()) if self.timed_only else copies
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        days = days_in(batch)
+        days = days_in(batch, self.reach_in_days)
         seen = self._changes.before(batch_id, days)
         with cached(winner_changes(seen, batch, _KEY, IMPRESSIONS.highest_wins)) as changes:
             self.count(changes, days, batch_id)
@@ -75,7 +77,7 @@ class _CountingJob(StreamJob):
 
     @abstractmethod
     def count(self, changes: DataFrame, days: Days, batch_id: int) -> None:
-        """Apply a batch's changes, which fall on `days`, unless they were applied before."""
+        """Apply a batch's changes, which affect only `days`, unless they were applied before."""
 
 
 def _signed_counts() -> dict[str, Column]:
@@ -133,6 +135,8 @@ class ImpressionSessions(_CountingJob):
     next to its own days, and writes only what changed.
     """
 
+    reach_in_days = 1
+
     def __init__(self, spark: SparkSession, location: str | None = None):
         super().__init__(spark, location)
         visit = "user_id string, first_time timestamp_ntz, last_time timestamp_ntz, impressions long, clicked long"
@@ -145,16 +149,8 @@ class ImpressionSessions(_CountingJob):
     def count(self, changes: DataFrame, days: Days, batch_id: int) -> None:
         time = F.col("event_timestamp")
         instants = changes.withColumns({"first_time": time, "last_time": time, **_signed_counts()})
-        nearby = self.visits.before(batch_id, days_in(changes, margin=1))
-        old = self._standing(nearby.join(changes.select("user_id").distinct(), "user_id", "semi"))
-        spans = old.unionByName(condense(instants, ["user_id"], SESSION_GAP, *_COUNTS))
-        new = (
-            with_session_no(spans, ["user_id"], SESSION_GAP)
-            .groupBy("user_id", "session_no")
-            .agg(*span_totals(*_COUNTS))
-            .drop("session_no")
-        )
-        difference = net_changes(new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1))))
+        nearby = self.visits.before(batch_id, days).join(changes.select("user_id").distinct(), "user_id", "semi")
+        difference = session_changes(self._standing(nearby), instants, ["user_id"], SESSION_GAP, *_COUNTS)
         spanned = F.sequence(F.col("first_time").cast("date"), F.col("last_time").cast("date"))
         self.visits.append(batch_id, difference.withColumn(EVENT_DAY, F.explode(spanned)))
 

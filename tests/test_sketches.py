@@ -9,7 +9,8 @@ from bannerlake.jobs import AREAS
 from bannerlake.sketches.distributions import frequent_values
 from bannerlake.sketches.membership import BloomTable
 from bannerlake.sketches.similarity import similar_sets
-from tests.comparing import rows_of, sql_rows
+from bannerlake.workspace import local_table
+from tests.comparing import assert_same_rows, rows_of, sql_rows
 
 INPUTS = ["sample", "large sample", "awkward", "empty"]
 every_input = pytest.mark.parametrize("input_name", INPUTS)
@@ -119,6 +120,15 @@ def test_similarity_of_sets_far_larger_than_their_signatures(spark):
     assert found == pytest.approx({("a", "b"): 1 / 3, ("a", "c"): 1 / 4}, abs=0.04)
 
 
+def test_member_of_every_set_counts_without_pairing_them_all(spark):
+    # Pairing these sets through their common member would make over a billion candidates.
+    own = spark.range(50_000 * 15).select(F.pmod("id", 50_000).cast("string"), F.col("id").cast("string"))
+    planted = [("only the hub", "hub"), ("hub and one", "x"), *(("like 0", str(50_000 * n)) for n in range(13))]
+    members = own.union(local_table(spark, planted, "set_id string, member string")).toDF("set_id", "member")
+    found = similar_sets(members.union(members.withColumn("member", F.lit("hub"))), 0.16)
+    assert_same_rows(found, [("0", "like 0", 14 / 16), ("hub and one", "only the hub", 1 / 2)])
+
+
 @every_input
 def test_installer_suppression(runs, inputs, input_name):
     folder = inputs[input_name].folder
