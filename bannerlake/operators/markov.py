@@ -1,15 +1,19 @@
 """How much of an absorbing Markov chain's way to a goal leads through each state."""
 
 import numpy
-from pyspark.mllib.linalg.distributed import BlockMatrix, CoordinateMatrix
+import pyarrow
+from pyarrow.compute import index_in
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bannerlake.operators import matrices
 from bannerlake.workspace import checkpoint, local_table
 
-# A matrix of this many states has at most 32 MB and is solved in seconds.
-MOST_STATES_IN_MEMORY = 2000
+# A matrix of this many states has at most 128 MB.
+MOST_STATES_IN_MEMORY = 4000
 _UNFINISHED = 1e-15
+# The places of these two states in the matrix.
+_START, _GOAL = 0, 1
 
 
 def shares_through(steps: DataFrame, start: str, goal: str, most_in_memory: int = MOST_STATES_IN_MEMORY) -> DataFrame:
@@ -31,48 +35,45 @@ def shares_through(steps: DataFrame, start: str, goal: str, most_in_memory: int
 
 
 def _solve_in_memory(steps: DataFrame, start: str, goal: str) -> DataFrame:
-    table = steps.toArrow().to_pydict()
-    place = {state: number for number, state in enumerate(sorted({start, goal, *table["source"], *table["target"]}))}
-    power = numpy.zeros((len(place), len(place)))
-    visits = numpy.eye(len(place))
-    power[[place[state] for state in table["source"]], [place[state] for state in table["target"]]] = table["chance"]
+    table = steps.toArrow()
+    named = {state for end in ("source", "target") for state in table[end].unique().to_pylist()}
+    states = [start, goal, *sorted(named - {start, goal})]
+    sources, targets = (index_in(table[end], pyarrow.array(states)).to_numpy() for end in ("source", "target"))
+    visits = numpy.eye(len(states))
+    power = numpy.zeros_like(visits)
+    power[sources, targets] = table["chance"].to_numpy()
     # Not `numpy.linalg`: with OpenBLAS 0.3.30 it can deadlock in a process that has forked, as PySpark's has.
     while power.sum() > _UNFINISHED:
-        power, visits = power @ power, visits + visits @ power
-    chances = visits[place[start], :] * visits[:, place[goal]] / visits.diagonal()
-    return local_table(steps.sparkSession, zip(place, chances.tolist()), "state string, chance double")
+        visits += visits @ power
+        power = power @ power
+    chances = visits[_START, :] * visits[:, _GOAL] / visits.diagonal()
+    return local_table(steps.sparkSession, zip(states, chances.tolist()), "state string, chance double")
 
 
-def _expected_visits(steps: DataFrame, states: DataFrame) -> DataFrame:
-    """N as rows of `source`, `target` and `visits`, summed on a distributed matrix."""
-    numbered = checkpoint(states).rdd.zipWithIndex().toDF("row struct<state: string>, place long")
-    places = checkpoint(numbered.select("row.state", "place"))
-    sources = places.toDF("source", "i")
-    targets = places.toDF("target", "j")
-    size = places.count()
-
-    def matrix(cells: DataFrame) -> BlockMatrix:
-        return CoordinateMatrix(cells.rdd.map(tuple), size, size).toBlockMatrix()
-
-    power = matrix(steps.join(sources, "source").join(targets, "target").select("i", "j", "chance"))
-    visits = matrix(places.select("place", "place", F.lit(1.0)))
-    while power.blocks.values().map(lambda block: block.values.sum()).sum() > _UNFINISHED:
-        power, visits = power.multiply(power), visits.add(visits.multiply(power))
-    cells = visits.toCoordinateMatrix().entries.toDF("i long, j long, value double")
-    return cells.join(sources, "i").join(targets, "j").select("source", "target", F.col("value").alias("visits"))
+def _numbered(states: DataFrame, start: str, goal: str) -> DataFrame:
+    """Each `state` with its `place` in the matrix."""
+    others = checkpoint(states.where(~F.col("state").isin(start, goal)))
+    ends = local_table(states.sparkSession, [(start,), (goal,)], "state string")
+    numbered = ends.union(others).rdd.zipWithIndex().toDF("row struct<state: string>, place long")
+    return checkpoint(numbered.select("row.state", "place"))
 
 
 def _solve_in_blocks(steps: DataFrame, states: DataFrame, start: str, goal: str) -> DataFrame:
-    source, target = F.col("source"), F.col("target")
-    visits = _expected_visits(steps, states)
-    needed = checkpoint(visits.where((source == start) | (target == goal) | (source == target)))
-
-    def line(wanted: Column, state: Column, name: str) -> DataFrame:
-        return needed.where(wanted).select(state.alias("state"), F.col("visits").alias(name))
+    places = _numbered(states, start, goal)
+    moves = steps.join(places.toDF("source", "i"), "source").join(places.toDF("target", "j"), "target")
+    power = matrices.from_cells(moves.withColumnRenamed("chance", "value"))
+    visits = matrices.from_cells(places.select("place", "place", F.lit(1.0)).toDF("i", "j", "value"))
+    while matrices.total(power) > _UNFINISHED:
+        visits = matrices.multiply(visits, power, plus=visits)
+        power = matrices.multiply(power, power)
+    needed = checkpoint(matrices.to_cells(visits, lambda i, j: (i == _START) | (j == _GOAL) | (i == j)))
+
+    def line(wanted: Column, place: str, name: str) -> DataFrame:
+        return needed.where(wanted).select(place, "value").toDF("place", name)
 
     return (
-        line(source == start, target, "into")
-        .join(line(target == goal, source, "onward"), "state")
-        .join(line(source == target, source, "returns"), "state")
+        places.join(line(F.col("i") == _START, "j", "into"), "place")
+        .join(line(F.col("j") == _GOAL, "i", "onward"), "place")
+        .join(line(F.col("i") == F.col("j"), "i", "returns"), "place")
         .select("state", (F.col("into") * F.col("onward") / F.col("returns")).alias("chance"))
     )

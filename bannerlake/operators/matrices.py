@@ -1,0 +1,80 @@
+"""Dense matrices too large for one machine, as DataFrames of square blocks.
+
+A row is a `block` of doubles with its `row` and `column` among the blocks; blocks of zeros may be
+absent. Task functions are nested so that they travel with the job, and executors need no import.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy
+import pyarrow
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bannerlake.operators.joins import union_all
+from bannerlake.workspace import new_folder, save
+
+# A block has 8 MB.
+SIDE = 1024
+
+_SCHEMA = "row long, column long, block binary, total double"
+
+Batches = Iterator[pyarrow.RecordBatch]
+Key = tuple[pyarrow.Scalar, ...]
+
+
+def _sum_into_blocks(parts: DataFrame, add: Callable[[numpy.ndarray, pyarrow.RecordBatch], None]) -> DataFrame:
+    """Store the matrix whose blocks, each with its `total`, are built up by `add` from their `parts`."""
+
+    def build(key: Key, batches: Batches) -> Batches:
+        block = numpy.zeros((SIDE, SIDE))
+        for batch in batches:
+            add(block, batch)
+        place = {"row": [key[0].as_py()], "column": [key[1].as_py()]}
+        yield pyarrow.record_batch(place | {"block": [block.tobytes()], "total": [block.sum()]})
+
+    return save(parts.groupBy("row", "column").applyInArrow(build, _SCHEMA), new_folder(parts.sparkSession, "matrix"))
+
+
+def from_cells(cells: DataFrame) -> DataFrame:
+    """The matrix that has a `value` in each listed row `i` and column `j`, counted from 0."""
+
+    def add(block: numpy.ndarray, batch: pyarrow.RecordBatch) -> None:
+        block[batch["i"].to_numpy() % SIDE, batch["j"].to_numpy() % SIDE] = batch["value"].to_numpy()
+
+    places = {"row": F.floor(F.col("i") / SIDE), "column": F.floor(F.col("j") / SIDE)}
+    return _sum_into_blocks(cells.select("i", "j", "value").withColumns(places), add)
+
+
+def multiply(left: DataFrame, right: DataFrame, plus: DataFrame | None = None) -> DataFrame:
+    """The product of two matrices, optionally with a third added."""
+
+    def add(block: numpy.ndarray, batch: pyarrow.RecordBatch) -> None:
+        for pair in zip(batch["block"], batch["factor"]):
+            terms = [numpy.frombuffer(term.as_buffer()).reshape(block.shape) for term in pair if term.is_valid]
+            block += terms[0] @ terms[1] if len(terms) == 2 else terms[0]
+
+    lefts = left.select("row", F.col("column").alias("inner"), "block")
+    rights = right.select(F.col("row").alias("inner"), "column", F.col("block").alias("factor"))
+    products = lefts.join(rights.hint("merge"), "inner")
+    return _sum_into_blocks(products if plus is None else union_all([products, plus]), add)
+
+
+def total(matrix: DataFrame) -> float:
+    """The sum of all cells."""
+    return matrix.agg(F.sum("total")).first()[0] or 0.0
+
+
+def to_cells(matrix: DataFrame, wanted: Callable[[numpy.ndarray, numpy.ndarray], numpy.ndarray]) -> DataFrame:
+    """The cells that are not 0 and whose `i` and `j` are `wanted`, with their `value`."""
+
+    def unpack(batches: Batches) -> Batches:
+        for stored in (stored for batch in batches for stored in batch.to_pylist()):
+            block = numpy.frombuffer(stored["block"]).reshape(SIDE, SIDE)
+            i, j = numpy.indices(block.shape)
+            i += stored["row"] * SIDE
+            j += stored["column"] * SIDE
+            kept = (block != 0) & wanted(i, j)
+            yield pyarrow.record_batch({"i": i[kept], "j": j[kept], "value": block[kept]})
+
+    return matrix.mapInArrow(unpack, "i long, j long, value double")
