@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from bannerlake.jobs import JOBS
 from bannerlake.plain_sql import plain_sql
 from bannerlake.plans.loaded import Loaded
+from bannerlake.sinks.day_tables import BatchLog
 from bannerlake.streaming import conversions, impressions, intake
 from bannerlake.streaming.job import StreamJob
 from bannerlake.tables import FACTS, IMPRESSIONS, INSTALLS
@@ -111,6 +112,22 @@ def test_corrected_copy_moves_an_impression_to_another_campaign(spark, tmp_path)
     assert metrics_after("corrected", corrected) == [("C1", 0, 0, 0, 0), ("C2", 1, 1, 7000, 7)]
 
 
+@pytest.mark.parametrize("job", ["stream_hourly_banner_delivery", "stream_impression_sessions"])
+def test_batch_that_was_counted_but_not_yet_logged_is_not_counted_again(spark, tmp_path, monkeypatch, job):
+    append = BatchLog.append
+
+    def append_all_but_changes(log, batch_id, rows):
+        if log.path.endswith("/changes"):
+            raise OSError("made-up power cut")
+        append(log, batch_id, rows)
+
+    shown = impression("U1", "2024-03-01 10:00", flag=1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up power cut"):
+        patch.setattr(BatchLog, "append", append_all_but_changes)
+        deliver(spark, job, tmp_path, "first", shown)
+    assert [row[-2:] for row in deliver(spark, job, tmp_path, "resent", shown)] == [(1, 1)]
+
+
 def test_files_dropped_between_runs_are_taken_in_once(spark, tmp_path):
     for day, files_so_far in (("monday", 6), ("tuesday", 12)):
         write_exports(tmp_path / "export_files" / day)
