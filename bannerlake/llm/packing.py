@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bannerlake.llm.batches import Batches, by_size, ranges
-from bannerlake.llm.tokenizing import TOKEN, Tokens, WordTokenizer, read_tokenizer
+from bannerlake.llm.tokenizing import TOKEN, BatchTokenizer, Tokens, read_tokenizer
 
 # Past this number the runs grow instead, which bounds the sample of ids that their limits are taken from.
 MOST_RUNS = 65_536
@@ -41,7 +41,8 @@ class Penalties:
 
 def possible_cuts(tokens: Tokens, window: int, penalties: Penalties) -> tuple[np.ndarray, np.ndarray]:
     """The offsets at which a sequence may end, from 0 on and never over a window apart, and their penalties."""
-    natural = np.unique(np.concatenate([[0], tokens.text_ends, tokens.sentence_ends]))
+    ends = np.sort(np.concatenate([[0], tokens.text_ends, tokens.sentence_ends]))
+    natural = ends[np.diff(ends, prepend=-1) > 0]
     lengths = np.diff(natural)
     extra = (lengths - 1) // min(penalties.long_sentence, window)
     sentence = np.repeat(np.arange(len(lengths)), extra)
@@ -119,7 +120,7 @@ def pack_documents(
     tokenizer_path: str | None = None,
     end_id: int = 0,
     penalties: Penalties = Penalties(),
-    run_documents: int = 16_384,
+    run_documents: int = 8192,
     stretch_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Tokenize `docs` (`doc_id`, `text`), end each with `end_id`, and cut them into sequences of at most `window`.
@@ -140,7 +141,7 @@ def pack_documents(
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def pack_run(batches: Batches) -> Batches:
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = BatchTokenizer(definition.value)
         packed = 0
         for stretch in by_size(batches, "text", stretch_bytes):
             tokens = tokenizer.encode(stretch["text"], end_id)

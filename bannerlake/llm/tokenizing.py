@@ -1,45 +1,44 @@
 """Byte-level BPE token ids for batches of texts, with the places where their sentences end.
 
-Such a tokenizer never merges across the end of a word, so each distinct word is encoded once and
-remembered. The ids are those of encoding each text whole.
+The ids are those that the `tokenizers` library gives for the file. Ordinary texts are encoded by `tiktoken`
+from the same vocabulary, which is about ten times as fast.
 """
 
 import json
 import os
+from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
-from bannerlake.llm.batches import byte_view, numbers, offsets_of, ranges
+from bannerlake.llm.batches import byte_strings, offsets_of
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 TOKEN = np.dtype("<u4")
 
-_MOST_REMEMBERED_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 130
-
-
-def _byte_class(members: bytes | range) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
-
-
-_VISIBLE_ASCII = _byte_class(range(0x21, 0x7F))
-# First bytes of the two-byte characters from U+00C0 on, none of which is white space.
-_VISIBLE_LEAD = _byte_class(range(0xC3, 0xE0))
-_SENTENCE_MARK = _byte_class(b".!?")
+# How a byte-level tokenizer splits a text before merging.
+_PIECE = r"(?:'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
+# Its vocabulary writes visible bytes as themselves, and the others as the characters from U+0100 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_OF_CHARACTER = dict(enumerate(_INVISIBLE_BYTES, 256))
+_LONGEST_ORDINARY_RUN = 4096
 
 
 def read_tokenizer(path: str | None = None) -> str:
     """The definition in a `tokenizers` file, by default `byte_bpe_50k.json` in the folder `TOKENIZER_DIR`."""
     definition = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
     parts = json.loads(definition)
-    splitter = parts.get("pre_tokenizer") or {}
-    splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    if not splits_words or splitter.get("add_prefix_space") or parts.get("normalizer"):
-        raise ValueError("The tokenizer must be a byte-level one that neither normalises text nor adds a space.")
+    splitter, model = parts.get("pre_tokenizer") or {}, parts["model"]
+    splits_bytes = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and "merges" in model
+    if not splits_bytes or splitter.get("add_prefix_space") or parts.get("normalizer"):
+        raise ValueError("The tokenizer must be a byte-level BPE that neither normalises text nor adds a space.")
+    merged_ids = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    if merged_ids != sorted(merged_ids):
+        raise ValueError("The tokenizer's ids must follow the order of its merges.")
     return definition
 
 
@@ -51,50 +50,49 @@ class Tokens(NamedTuple):
     sentence_ends: np.ndarray
 
 
-class WordTokenizer:
-    """Encodes batches of texts, remembering a bounded number of words between batches."""
+class BatchTokenizer:
+    """Encodes batches of texts by a definition from `read_tokenizer`."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        if self._known_bytes > _MOST_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        if new := [word for word in words if word not in self._known]:
-            texts = [word.decode(errors="replace") for word in new]
-            encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, TOKEN).tobytes()
-            offsets = (TOKEN.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))).tolist()
-            self._known.update((word, ids[start:stop]) for word, start, stop in zip(new, offsets, offsets[1:]))
-            self._known_bytes += len(ids) + sum(map(len, new)) + _BYTES_PER_ENTRY * len(new)
-        return [self._known[word] for word in words]
+        self._definition = definition
+        parts = json.loads(definition)
+        added = {token["content"]: token["id"] for token in parts["added_tokens"]}
+        ranks = {
+            token.translate(_BYTE_OF_CHARACTER).encode("latin-1"): number
+            for token, number in parts["model"]["vocab"].items()
+            if token not in added
+        }
+        self._fast = tiktoken.Encoding("corpus", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens=added)
+        self._ends_in_stop, self._starts_with_space, self._ends_line = np.zeros((3, self._fast.n_vocab), bool)
+        self._ends_in_stop[[number for token, number in ranks.items() if token[-1] in b".!?"]] = True
+        self._starts_with_space[[number for token, number in ranks.items() if token.startswith(b" ")]] = True
+        self._ends_line[[number for token, number in ranks.items() if token.endswith(b"\n")]] = True
+
+    @cached_property
+    def _general(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        """The fast encoder's time and stack grow badly with one long run of white space, or of anything else."""
+        step = _LONGEST_ORDINARY_RUN
+        if any(len(text[stop - step : stop].split(None, 1)) < 2 for stop in range(step, len(text), step)):
+            return np.array(self._general.encode(text, add_special_tokens=False).ids, TOKEN)
+        return self._fast.encode_to_numpy(text, allowed_special="all", disallowed_special=())
 
     def encode(self, texts: pa.Array, end_id: int) -> Tokens:
-        """The ids of each text followed by `end_id`. A sentence ends at a line break, or at `.!?` before a space."""
-        data, text_offsets = byte_view(texts)
-        gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-        gaps = gaps[_VISIBLE_ASCII[data[gaps - 1]] | _VISIBLE_LEAD[data[gaps - 2]]]
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[gaps] = is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN.itemsize
-        word = numbers(words.indices)
-        ids = np.frombuffer(b"".join(encoded), TOKEN)[ranges(offsets_of(lengths)[word], lengths[word])]
-
-        ids_before_cut = offsets_of(lengths[word])
-        text_ends = ids_before_cut[np.searchsorted(cuts, text_offsets[1:])]
-        inner = cuts[1:-1]
-        sentence_ends = ids_before_cut[1:-1][_SENTENCE_MARK[data[inner - 1]] | (data[inner] == ord("\n"))]
+        """The ids of each text followed by `end_id`. A sentence ends with its line, or at `.!?` before a space."""
+        encoded = [self._ids_of(data.decode(errors="replace")) for data in byte_strings(texts)]
+        ids = np.concatenate(encoded, dtype=TOKEN)
+        text_ends = offsets_of(np.fromiter(map(len, encoded), np.int64))[1:]
+        ends_sentence = self._ends_line.take(ids)
+        stops = np.flatnonzero(self._ends_in_stop.take(ids[:-1]))
+        ends_sentence[stops] |= self._starts_with_space[ids[stops + 1]]
+        sentence_ends = np.flatnonzero(ends_sentence) + 1
         return Tokens(
             np.insert(ids, text_ends, end_id),
             text_ends + np.arange(1, len(text_ends) + 1),
-            sentence_ends + np.searchsorted(text_ends, sentence_ends, "right"),
+            sentence_ends + np.searchsorted(text_ends, sentence_ends),
         )
