@@ -7,6 +7,8 @@ group of the pattern.
 """
 
 _VERSION = "(?:version |v ?)?"
+# Short names are also ordinary words in some languages.
+_AS_A_NAME = "(?<=under |the |an |or |and |license |identifier |> )"
 _GPL = "(?:general public license|gpl)"
 _PUBLISHED = "(?:[al]?gpl )?(?:as published by the free software foundation )?(?:either )?"
 _GNU_VERSION = f" ?{_PUBLISHED}{_VERSION}"
@@ -74,8 +76,8 @@ LICENSE_NAMES = (
     ("grants-mpl-$1$2", f"(?:mozilla public license|mpl) {_VERSION}([12]) ([01])"),
     ("grants-epl-$1", f"(?:eclipse public license|epl) {_VERSION}([12]) 0"),
     ("grants-bsd-$1$2", "(?:bsd ([234]) clause|([234]) clause bsd)"),
-    ("grants-mit", "mit"),
-    ("grants-isc", "isc"),
+    ("grants-mit", f"{_AS_A_NAME}mit"),
+    ("grants-isc", f"{_AS_A_NAME}isc"),
     ("grants-unlicense", "unlicense"),
     ("grants-cc0", "(?:cc0|creative commons zero)"),
     ("grants-cc-by-nc-nd-$1$2", f"{_CREATIVE_COMMONS} {_NC} {_ND}{_CC_VERSION}"),
