@@ -17,14 +17,16 @@ _BYTE_CLASSES = {
     "full_stops": b".",
     "commas": b",;:",
     "exclamations": b"!?",
-    "separators": b"|/\\_=~<>{}[]\t",
+    "separators": b"|\t",
+    "code": b"/\\_=~<>{}[]",
     "symbols": b"#$%&*^`",
     "line_breaks": b"\n",
     "non_ascii": bytes(range(128, 256)),
 }
 _MEMBERS = np.array([np.isin(np.arange(256), list(members)) for members in _BYTE_CLASSES.values()], np.int64)
 _WORD_MEASURES = ("length", "brevity", "word_length", "short_words", "long_words", "stutter", "variety", "line_variety")
-FEATURES = (*_BYTE_CLASSES, *_WORD_MEASURES)
+FEATURES = (*_BYTE_CLASSES, "doubled_punctuation", *_WORD_MEASURES)
+_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 
 # Variety is measured passage by passage, so that it does not fall with the length of the text.
 _PASSAGE_BYTES = 4096
@@ -34,11 +36,12 @@ def measure(text: bytes) -> np.ndarray:
     """The `FEATURES` of a UTF-8 text. Shares are given as square roots, which spreads out the small ones."""
     byte_counts = np.zeros(256, np.int64)
     length_counts = np.zeros(17, np.int64)
-    stutters = distinct = 0
+    doubled = stutters = distinct = 0
     for start in range(0, len(text), _PASSAGE_BYTES):
         passage = text[start : start + _PASSAGE_BYTES]
-        words = passage.split()
-        byte_counts += np.bincount(np.frombuffer(passage, np.uint8), minlength=256)
+        words, data = passage.split(), np.frombuffer(passage, np.uint8)
+        byte_counts += np.bincount(data, minlength=256)
+        doubled += np.count_nonzero(_IS_PUNCTUATION[data[1:][data[1:] == data[:-1]]])
         length_counts += np.bincount(np.minimum(np.fromiter(map(len, words), np.int64, len(words)), 16), minlength=17)
         stutters += sum(map(operator.eq, words, words[1:]))
         distinct += len(set(words))
@@ -54,7 +57,7 @@ def measure(text: bytes) -> np.ndarray:
         distinct / word_count,
         len(set(lines)) / max(len(lines), 1),
     ]
-    return np.concatenate([np.sqrt(_MEMBERS @ byte_counts / max(len(text), 1)), word_measures])
+    return np.concatenate([np.sqrt(np.append(_MEMBERS @ byte_counts, doubled) / max(len(text), 1)), word_measures])
 
 
 def text_features(text: Column) -> Column:
