@@ -22,6 +22,7 @@ PASS_SCORE = 0.3
 # Quantiles are read from counts of asinh(strength) in steps of 1/256: a few thousand rows for any corpus.
 _STEPS_PER_UNIT = 256
 _MOST_NEWTON_STEPS = 100
+_RIDGE = 0.1
 
 
 @dataclass(frozen=True)
@@ -43,31 +44,25 @@ class QualityModel:
         return 1 / (1 + F.exp(-margin))
 
 
-def fit_preferences(differences: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
-    """The weights that minimise the mean logistic loss on rows of (preferred - other) features, by Newton's method.
-
-    The `ridge` penalty applies to features scaled to a spread of one. No pairs give weights of zero.
-    """
-    if not len(differences):
-        return np.zeros(differences.shape[1])
-    spread = np.sqrt(np.square(differences).mean(axis=0)) + 1e-3
-    scaled = differences / spread
+def fit_preferences(differences: np.ndarray, ridge: float) -> np.ndarray:
+    """The weights with the least mean logistic loss on rows of (preferred - other) features, plus a `ridge` penalty."""
 
     def loss(candidate: np.ndarray) -> float:
-        return np.logaddexp(0, -scaled @ candidate).mean() + ridge / 2 * candidate @ candidate
+        return np.logaddexp(0, -differences @ candidate).mean() + ridge / 2 * candidate @ candidate
 
-    weights = np.zeros(len(spread))
+    pairs, width = differences.shape
+    weights = np.zeros(width)
     for _ in range(_MOST_NEWTON_STEPS):
-        upset = np.exp(-np.logaddexp(0, scaled @ weights))
-        slope = ridge * weights - upset @ scaled / len(scaled)
-        curvature = ridge * np.eye(len(weights)) + (scaled.T * (upset * (1 - upset))) @ scaled / len(scaled)
+        upset = np.exp(-np.logaddexp(0, differences @ weights))
+        slope = ridge * weights - upset @ differences / pairs
+        curvature = ridge * np.eye(width) + (differences.T * (upset * (1 - upset))) @ differences / pairs
         step = np.linalg.solve(curvature, slope)
         if slope @ step < 1e-12:
             break
         while loss(weights - step) > loss(weights):
             step /= 2
         weights = weights - step
-    return weights / spread
+    return weights
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
@@ -81,11 +76,17 @@ def _examples(labelled: DataFrame, good: bool, most: int, seed: int) -> np.ndarr
     return matrix(chosen.toArrow()["features"], len(FEATURES), np.float64)
 
 
-def _preference_pairs(good: np.ndarray, bad: np.ndarray, per_example: int, seed: int) -> np.ndarray:
-    """Feature differences of seeded pairs in which every example meets at least `per_example` of the other kind."""
-    count = per_example * max(len(good), len(bad)) if len(good) and len(bad) else 0
-    turns = np.arange(count)
-    return good[turns % max(len(good), 1)] - bad[np.random.default_rng(seed).permutation(turns) % max(len(bad), 1)]
+def _weights_preferring(good: np.ndarray, bad: np.ndarray, pairs_per_example: int, seed: int) -> np.ndarray:
+    """Fit on seeded pairs in which every example meets at least `pairs_per_example` of the other kind.
+
+    A feature is measured by its spread among the good examples, so the penalty spares those that prose keeps steady.
+    """
+    if not (len(good) and len(bad)):
+        return np.zeros(len(FEATURES))
+    turns = np.arange(pairs_per_example * max(len(good), len(bad)))
+    differences = good[turns % len(good)] - bad[np.random.default_rng(seed).permutation(turns) % len(bad)]
+    unit = good.std(axis=0) + np.sqrt(np.square(differences).mean(axis=0)) / 10 + 1e-3
+    return fit_preferences(differences / unit, _RIDGE) / unit
 
 
 def _quantile_threshold(labelled: DataFrame, strength: Column, reject_share: float | None) -> tuple[float, float]:
@@ -97,15 +98,16 @@ def _quantile_threshold(labelled: DataFrame, strength: Column, reject_share: flo
     step, *tallies = map(numbers, counts.columns)
     documents, good, bad = (np.cumsum(tally) - tally for tally in tallies)
     share_below = documents / tallies[0].sum()
+    # Rejecting all steps before one is the same for any threshold from the end of the last of them to its own start.
+    highest = np.sinh(step / _STEPS_PER_UNIT)
+    lowest = np.append(highest[0] - 2, np.sinh((step[:-1] + 1) / _STEPS_PER_UNIT))
     if reject_share is None:
-        fewest_errors = np.flatnonzero(good - bad == (good - bad).min())
-        midway = (step[fewest_errors[0]] + step[fewest_errors[-1]]) / 2
-        chosen = fewest_errors[np.abs(step[fewest_errors] - midway).argmin()]
+        equally_good = np.flatnonzero(good - bad == (good - bad).min())
     else:
-        chosen = np.searchsorted(share_below, reject_share, "right") - 1
-    # Any strength in the gap under the chosen step is that quantile. Its middle suits unseen texts best.
-    gap_start = step[chosen - 1] + 1 if chosen else step[0] - _STEPS_PER_UNIT
-    return math.sinh((gap_start + step[chosen]) / 2 / _STEPS_PER_UNIT), float(share_below[chosen])
+        equally_good = np.searchsorted(share_below, [reject_share], "right") - 1
+    midway = (lowest[equally_good[0]] + highest[equally_good[-1]]) / 2
+    chosen = equally_good[np.searchsorted(highest[equally_good], midway)]
+    return float(max(midway, lowest[chosen])), float(share_below[chosen])
 
 
 def train_quality_model(
@@ -133,7 +135,7 @@ def train_quality_model(
         "labelled", salted_join(measured, verdicts, ["doc_id"], "left")
     )
     good, bad = (_examples(labelled, kind, max_examples, seed) for kind in (True, False))
-    weights = tuple(fit_preferences(_preference_pairs(good, bad, pairs_per_example, seed)).tolist())
+    weights = tuple(_weights_preferring(good, bad, pairs_per_example, seed).tolist())
     strength = QualityModel(weights).strength(F.col("features"))
     return QualityModel(weights, *_quantile_threshold(labelled, strength, reject_share))
 

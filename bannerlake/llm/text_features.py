@@ -32,8 +32,13 @@ _IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 _PASSAGE_BYTES = 4096
 
 
+def _damped(share: np.ndarray | float) -> np.ndarray:
+    """A share on a scale that tells none from a little more sharply than much from very much."""
+    return np.log1p(200 * share)
+
+
 def measure(text: bytes) -> np.ndarray:
-    """The `FEATURES` of a UTF-8 text. Shares are given as square roots, which spreads out the small ones."""
+    """The `FEATURES` of a UTF-8 text. It is read in passages, so memory stays small."""
     byte_counts = np.zeros(256, np.int64)
     length_counts = np.zeros(17, np.int64)
     doubled = stutters = distinct = 0
@@ -51,13 +56,13 @@ def measure(text: bytes) -> np.ndarray:
         np.log(word_count),
         word_count**-0.5,
         length_counts @ np.arange(17) / word_count,
-        (length_counts[:4].sum() / word_count) ** 0.5,
-        (length_counts[16] / word_count) ** 0.5,
-        (stutters / word_count) ** 0.5,
+        length_counts[:4].sum() / word_count,
+        _damped(length_counts[16] / word_count),
+        stutters / word_count,
         distinct / word_count,
         len(set(lines)) / max(len(lines), 1),
     ]
-    return np.concatenate([np.sqrt(np.append(_MEMBERS @ byte_counts, doubled) / max(len(text), 1)), word_measures])
+    return np.concatenate([_damped(np.append(_MEMBERS @ byte_counts, doubled) / max(len(text), 1)), word_measures])
 
 
 def text_features(text: Column) -> Column:
