@@ -17,6 +17,7 @@ from bannerlake.llm.columns import is_finite_vector
 from bannerlake.llm.lattice import ROOTS, LatticeIndex, meet, reaches
 from bannerlake.llm.links import TILE, local_roots, smallest_reachable, tile_by_tile, tiles
 from bannerlake.llm.working import WorkingTables
+from bannerlake.operators.dedup import keep_best
 from bannerlake.operators.joins import salted_join
 
 _ROWS_AT_ONCE = 2048
@@ -119,10 +120,9 @@ def embedding_duplicates(
     rows = rows.where(F.col("vec_id").isNotNull()).withColumn("digest", F.when(usable, digest))
 
     merged = rows.where(usable).groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    one_per_node = merged.groupBy("node").agg(F.min("digest").alias("digest"), F.min_by("copies", "digest").alias("copies"))
-    merged = tables.store("merged", one_per_node)
+    merged = tables.store("merged", keep_best(merged, ["node"]))
     nodes = merged.join(rows.withColumnRenamed("vec_id", "node").dropDuplicates(["node", "digest"]), ["node", "digest"])
-    nodes = tables.store("nodes", nodes.select("node", "copies", "vector", F.xxhash64("scope", F.size("vector")).alias("scope")))
+    nodes = tables.store("nodes", nodes.withColumn("scope", F.xxhash64("scope", F.size("vector"))).drop("digest"))
 
     scopes = nodes.groupBy("scope").agg(F.count("*").alias("size"), F.max(F.size("vector")).alias("width"))
     largest, width = (value or 1 for value in scopes.agg(F.max("size"), F.max("width")).first())

@@ -57,11 +57,12 @@ STANDARD_SENTENCES = (
 )
 
 # A licence's name counts only in a sentence that grants it and does not deny it.
+_GRANTED = "licensed|released|distributed|published|available|provided|offered"
 GRANT = (
-    r"\b(?:(?:licensed|released|distributed|published|available|provided|offered|modify it) under"
-    r"|(?:governed|covered) by|subject to the terms of|spdx license identifier)\b|^license "
+    rf"\b(?:(?:{_GRANTED}|modify it) under|(?:governed|covered) by|subject to the terms of)\b"
+    r"|spdx license identifier|^license "
 )
-DENIAL = r"\b(?:not|never|no longer) (?:be |been )?(?:licensed|released|distributed|published|available|governed|covered)\b"
+DENIAL = rf"\b(?:not|never|no longer) (?:be |been )?(?:{_GRANTED}|governed|covered)\b"
 
 LICENSE_NAMES = (
     ("grants-agpl-$1", f"(?:affero {_GPL}|agpl){_GNU_VERSION}([13])(?: 0)?"),

@@ -92,14 +92,15 @@ def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the lines whose template recurs in three documents, and how many those were."""
     docs = read_table(spark, folder, "documents")
-    lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long")
+    lines = F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)).cast("long")
     cleaned = drop_template_lines(docs.select("doc_id", "text", lines.alias("n_lines")), min_documents=3)
     return cleaned.select("doc_id", "n_lines", F.size("dropped_lines").cast("long").alias("n_dropped"), "text")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document states, the sentences that show them, and how restrictive they are."""
-    return scan_licenses(read_table(spark, folder, "documents")).select("doc_id", "licenses", "category", "sentence_ids")
+    found = scan_licenses(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "licenses", "category", "sentence_ids")
 
 
 def page_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
