@@ -1,79 +1,75 @@
 """How much of an absorbing Markov chain's way to a goal leads through each state."""
 
+from collections.abc import Callable
+
 import numpy
 import pyarrow
 from pyarrow.compute import index_in
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bannerlake.operators import matrices
-from bannerlake.workspace import checkpoint, local_table
-
-# A matrix of this many states has at most 128 MB.
-MOST_STATES_IN_MEMORY = 4000
-_UNFINISHED = 1e-15
-# The places of these two states in the matrix.
-_START, _GOAL = 0, 1
+from bannerlake.workspace import checkpoint
 
+_TOLERANCE = 1e-15
+_DIRECTIONS_KEPT = 60
+_STEPS_PER_PASS = 4
 
-def shares_through(steps: DataFrame, start: str, goal: str, most_in_memory: int = MOST_STATES_IN_MEMORY) -> DataFrame:
-    """For each `state`, the `share` of the chance of getting from `start` to `goal` that passes through it.
 
-    `steps` holds the `chance` of moving from each `source` to each `target`; what is missing from 1
-    ends the walk. With the expected visits N = I + Q + Q^2 + ..., the chance of reaching the goal by
-    way of state s is N[start, s] * N[s, goal] / N[s, s], so one matrix serves all states. It is summed
-    by doubling the number of terms until no walk is unfinished. States without a share may be left out.
-    """
-    steps = checkpoint(steps)
-    states = steps.select(F.explode(F.array("source", "target")).alias("state")).distinct()
-    if states.count() <= most_in_memory:
-        through = _solve_in_memory(steps, start, goal)
-    else:
-        through = _solve_in_blocks(steps, states, start, goal)
-    at_goal = through.where(F.col("state") == goal).first()
-    return through.select("state", F.try_divide("chance", F.lit(at_goal.chance if at_goal else 0.0)).alias("share"))
+def _solver(start: str, goal: str, tasks: int, most_passes: int) -> Callable[[pyarrow.Table], pyarrow.Table]:
+    """The work of one task. It is made here so that it reaches executors that do not have this package."""
 
+    def expected_visits(step: Callable[[numpy.ndarray], numpy.ndarray], size: int, state: int) -> numpy.ndarray:
+        """Solve v - Q v = e for the visits to `state` from every state, by generalised conjugate residuals."""
+        arrival = numpy.eye(1, size, state)[0]
+        visits, residual, earlier = numpy.zeros(size), arrival, []
+        for _ in range(most_passes):
+            direction, walked = numpy.zeros(size), residual
+            for _ in range(_STEPS_PER_PASS):
+                direction, walked = direction + walked, step(walked)
+            effect = residual - walked
+            for old_direction, old_effect in earlier:
+                overlap = effect @ old_effect
+                direction, effect = direction - overlap * old_direction, effect - overlap * old_effect
+            length = numpy.sqrt(effect @ effect)
+            direction, effect = direction / length, effect / length
+            earlier.append((direction, effect))
+            reach = residual @ effect
+            visits, residual = visits + reach * direction, residual - reach * effect
+            if residual @ residual < _TOLERANCE**2 or len(earlier) == _DIRECTIONS_KEPT:
+                # The running residual drifts, so the verdict and any fresh start rest on the true one.
+                residual, earlier = arrival - visits + step(visits), []
+                if residual @ residual < (10 * _TOLERANCE) ** 2 * (visits @ visits):
+                    return visits
+        raise ArithmeticError(f"The Markov chain did not converge in {most_passes} passes; do all its walks end?")
 
-def _solve_in_memory(steps: DataFrame, start: str, goal: str) -> DataFrame:
-    table = steps.toArrow()
-    named = {state for end in ("source", "target") for state in table[end].unique().to_pylist()}
-    states = [start, goal, *sorted(named - {start, goal})]
-    sources, targets = (index_in(table[end], pyarrow.array(states)).to_numpy() for end in ("source", "target"))
-    visits = numpy.eye(len(states))
-    power = numpy.zeros_like(visits)
-    power[sources, targets] = table["chance"].to_numpy()
-    # Not `numpy.linalg`: with OpenBLAS 0.3.30 it can deadlock in a process that has forked, as PySpark's has.
-    while power.sum() > _UNFINISHED:
-        visits += visits @ power
-        power = power @ power
-    chances = visits[_START, :] * visits[:, _GOAL] / visits.diagonal()
-    return local_table(steps.sparkSession, zip(states, chances.tolist()), "state string, chance double")
+    def solve(steps: pyarrow.Table) -> pyarrow.Table:
+        named = {state for end in ("source", "target") for state in steps[end].unique().to_pylist()}
+        states = [start, goal, *sorted(named - {start, goal})]
+        sources, targets = (index_in(steps[end], pyarrow.array(states)).to_numpy() for end in ("source", "target"))
+        sources, targets, chances = sources.astype(numpy.intp), targets.astype(numpy.intp), steps["chance"].to_numpy()
 
+        def step(values: numpy.ndarray) -> numpy.ndarray:
+            return numpy.bincount(sources, chances * values[targets], len(states))
 
-def _numbered(states: DataFrame, start: str, goal: str) -> DataFrame:
-    """Each `state` with its `place` in the matrix."""
-    others = checkpoint(states.where(~F.col("state").isin(start, goal)))
-    ends = local_table(states.sparkSession, [(start,), (goal,)], "state string")
-    numbered = ends.union(others).rdd.zipWithIndex().toDF("row struct<state: string>, place long")
-    return checkpoint(numbered.select("row.state", "place"))
+        onward = expected_visits(step, len(states), states.index(goal))
+        own = range(steps["task"][0].as_py(), len(states), tasks)
+        columns = (expected_visits(step, len(states), state) for state in own)
+        through = [visits[0] / visits[state] * onward[state] for state, visits in zip(own, columns)]
+        shares = pyarrow.array([chance / onward[0] if onward[0] else 0.0 for chance in through], "double")
+        return pyarrow.table({"state": pyarrow.array([states[state] for state in own], "string"), "share": shares})
 
+    return solve
 
-def _solve_in_blocks(steps: DataFrame, states: DataFrame, start: str, goal: str) -> DataFrame:
-    places = _numbered(states, start, goal)
-    moves = steps.join(places.toDF("source", "i"), "source").join(places.toDF("target", "j"), "target")
-    power = matrices.from_cells(moves.withColumnRenamed("chance", "value"))
-    visits = matrices.from_cells(places.select("place", "place", F.lit(1.0)).toDF("i", "j", "value"))
-    while matrices.total(power) > _UNFINISHED:
-        visits = matrices.multiply(visits, power, plus=visits)
-        power = matrices.multiply(power, power)
-    needed = checkpoint(matrices.to_cells(visits, lambda i, j: (i == _START) | (j == _GOAL) | (i == j)))
 
-    def line(wanted: Column, place: str, name: str) -> DataFrame:
-        return needed.where(wanted).select(place, "value").toDF("place", name)
+def shares_through(steps: DataFrame, start: str, goal: str, most_passes: int = 5000) -> DataFrame:
+    """For each `state`, the `share` of the chance of getting from `start` to `goal` that passes through it.
 
-    return (
-        places.join(line(F.col("i") == _START, "j", "into"), "place")
-        .join(line(F.col("j") == _GOAL, "i", "onward"), "place")
-        .join(line(F.col("i") == F.col("j"), "i", "returns"), "place")
-        .select("state", (F.col("into") * F.col("onward") / F.col("returns")).alias("chance"))
-    )
+    `steps` holds the `chance` of moving from each `source` to each `target`; what is missing from 1
+    ends the walk. With the expected visits N = I + Q + Q^2 + ..., the chance of reaching the goal by
+    way of state s is N[start, s] / N[s, s] * N[s, goal]. The states are dealt out to tasks, each of which
+    gets the sparse steps and solves for its own columns of N. One that does not converge raises an error.
+    """
+    tasks = steps.sparkSession.sparkContext.defaultParallelism
+    copies = checkpoint(steps).withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    by_task = copies.repartitionById(tasks, "task").groupBy("task")
+    return by_task.applyInArrow(_solver(start, goal, tasks, most_passes), "state string, share double")
