@@ -1,9 +1,11 @@
 """Share the total daily budget so that the last unit of money earns the same in every campaign."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bannerlake.defaults import ATTRIBUTION_PERIOD
+from bannerlake.defaults import ATTRIBUTION_PERIOD, RUN_DATE
 from bannerlake.functions import measures
 from bannerlake.functions.money import to_cents
 from bannerlake.operators.attribution import with_last_click
@@ -101,19 +103,30 @@ def _paid_days(loaded: Loaded, campaigns: DataFrame) -> DataFrame:
     )
 
 
-def budget_reallocation(spark: SparkSession, source: Source, largest_change: float = 2.0) -> DataFrame:
-    """Propose daily budgets with the same total that would gain the most last-click installs.
+def budget_reallocation(
+    spark: SparkSession, source: Source, run_date: date = RUN_DATE, largest_change: float = 2.0
+) -> DataFrame:
+    """Share the daily budget of the campaigns that are live on `run_date` so as to gain the most last-click installs.
 
-    One row per delivered campaign with a positive budget: its `elasticity`, `current_budget` and
-    `proposed_budget`, and the `current_installs` and `expected_installs` of a day. A curve is only
-    trusted near the spend that was seen, so no budget moves by more than the factor `largest_change`.
+    Curves are fitted on all history. There is a row for each delivered campaign with a positive budget whose
+    dates, as far as it has them, include `run_date`: its `elasticity`, `current_budget` and `proposed_budget`,
+    and the `current_installs` and `expected_installs` of a day. A curve is only trusted near the spend that was
+    seen, so no budget moves by more than the factor `largest_change`; `at_bound` marks those that this stopped.
     """
     loaded = Loaded(spark, source)
     current = F.col("current_budget")
     priced = loaded.campaigns().withColumn("current_budget", to_cents(F.col("daily_budget")).cast("double"))
     campaigns = checkpoint(priced.where(current > 0))
-    curves = fit_response_curves(_paid_days(loaded, campaigns)).join(campaigns, "campaign_id")
-    expected = F.col("current_installs") * F.pow(F.col("proposed_budget") / current, "elasticity")
+    today = F.lit(run_date)
+    live = campaigns.where(today.between(F.coalesce("start_date", today), F.coalesce("end_date", today)))
+    curves = fit_response_curves(_paid_days(loaded, campaigns)).join(live, "campaign_id")
+    change = F.col("proposed_budget") / current
     return allocate(curves, largest_change).select(
-        "campaign_id", "elasticity", current, "proposed_budget", "current_installs", expected.alias("expected_installs")
+        "campaign_id",
+        "elasticity",
+        current,
+        "proposed_budget",
+        "current_installs",
+        (F.col("current_installs") * F.pow(change, "elasticity")).alias("expected_installs"),
+        (F.abs(F.log(change)) > F.log(F.lit(largest_change)) - 1e-9).alias("at_bound"),
     )

@@ -1,7 +1,7 @@
 """The chance that an impression is clicked."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from bannerlake.plans.loaded import Loaded, Source
 from bannerlake.tables import IMPRESSIONS
 from bannerlake.workspace import concurrently, new_folder, save
 
-LEARNING_PERIOD = timedelta(days=21)
+FOLDS = 5
 # A click record is believed once it rests on more expected clicks than this.
 PRIOR_CLICKS = {"campaign_id": 20.0, "banner_id": 8.0, "user_id": 3.0}
 
@@ -36,23 +36,32 @@ def served_impressions(loaded: Loaded) -> DataFrame:
     return keep_best(copies, IMPRESSIONS.repeat_key, clicked=F.bool_or(is_click())).drop("is_clicked")
 
 
-def _click_records(impressions: DataFrame, periods: dict[str, Column]) -> dict[str, DataFrame]:
-    """For campaigns, banners and users, the log of their clicks over those expected in each period, shrunk to 0."""
-    clicks = {period: F.count_if(within & F.col("clicked")) for period, within in periods.items()}
-    shown = {period: F.count_if(within) for period, within in periods.items()}
-    rates = impressions.agg(*(((clicks[period] + 1) / (shown[period] + 2)).alias(period) for period in periods)).first()
+def _fold() -> Column:
+    return F.pmod(F.xxhash64(*IMPRESSIONS.repeat_key), F.lit(FOLDS)).cast("int")
 
-    def lift(key: str, period: str) -> Column:
+
+def _click_records(impressions: DataFrame) -> dict[str, DataFrame]:
+    """For campaigns, banners and users, the log of their clicks over those expected, shrunk to 0.
+
+    Each has a list of these: one without each fold of the impressions, and last the one with all.
+    """
+    counted = [F.col("fold") != left_out for left_out in range(FOLDS + 1)]
+    tallies = [(F.count_if(within & F.col("clicked")), F.count_if(within)) for within in counted]
+    in_folds = impressions.withColumn("fold", _fold())
+    rates = in_folds.agg(*((clicks + 1) / (shown + 2) for clicks, shown in tallies)).first()
+
+    def lifts(key: str) -> Column:
         prior = PRIOR_CLICKS[key]
-        return F.log((clicks[period] + prior) / (shown[period] * rates[period] + prior)).alias(f"{key}_{period}_lift")
+        each = (F.log((clicks + prior) / (shown * rate + prior)) for (clicks, shown), rate in zip(tallies, rates))
+        return F.array(*each).alias(f"{key}_lifts")
 
-    return {key: impressions.groupBy(key).agg(*(lift(key, period) for period in periods)) for key in PRIOR_CLICKS}
+    return {key: in_folds.groupBy(key).agg(lifts(key)) for key in PRIOR_CLICKS}
 
 
-def _with_features(impressions: DataFrame, knowledge: list[Lookup], period: str) -> DataFrame:
+def _with_features(impressions: DataFrame, knowledge: list[Lookup], left_out: Column) -> DataFrame:
     for lookup in knowledge:
         impressions = lookup.attach(impressions, "left")
-    with_lifts = impressions.withColumnsRenamed({f"{key}_{period}_lift": f"{key}_lift" for key in PRIOR_CLICKS})
+    with_lifts = impressions.withColumns({f"{key}_lift": F.get(f"{key}_lifts", left_out) for key in PRIOR_CLICKS})
     return with_lifts.withColumn("on_target", F.col("segment") == F.col("target_audience_segment"))
 
 
@@ -69,13 +78,11 @@ class ClickModel:
     ) -> "ClickModel":
         """Learn from those of the `served_impressions` that lie before `cutoff`, and store the model at `path`.
 
-        Weights are fitted on the last weeks against the click records of the time before them,
+        Weights are fitted on all of them, each against the click records of the folds that it is not in,
         because a record that included the very impression would seem more telling than it is.
         """
-        time = F.col("event_timestamp")
-        known = impressions.where(time < moment(cutoff))
-        is_early = time < moment(cutoff - LEARNING_PERIOD)
-        tables = _click_records(known, {"early": is_early, "whole": F.lit(True)})
+        known = impressions.where(F.col("event_timestamp") < moment(cutoff))
+        tables = _click_records(known)
         attributes = {
             "banner_id": banners.select("banner_id", "creative_type", "size", "target_audience_segment"),
             "user_id": profiles.select("user_id", "segment", "tariff"),
@@ -86,7 +93,7 @@ class ClickModel:
             return Lookup(save(tables[key], f"{path}/by_{key}"), key)
 
         knowledge = concurrently(impressions.sparkSession, stored, tables)
-        examples = _with_features(known.where(~is_early), knowledge, "early")
+        examples = _with_features(known, knowledge, _fold())
         return cls(fit_classifier(examples, "clicked", _FEATURES, f"{path}/classifier"), knowledge)
 
     @classmethod
@@ -97,7 +104,7 @@ class ClickModel:
 
     def score(self, impressions: DataFrame) -> DataFrame:
         """Add the `probability` of a click to impressions."""
-        rows = _with_features(impressions, self.knowledge, "whole")
+        rows = _with_features(impressions, self.knowledge, F.lit(FOLDS))
         return with_probability(rows, self.classifier).select(*impressions.columns, "probability")
 
 

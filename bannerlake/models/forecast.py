@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannerlake.functions.times import moment, seconds_between
@@ -10,37 +10,55 @@ from bannerlake.plans.loaded import Loaded, Source
 from bannerlake.workspace import checkpoint
 
 HOURS_PER_WEEK = 168
+# With less variance than this in their week numbers, the days that matter all lie in one week and show no trend.
+_LEAST_SPREAD = 0.01
+
+
+def _weighted_mean(value: Column) -> Column:
+    return F.try_divide(F.sum(F.col("weight") * value), F.sum("weight"))
+
+
+def _trend_at_week_0(days: DataFrame) -> float:
+    """Where the weighted straight line through the days' `level` over their `week_no` arrives; never below 0."""
+    week, level = F.col("week_no"), F.col("level")
+    mean_week, mean_level, squares, products = (
+        mean or 0.0 for mean in days.agg(*map(_weighted_mean, (week, level, week * week, week * level))).first()
+    )
+    spread = squares - mean_week**2
+    slope = (products - mean_week * mean_level) / spread if spread > _LEAST_SPREAD else 0.0
+    return max(mean_level - slope * mean_week, 0.0)
 
 
 def hourly_traffic_forecast(
-    spark: SparkSession, source: Source, week_start: date = date(2024, 5, 25), history_weeks: int = 12
+    spark: SparkSession, source: Source, week_start: date = date(2024, 5, 25), half_life_weeks: float = 8.0
 ) -> DataFrame:
-    """Forecast each hour's impressions in the week from `week_start` from the weeks before, beside the actual count.
+    """Forecast each hour's impressions in the week from `week_start` from all earlier ones, beside the actual count.
 
-    The week's total continues the straight-line trend of the weeks that had traffic. It is shared
-    out by each weekday's and each clock hour's part of the past traffic.
+    A day is expected to bring its weekday's usual traffic, times the straight-line trend of how days with
+    traffic compared to theirs, shared out by each clock hour's usual part. In all of these a week weighs half
+    as much for every `half_life_weeks` of its age, which also makes stray times of long ago harmless.
     """
     time, hour = F.col("event_timestamp"), F.col("hour_no")
-    since = week_start - timedelta(weeks=history_weeks)
-    until = week_start + timedelta(weeks=1)
-    in_scope = (time >= moment(since)) & (time < moment(until))
+    seasons = {"weekday": F.floor(F.pmod(hour, HOURS_PER_WEEK) / 24), "clock_hour": F.pmod(hour, 24)}
     hourly = checkpoint(
         Loaded(spark, source)
-        .impressions(only=lambda copies: copies.where(in_scope))
+        .impressions(only=lambda copies: copies.where(time < moment(week_start + timedelta(weeks=1))))
         .groupBy(F.floor(seconds_between(moment(week_start), time) / 3600).alias("hour_no"))
         .agg(F.count("*").alias("actual"))
     )
-    past = hourly.where(hour < 0)
-    weekly = past.groupBy(F.floor(hour / HOURS_PER_WEEK).alias("week_no")).agg(F.sum("actual").alias("actual"))
-    trend_at_week_0 = F.coalesce(F.regr_intercept("actual", "week_no"), F.avg("actual"))
-    week_total, past_total = weekly.agg(F.greatest(trend_at_week_0, F.lit(0.0)), F.sum("actual")).first()
-
-    week = spark.range(HOURS_PER_WEEK).toDF("hour_no").join(hourly, "hour_no", "left")
-    for name, season in (("weekday", F.floor(F.pmod(hour, HOURS_PER_WEEK) / 24)), ("clock_hour", F.pmod(hour, 24))):
-        shares = past.groupBy(season.alias(name)).agg((F.sum("actual") / past_total).alias(f"{name}_share"))
-        week = week.withColumn(name, season).join(shares, name, "left")
-    return week.fillna(0).select(
+    week_no = F.floor(hour / HOURS_PER_WEEK)
+    ages = {"week_no": week_no, "weight": F.pow(2, week_no / half_life_weeks)}
+    past = hourly.where(hour < 0).withColumns(ages | seasons)
+    days = past.groupBy("week_no", "weekday", "weight").agg(F.sum("actual").alias("actual"))
+    weekdays = days.groupBy("weekday").agg(_weighted_mean(F.col("actual")).alias("usual"))
+    trend = _trend_at_week_0(days.join(weekdays, "weekday").withColumn("level", F.try_divide("actual", "usual")))
+    by_clock_hour = dict(past.groupBy("clock_hour").agg(F.sum(F.col("weight") * F.col("actual"))).collect())
+    hour_shares = F.lit([by_clock_hour.get(number, 0) / (sum(by_clock_hour.values()) or 1) for number in range(24)])
+
+    week = spark.range(HOURS_PER_WEEK).toDF("hour_no").withColumns(seasons)
+    known = week.join(hourly, "hour_no", "left").join(weekdays, "weekday", "left").fillna(0)
+    return known.select(
         (moment(week_start) + F.make_dt_interval(hours=hour.cast("int"))).alias("hour_start"),
         "actual",
-        (week_total * F.col("weekday_share") * F.col("clock_hour_share")).alias("forecast"),
+        (trend * F.col("usual") * F.get(hour_shares, F.col("clock_hour").cast("int"))).alias("forecast"),
     )

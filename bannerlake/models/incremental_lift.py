@@ -26,18 +26,18 @@ _STRATUM = ["outcome", "segment", "activity", "week_no"]
 _TALLIES = ("days", "conversions")
 
 
-def _day_no(start: date, time: str) -> Column:
-    """Days are counted from the start of the study."""
-    return F.datediff(F.col(time).cast("date"), F.lit(start))
+def _day_no(run_date: date, time: str) -> Column:
+    """Days and weeks are counted from the run date, so those that are studied are negative."""
+    return F.datediff(F.col(time).cast("date"), F.lit(run_date))
 
 
-def _users(loaded: Loaded, views: DataFrame, start: date) -> DataFrame:
+def _users(loaded: Loaded, views: DataFrame, run_date: date) -> DataFrame:
     """Each user's segment and activity, and the day of each outcome."""
-    ordered_on = F.when(has_label(F.col("actions"), FIRST_ORDER), _day_no(start, "session_start"))
+    ordered_on = F.when(has_label(F.col("actions"), FIRST_ORDER), _day_no(run_date, "session_start"))
     facts = [
         views.select("user_id", "day_no"),
         loaded.profiles().select("user_id", "segment"),
-        loaded.installs().select("user_id", _day_no(start, "install_timestamp").alias("install")),
+        loaded.installs().select("user_id", _day_no(run_date, "install_timestamp").alias("install")),
         loaded.actions().select("user_id", ordered_on.alias("first_order")),
     ]
     return (
@@ -55,7 +55,7 @@ def _per_outcome(rows: DataFrame) -> DataFrame:
     return rows.unpivot([name for name in rows.columns if name not in _OUTCOMES], _OUTCOMES, "outcome", "converted_on")
 
 
-def _exposed_days(views: DataFrame, users: DataFrame, period: timedelta, last_day: int) -> DataFrame:
+def _exposed_days(views: DataFrame, users: DataFrame, period: timedelta) -> DataFrame:
     """Tally each campaign's user-days by stratum and by the number of `campaigns` that acted on the user that day.
 
     A user has at most one row per campaign and day, which bounds the windows.
@@ -64,7 +64,7 @@ def _exposed_days(views: DataFrame, users: DataFrame, period: timedelta, last_da
     next_view = F.lead(day).over(Window.partitionBy("user_id", "campaign_id").orderBy(day))
     exposures = (
         views.repartition("user_id")
-        .withColumn("acts_until", F.least(next_view - 1, day + period.days, F.lit(last_day)))
+        .withColumn("acts_until", F.least(next_view - 1, day + period.days, F.lit(-1)))
         .select("user_id", "campaign_id", F.explode(F.sequence(day, "acts_until")).alias("day_no"))
         .withColumn("campaigns", F.count("*").over(Window.partitionBy("user_id", "day_no")))
         .withColumn("week_no", F.floor(day / 7))
@@ -78,16 +78,22 @@ def _exposed_days(views: DataFrame, users: DataFrame, period: timedelta, last_da
     )
 
 
-def _all_days(users: DataFrame, exposed: DataFrame, weeks: int) -> DataFrame:
-    """Tally every user-day once, by stratum and number of `campaigns`. Those under none are what the rest leave."""
+def _all_days(users: DataFrame, exposed: DataFrame) -> DataFrame:
+    """Tally every user-day once, by stratum and number of `campaigns`. Those under none are what the rest leave.
+
+    Only weeks in which a stratum was exposed are compared, so a stray old time adds one week and not the years since.
+    """
     week, converted_on = F.col("week_no"), F.col("converted_on")
     days_in_week = F.least(converted_on - 7 * week + 1, F.lit(7))
+    converting = F.when(F.floor(converted_on / 7) == week, F.col("users"))
     at_risk = (
         _per_outcome(users)
-        .withColumn("week_no", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
+        .groupBy("outcome", "segment", "activity", "converted_on")
+        .agg(F.count("*").alias("users"))
+        .join(exposed.select(*_STRATUM).distinct(), ["outcome", "segment", "activity"])
         .where(days_in_week > 0)
         .groupBy(*_STRATUM)
-        .agg(F.sum(days_in_week).alias("days"), F.count_if(F.floor(converted_on / 7) == week).alias("conversions"))
+        .agg(F.sum(F.col("users") * days_in_week).alias("days"), total(converting).alias("conversions"))
     )
     once_each = [(F.sum(name) / F.col("campaigns")).alias(name) for name in _TALLIES]
     under_some = exposed.groupBy(*_STRATUM, "campaigns").agg(*once_each)
@@ -124,24 +130,24 @@ def campaign_incremental_lift(
     spark: SparkSession,
     source: Source,
     run_date: date = RUN_DATE,
-    weeks: int = 13,
+    weeks: int | None = None,
     period: timedelta = ATTRIBUTION_PERIOD,
 ) -> DataFrame:
-    """Estimate the first installs and first orders that each campaign caused in the `weeks` before `run_date`.
+    """Estimate the first installs and first orders that each campaign caused before `run_date`.
 
     One row per `campaign_id` and `outcome`: the `exposed_days` that users spent within `period` of
     seeing it, the conversions `observed` on those days, those `expected` anyway, the `incremental`
     difference and its `standard_error`. Exposure with nobody to compare it to counts as no effect.
+    The whole history is studied, or only its last `weeks` if they are given.
     """
     loaded = Loaded(spark, source)
-    start = run_date - timedelta(weeks=weeks)
-    last_day = 7 * weeks - 1
+    day = F.col("day_no")
     views = checkpoint(
         loaded.campaign_impressions()
-        .select("user_id", "campaign_id", _day_no(start, "event_timestamp").alias("day_no"))
-        .where(F.col("day_no").between(0, last_day))
+        .select("user_id", "campaign_id", _day_no(run_date, "event_timestamp").alias("day_no"))
+        .where(day < 0 if weeks is None else day.between(-7 * weeks, -1))
         .distinct()
     )
-    users = checkpoint(_users(loaded, views, start))
-    exposed = checkpoint(_exposed_days(views, users, period, last_day))
-    return _standardised(exposed, _all_days(users, exposed, weeks))
+    users = checkpoint(_users(loaded, views, run_date))
+    exposed = checkpoint(_exposed_days(views, users, period))
+    return _standardised(exposed, _all_days(users, exposed))

@@ -1,103 +1,95 @@
 """Banner recommendations from a latent-class model of clicks.
 
-Users fall into a few taste groups, each with its own click rate for every banner. Groups start as
-the declared segments; users then move to the group that best explains their own clicks, and the
+Users fall into taste groups, each with its own click rate for every banner. Every declared segment
+seeds a group; users then move to the group that best explains their own clicks, and the
 rates are learned again. A group has one ranking, so nobody is scored against the whole catalogue.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bannerlake.functions import measures
 from bannerlake.operators.joins import Lookup
 from bannerlake.plans.loaded import Loaded, Source
-from bannerlake.workspace import checkpoint
+from bannerlake.workspace import checkpoint, checkpoint_measured
 
-SEEDED_GROUPS = 7
-# How many expected clicks it takes to outweigh the prior of a banner's rate, and of a user's habit.
+# How many expected clicks it takes to outweigh the prior of a group's or banner's rate, and of a user's habit.
 BANNER_PRIOR_CLICKS = 8.0
 USER_PRIOR_CLICKS = 3.0
-# A group without a record is taken to have clicked once in this many impressions.
-GROUP_PRIOR_IMPRESSIONS = 20
+# Without any record, a click is expected once in this many impressions.
+PRIOR_IMPRESSIONS = 20
 # The log-odds in favour of the declared segment before any click is seen.
 DECLARED_LOG_ODDS = 2.5
 
 
-def _seed_segments(profiles: DataFrame) -> list[str]:
-    """The largest segments, which seed groups 1 and up. Everybody else starts in group 0."""
-    sizes = profiles.where(F.col("segment").isNotNull()).groupBy("segment").count()
-    return [row.segment for row in sizes.orderBy(F.desc("count"), "segment").take(SEEDED_GROUPS)]
-
-
-def _group_of(segment: str, seeds: list[str]) -> Column:
-    return F.coalesce(F.array_position(F.lit(seeds).cast("array<string>"), F.col(segment)), F.lit(0)).cast("int")
+def _in_groups(rows: DataFrame, segment: str, groups: Lookup, name: str) -> DataFrame:
+    """Replace a column of segments with the number of the group that each seeds; 0 for a null or unknown one."""
+    numbered = groups.attach(rows.withColumnRenamed(segment, "segment"), "left")
+    return numbered.withColumn(name, F.zeroifnull("number")).drop("segment", "number")
 
 
 def _shrunk(clicked: Column, expected: Column, prior_clicks: float) -> Column:
     return (clicked + prior_clicks) / (expected + prior_clicks)
 
 
-def _user_links(loaded: Loaded, seeds: list[str]) -> DataFrame:
+def _user_links(loaded: Loaded, groups: Lookup) -> DataFrame:
     """Each user's counts per banner seen, in their `declared` group. A user who saw none has one row without."""
-    declared = _group_of("segment", seeds)
+    declared = _in_groups(loaded.profiles().select("user_id", "segment"), "segment", groups, "declared")
     return (
         loaded.impressions()
         .groupBy("user_id", "banner_id")
         .agg(measures.impressions(), measures.clicked())
-        .join(loaded.profiles().select("user_id", "segment"), "user_id", "full")
-        .withColumns({"declared": declared, "group": declared, "habit": F.lit(1.0)})
-        .drop("segment")
+        .join(declared, "user_id", "full")
+        .fillna(0, ["declared"])
+        .withColumns({"group": F.col("declared"), "habit": F.lit(1.0)})
     )
 
 
-def _group_rates(links: DataFrame, catalogue: DataFrame) -> DataFrame:
+def _group_rates(links: DataFrame, catalogue: DataFrame, overall_rate: float) -> DataFrame:
     """The click `rate` of each banner in each group.
 
-    It starts from the group's rate on banners that are, or are not, aimed at it, and is corrected
-    by the banner's record with everybody and then by its record with the group.
+    It starts from the overall rate, and is corrected by the group's record on banners that are, or are not,
+    aimed at it, by the banner's record with everybody, and by its record with the group. A short record
+    corrects little, so a small group stays close to everybody.
     """
     shown, clicked, rate = F.col("impressions"), F.col("clicked"), F.col("rate")
-    alike = Window.partitionBy("group", F.col("group") == F.col("aimed_at"))
-    banner = Window.partitionBy("banner_id")
+
+    def corrected(record: WindowSpec) -> Column:
+        return rate * _shrunk(F.sum(clicked).over(record), F.sum(shown * rate).over(record), BANNER_PRIOR_CLICKS)
+
     counts = links.groupBy("banner_id", "group").agg(*measures.totals("impressions", "clicked"))
-    with_everybody = _shrunk(F.sum(clicked).over(banner), F.sum(shown * rate).over(banner), BANNER_PRIOR_CLICKS)
     return (
         catalogue.join(counts, ["banner_id", "group"], "left")
         .fillna(0)
-        .withColumn("rate", (F.sum(clicked).over(alike) + 1) / (F.sum(shown).over(alike) + GROUP_PRIOR_IMPRESSIONS))
-        .withColumn("rate", rate * with_everybody)
+        .withColumn("rate", F.lit(overall_rate))
+        .withColumn("rate", corrected(Window.partitionBy("group", F.col("group") == F.col("aimed_at"))))
+        .withColumn("rate", corrected(Window.partitionBy("banner_id")))
         .select("banner_id", "group", (rate * _shrunk(clicked, shown * rate, BANNER_PRIOR_CLICKS)).alias("rate"))
     )
 
 
-def _regroup(links: DataFrame, rates: DataFrame, groups: range) -> DataFrame:
+def _regroup(links: DataFrame, rates: DataFrame) -> DataFrame:
     """Move each user's links to the group that is likeliest given what they clicked and passed over.
 
     A user's overall readiness to click, their `habit`, is integrated out, so only the choice of banners counts.
     """
-    side_by_side = F.array(*(F.max(F.when(F.col("group") == group, F.col("rate"))) for group in groups))
-    by_banner = Lookup(rates.groupBy("banner_id").agg(side_by_side.alias("rates")), "banner_id")
-
-    def over_listed(value: Column) -> Column:
-        listed_only = F.when(F.col("rates").isNotNull(), value).otherwise(0)
-        return F.sum(listed_only).over(Window.partitionBy("user_id"))
-
-    def candidate(group: int) -> Column:
-        rate = F.col("rates")[group]
-        clicks = over_listed(F.col("clicked"))
-        expected = over_listed(F.col("impressions") * rate)
-        matches = over_listed(F.col("clicked") * F.log(rate))
-        likelihood = matches - (USER_PRIOR_CLICKS + clicks) * F.log(USER_PRIOR_CLICKS + expected)
-        prior = F.when(F.col("declared") == group, DECLARED_LOG_ODDS).otherwise(0.0)
-        habit = _shrunk(clicks, expected, USER_PRIOR_CLICKS)
-        return F.struct((likelihood + prior).alias("fit"), F.lit(group).alias("group"), habit.alias("habit"))
-
-    return (
-        by_banner.attach(links, "left")
-        .withColumn("best", F.array_max(F.array(*map(candidate, groups))))
-        .withColumns({"group": F.col("best.group"), "habit": F.col("best.habit")})
-        .select(*links.columns)
+    by_banner = rates.groupBy("banner_id").agg(F.sort_array(F.collect_list(F.struct("group", "rate"))).alias("rates"))
+    rate, clicks = F.col("rate"), F.sum("clicked")
+    expected = F.sum(F.col("impressions") * rate)
+    matches = F.sum(F.col("clicked") * F.log(rate))
+    likelihood = matches - (USER_PRIOR_CLICKS + clicks) * F.log(USER_PRIOR_CLICKS + expected)
+    prior = F.when(F.col("declared") == F.col("group"), DECLARED_LOG_ODDS).otherwise(0.0)
+    best = (
+        Lookup(by_banner.withColumn("rates", F.col("rates.rate")), "banner_id")
+        .attach(links)
+        .select("user_id", "declared", "impressions", "clicked", F.posexplode("rates").alias("group", "rate"))
+        .groupBy("user_id", "declared", "group")
+        .agg((likelihood + prior).alias("fit"), _shrunk(clicks, expected, USER_PRIOR_CLICKS).alias("habit"))
+        .groupBy("user_id")
+        .agg(F.max(F.struct("fit", "group", "habit")).alias("best"))
     )
+    moved = {name: F.coalesce(F.col(f"best.{name}"), name) for name in ("group", "habit")}
+    return links.join(best, "user_id", "left").withColumns(moved).select(*links.columns)
 
 
 def _best_unseen(links: DataFrame, rates: DataFrame, places: int) -> DataFrame:
@@ -122,12 +114,18 @@ def banner_recommendations(spark: SparkSession, source: Source, places: int = 5,
     get the ranking of their declared segment.
     """
     loaded = Loaded(spark, source)
-    seeds = _seed_segments(loaded.profiles())
-    groups = range(len(seeds) + 1)
-    aimed_at = _group_of("target_audience_segment", seeds).alias("aimed_at")
-    catalogue = checkpoint(loaded.banners().select("banner_id", aimed_at, F.explode(F.lit([*groups])).alias("group")))
-    links = checkpoint(_user_links(loaded, seeds))
+    segments = loaded.profiles().select("segment").dropna().distinct()
+    numbered, known = checkpoint_measured(
+        segments.withColumn("number", F.row_number().over(Window.orderBy("segment"))), segments=F.count("*")
+    )
+    groups = Lookup(numbered, "segment")
+    banners = loaded.banners().select("banner_id", "target_audience_segment")
+    aimed = _in_groups(banners, "target_audience_segment", groups, "aimed_at")
+    catalogue = checkpoint(aimed.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(known["segments"])))))
+    overall_rate = (measures.total("clicked") + 1) / (measures.total("impressions") + PRIOR_IMPRESSIONS)
+    links, overall = checkpoint_measured(_user_links(loaded, groups), rate=overall_rate)
     for _ in range(passes):
-        links = checkpoint(_regroup(links, _group_rates(links, catalogue), groups))
+        links = checkpoint(_regroup(links, _group_rates(links, catalogue, overall["rate"])))
     chance = F.least(F.col("rate") * F.col("habit"), F.lit(1.0)).alias("click_probability")
-    return _best_unseen(links, _group_rates(links, catalogue), places).select("user_id", "place", "banner_id", chance)
+    picks = _best_unseen(links, _group_rates(links, catalogue, overall["rate"]), places)
+    return picks.select("user_id", "place", "banner_id", chance)

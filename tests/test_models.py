@@ -16,6 +16,7 @@ from bannerlake.functions.measures import is_click
 from bannerlake.jobs import AREAS, JOBS
 from bannerlake.models.budgets import allocate, fit_response_curves
 from bannerlake.models.clicks import ClickModel, click_probability_model, served_impressions
+from bannerlake.models.forecast import hourly_traffic_forecast
 from bannerlake.models.incremental_lift import campaign_incremental_lift
 from bannerlake.models.recommendations import banner_recommendations
 from bannerlake.operators.cleaning import clean
@@ -172,6 +173,12 @@ def test_the_future_does_not_leak_into_predictions(spark, tmp_path, job):
     assert_same_rows(*concurrently(spark, predictions, [1, 2]))
 
 
+def test_click_model_that_knows_only_march_scores_near_its_click_rate(spark, tmp_path):
+    march = [impression(f"U{number}", "2024-03-05", flag=int(number % 20 == 0)) for number in range(400)]
+    folder = write_feeds(tmp_path, raw_impressions=[*march, impression("new", "2024-05-05")])
+    assert click_probability_model(spark, folder).first().probability == pytest.approx(0.05, abs=0.015)
+
+
 def test_stored_click_model_gives_the_same_scores(spark, tmp_path):
     folder = write_feeds(tmp_path, **feeds_with_future(1))
     path = str(tmp_path / "model")
@@ -226,6 +233,28 @@ def test_forecast_beats_a_flat_one(runs, inputs, input_name):
     assert sum(abs(actual - forecast) for _, actual, forecast in rows) <= 0.75 * flat_error
 
 
+def test_forecast_learns_from_traffic_of_any_age_and_ignores_stray_times(spark, tmp_path):
+    saturday = datetime(2024, 5, 25, 9)
+    shown = [impression(f"U{number}", saturday - timedelta(weeks=age)) for age in (20, 21, 22) for number in range(6)]
+    folder = write_feeds(tmp_path, raw_impressions=[*shown, impression("U1", "1970-01-03 05:00")])
+    forecast = {hour: value for hour, _, value in rows_of(hourly_traffic_forecast(spark, folder)) if value > 1e-9}
+    assert forecast == pytest.approx({saturday: 6})
+
+
+def test_new_user_of_each_of_nine_segments_gets_that_segments_banner(spark, tmp_path):
+    segments = [f"S{number}" for number in range(9)]
+    users = [(f"{segment} {name}", segment, None, None, None) for segment in segments for name in ("new", *"abcd")]
+    shown = [
+        impression(user, "2024-03-01", banner, flag=int(banner == segment))
+        for (user, segment, *_), banner in product(users, segments)
+        if "new" not in user
+    ]
+    banners = [(segment, None, None, None, None) for segment in segments]
+    folder = write_feeds(tmp_path, raw_impressions=shown, raw_users=users, raw_banners=banners)
+    picks = banner_recommendations(spark, folder, places=1).select("user_id", "banner_id")
+    assert_same_rows(picks, [(f"{segment} new", segment) for segment in segments])
+
+
 @every_input
 def test_everybody_is_recommended_listed_banners_they_have_not_seen(runs, inputs, input_name):
     folder = inputs[input_name].folder
@@ -285,7 +314,8 @@ def test_lift_is_observed_less_expected(runs, input_name):
         assert incremental == pytest.approx(observed - expected)
 
 
-def test_lift_finds_a_planted_effect_and_is_not_fooled_by_a_keen_audience_or_by_company(spark, tmp_path):
+@pytest.mark.parametrize("run_date", [date(2024, 6, 1), date(2024, 10, 19)], ids=["just after", "20 weeks later"])
+def test_lift_finds_a_planted_effect_and_is_not_fooled_by_a_keen_audience_or_by_company(spark, tmp_path, run_date):
     random = Random(0)
     shown = []
     installs = []
@@ -311,19 +341,23 @@ def test_lift_finds_a_planted_effect_and_is_not_fooled_by_a_keen_audience_or_by_
         installs += [(user, str(time), None) for time in times]
     users = [(user, segment, None, None, None) for user, segment in segments.items()]
     folder = write_feeds(tmp_path, raw_impressions=shown, raw_installs=installs, raw_users=users)
-    lifts = {row.campaign_id: row for row in campaign_incremental_lift(spark, folder).collect() if row.observed}
+    rows = campaign_incremental_lift(spark, folder, run_date).collect()
+    lifts = {row.campaign_id: row for row in rows if row.observed}
     assert lifts["effective"].incremental == pytest.approx(caused, rel=0.15)
     for campaign in ("useless", "shown alongside"):
         assert abs(lifts[campaign].incremental) < 3 * lifts[campaign].standard_error
 
 
 @every_input
-def test_reallocation_keeps_the_total_and_gains_installs(runs, input_name):
-    columns = ["campaign", "elasticity", "budget", "proposed", "installs", "expected"]
+def test_reallocation_keeps_the_total_of_live_campaigns_and_gains_installs(runs, inputs, input_name):
+    columns = ["campaign", "elasticity", "budget", "proposed", "installs", "expected", "at_bound"]
     plan = pandas.DataFrame(runs.result("budget_reallocation", input_name).rows, columns=columns)
     assert plan.campaign.is_unique and plan.proposed.sum() == pytest.approx(plan.budget.sum())
     assert (plan.proposed / plan.budget).between(0.5 - 1e-9, 2 + 1e-9).all()
     assert plan.expected.sum() >= plan.installs.sum()
+    assert list(plan.at_bound) == [round(change, 9) in (0.5, 2) for change in plan.proposed / plan.budget]
+    statement = "SELECT campaign_id FROM loaded_campaigns WHERE end_date < '2024-06-01' OR start_date > '2024-06-01'"
+    assert not {campaign for (campaign,) in sql_rows(inputs[input_name].folder, statement)} & set(plan.campaign)
 
 
 def test_response_curves_recover_planted_elasticities(spark):
