@@ -1,9 +1,12 @@
-"""Similar audiences from coordinated samples of their users (Broder, 1997; Gibbons and Tirthapura, 2001)."""
+"""Similar audiences by banded MinHash over coordinated samples (Broder, 1997; Gibbons and Tirthapura, 2001)."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+import numpy
+import pyarrow
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bannerlake.operators.cooccurrence import Memberships, describe_both
 from bannerlake.operators.joins import Lookup
 from bannerlake.plans.loaded import Loaded, Source
 from bannerlake.tables import IMPRESSIONS
@@ -12,8 +15,8 @@ from bannerlake.workspace import checkpoint
 # A signature has from this many members to twice as many, and smaller sets are kept whole.
 # A similarity near 0.15 then has a standard error of at most 0.011.
 SIGNATURE_SIZE = 1000
-# A member of more signatures than this is a hub, such as a catch-all user.
-HUB_SETS = 50
+# The chance that two sets right at the threshold share a band of two minima. A quarter above it, that is 0.996.
+CANDIDATE_CHANCE = 0.97
 
 
 def _halvings_survived() -> Column:
@@ -31,54 +34,59 @@ def _signatures(members: DataFrame) -> DataFrame:
     return levels.attach(hashed).where(_halvings_survived() >= F.col("level")).distinct()
 
 
-def _with_hubs(signatures: DataFrame, threshold: float) -> DataFrame:
-    """Mark the members that are a `hub`, and those through which a set `is_paired` with others.
+def _band_keys(members: Column, bands: int) -> Column:
+    """A key for each band, made of the least of the hashed `members` under each of two permutations."""
+    multipliers = numpy.random.default_rng(0).integers(-(2**63), 2**63, (2 * bands, 1)) | 1
+
+    def keys(sets: pyarrow.Array) -> pyarrow.Array:
+        minima = ((multipliers * hashes.values.to_numpy()).min(axis=1) for hashes in sets)
+        return pyarrow.array([least[:bands] * 3 + least[bands:] for least in minima], pyarrow.list_(pyarrow.int64()))
+
+    return F.arrow_udf(keys, "array<long>")(members)
 
-    A hub would make every two of its sets a candidate pair. It is only allowed to in sets that consist
-    so largely of hubs that these alone could make them similar to another.
-    """
-    frequent = signatures.groupBy("member").count().where(F.col("count") > HUB_SETS)
-    hubs = Lookup(frequent.select("member", F.col("member").alias("hub")), "member")
-    own_set = Window.partitionBy("set_id")
-    rests_on_hubs = F.count("hub").over(own_set) >= threshold / 2 * F.count("*").over(own_set)
-    return hubs.attach(signatures, "left").withColumn("is_paired", F.col("hub").isNull() | rests_on_hubs)
+
+def samples_by_level(members: DataFrame, threshold: float) -> DataFrame:
+    """Each set's sampled `members` at its `own` level, and at those of the larger sets that it could be similar to."""
+    deepest = F.least(_halvings_survived(), F.col("level") + math.ceil(-math.log2(threshold)))
+    return checkpoint(
+        _signatures(members)
+        .select("set_id", "member", F.posexplode(F.sequence("level", deepest)).alias("deeper", "level"))
+        .groupBy("set_id", "level", (F.col("deeper") == 0).alias("own"))
+        .agg(F.collect_list("member").alias("members"))
+    )
 
 
-def _summaries(signatures: DataFrame) -> DataFrame:
-    """Each set's `level`, its `size_at` that level and deeper ones, its `hubs`, and whether it `pairs_hubs`."""
+def candidate_pairs(samples: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that share a band at the deeper `level` of the two, and whose sizes allow them to be similar."""
+    bands = math.ceil(math.log1p(-CANDIDATE_CHANCE) / math.log1p(-min(threshold**2, CANDIDATE_CHANCE)))
+    keys = F.posexplode(_band_keys(F.col("members"), bands)).alias("band", "key")
+    banded = checkpoint(samples.select("set_id", "level", "own", F.size("members").alias("size"), keys))
+    first, second = F.col("a.set_id"), F.col("b.set_id")
     return (
-        signatures.withColumn("level", F.explode(F.sequence("level", _halvings_survived())))
-        .groupBy("set_id", "level")
-        .agg(F.count("*").alias("size"), F.collect_list("hub").alias("hubs"), F.every("is_paired").alias("pairs_hubs"))
-        .groupBy("set_id")
-        .agg(
-            F.min("level").alias("level"),
-            F.map_from_entries(F.collect_list(F.struct("level", "size"))).alias("size_at"),
-            F.min_by("hubs", "level").alias("hubs"),
-            F.every("pairs_hubs").alias("pairs_hubs"),
-        )
+        banded.where("own")
+        .alias("a")
+        .join(banded.alias("b"), ["key", "band", "level"])
+        .where((first < second) | ~F.col("b.own"))
+        .where(F.least("a.size", "b.size") >= threshold * F.greatest("a.size", "b.size"))
+        .select(F.least(first, second).alias("set_a"), F.greatest(first, second).alias("set_b"), "level")
+        .distinct()
     )
 
 
 def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     """Pairs of sets whose estimated Jaccard `similarity` is at least `threshold`, from rows of (`set_id`, `member`).
 
-    Beyond the deeper of two sets' levels both are known completely, and their similarity there
-    estimates the whole. Shared hubs that did not pair two sets are added afterwards, so all count.
+    At the deeper of two sets' levels both are known completely, and their similarity there estimates
+    the whole. It is worked out only for the `candidate_pairs`.
     """
-    signatures = checkpoint(_with_hubs(checkpoint(_signatures(members)), threshold))
-    candidates = Memberships(signatures.where("is_paired").select("set_id", "member")).shared()
-    shared_hubs = F.array_size(F.array_intersect("hubs_a", "hubs_b"))
-    not_counted_yet = F.when(F.col("pairs_hubs_a") & F.col("pairs_hubs_b"), 0).otherwise(shared_hubs)
-    level = F.greatest("level_a", "level_b")
-    shared = F.col("shared")
-    return (
-        describe_both(candidates, _summaries(signatures))
-        .withColumn("shared", shared + not_counted_yet)
-        .withColumn("similarity", shared / (F.col("size_at_a")[level] + F.col("size_at_b")[level] - shared))
-        .where(F.col("similarity") >= threshold)
-        .select("set_a", "set_b", "similarity")
-    )
+    samples = samples_by_level(members, threshold)
+    pairs = candidate_pairs(samples, threshold)
+    for side in "ab":
+        described = samples.select(F.col("set_id").alias(f"set_{side}"), "level", F.col("members").alias(side))
+        pairs = pairs.join(described, [f"set_{side}", "level"])
+    shared = F.size(F.array_intersect("a", "b"))
+    similarity = (shared / (F.size("a") + F.size("b") - shared)).alias("similarity")
+    return pairs.select("set_a", "set_b", similarity).where(F.col("similarity") >= threshold)
 
 
 def approx_similar_banner_audiences(spark: SparkSession, source: Source, threshold: float = 0.16) -> DataFrame:

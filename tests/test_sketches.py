@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from bannerlake.jobs import AREAS
 from bannerlake.sketches.distributions import frequent_values
 from bannerlake.sketches.membership import BloomTable
-from bannerlake.sketches.similarity import similar_sets
+from bannerlake.sketches.similarity import candidate_pairs, samples_by_level, similar_sets
+from bannerlake.sources.feeds import read_feed
 from bannerlake.workspace import local_table
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 
@@ -112,6 +113,13 @@ def test_similar_audiences(runs, inputs, input_name):
     assert all(found[pair] == pytest.approx(exact[pair], abs=0.1) for pair in found)
 
 
+def test_few_of_all_pairs_of_audiences_are_compared(inputs):
+    shown = read_feed(*inputs["large sample"], "raw_impressions")
+    members = shown.select("banner_id", "user_id").dropna().toDF("set_id", "member")
+    banners = members.select("set_id").distinct().count()
+    assert candidate_pairs(samples_by_level(members, 0.16), 0.16).count() < 0.05 * banners * (banners - 1) / 2
+
+
 def test_similarity_of_sets_far_larger_than_their_signatures(spark):
     spans = {"a": (0, 60_000), "b": (30_000, 90_000), "c": (0, 15_000), "d": (88_000, 200_000)}
     holds = F.array(*(F.when(F.col("id").between(start, end - 1), name) for name, (start, end) in spans.items()))
