@@ -8,7 +8,19 @@ from pyspark.sql.types import DecimalType
 
 EXACT_MONEY = DecimalType(30, 6)
 STORED_MONEY = DecimalType(15, 2)
-LARGEST_AMOUNT = 9e23
+# Not an amount but the decimal's mark, with a sign, for one that it cannot hold. See `full_amount`.
+OVERFLOW = Decimal(9 * 10**23)
+
+
+def full_amount(name: str) -> str:
+    """The double beside a typed money column, which has the amount even where the decimal has `OVERFLOW`."""
+    return f"{name}_in_full"
+
+
+def amount_times(name: str, factor: Column | int = 1) -> Column:
+    """A typed money column times a whole number, as a double. It is exact up to that last rounding if it can be."""
+    exact = (F.col(name) * factor).cast("double")
+    return F.when(F.abs(name) < OVERFLOW, exact).otherwise(F.col(full_amount(name)) * factor)
 
 
 def to_cents(amount: Column) -> Column:
@@ -30,7 +42,7 @@ def unit_cost(budget: Column, units: Column, per: int = 1) -> Column:
     divisor = units.cast("decimal(20,0)")
     cents = F.call_function("div", F.abs(budget) * (200 * per) + divisor, divisor * 2)
     cost = F.when(budget < 0, -cents).otherwise(cents).cast("decimal(20,0)") * F.lit(Decimal("0.01"))
-    cents_fit_a_long = F.abs(budget.cast("double")) * per / units < 1e15
+    cents_fit_a_long = (F.abs(budget) < OVERFLOW) & (F.abs(budget.cast("double")) * per / units < 1e15)
     return to_cents(F.when(units <= 0, 0).when(cents_fit_a_long, cost))
 
 

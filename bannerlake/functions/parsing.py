@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bannerlake.functions.money import EXACT_MONEY, LARGEST_AMOUNT
+from bannerlake.functions.money import EXACT_MONEY, OVERFLOW
 from bannerlake.functions.times import utc_time
 
 _YEAR = r"(?!0000)\d{4}"
@@ -41,17 +41,21 @@ def parse_flag(text: Column) -> Column:
     return F.when(text == "0", 0).when(text == "1", 1).when(text.rlike(rf"^\s*{_NUMBER}\s*\z"), value)
 
 
+def parse_amount(text: Column) -> Column:
+    """Read an amount with a decimal comma or point as a double, whatever its size."""
+    number = F.translate(text, ",", ".")
+    return F.when(number.rlike(rf"^\s*{_NUMBER}(?:[eE][+-]?\d++)?\s*\z"), number.try_cast("double"))
+
+
 def parse_money(text: Column) -> Column:
     """Read an amount with a decimal comma or point, to six decimals.
 
-    An amount too large for the decimal type is held at the largest one, so that it is reported
-    as out of range instead of passing for unreadable.
+    One that is too large for the decimal type is marked as `OVERFLOW`, so that it is reported as
+    out of range instead of passing for unreadable.
     """
-    number = F.translate(text, ",", ".")
-    rough = number.try_cast("double")
-    amount = (
-        F.when(F.abs(rough) >= LARGEST_AMOUNT, (F.signum(rough) * LARGEST_AMOUNT).cast(EXACT_MONEY))
+    rough = parse_amount(text)
+    return (
+        F.when(F.abs(rough) >= float(OVERFLOW), (F.signum(rough).cast("int") * OVERFLOW).cast(EXACT_MONEY))
         .when(rough == 0, F.lit(0).cast(EXACT_MONEY))
-        .otherwise(number.try_cast(EXACT_MONEY))
+        .when(rough.isNotNull(), F.translate(text, ",", ".").try_cast(EXACT_MONEY))
     )
-    return F.when(number.rlike(rf"^\s*{_NUMBER}(?:[eE][+-]?\d++)?\s*\z"), amount)

@@ -6,6 +6,8 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bannerlake.functions.money import full_amount
+from bannerlake.functions.parsing import parse_amount
 from bannerlake.operators.dedup import keep_best
 from bannerlake.tables import TEXT, Table
 
@@ -17,7 +19,10 @@ def _readings(table: Table, context: SparkContext) -> dict[str, Column]:
 
 
 def type_fields(raw: DataFrame, table: Table) -> DataFrame:
-    """Read each field by its form. Columns that are not fields pass through."""
+    """Read each field by its form. Money is followed by its `full_amount`; columns that are not fields pass through."""
+    for name in table.money_names:
+        after = raw.columns.index(name) + 1
+        raw = raw.select(*raw.columns[:after], parse_amount(F.col(name)).alias(full_amount(name)), *raw.columns[after:])
     return raw.withColumns(_readings(table, raw.sparkSession.sparkContext))
 
 

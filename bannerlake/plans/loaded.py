@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bannerlake.functions.money import full_amount
 from bannerlake.functions.text import has_label
 from bannerlake.operators.cleaning import resolve_repeats, usable_records
 from bannerlake.operators.dedup import keep_best
@@ -38,10 +39,11 @@ class Loaded:
     def records(self, table: Table, timed: bool = False) -> DataFrame:
         """Typed rows that may still hold repeats, for work that repeats cannot change. This costs no shuffle."""
         if table.name not in self._records:
+            in_full = (F.col(name).cast("double").alias(full_amount(name)) for name in table.money_names)
             self._records[table.name] = (
                 usable_records(read_feed(self.spark, self.source, table.feed), table)
                 if self._is_raw
-                else self.source.read(table).select(*table.field_names)
+                else self.source.read(table).select(*table.field_names, *in_full)
             )
         rows = self._records[table.name]
         return rows.where(F.col(table.time_column).isNotNull()) if timed else rows

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bannerlake.defaults import ATTRIBUTION_PERIOD, FIRST_ORDER, SIGN_UP
 from bannerlake.functions import measures
-from bannerlake.functions.money import unrounded_unit_cost
+from bannerlake.functions.money import amount_times, unrounded_unit_cost
 from bannerlake.operators.attribution import credit_touches, near_installs, with_last_click
 from bannerlake.operators.joins import Lookup, union_all
 from bannerlake.operators.timeline import with_running
@@ -53,7 +53,7 @@ def campaign_acquisition_cost(spark: SparkSession, source: Source, period: timed
         .groupBy("campaign_id")
         .agg(F.count_distinct(measures.event_day()).alias("active_days"))
     )
-    spend = (F.col("daily_budget") * F.col("active_days")).cast("double")
+    spend = amount_times("daily_budget", F.col("active_days"))
     return (
         loaded.campaigns()
         .join(active, "campaign_id", "left")

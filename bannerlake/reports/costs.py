@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from bannerlake.defaults import RUN_DATE
 from bannerlake.functions import measures
-from bannerlake.functions.money import unrounded_unit_cost
+from bannerlake.functions.money import amount_times, unrounded_unit_cost
 from bannerlake.plans.loaded import Loaded, Source
 
 
 def campaign_daily_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Each listed campaign's impressions, clicks, reach, CPM and CPC by day, and whether the day was booked."""
     loaded = Loaded(spark, source)
-    budget, start, end = F.col("daily_budget"), F.col("start_date"), F.col("end_date")
+    budget, start, end = amount_times("daily_budget"), F.col("start_date"), F.col("end_date")
     return (
         loaded.campaign_impressions(timed=True)
         .groupBy("campaign_id", measures.event_day())
@@ -46,7 +46,7 @@ def campaign_flight_cost(spark: SparkSession, source: Source) -> DataFrame:
         loaded.campaigns()
         .where(start <= end)
         .withColumn("flight_days", F.datediff(end, start) + 1)
-        .withColumn("total_budget", (F.col("daily_budget") * F.col("flight_days")).cast("double"))
+        .withColumn("total_budget", amount_times("daily_budget", F.col("flight_days")))
         .join(daily, "campaign_id", "left")
         .groupBy("campaign_id", "flight_days", "total_budget")
         .agg(
@@ -83,6 +83,6 @@ def campaign_delivery_gaps(spark: SparkSession, source: Source, run_date: date =
         .withColumn("first_day", F.coalesce(after_previous, "start_date"))
         .where(F.col("first_day") < day)
         .withColumns({"last_day": F.date_sub(day, 1), "idle_days": F.datediff(day, "first_day")})
-        .withColumn("idle_budget", (F.col("daily_budget") * F.col("idle_days")).cast("double"))
+        .withColumn("idle_budget", amount_times("daily_budget", F.col("idle_days")))
         .select("campaign_id", "first_day", "last_day", "idle_days", "idle_budget")
     )

@@ -88,6 +88,11 @@ class Table:
         """The text columns that have a length limit."""
         return [field for field in self.fields if field.limit]
 
+    @property
+    def money_names(self) -> list[str]:
+        """The exported columns that hold money."""
+        return [field.name for field in self.fields if field.form is MONEY]
+
     @property
     def header_names(self) -> dict[str, str]:
         """The stored name behind each accepted header, the headers being cleaned and in lower case."""
