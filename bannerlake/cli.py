@@ -13,7 +13,7 @@ from bannerlake.jobs import JOBS, Job
 from bannerlake.plans.refresh import LOADED, audit_table, export_feeds, folder_feeds, refresh
 from bannerlake.plans.users import Exports
 from bannerlake.session import build_session
-from bannerlake.sinks.catalog import CatalogStore
+from bannerlake.sinks.catalog import CatalogStore, SchemaTakenError
 from bannerlake.sinks.connection import Connection
 from bannerlake.sinks.database import DatabaseStore
 from bannerlake.sinks.store import Store
@@ -43,6 +43,7 @@ def dated_feeds(text: str) -> Exports:
 # A job's parameter becomes an option if its type is one of these.
 _READERS = {
     int: int,
+    int | None: int,
     float: float,
     str: str,
     str | None: str,
@@ -158,6 +159,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("bannerlake").setLevel(logging.INFO)
     try:
         return arguments.command(SparkSession.getActiveSession() or build_session(), arguments)
-    except (HeaderError, FileNotFoundError) as error:
+    except (HeaderError, FileNotFoundError, SchemaTakenError) as error:
         log.error("%s", error)
         return 1

@@ -1,20 +1,55 @@
 """Listings and small JSON notes on any file system that Spark can reach."""
 
 import json
+import re
+from functools import cached_property
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bannerlake.workspace import unique_name
 
+LISTING = "path string, modificationTime timestamp, length long"
+
+
+def literally(path: str) -> str:
+    """A path for Spark's readers, which would otherwise take some characters in it for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def input_paths(rows: DataFrame) -> list[str]:
+    """The files that `rows` are read from."""
+    return sorted(map(unquote, rows.inputFiles()))
+
+
+def list_files(spark: SparkSession, paths: list[str], recursive: bool = False) -> DataFrame:
+    """The `LISTING` of the files at or in `paths` that are not empty. None is opened."""
+    return spark.read.load(list(map(literally, paths)), "binaryFile", recursiveFileLookup=recursive).drop("content")
+
+
+def input_stamp(*inputs: DataFrame) -> str:
+    """A name for the present state of the files behind some rows. It is new each time if any come from no file."""
+    paths = [input_paths(rows) for rows in inputs]
+    if not all(paths):
+        return unique_name()
+    files = list_files(inputs[0].sparkSession, sum(paths, []))
+    return files.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(*files.columns))))).first()[0]
+
 
 class Files:
     """Access to paths through the Hadoop settings of a session."""
 
     def __init__(self, spark: SparkSession):
-        self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark.sparkContext._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
 
+    @cached_property
+    def _codecs(self):
+        return getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
+
     def _locate(self, path: str):
         location = self._new_path(path)
         return location.getFileSystem(self._settings), location
@@ -40,10 +75,22 @@ class Files:
         system.mkdirs(location)
 
     def names_in(self, folder: str) -> set[str]:
-        """The names of the files and folders directly in `folder`."""
+        """The names of the files and folders directly in `folder`; none if it does not exist."""
         system, location = self._locate(folder)
+        if not system.exists(location):
+            return set()
         return {entry.getPath().getName() for entry in system.listStatus(location)}
 
+    def first_bytes(self, path: str, count: int) -> bytes:
+        """The start of a file, decompressed if its name says that it is compressed."""
+        system, location = self._locate(path)
+        codec = self._codecs.getCodec(location)
+        stream = codec.createInputStream(system.open(location)) if codec else system.open(location)
+        try:
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
     def write_note(self, path: str, value: Any) -> None:
         """Write a note once. It appears whole or not at all, and an existing note is kept."""
         system, location = self._locate(path)
@@ -71,7 +118,7 @@ class Files:
 
     def read_last_note(self, folder: str) -> Any:
         """The value of the folder's note whose name sorts last, or None if it has no notes."""
-        system, pattern = self._locate(f"{folder}/*.json")
+        system, pattern = self._locate(f"{literally(folder)}/*.json")
         in_name_order = system.globStatus(pattern)
         if not in_name_order:
             return None

@@ -4,6 +4,8 @@ Spark's CSV reader takes one header for all files and does not number records. T
 serve the cases that need a header per file or a record's position.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ def records(content: Column) -> Column:
     return F.regexp_extract_all(without_byte_order_mark(content), F.lit(_RECORD), 0)
 
 
+def first_record(start: str) -> tuple[str, bool]:
+    """The first record in the start of a file, and whether it ends before that text does."""
+    found = re.search(_RECORD, start)
+    return (found[0], found.end() < len(start)) if found else ("", False)
+
+
 def record_count(content: Column) -> Column:
     """The number of a file's records after its header."""
     return F.greatest(F.array_size(records(content)) - 1, F.lit(0)).cast("long")

@@ -19,7 +19,7 @@ from bannerlake.models import (
     recommendations,
     segments,
 )
-from bannerlake.plans import late_impressions, layout, loads, refresh, targets, users
+from bannerlake.plans import erasure, late_impressions, layout, loads, mart, refresh, retargeting, targets, users
 from bannerlake.quality import facts, feeds, monitoring
 from bannerlake.reports import app_usage, attribution, audience, costs, delivery, fraud, subscribers
 from bannerlake.sketches import distributions, membership, reach, similarity
@@ -41,6 +41,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         refresh.refresh_restart,
         targets.write_save_modes,
         targets.database_reload,
+        targets.nightly_database_refresh,
     ),
     "CSV exports": (
         exports.read_csv_exports,
@@ -52,6 +53,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         late_impressions.merge_late_impressions,
         late_impressions.update_campaign_metrics,
         late_impressions.backfill_daily_totals,
+        late_impressions.refresh_merge_report,
         users.guarded_reload,
         users.quarantine_user_rows,
         users.diff_user_exports,
@@ -62,6 +64,9 @@ AREAS: dict[str, tuple[Job, ...]] = {
         layout.layout_fact_tables,
         layout.lookup_user_timelines,
         layout.lookup_campaign_period,
+        mart.impression_mart,
+        erasure.erase_former_users,
+        retargeting.export_retargeting_lists,
     ),
     "Data quality": (
         feeds.check_primary_keys,

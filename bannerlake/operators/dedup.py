@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bannerlake.operators.joins import sifted
+
 
 @dataclass(frozen=True)
 class Preference:
@@ -53,43 +55,45 @@ def keep_best(rows: DataFrame, key: Sequence[str], highest: str | None = None, *
     )
 
 
-def _contest(stored: DataFrame, arrived: DataFrame, key: Sequence[str], preference: Preference) -> DataFrame:
-    """For each key that arrived, its best stored row (`old`, null if none) and its best row of all (`new`), packed."""
-    # Stored rows are thinned by the hashes of the arrived keys, which for a small delivery saves shuffling them.
-    # A chance match is harmless: that key's best row stays the same.
-    fingerprint = F.xxhash64(*key).alias("_fingerprint")
-    wanted = arrived.select(fingerprint).distinct()
-    rivals = stored.select(*arrived.columns, fingerprint).join(wanted, "_fingerprint", "semi")
-    row = preference.pack()
+def _signed(contests: DataFrame, key: Sequence[str], preference: Preference) -> DataFrame:
+    """Where a key's packed best row went from `old` to `new`, the new one with `sign` 1 and any old one with -1."""
     return (
-        rivals.unionByName(arrived, allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(F.min(F.when(F.col("_fingerprint").isNotNull(), row)).alias("old"), F.min(row).alias("new"))
+        contests.where(~F.col("new").eqNullSafe(F.col("old")))
+        .select(*key, F.stack(F.lit(2), F.lit(1), "new", F.lit(-1), "old").alias("sign", "row"))
+        .where(F.col("row").isNotNull())
+        .withColumns(preference.unpack(F.col("row")))
     )
 
 
-def first_arrivals(stored: DataFrame, arrived: DataFrame, key: Sequence[str], highest: str | None = None) -> DataFrame:
-    """The best `arrived` row of each key that `stored` does not have yet."""
-    preference = Preference.among(arrived, key, highest)
-    unseen = _contest(stored, arrived, key, preference).where(F.col("old").isNull())
-    return unseen.withColumns(preference.unpack(F.col("new"))).select(*arrived.columns)
-
-
 def winner_changes(stored: DataFrame, arrived: DataFrame, key: Sequence[str], highest: str | None = None) -> DataFrame:
-    """How `arrived` rows change the best row of each key in `stored`.
+    """How `arrived` rows change the best row of each key in `stored`. Only the stored rows of their keys are shuffled.
 
     A row that becomes the best has `sign` 1, and the stored row that it beats has -1. Adding these
     to a total keeps the total exact, and rows that are offered a second time change nothing.
     """
     preference = Preference.among(arrived, key, highest)
-    return (
-        _contest(stored, arrived, key, preference)
-        .where(~F.col("new").eqNullSafe(F.col("old")))
-        .select(*key, F.stack(F.lit(2), F.lit(1), "new", F.lit(-1), "old").alias("sign", "row"))
-        .where(F.col("row").isNotNull())
-        .withColumns(preference.unpack(F.col("row")))
-        .select(*arrived.columns, "sign")
+    row = preference.pack()
+    rivals, _ = sifted(stored.select(*arrived.columns, F.lit(True).alias("_is_stored")), arrived, key)
+    by_key = rivals.unionByName(arrived, allowMissingColumns=True).groupBy(*key)
+    contests = by_key.agg(F.min(F.when(F.col("_is_stored"), row)).alias("old"), F.min(row).alias("new"))
+    return _signed(contests, key, preference).select(*arrived.columns, "sign")
+
+
+def streamed_winner_changes(stream: DataFrame, key: Sequence[str], highest: str | None = None) -> DataFrame:
+    """The `winner_changes` that each batch of a stream makes, for a query in update mode.
+
+    A key's state is its different rows, each with the time of the batch that brought it, which tells
+    the best row so far from the best one before this batch.
+    """
+    preference = Preference.among(stream, key, highest)
+    arrivals = stream.select(*key, F.struct(preference.pack().alias("row"), F.now().alias("batch")).alias("arrival"))
+    earlier = F.filter("arrivals", lambda arrival: arrival["batch"] != F.now())
+    contests = (
+        arrivals.groupBy(*key)
+        .agg(F.collect_set("arrival").alias("arrivals"))
+        .select(*key, F.array_min(earlier)["row"].alias("old"), F.array_min("arrivals")["row"].alias("new"))
     )
+    return _signed(contests, key, preference).select(*stream.columns, "sign")
 
 
 def net_changes(changes: DataFrame) -> DataFrame:

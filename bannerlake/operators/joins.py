@@ -15,6 +15,8 @@ ROWS_PER_SALT = 2_000
 MOST_SALTS = 4096
 # No key outside the 10,000 most frequent can hold more than 0.01% of the rows.
 MOST_SALTED_KEYS = 10_000
+# A bitmap of this many 64-bit words stays selective up to some ten million keys.
+MOST_BITMAP_WORDS = 1 << 20
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -59,6 +61,20 @@ class Lookup:
         return salted_join(rows, self.table, self.key, how)
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part `rows`, without shuffling them, into those whose key may occur in `wanted` and those whose key does not.
+
+    Nulls are equal. The keys are broadcast as a bitmap of their hashes, whose size is bounded however many
+    there are, so a few rows fall into the first part by chance.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(*key), 6), F.lit(MOST_BITMAP_WORDS)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(*key), F.lit(64)).cast("int"))
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    may_occur = bit.bitwiseAND(F.zeroifnull("_bits")) != 0
+    return marked.where(may_occur).select(*rows.columns), marked.where(~may_occur).select(*rows.columns)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:

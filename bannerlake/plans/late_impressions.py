@@ -1,8 +1,8 @@
 """Apply a later delivery of impressions at the cost of the days it touches, not of the whole history.
 
 Copies of an impression share its time and so its day, which makes every day independent of the rest.
-Each job works on the tables at `location`, and first stores the folder's regular feed there if they
-do not exist yet. Give each of the three a location of its own.
+All jobs here change the very `fct_banners` that a refresh fills and that reports read, and may follow each
+other in any order. A store without impressions first gets those of the folder's regular feed.
 """
 
 from datetime import date
@@ -11,15 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannerlake.defaults import NEXT_RUN_DATE, RUN_DATE
+from bannerlake.files import input_stamp
 from bannerlake.functions import measures
-from bannerlake.functions.money import to_cents
 from bannerlake.operators.campaign_metrics import TOTALS_SCHEMA, adjusted_totals, campaign_totals, with_metrics
 from bannerlake.operators.cleaning import clean, resolve_repeats, usable_records
 from bannerlake.operators.dedup import winner_changes
-from bannerlake.plans.layout import FactTables, as_fact
-from bannerlake.sinks.day_tables import EVENT_DAY, BatchLog, DayTable, days_in
+from bannerlake.operators.joins import sifted
+from bannerlake.plans.layout import store_facts
+from bannerlake.plans.refresh import folder_feeds, stage_all
+from bannerlake.plans.staging import as_stored, replace_rows
+from bannerlake.sinks.catalog import CatalogStore
+from bannerlake.sinks.day_tables import EVENT_DAY, BatchLog, DayTable, partitions_in, with_day
+from bannerlake.sinks.snapshots import layout_of, with_places
 from bannerlake.sources.feeds import read_feed
-from bannerlake.tables import CAMPAIGNS, IMPRESSIONS, LATE_IMPRESSIONS_FEED, NEXT_CAMPAIGNS_FEED, PROCESSING_DATE
+from bannerlake.tables import (
+    CAMPAIGNS,
+    IMPRESSIONS,
+    LATE_IMPRESSIONS_FEED,
+    NEXT_CAMPAIGNS_FEED,
+    PROCESSING_DATE,
+    TABLES,
+)
+from bannerlake.workspace import unique_name
+
+_CHANGES = {"impressions_change": "impressions", "clicks_change": "clicks"}
 
 
 def daily_totals(impressions: DataFrame, run_date: date) -> DataFrame:
@@ -28,37 +43,80 @@ def daily_totals(impressions: DataFrame, run_date: date) -> DataFrame:
     return totals.withColumn(PROCESSING_DATE, F.lit(run_date))
 
 
+def _totals_after(impressions: DayTable, change_id: str | None) -> BatchLog:
+    """Where the campaign totals after a change to the impressions are stored, once, as batch 0."""
+    schema = ", ".join([TOTALS_SCHEMA, *(f"{name} long" for name in _CHANGES)])
+    return BatchLog(impressions.spark, impressions.beside(f"campaign_totals/{change_id or 'load'}"), schema)
+
+
+def _present_totals(impressions: DayTable) -> DataFrame:
+    """The stored campaign totals. They are counted first if the last change did not keep them up."""
+    totals = _totals_after(impressions, impressions.last_change)
+    if totals.last_batch() < 0:
+        unmoved = dict.fromkeys(_CHANGES, F.lit(0).cast("long"))
+        totals.append(0, campaign_totals(impressions.read()).withColumns(unmoved))
+    return totals.finished()
+
+
 class Delivery:
-    """Impressions that arrived after the first load, and the days they touch."""
+    """Impressions that arrived after the load. It is known by its files, so a store takes it only once."""
 
     def __init__(self, raw: DataFrame, run_date: date):
+        self.name = f"delivery-{input_stamp(raw)}"
         self.run_date = run_date
-        self.rows = as_fact(usable_records(raw, IMPRESSIONS), IMPRESSIONS, run_date)
-        self.days = days_in(self.rows)
+        self.rows = with_places(as_stored(usable_records(raw, IMPRESSIONS), IMPRESSIONS, run_date), IMPRESSIONS)
+        self.partitions = partitions_in(self.rows, layout_of(IMPRESSIONS).partition_by)
 
-    def merge_into(self, impressions: DayTable) -> None:
+    def merge_into(self, store: CatalogStore) -> None:
         """Insert new impressions and replace beaten ones. Doing so again changes nothing.
 
         The processing date is the last tie-break, so a row that was merely resent keeps its date.
         """
-        impressions.revise(self.days, lambda stored: resolve_repeats(stored.unionByName(self.rows), IMPRESSIONS))
 
-    def merge_with_totals(self, impressions: DayTable, totals: BatchLog, number: int) -> None:
-        """Merge delivery `number` and store the campaign totals after it as that batch of `totals`.
+        def merged(stored: DataFrame) -> DataFrame:
+            contested, untouched = sifted(stored, self.rows, IMPRESSIONS.repeat_key)
+            return untouched.unionByName(resolve_repeats(contested.unionByName(self.rows), IMPRESSIONS))
+
+        store.open(IMPRESSIONS).revise(self.partitions, merged, self.name)
+        store.announce_change(IMPRESSIONS)
+
+    def merge_with_totals(self, store: CatalogStore) -> DataFrame:
+        """Merge, and return each campaign's totals afterwards with their `impressions_change` and `clicks_change`.
 
-        The totals go first, while the stored impressions still show what the delivery replaces.
+        The totals are stored first, while the stored impressions still show what the delivery replaces.
         """
-        if not 0 < number <= totals.last_batch() + 1:
-            raise ValueError(f"Delivery {number} is out of turn; the next is number {totals.last_batch() + 1}.")
+        impressions = store.open(IMPRESSIONS)
+        before = _present_totals(impressions)
+        if impressions.has_applied(self.name):
+            return before
         arrived = self.rows.select(*IMPRESSIONS.repeat_key, "is_clicked", "campaign_id")
-        changes = winner_changes(impressions.read(self.days), arrived, IMPRESSIONS.repeat_key, "is_clicked")
-        totals.append(number, adjusted_totals(totals.batch(number - 1), changes))
-        self.merge_into(impressions)
-
-    def backfill(self, impressions: DayTable, summary: DayTable) -> None:
+        changes = winner_changes(impressions.read(self.partitions), arrived, IMPRESSIONS.repeat_key, "is_clicked")
+        earlier = before.select("campaign_id", F.struct(*_CHANGES.values()).alias("before"))
+        moved = {change: F.col(count) - F.zeroifnull(f"before.{count}") for change, count in _CHANGES.items()}
+        after = _totals_after(impressions, self.name)
+        after.put(0, adjusted_totals(before, changes).join(earlier, "campaign_id", "left").withColumns(moved))
+        self.merge_into(store)
+        return after.finished()
+
+    def backfill(self, store: CatalogStore, summary: DayTable) -> None:
         """Merge the delivery and rebuild the touched days of the daily summary."""
-        self.merge_into(impressions)
-        summary.replace_days(daily_totals(impressions.read(self.days), self.run_date))
+        self.merge_into(store)
+        days = {partition.partition("/")[0] for partition in self.partitions}
+        summary.replace_partitions(daily_totals(store.open(IMPRESSIONS).read(days), self.run_date))
+
+
+def _with_impressions(spark: SparkSession, folder: str, store: CatalogStore | None, run_date: date) -> CatalogStore:
+    store = store or CatalogStore.empty(spark)
+    return store if store.was_loaded(IMPRESSIONS) else store_facts(store, folder, IMPRESSIONS, run_date=run_date)
+
+
+def _late_delivery(spark: SparkSession, folder: str, run_date: date) -> Delivery:
+    return Delivery(read_feed(spark, folder, LATE_IMPRESSIONS_FEED), run_date)
+
+
+def store_campaign_metrics(store: CatalogStore, campaigns: DataFrame, totals: DataFrame, run_date: date) -> None:
+    """Replace `cd_campaign`, unchecked, with loaded `campaigns`, whose budgets are unrounded, and their `totals`."""
+    replace_rows(store, CAMPAIGNS, as_stored(with_metrics(campaigns, totals), CAMPAIGNS, run_date))
 
 
 def merge_late_impressions(
@@ -66,19 +124,12 @@ def merge_late_impressions(
     folder: str,
     first_run_date: date = RUN_DATE,
     run_date: date = NEXT_RUN_DATE,
-    location: str | None = None,
+    store: CatalogStore | None = None,
 ) -> DataFrame:
     """Merge the folder's late delivery into the stored impressions, and return the whole table."""
-    impressions = FactTables(spark, location).fill(folder, IMPRESSIONS, run_date=first_run_date).open(IMPRESSIONS)
-    Delivery(read_feed(spark, folder, LATE_IMPRESSIONS_FEED), run_date).merge_into(impressions)
-    return impressions.read().drop(EVENT_DAY)
-
-
-def _with_changes(after: DataFrame, before: DataFrame) -> DataFrame:
-    """Campaign totals with how far each count moved. No campaign ever drops out of the totals."""
-    earlier = before.select("campaign_id", F.struct("impressions", "clicks").alias("before"))
-    changes = {f"{name}_change": F.col(name) - F.zeroifnull(f"before.{name}") for name in ("impressions", "clicks")}
-    return after.join(earlier, "campaign_id", "left").withColumns(changes).drop("before")
+    store = _with_impressions(spark, folder, store, first_run_date)
+    _late_delivery(spark, folder, run_date).merge_into(store)
+    return store.read(IMPRESSIONS)
 
 
 def update_campaign_metrics(
@@ -86,32 +137,18 @@ def update_campaign_metrics(
     folder: str,
     first_run_date: date = RUN_DATE,
     run_date: date = NEXT_RUN_DATE,
-    delivery_no: int = 1,
-    location: str | None = None,
+    store: CatalogStore | None = None,
 ) -> DataFrame:
-    """Metrics for the new campaign export after the late delivery, with how far each count moved.
+    """Merge the late delivery, store the new campaign export with its metrics, and show how far each count moved.
 
-    Deliveries are numbered from 1, and one that is run again under its number is not counted twice.
     A count can fall, because a corrected copy may move an impression to another campaign.
     """
-    facts = FactTables(spark, location).fill(folder, IMPRESSIONS, run_date=first_run_date)
-    impressions = facts.open(IMPRESSIONS)
-    totals = BatchLog(spark, f"{facts.location}/campaign_totals", TOTALS_SCHEMA)
-    totals.append(0, campaign_totals(impressions.read()))
-    delivery = Delivery(read_feed(spark, folder, LATE_IMPRESSIONS_FEED), run_date)
-    delivery.merge_with_totals(impressions, totals, delivery_no)
-
+    store = _with_impressions(spark, folder, store, first_run_date)
+    totals = _late_delivery(spark, folder, run_date).merge_with_totals(store)
     campaigns = clean(read_feed(spark, folder, NEXT_CAMPAIGNS_FEED), CAMPAIGNS).where(F.col("campaign_id").isNotNull())
-    return with_metrics(campaigns, _with_changes(totals.batch(delivery_no), totals.batch(delivery_no - 1))).select(
-        "campaign_id",
-        to_cents(F.col("daily_budget")).alias("daily_budget"),
-        "impressions",
-        "clicks",
-        "calculated_cpm",
-        "calculated_cpc",
-        "impressions_change",
-        "clicks_change",
-    )
+    store_campaign_metrics(store, campaigns, totals, run_date)
+    metrics = store.read(CAMPAIGNS).drop("start_date", "end_date", PROCESSING_DATE)
+    return metrics.join(totals.select("campaign_id", *_CHANGES), "campaign_id", "left").fillna(0, list(_CHANGES))
 
 
 def backfill_daily_totals(
@@ -119,13 +156,44 @@ def backfill_daily_totals(
     folder: str,
     first_run_date: date = RUN_DATE,
     run_date: date = NEXT_RUN_DATE,
-    location: str | None = None,
+    store: CatalogStore | None = None,
 ) -> DataFrame:
     """Rebuild those days of the stored daily campaign summary that the late delivery touches, and return it."""
-    facts = FactTables(spark, location).fill(folder, IMPRESSIONS, run_date=first_run_date)
-    impressions = facts.open(IMPRESSIONS)
+    store = _with_impressions(spark, folder, store, first_run_date)
+    impressions = store.open(IMPRESSIONS)
     schema = f"{EVENT_DAY} date, {TOTALS_SCHEMA}, {PROCESSING_DATE} date"
-    summary = DayTable(spark, f"{facts.location}/daily_totals", schema)
+    summary = DayTable(spark, impressions.beside("daily_totals"), schema)
     summary.fill_once(lambda: daily_totals(impressions.read(), first_run_date))
-    Delivery(read_feed(spark, folder, LATE_IMPRESSIONS_FEED), run_date).backfill(impressions, summary)
+    _late_delivery(spark, folder, run_date).backfill(store, summary)
     return summary.read()
+
+
+def refresh_merge_report(
+    spark: SparkSession,
+    folder: str,
+    first_run_date: date = RUN_DATE,
+    run_date: date = NEXT_RUN_DATE,
+    store: CatalogStore | None = None,
+) -> DataFrame:
+    """Reload all six tables, merge the late delivery into them, and report by campaign and day from the result.
+
+    The reload is forced: a table is replaced even if it fails its checks. Each row has the day's counts, its
+    `merged_rows` that the delivery added or changed, and the campaign's stored impressions and ratios.
+    """
+    store = store or CatalogStore.empty(spark)
+    store.create_tables(*TABLES)
+    snapshots = stage_all(spark, folder_feeds(spark, folder), first_run_date, store, unique_name())
+    for table in TABLES:
+        store.publish(table, snapshots[table.name].path)
+    totals = _late_delivery(spark, folder, run_date).merge_with_totals(store)
+    store_campaign_metrics(store, clean(read_feed(spark, folder, CAMPAIGNS.feed), CAMPAIGNS), totals, run_date)
+
+    merged_rows = F.count_if(F.col(PROCESSING_DATE) == run_date).alias("merged_rows")
+    campaigns = store.read(CAMPAIGNS).withColumnRenamed("impressions", "campaign_impressions")
+    metrics = campaigns.select("campaign_id", "campaign_impressions", "calculated_cpm", "calculated_cpc")
+    return (
+        with_day(store.read(IMPRESSIONS), IMPRESSIONS.time_column)
+        .groupBy("campaign_id", EVENT_DAY)
+        .agg(measures.impressions(), measures.clicks(), measures.reach(), merged_rows)
+        .join(metrics, "campaign_id", "left")
+    )

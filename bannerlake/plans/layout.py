@@ -1,11 +1,9 @@
-"""Lay the fact tables out for lookups, doing with files what a database does with indexes.
+"""Lookups on the fact tables of a store, which read only the files that can hold what is asked for.
 
-Time is served by day partitions, a campaign by the sort order within a day, and a user by that
-order together with a Bloom filter in every row group. Jobs here take the `location` of the tables
-and store the facts first only if they are not there yet.
+`sinks.snapshots` describes the layout. A lookup that is given an input folder in place of a store first
+stores the folder's facts in a scratch store.
 """
 
-from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,103 +13,80 @@ from bannerlake.defaults import RUN_DATE
 from bannerlake.functions.times import moment
 from bannerlake.operators.joins import Lookup, union_all
 from bannerlake.plans.loaded import Loaded, Source
-from bannerlake.plans.staging import as_stored
-from bannerlake.sinks.day_tables import EVENT_DAY, DayTable, with_day
+from bannerlake.plans.staging import as_stored, replace_rows
+from bannerlake.sinks.catalog import CatalogStore
+from bannerlake.sinks.day_tables import EVENT_DAY
+from bannerlake.sinks.snapshots import USER_BUCKET, user_bucket
 from bannerlake.tables import ACTIONS, FACTS, IMPRESSIONS, INSTALLS, Table
-from bannerlake.workspace import concurrently, new_folder
-
-MOST_IDS_IN_A_FILTER = 200
+from bannerlake.workspace import concurrently
 
 # What each fact is called on a user's timeline, and the column that describes it there.
 _TIMELINE = {IMPRESSIONS: ("impression", "banner_id"), INSTALLS: ("install", "source"), ACTIONS: ("action", "actions")}
 _TIMELINE_COLUMNS = ("user_id", "kind", "event_time", "detail")
 
 
-def as_fact(rows: DataFrame, table: Table, run_date: date) -> DataFrame:
-    """Loaded rows in the shape of their day-partitioned table."""
-    return with_day(as_stored(rows, table, run_date), table.time_column)
-
-
-class FactTables:
-    """The three day-partitioned fact tables under `location`, by default a new place in the shared folder."""
-
-    def __init__(self, spark: SparkSession, location: str | None = None):
-        self.spark = spark
-        self.location = location or new_folder(spark, "facts")
+def store_facts(store: CatalogStore, source: Source, *tables: Table, run_date: date = RUN_DATE) -> CatalogStore:
+    """Replace some of the store's fact tables, unchecked, with the loaded rows of `source`."""
+    loaded = Loaded(store.spark, source)
 
-    def open(self, table: Table) -> DayTable:
-        """One of the tables."""
-        schema = table.stored_schema.add(EVENT_DAY, "date")
-        # Ending the order in the time lets range partitioning split a dominant campaign or user.
-        order = (*table.lookup_columns, table.time_column)
-        return DayTable(self.spark, f"{self.location}/{table.name}", schema, order, searched=("user_id",))
+    def store_one(table: Table) -> None:
+        replace_rows(store, table, as_stored(loaded.rows(table), table, run_date))
 
-    def fill(self, source: Source, *tables: Table, run_date: date = RUN_DATE) -> "FactTables":
-        """Store the loaded rows of those of the tables that were never filled."""
-        loaded = Loaded(self.spark, source)
+    concurrently(store.spark, store_one, tables)
+    return store
 
-        def fill_one(table: Table) -> None:
-            self.open(table).fill_once(lambda: as_fact(loaded.rows(table), table, run_date))
 
-        concurrently(self.spark, fill_one, tables)
-        return self
+def _laid_out(spark: SparkSession, source: Source, *tables: Table) -> CatalogStore:
+    return source if isinstance(source, CatalogStore) else store_facts(CatalogStore.empty(spark), source, *tables)
 
-    def _events(self) -> DataFrame:
-        """The rows of all three tables under common names."""
 
-        def events_of(table: Table) -> DataFrame:
-            kind, detail = _TIMELINE[table]
-            rows = self.open(table).read().withColumnsRenamed({table.time_column: "event_time", detail: "detail"})
-            labelled = rows.withColumns({"table_name": F.lit(table.name), "kind": F.lit(kind)})
-            return labelled.select("table_name", EVENT_DAY, *_TIMELINE_COLUMNS)
+def _events(store: CatalogStore) -> DataFrame:
+    """The rows of all three tables under common names."""
 
-        return union_all(concurrently(self.spark, events_of, FACTS))
+    def events_of(table: Table) -> DataFrame:
+        kind, detail = _TIMELINE[table]
+        rows = store.open(table).read().withColumnsRenamed({table.time_column: "event_time", detail: "detail"})
+        labelled = rows.withColumns({"table_name": F.lit(table.name), "kind": F.lit(kind)})
+        return labelled.select("table_name", EVENT_DAY, USER_BUCKET, *_TIMELINE_COLUMNS)
 
-    def inventory(self) -> DataFrame:
-        """What each day of each table holds."""
-        days = self._events().groupBy("table_name", EVENT_DAY)
-        return days.agg(
-            F.count("*").alias("stored_rows"),
-            F.count_distinct("user_id").alias("distinct_users"),
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
-        )
+    return union_all(concurrently(store.spark, events_of, FACTS))
 
-    def campaign_period(self, campaign_id: str, start: datetime, end: datetime) -> DataFrame:
-        """A campaign's impressions from `start` up to but not including `end`; other days stay unread."""
-        first_day = start.date()
-        last_day = (end - timedelta.resolution).date()
-        days = [str(first_day + timedelta(days=offset)) for offset in range((last_day - first_day).days + 1)]
-        time = F.col("event_timestamp")
-        wanted = (F.col("campaign_id") == campaign_id) & (time >= moment(start)) & (time < moment(end))
-        return self.open(IMPRESSIONS).read(days).where(wanted).select(*IMPRESSIONS.field_names)
 
-    def timelines_of_ids(self, user_ids: Collection[str]) -> DataFrame:
-        """Everything stored about a few users. The ids reach the scan, which skips row groups without them."""
-        return self._events().where(F.col("user_id").isin(*user_ids)).select(*_TIMELINE_COLUMNS)
+def timelines_of(store: CatalogStore, users: DataFrame) -> DataFrame:
+    """Everything stored about any number of users, given as distinct `user_id`s.
 
-    def timelines_of(self, users: DataFrame) -> DataFrame:
-        """Everything stored about any number of users, given as distinct `user_id`s. Many are found by a join."""
-        wanted = Lookup(users.select("user_id"), "user_id")
-        first_ids = [user_id for (user_id,) in wanted.table.take(MOST_IDS_IN_A_FILTER + 1)]
-        if len(first_ids) <= MOST_IDS_IN_A_FILTER:
-            return self.timelines_of_ids(first_ids)
-        return wanted.attach(self._events().select(*_TIMELINE_COLUMNS), "semi")
+    Their buckets, of which there is a fixed number, reach the scan. It skips the row groups that hold
+    none of them, so what is read grows with the list.
+    """
+    wanted = Lookup(users.select("user_id"), "user_id")
+    buckets = [str(bucket) for (bucket,) in wanted.table.select(user_bucket()).distinct().collect()]
+    in_buckets = F.expr(f"{USER_BUCKET} IN ({', '.join(buckets) or 'NULL'})")
+    return wanted.attach(_events(store).where(in_buckets).select(*_TIMELINE_COLUMNS), "semi")
 
 
 def layout_fact_tables(
-    spark: SparkSession, source: Source, run_date: date = RUN_DATE, location: str | None = None
-) -> DataFrame:
-    """Store the three fact tables for lookups, and list the rows, users and time span of each stored day."""
-    return FactTables(spark, location).fill(source, *FACTS, run_date=run_date).inventory()
-
-
-def lookup_user_timelines(
-    spark: SparkSession, source: Source, month: date = date(2024, 5, 1), location: str | None = None
+    spark: SparkSession, source: Source, run_date: date = RUN_DATE, store: CatalogStore | None = None
 ) -> DataFrame:
+    """Replace the three fact tables, unchecked, and list the rows, users and time span of each stored day.
+
+    If the source is the store itself, its tables are only listed.
+    """
+    store = store or CatalogStore.empty(spark)
+    if source is not store:
+        store_facts(store, source, *FACTS, run_date=run_date)
+    days = _events(store).groupBy("table_name", EVENT_DAY)
+    return days.agg(
+        F.count("*").alias("stored_rows"),
+        F.count_distinct("user_id").alias("distinct_users"),
+        F.min("event_time").alias("first_time"),
+        F.max("event_time").alias("last_time"),
+    )
+
+
+def lookup_user_timelines(spark: SparkSession, source: Source, month: date = date(2024, 5, 1)) -> DataFrame:
     """Fetch every stored impression, install and session of the users whose contract ended in `month`."""
     leavers = Loaded(spark, source).profiles().where(F.trunc("date_end", "month") == month.replace(day=1))
-    return FactTables(spark, location).fill(source, *FACTS).timelines_of(leavers)
+    return timelines_of(_laid_out(spark, source, *FACTS), leavers)
 
 
 def lookup_campaign_period(
@@ -120,7 +95,11 @@ def lookup_campaign_period(
     campaign_id: str = "C1000",
     start: datetime = datetime(2024, 4, 8),
     end: datetime = datetime(2024, 4, 22),
-    location: str | None = None,
 ) -> DataFrame:
-    """Fetch one campaign's stored impressions in a time range, reading only the days of that range."""
-    return FactTables(spark, location).fill(source, IMPRESSIONS).campaign_period(campaign_id, start, end)
+    """Fetch one campaign's stored impressions from `start` up to but not including `end`; other days stay unread."""
+    last_day = (end - timedelta.resolution).date()
+    days = (start.date() + timedelta(days=offset) for offset in range((last_day - start.date()).days + 1))
+    stored = _laid_out(spark, source, IMPRESSIONS).open(IMPRESSIONS).read([f"{EVENT_DAY}={day}" for day in days])
+    time = F.col("event_timestamp")
+    wanted = (F.col("campaign_id") == campaign_id) & (time >= moment(start)) & (time < moment(end))
+    return stored.where(wanted).select(*IMPRESSIONS.field_names)

@@ -10,12 +10,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from bannerlake.files import Files
+from bannerlake.files import Files, input_stamp
 from bannerlake.functions.measures import total
 from bannerlake.operators.campaign_metrics import campaign_totals, ratio_faults, with_metrics
 from bannerlake.operators.cleaning import is_usable, type_fields
 from bannerlake.operators.dedup import keep_best
 from bannerlake.operators.rules import any_of, key_faults, row_faults
+from bannerlake.sinks.snapshots import layout_of, open_snapshot, read_snapshot, with_places
 from bannerlake.sinks.store import Store, retry_once
 from bannerlake.tables import CAMPAIGNS, PROCESSING_DATE, TABLES, Table
 from bannerlake.workspace import unique_name
@@ -41,7 +42,7 @@ class Snapshot:
     def rows(self, spark: SparkSession) -> DataFrame:
         """The prepared rows, whether or not they were published."""
         table = next(table for table in TABLES if table.name == self.table_name)
-        return spark.read.schema(table.stored_schema).parquet(self.path)
+        return read_snapshot(spark, table, self.path)
 
     def __str__(self) -> str:
         with_user = "" if self.rows_with_user is None else f", {self.rows_with_user} with a user"
@@ -49,15 +50,15 @@ class Snapshot:
         return f"{self.table_name}: {self.rows_read} rows read{with_user}, {self.rows_prepared} prepared{faults}"
 
 
-def as_stored(rows: DataFrame, table: Table, run_date: date) -> DataFrame:
-    """Typed rows in the table's stored shape: stamped with the run date, and with money in cents."""
+def as_stored(rows: DataFrame, table: Table, run_date: date, *also: str) -> DataFrame:
+    """Typed rows in the table's stored shape, stamped with the run date and with money in cents, and `also` columns."""
     stamped = rows.withColumn(PROCESSING_DATE, F.lit(run_date))
     narrowed = {
         column.name: F.col(column.name).try_cast(column.dataType)
         for column in table.stored_schema
         if column.dataType != stamped.schema[column.name].dataType
     }
-    return stamped.withColumns(narrowed).select(*table.stored_schema.names)
+    return stamped.withColumns(narrowed).select(*table.stored_schema.names, *also)
 
 
 def _with_copies(raw: DataFrame, table: Table) -> DataFrame:
@@ -75,8 +76,9 @@ def _with_copies(raw: DataFrame, table: Table) -> DataFrame:
 def _write_observed(rows: DataFrame, table: Table, faults: dict[str, Column], run_date: date, path: str) -> Snapshot:
     """Write the usable rows, counting on the way what can be seen in each row alone."""
     usable = is_usable(table)
+    layout = layout_of(table)
     audit = Observation()
-    observed = rows.observe(
+    observed = layout.spread(with_places(rows, table)).observe(
         audit,
         total("copies").alias("rows_read"),
         total(F.when(usable, F.col("copies"))).alias("rows_with_user"),
@@ -84,7 +86,7 @@ def _write_observed(rows: DataFrame, table: Table, faults: dict[str, Column], ru
         F.count_if(usable & any_of(faults.values())).alias("bad_rows"),
         *(F.count_if(usable & condition).alias(fault) for fault, condition in faults.items()),
     )
-    as_stored(observed.where(usable), table, run_date).write.parquet(path)
+    layout.writer(as_stored(observed.where(usable), table, run_date, *layout.place_columns)).parquet(path)
     counts = audit.get
     return Snapshot(
         table_name=table.name,
@@ -108,12 +110,15 @@ def _with_key_audit(spark: SparkSession, snapshot: Snapshot, key: str, faults: d
 def stage(raw: DataFrame, table: Table, run_date: date, folder: str, impressions: DataFrame | None = None) -> Snapshot:
     """Prepare a feed as a snapshot under `folder`. Campaigns also need the loaded `impressions`.
 
-    Each attempt writes to a path of its own and the audit is noted last. A run that is repeated
-    with the same folder therefore reuses a finished snapshot and never sees an unfinished one.
+    Each attempt writes to a path of its own and the audit is noted last, under the run date and the
+    state of the input files. A run that is repeated with the same folder therefore reuses a snapshot
+    only if it was finished, was made for that date from those very files, and has not been changed since.
     """
-    files = Files(raw.sparkSession)
-    note = f"{folder}/audit.json"
-    if finished := files.read_note(note):
+    spark = raw.sparkSession
+    files = Files(spark)
+    inputs = [raw] if impressions is None else [raw, impressions]
+    note = f"{folder}/audit-{run_date}-{input_stamp(*inputs)}.json"
+    if (finished := files.read_note(note)) and not open_snapshot(spark, table, finished["path"]).last_change:
         return Snapshot(**finished)
     rows = _with_copies(raw, table)
     faults = row_faults(table)
@@ -126,7 +131,7 @@ def stage(raw: DataFrame, table: Table, run_date: date, folder: str, impressions
 
     snapshot = retry_once(table.name, write)
     if table.primary_key and not table.repeat_key:
-        snapshot = _with_key_audit(raw.sparkSession, snapshot, table.primary_key, faults)
+        snapshot = _with_key_audit(spark, snapshot, table.primary_key, faults)
     files.write_note(note, asdict(snapshot))
     return snapshot
 
@@ -136,13 +141,15 @@ def publish_if_sound(store: Store, table: Table, snapshot: Snapshot) -> bool:
     if snapshot.bad_rows:
         log.warning("Refused %s", snapshot)
         return False
-    store.publish(table, snapshot.path)
+    store.publish(table, snapshot.path, snapshot.rows_prepared)
     log.info("Loaded %s", snapshot)
     return True
 
 
 def replace_rows(store: Store, table: Table, rows: DataFrame) -> None:
     """Replace a table, unchecked, with rows in its stored shape. They may be computed from the table itself."""
-    path = store.snapshot_folder(table, unique_name())
-    rows.select(*table.stored_schema.names).write.parquet(path)
+    store.create_tables(table)
+    path = f"{store.snapshot_folder(table, unique_name())}/unchecked"
+    layout = layout_of(table)
+    layout.writer(layout.spread(with_places(rows.select(*table.stored_schema.names), table))).parquet(path)
     store.publish(table, path)

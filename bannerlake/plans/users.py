@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField
+from pyspark.sql.types import DateType, StringType, StructField
 
 from bannerlake.defaults import NEXT_RUN_DATE, RUN_DATE
 from bannerlake.operators.cleaning import type_fields, usable_records
@@ -18,7 +18,7 @@ from bannerlake.plans.staging import as_stored, replace_rows
 from bannerlake.sinks.catalog import CatalogStore
 from bannerlake.sinks.store import Store
 from bannerlake.sources.feeds import read_feed
-from bannerlake.tables import NEXT_USERS_FEED, PROCESSING_DATE, USERS
+from bannerlake.tables import NEXT_USERS_FEED, PROCESSING_DATE, USERS, Field
 
 USER_HISTORY = replace(
     USERS,
@@ -26,7 +26,13 @@ USER_HISTORY = replace(
     measures=(StructField("valid_from", DateType()), StructField("valid_to", DateType())),
     primary_key=None,
 )
-QUARANTINE = "cd_user_quarantine"
+QUARANTINE = replace(
+    USERS,
+    name="cd_user_quarantine",
+    fields=tuple(Field(name) for name in USERS.field_names),
+    measures=(StructField("verdict", StringType()),),
+    primary_key=None,
+)
 
 # User feeds in the order in which they are applied, each with its run date.
 Exports = Sequence[tuple[str, date]]
@@ -115,13 +121,12 @@ def quarantine_user_rows(
 ) -> DataFrame:
     """Load the sound rows of an export, quarantine the rest as raw text, and return all with their verdicts."""
     store = store or CatalogStore.empty(spark)
-    store.create_tables(USERS)
     checked = with_verdicts(read_feed(spark, folder, feed))
     is_sound = F.col("verdict") == "ok"
-    quarantined = store.replace(checked.where(~is_sound), QUARANTINE)
+    replace_rows(store, QUARANTINE, as_stored(checked.where(~is_sound), QUARANTINE, run_date))
     replace_rows(store, USERS, as_stored(type_fields(checked.where(is_sound), USERS), USERS, run_date))
     sound = store.read(USERS).select(*USERS.field_names, F.lit("ok").alias("verdict"))
-    return sound.unionByName(type_fields(quarantined, USERS))
+    return sound.unionByName(type_fields(store.read(QUARANTINE).drop(PROCESSING_DATE), USERS))
 
 
 def diff_user_exports(

@@ -1,53 +1,75 @@
 """Audits that compare a feed with its own past, to catch an export that is missing, resent or has changed."""
 
+from collections import deque
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bannerlake.defaults import RUN_DATE
-from bannerlake.functions import csv_text
 from bannerlake.functions.measures import event_day, total
 from bannerlake.functions.times import seconds_between
 from bannerlake.operators.dedup import keep_best
 from bannerlake.operators.joins import Lookup, union_all
 from bannerlake.plans.loaded import Loaded, Source
-from bannerlake.sources.exports import read_export_files
+from bannerlake.sources.export_files import read_export_files
 from bannerlake.sources.feeds import read_feed
 from bannerlake.tables import FACTS, IMPRESSIONS, LATE_IMPRESSIONS_FEED
-from bannerlake.workspace import checkpoint
+from bannerlake.workspace import checkpoint, checkpoint_measured
 
 # The impression columns whose mix of values should hold steady from one delivery to the next.
 STEADY_COLUMNS = ["placement", "device_type", "os", "geo", "is_clicked"]
 
 
 def feed_volume_gaps(
-    spark: SparkSession, source: Source, run_date: date = RUN_DATE, baseline_days: int = 7, least_share: float = 0.5
+    spark: SparkSession,
+    source: Source,
+    run_date: date = RUN_DATE,
+    baseline_days: int = 7,
+    least_share: float = 0.5,
+    least_usual: float = 10.0,
 ) -> DataFrame:
-    """Each fact feed's records by day against its recent mean, flagging days for which an export seems to be missing.
+    """Each fact feed's records by day against its normal days, flagging days for which an export seems to be missing.
 
-    There is a row for every day before `run_date` that has records or follows one that has within
-    `baseline_days`. It `is_short` with less than `least_share` of the `usual_records`, and
-    `silent_hours` counts its clock hours without any.
+    A feed begins with its first `baseline_days` in a row that have records, which passes over stray old times,
+    and has a row for every day from then until before `run_date`. After those first days, `usual_records` is
+    the mean of the last `baseline_days` that were not short, so an outage never becomes usual. A day `is_short`
+    with less than `least_share` of that, if that is at least `least_usual`. `silent_hours` counts its clock
+    hours without records.
     """
+
+    def judge(feed: pandas.DataFrame) -> pandas.DataFrame:
+        """Each verdict depends on those before it. The calendar bounds a feed's rows."""
+        days = feed.set_index(pandas.DatetimeIndex(feed.event_day))[["records", "hours"]]
+        days = days.reindex(pandas.date_range(days.index.min(), run_date, inclusive="left"), fill_value=0)
+        normal, verdicts = deque(maxlen=baseline_days), []
+        for day, records, hours in days.itertuples():
+            usual = sum(normal) / baseline_days if len(normal) == baseline_days else None
+            is_short = usual is not None and usual >= least_usual and records < least_share * usual
+            if not is_short:
+                normal.append(records)
+            verdicts.append((feed.table_name[0], day.date(), records, 24 - hours, usual, is_short))
+        return pandas.DataFrame(verdicts)
+
     loaded = Loaded(spark, source)
-    days_later = F.col("days_later")
+    day = F.col("event_day")
     times = union_all(
         loaded.records(table, timed=True).select(F.lit(table.name), table.time_column).toDF("table_name", "time")
         for table in FACTS
     )
+    in_order = Window.partitionBy("table_name").orderBy(day)
+    opens_a_run = F.datediff(F.lead(day, baseline_days - 1).over(in_order), day) == baseline_days - 1
+    counts = "table_name string, event_day date, records long, silent_hours long"
     return (
-        times.groupBy("table_name", event_day("time"), F.hour("time"))
-        .count()
-        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
-        .groupBy("table_name", F.date_add("event_day", days_later).alias("event_day"))
-        .agg(
-            total(F.when(days_later == 0, F.col("count"))).alias("records"),
-            (24 - F.count_if(days_later == 0)).alias("silent_hours"),
-            (total(F.when(days_later > 0, F.col("count"))) / baseline_days).alias("usual_records"),
-        )
-        .where(F.col("event_day") < run_date)
-        .withColumn("is_short", F.col("records") < least_share * F.col("usual_records"))
+        times.groupBy("table_name", event_day("time"))
+        .agg(F.count("*").alias("records"), F.count_distinct(F.hour("time")).alias("hours"))
+        .where(day < run_date)
+        .withColumn("opens_a_run", opens_a_run)
+        .withColumn("has_begun", F.bool_or("opens_a_run").over(in_order))
+        .where("has_begun")
+        .groupBy("table_name")
+        .applyInPandas(judge, f"{counts}, usual_records double, is_short boolean")
     )
 
 
@@ -59,20 +81,21 @@ def value_drift(old: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame
     `commonest_unseen` is the most frequent of them that is not null.
     """
     value, old_rows, new_rows = F.col("value"), F.col("old_rows"), F.col("new_rows")
-    shift = F.try_divide(new_rows, F.lit(new.count())) - F.try_divide(old_rows, F.lit(old.count()))
-    is_unseen = old_rows == 0
-    return (
+    counts, whole = checkpoint_measured(
         union_all([old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
         .unpivot("is_new", columns, "column_name", "value")
         .groupBy("column_name", "value")
-        .agg(F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows"))
-        .groupBy("column_name")
-        .agg(
-            (F.sum(F.abs(shift)) / 2).alias("distance"),
-            F.count_if(is_unseen).alias("unseen_values"),
-            total(F.when(is_unseen, new_rows)).alias("unseen_rows"),
-            F.min(F.when(is_unseen & value.isNotNull(), F.struct(-new_rows, value)))["value"].alias("commonest_unseen"),
-        )
+        .agg(F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows")),
+        old=total(old_rows) / len(columns),
+        new=total(new_rows) / len(columns),
+    )
+    shift = F.try_divide(new_rows, F.lit(whole["new"])) - F.try_divide(old_rows, F.lit(whole["old"]))
+    is_unseen = old_rows == 0
+    return counts.groupBy("column_name").agg(
+        (F.sum(F.abs(shift)) / 2).alias("distance"),
+        F.count_if(is_unseen).alias("unseen_values"),
+        total(F.when(is_unseen, new_rows)).alias("unseen_rows"),
+        F.min(F.when(is_unseen & value.isNotNull(), F.struct(-new_rows, value)))["value"].alias("commonest_unseen"),
     )
 
 
@@ -88,10 +111,9 @@ def resent_export_files(spark: SparkSession, folder: str) -> DataFrame:
     Each row has the `original_file_id`, the `delay_seconds` since that file came, and the repeated `records`.
     Files are compared by a digest, so their contents are never shuffled.
     """
-    content = F.col("content")
     key = ("file_name", "digest")
-    summary = F.sha2(content, 256).alias("digest"), csv_text.record_count(content).alias("records")
-    files = checkpoint(read_export_files(spark, folder).select("file_id", "file_name", "received_at", *summary))
+    exports = read_export_files(spark, folder)
+    files = checkpoint(exports.measured(exports.files).select("file_id", "received_at", *key, "records"))
     earliest = keep_best(files.select(*key, "received_at", "file_id"), key, copies=F.count("*"))
     originals = earliest.where(F.col("copies") > 1).toDF(*key, "first_received_at", "original_file_id", "copies")
     delay = seconds_between(F.col("first_received_at"), F.col("received_at"))

@@ -1,16 +1,25 @@
-WITH daily AS (
+WITH RECURSIVE daily AS (
     SELECT table_name, event_time::DATE AS event_day, count(*) AS records, count(DISTINCT hour(event_time)) AS hours
     FROM (
         SELECT 'fct_banners' AS table_name, event_timestamp AS event_time FROM typed_impressions
         UNION ALL SELECT 'installs', install_timestamp FROM loaded_installs
         UNION ALL SELECT 'fct_actions', session_start FROM loaded_actions)
-    WHERE event_time IS NOT NULL GROUP BY ALL
-), calendar AS (
-    SELECT DISTINCT table_name, event_day + unnest(range(8))::INT AS event_day FROM daily
-), compared AS (
-    SELECT c.*, coalesce(d.records, 0) AS records, 24 - coalesce(d.hours, 0) AS silent_hours,
-        (SELECT coalesce(sum(p.records), 0) / 7 FROM daily p
-            WHERE p.table_name = c.table_name AND c.event_day - p.event_day BETWEEN 1 AND 7) AS usual_records
-    FROM calendar c LEFT JOIN daily d USING (table_name, event_day)
+    WHERE event_time < '2024-06-01' GROUP BY ALL
+), beginnings AS (
+    SELECT table_name, min(event_day) AS first_day FROM daily d
+    WHERE 7 = (SELECT count(*) FROM daily n WHERE n.table_name = d.table_name AND n.event_day - d.event_day BETWEEN 0 AND 6)
+    GROUP BY ALL
+), calendar AS MATERIALIZED (
+    SELECT table_name, event_day, coalesce(records, 0) AS records, 24 - coalesce(hours, 0) AS silent_hours
+    FROM (SELECT table_name, first_day + unnest(range(DATE '2024-06-01' - first_day))::INT AS event_day FROM beginnings)
+    LEFT JOIN daily USING (table_name, event_day)
+), baselines(table_name, event_day, normal) AS (
+    SELECT table_name, first_day, []::BIGINT[] FROM beginnings
+    UNION ALL SELECT table_name, event_day + 1,
+        CASE WHEN len(normal) = 7 AND list_sum(normal) >= 70 AND 14 * records < list_sum(normal) THEN normal
+            ELSE list_prepend(records, normal)[:7] END
+    FROM baselines JOIN calendar USING (table_name, event_day)
 )
-SELECT *, records < usual_records / 2 AS is_short FROM compared WHERE event_day < DATE '2024-06-01'
+SELECT calendar.*, CASE WHEN len(normal) = 7 THEN list_sum(normal) / 7 END AS usual_records,
+    coalesce(usual_records >= 10 AND records < usual_records / 2, false) AS is_short
+FROM calendar JOIN baselines USING (table_name, event_day)

@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bannerlake.files import Files
+from bannerlake.sinks.day_tables import DayTable
+from bannerlake.sinks.snapshots import open_snapshot, placed_schema
 from bannerlake.tables import SCHEMA, Table
 from bannerlake.workspace import new_folder, unique_name
 
 
+class SchemaTakenError(ValueError):
+    """The catalog knows a schema as that of a store in another place."""
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -18,22 +24,24 @@ class CatalogStore:
     """External tables, each pointing at the last snapshot that passed its checks.
 
     Publishing only moves that pointer. Rows are therefore written once, readers never see half a
-    load, and a query that is already running keeps its files. Earlier snapshots are never deleted
-    here; expire them with the storage system's retention rules.
+    load, and a query that is already running keeps its files. Merges change the published snapshot in
+    place. Earlier snapshots are never deleted here; expire them with the storage system's retention rules.
     """
 
     def __init__(self, spark: SparkSession, schema: str = SCHEMA, location: str | None = None):
         """Use `schema`, creating it if it is missing, and keep snapshots under `location`.
 
-        The default is the place of an existing schema, or else a new one in the shared folder.
+        The default is the place of an existing schema, or else a new one in Spark's warehouse. A schema
+        belongs to one location, so a second store in the same catalog needs a name of its own.
         """
         self.spark = spark
         self.schema = schema
         self._files = Files(spark)
-        self.location = self._files.qualified(location or new_folder(spark, schema))
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION {_quoted(self.location)}")
-        if not location:
-            self.location = dict(spark.sql(f"DESCRIBE DATABASE `{schema}`").collect())["Location"]
+        wanted = self._files.qualified(location) if location else None
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`" + (f" LOCATION {_quoted(wanted)}" if wanted else ""))
+        self.location = dict(spark.sql(f"DESCRIBE DATABASE `{schema}`").collect())["Location"]
+        if wanted and wanted != self._files.qualified(self.location):
+            raise SchemaTakenError(f"Schema {schema} is that of the store at {self.location}, not of {wanted}")
 
     @classmethod
     def empty(cls, spark: SparkSession) -> "CatalogStore":
@@ -47,19 +55,19 @@ class CatalogStore:
     def _last_published(self, name: str) -> str | None:
         return self._files.read_last_note(f"{self.location}/{name}/published")
 
-    def _snapshot_folder(self, name: str, run_id: str) -> str:
-        return f"{self.location}/{name}/snapshots/{run_id}"
+    def _snapshots_folder(self, name: str) -> str:
+        return f"{self.location}/{name}/snapshots"
 
     def _is_listed(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.full_name(name))
 
     def _create(self, name: str, schema: StructType, snapshot: str) -> None:
+        # Partitions are left to be discovered, so that they move with the table's location.
         definition = f"({schema.toNullable().toDDL()}) USING parquet LOCATION {_quoted(snapshot)}"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.full_name(name)} {definition}")
 
-    def _point(self, name: str, snapshot: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.full_name(name)} SET LOCATION {_quoted(snapshot)}")
-        self._files.write_note(f"{self.location}/{name}/published/{time.time_ns()}.json", snapshot)
+    def _current_snapshot(self, table: Table) -> str:
+        return self._last_published(table.name) or f"{self.location}/{table.name}/empty"
 
     def create_tables(self, *tables: Table) -> None:
         """Create the tables that are missing.
@@ -69,32 +77,49 @@ class CatalogStore:
         """
         for table in tables:
             if not self._is_listed(table.name):
-                snapshot = self._last_published(table.name) or self.snapshot_folder(table, "empty")
+                snapshot = self._current_snapshot(table)
                 self._files.make_folder(snapshot)
-                self._create(table.name, table.stored_schema, snapshot)
+                self._create(table.name, placed_schema(table), snapshot)
 
     def snapshot_folder(self, table: Table, run_id: str) -> str:
         """Where a run stages the table's next rows, and where they then stay."""
-        return self._snapshot_folder(table.name, run_id)
+        return f"{self._snapshots_folder(table.name)}/{run_id}"
 
-    def publish(self, table: Table, snapshot: str) -> None:
+    def publish(self, table: Table, snapshot: str, row_count: int | None = None) -> None:
         """Point the table at a snapshot."""
-        self._point(table.name, snapshot)
+        self._files.write_note(f"{self.location}/{table.name}/published/{time.time_ns()}.json", snapshot)
+        self.spark.sql(f"ALTER TABLE {self.full_name(table.name)} SET LOCATION {_quoted(snapshot)}")
+
+    def was_loaded(self, table: Table) -> bool:
+        """Whether any rows, or the absence of any, were ever published for the table."""
+        return self._last_published(table.name) is not None
+
+    def open(self, table: Table) -> DayTable:
+        """The snapshot last published at this location, to be read or changed a few partitions at a time."""
+        if not (self._is_listed(table.name) or self.was_loaded(table)):
+            raise FileNotFoundError(f"{table.name} was never loaded into {self.location}")
+        self.create_tables(table)
+        return open_snapshot(self.spark, table, self._current_snapshot(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table's present rows."""
-        if not (self._is_listed(table.name) or self._last_published(table.name)):
-            raise FileNotFoundError(f"{table.name} was never loaded into {self.location}")
+        return self.open(table).read().select(*table.stored_schema.names)
+
+    def announce_change(self, table: Table) -> None:
+        """Let SQL in this session see that the table was changed in place."""
         self.create_tables(table)
-        return self.spark.table(self.full_name(table.name))
-
-    def replace(self, rows: DataFrame, name: str) -> DataFrame:
-        """Publish `rows` as the whole content of a side table, which has no keys or limits, and return that table."""
-        snapshot = self._snapshot_folder(name, unique_name())
-        rows.write.parquet(snapshot)
-        self._create(name, rows.schema, snapshot)
-        self._point(name, snapshot)
-        return self.spark.table(self.full_name(name))
+        self.spark.catalog.refreshTable(self.full_name(table.name))
+
+    def all_copies(self, table: Table) -> list[DayTable]:
+        """Every snapshot that the store holds of the table, also old, refused or staged; the present one last."""
+
+        def folders_in(parent: str) -> list[str]:
+            paths = (f"{parent}/{name}" for name in sorted(self._files.names_in(parent)) if name[0] not in "._")
+            return [path for path in paths if self._files.is_folder(path)]
+
+        paths = [path for run in folders_in(self._snapshots_folder(table.name)) for path in folders_in(run)]
+        current = self._current_snapshot(table)
+        return [open_snapshot(self.spark, table, path) for path in sorted(paths, key=lambda path: path == current)]
 
     def save(self, rows: DataFrame, name: str, mode: str) -> None:
         """Write a table that the catalog itself manages, under a save mode: overwrite, append, ignore or error."""

@@ -2,20 +2,21 @@
 
 import time
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bannerlake.files import Files
-from bannerlake.workspace import unique_name
+from bannerlake.files import Files, literally
+from bannerlake.workspace import concurrently, unique_name
 
 EVENT_DAY = "event_day"
 BATCH_ID = "batch_id"
 
-# Days go by the names of their partitions: `yyyy-MM-dd`, or this one for rows without a time.
-NO_DAY = "__HIVE_DEFAULT_PARTITION__"
-Days = Collection[str]
+# Partitions go by their folders within the table, such as `event_day=2024-03-01`. The whole table is "".
+Partitions = Collection[str]
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 # A Bloom filter has at most 1 MB, which stays selective up to about a million values.
 _BLOOM_OPTIONS = {"parquet.bloom.filter.adaptive.enabled": True, "parquet.block.row.count.limit": 1_000_000}
@@ -26,152 +27,197 @@ def with_day(rows: DataFrame, time_column: str) -> DataFrame:
     return rows.withColumn(EVENT_DAY, F.col(time_column).cast("date"))
 
 
+def _folder_of(columns: Sequence[str]) -> Column:
+    names = (F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(NO_VALUE))) for name in columns)
+    return F.concat_ws("/", *names)
+
+
+def partitions_in(rows: DataFrame, columns: Sequence[str]) -> set[str]:
+    """The partitions by `columns` that the rows fall in. The calendar bounds what is collected."""
+    return {folder for (folder,) in rows.select(_folder_of(columns)).distinct().collect()}
+
+
 def days_in(rows: DataFrame, margin: int = 0) -> set[str]:
-    """The days that the rows fall on, or within `margin` days of. The calendar bounds what is collected."""
+    """The days that the rows fall on, or within `margin` days of."""
     around = F.sequence(F.date_sub(EVENT_DAY, margin), F.date_add(EVENT_DAY, margin))
     days = rows.select(EVENT_DAY).distinct().select(F.explode_outer(around).alias(EVENT_DAY))
-    return {day or NO_DAY for (day,) in days.select(F.col(EVENT_DAY).cast("string")).collect()}
+    return partitions_in(days, [EVENT_DAY])
 
 
-class _PartitionedFolder:
-    """A Parquet table of a known schema that is empty until it is first written."""
+@dataclass(frozen=True)
+class Layout:
+    """How rows lie in files: in folders by `partition_by`, sorted by `order`, with Bloom filters on `searched`."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._files = Files(spark)
-        self._files.make_folder(path)
+    partition_by: tuple[str, ...] = (EVENT_DAY,)
+    order: tuple[str, ...] = ()
+    searched: tuple[str, ...] = ()
 
-    def _scan(self, schema: StructType, values: Collection | None, column: str = EVENT_DAY) -> DataFrame:
-        """The whole table, or some `values` of its first partition column. Other partitions are not even listed."""
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        if values is None:
-            return reader.parquet(self.path)
-        stored = self._files.names_in(self.path) & {f"{column}={value}" for value in values}
-        return reader.parquet(*(f"{self.path}/{name}" for name in sorted(stored)))
+    @property
+    def place_columns(self) -> tuple[str, ...]:
+        """The columns that only say where a row lies."""
+        return self.partition_by
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Deal rows out to writers so that a small partition gets one file and a large one many."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-class DayTable(_PartitionedFolder):
-    """A table whose days are replaced whole. Any Parquet reader can open it at `path`.
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer for rows that have been spread."""
+        ordered = rows.sortWithinPartitions(*self.partition_by, *self.order) if self.order else rows
+        filters = {f"parquet.bloom.filter.enabled#{name}": True for name in self.searched}
+        return ordered.write.partitionBy(*self.partition_by).options(**_BLOOM_OPTIONS, **filters)
 
-    Within a day, rows are range-partitioned and sorted by `order`, so a large day is written by
-    many tasks and file statistics serve lookups on the leading column. Lookups on the `searched`
-    columns are served by Parquet's Bloom filters. A summary, whose days are small, needs no order
-    and gets a file per day.
+
+class DayTable:
+    """A table whose partitions are replaced whole. It is empty until written, and any Parquet reader can open it.
 
     Spark replaces a partition by deleting it and moving new files in, and a crash in between would
-    lose the day. A change is therefore staged and noted first, and opening the table finishes a
-    change that was interrupted. There must be one writer at a time.
+    lose its rows. A change is therefore staged beside the table and noted first, and opening the table
+    finishes a change that was interrupted. There must be one writer at a time.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        order: Sequence[str] = (),
-        searched: Sequence[str] = (),
-    ):
-        super().__init__(spark, path, schema)
-        self._order = order
-        self._options = _BLOOM_OPTIONS | {f"parquet.bloom.filter.enabled#{name}": True for name in searched}
-        if latest := self._files.read_last_note(f"{path}/_changes/staged"):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, layout: Layout = Layout()):
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.layout = layout
+        self._files = Files(spark)
+        self._files.make_folder(path)
+        self.last_change: str | None = None
+        if latest := self._files.read_last_note(self.beside("changes/staged")):
             self._apply(*latest)
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The whole table, or only some days."""
-        return self._scan(self.schema, days).select(*self.schema.names)
+    def beside(self, name: str) -> str:
+        """A place next to the table for notes and summaries that belong to it."""
+        parent, _, own_name = self.path.rstrip("/").rpartition("/")
+        return f"{parent}/_{own_name}/{name}"
+
+    def _scan(self, path: str, folders: Partitions = ("",)) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", path)
+        return reader.parquet(*(literally(f"{path}/{folder}") for folder in folders)).select(*self.schema.names)
+
+    def read(self, partitions: Partitions = ("",)) -> DataFrame:
+        """The whole table, or only some partitions. The others are not even listed."""
+        return self._scan(self.path, [name for name in sorted(partitions) if self._files.exists(f"{self.path}/{name}")])
 
     def fill_once(self, rows: Callable[[], DataFrame]) -> None:
         """Give the table its first `rows`, unless it already got them."""
-        if not self._is_applied("first-rows"):
-            self.replace_days(rows())
+        if not self.has_applied("first-rows"):
+            self.replace_partitions(rows())
             self._mark_applied("first-rows")
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        if not self._order:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, EVENT_DAY)
-        # The task number lets a range end among rows that are exact copies of each other.
-        ranges = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(EVENT_DAY, *self._order, "_task")
-        return ranges.drop("_task").sortWithinPartitions(EVENT_DAY, *self._order)
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in `rows`, which must not be computed from this table."""
+        self._overwrite(self.layout.spread(rows.select(*self.schema.names)))
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that occur in `rows`, which must not be computed from this table."""
-        writer = self._arranged(rows.select(*self.schema.names)).write.partitionBy(EVENT_DAY)
-        writer.options(partitionOverwriteMode="dynamic", **self._options).parquet(self.path, mode="overwrite")
+    def _overwrite(self, rows: DataFrame, rows_per_file: int = 0) -> None:
+        writer = self.layout.writer(rows).options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file)
+        writer.parquet(self.path, mode="overwrite")
 
-    def revise(self, days: Days, revision: Callable[[DataFrame], DataFrame], change_id: str | None = None) -> None:
-        """Replace the rows of `days` with `revision` of them, which may add and change rows but not empty a day.
+    def revise(
+        self, partitions: Partitions, revision: Callable[[DataFrame], DataFrame], change_id: str | None = None
+    ) -> None:
+        """Replace the rows of some innermost `partitions` with `revision` of them, which must stay within those.
 
-        Other days' files are left alone. A change whose `change_id` was applied before is skipped.
+        Other partitions' files are left alone. A change whose `change_id` was applied before is skipped.
         """
         change_id = change_id or unique_name()
-        if not days or self._is_applied(change_id):
+        if not partitions or self.has_applied(change_id):
             return
-        staged = f"{self.path}/_changes/rows/{unique_name()}"
-        revision(self.read(days)).select(*self.schema.names).write.parquet(staged)
-        self._files.write_note(f"{self.path}/_changes/staged/{time.time_ns()}.json", [change_id, staged])
-        self._apply(change_id, staged)
+        staged = f"{self.path.rstrip('/')}-staged-{unique_name()}"
+        revised = revision(self.read(partitions)).select(*self.schema.names)
+        self.layout.writer(self.layout.spread(revised)).parquet(staged)
+        change = [change_id, staged, sorted(partitions)]
+        self._files.write_note(self.beside(f"changes/staged/{time.time_ns()}.json"), change)
+        self._apply(*change)
         self._files.remove_own(staged)
 
-    def _is_applied(self, change_id: str) -> bool:
-        return self._files.exists(f"{self.path}/_changes/applied/{change_id}.json")
+    def has_applied(self, change_id: str) -> bool:
+        """Whether the table has had this change."""
+        return self._files.exists(self.beside(f"changes/applied/{change_id}.json"))
 
     def _mark_applied(self, change_id: str) -> None:
-        self._files.write_note(f"{self.path}/_changes/applied/{change_id}.json", True)
+        self._files.write_note(self.beside(f"changes/applied/{change_id}.json"), True)
 
-    def _apply(self, change_id: str, staged: str) -> None:
-        if not self._is_applied(change_id):
-            self.replace_days(self.spark.read.schema(self.schema).parquet(staged))
+    def _apply(self, change_id: str, staged: str, partitions: Partitions) -> None:
+        if not self.has_applied(change_id):
+            self._install(staged, partitions)
             self._mark_applied(change_id)
+        self.last_change = change_id
+
+    def _install(self, staged: str, partitions: Partitions) -> None:
+        """Staged rows are laid out already, so they need no shuffle. A partition without any gets an empty file."""
+        rows = self._scan(staged)
+        self._overwrite(rows)
+        no_rows = rows.drop(*self.layout.partition_by).limit(0)
+        emptied = [name for name in partitions if not self._files.exists(f"{staged}/{name}")]
+        concurrently(self.spark, lambda name: no_rows.write.parquet(f"{self.path}/{name}", mode="overwrite"), emptied)
 
 
-class BatchLog(_PartitionedFolder):
-    """A table that only grows, by numbered batches. It is partitioned by day too if its schema has one.
+class BatchLog(DayTable):
+    """A table that grows by numbered batches. It is partitioned by day too if its schema has one.
 
     A batch has partitions of its own, so writing it again after a crash replaces what it left
     behind. A job that derives batch n from the batches before n thus gets the same result however
     often it is interrupted.
     """
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        fields = list(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+        self.columns = [field.name for field in fields]
+        self._sections = [EVENT_DAY] if EVENT_DAY in self.columns else []
+        super().__init__(spark, path, StructType(fields).add(BATCH_ID, "long"), Layout((*self._sections, BATCH_ID)))
+
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add a batch, unless it was added before."""
-        note = f"{self.path}/_batches/{batch_id:019d}.json"
-        if self._files.exists(note):
-            return
-        by_day = [EVENT_DAY] if EVENT_DAY in self.schema.names else []
-        numbered = rows.select(*self.schema.names, F.lit(batch_id).alias(BATCH_ID))
-        # Rebalancing gives each day files of a sensible size, and splits a day that is too large for one task.
-        sized = numbered.hint("rebalance", EVENT_DAY) if by_day else numbered
-        writer = sized.write.option("partitionOverwriteMode", "dynamic").partitionBy(*by_day, BATCH_ID)
-        writer.parquet(self.path, mode="overwrite")
-        self._files.write_note(note, batch_id)
+        if batch_id > self.last_batch():
+            self.put(batch_id, rows)
+
+    def put(self, batch_id: int, rows: DataFrame, rows_per_file: int = 0) -> None:
+        """Write a batch, in place of whatever it holds, in files of any size or of at most `rows_per_file`."""
+        numbered = rows.select(*self.columns, F.lit(batch_id).alias(BATCH_ID))
+        self._overwrite(self.layout.spread(numbered) if self._sections else numbered, rows_per_file)
+        self._files.write_note(self.beside(f"batches/{batch_id:019d}.json"), batch_id)
 
     def last_batch(self) -> int:
         """The number of the last finished batch, or -1."""
-        last = self._files.read_last_note(f"{self.path}/_batches")
+        last = self._files.read_last_note(self.beside("batches"))
         return -1 if last is None else last
 
-    def _batches(self, wanted: Column, days: Days | None = None) -> DataFrame:
-        return self._scan(StructType(list(self.schema)).add(BATCH_ID, "long"), days).where(wanted)
-
-    def batch(self, batch_id: int, days: Days | None = None) -> DataFrame:
-        """The rows of one batch, optionally only on some days."""
-        if EVENT_DAY not in self.schema.names:
-            return self._scan(self.schema, [batch_id], BATCH_ID).select(*self.schema.names)
-        return self._batches(F.col(BATCH_ID) == batch_id, days).select(*self.schema.names)
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch that has not been compacted."""
+        partitions = [""] if self._sections else [f"{BATCH_ID}={batch_id}"]
+        return self.read(partitions).where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
 
-    def before(self, batch_id: int, days: Days | None = None) -> DataFrame:
+    def before(self, batch_id: int, days: Partitions = ("",)) -> DataFrame:
         """The rows of earlier batches, optionally only on some days."""
-        return self._batches(F.col(BATCH_ID) < batch_id, days).select(*self.schema.names)
+        return self.read(days).where(F.col(BATCH_ID) < batch_id).drop(BATCH_ID)
 
-    def read(self) -> DataFrame:
+    def finished(self) -> DataFrame:
         """The rows of all finished batches."""
         return self.before(self.last_batch() + 1)
 
-    def latest(self, *key: str) -> DataFrame:
-        """The log as a table of upserts: for each key, the row of the last batch that wrote it."""
-        values = F.struct(*(name for name in self.schema.names if name not in key))
-        versions = self._batches(F.col(BATCH_ID) <= self.last_batch())
-        return versions.groupBy(*key).agg(F.max_by(values, BATCH_ID).alias("row")).select(*key, "row.*")
+    def compact(self, batch_id: int, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Before `batch_id` is added, merge the batches of each day into one, as the `fold` of their rows."""
+        sections = [name for name in self._files.names_in(self.path) if "=" in name] if self._sections else [""]
+        fragmented = [name for name in sections if len(self._batch_folders(name)) > 1]
+
+        def merged(rows: DataFrame) -> DataFrame:
+            return fold(rows.where(F.col(BATCH_ID) < batch_id).drop(BATCH_ID)).withColumn(BATCH_ID, F.lit(batch_id - 1))
+
+        if self.last_batch() < batch_id:
+            self.revise(fragmented, merged, f"compaction-{batch_id}")
+
+    def _batch_folders(self, section: str) -> list[str]:
+        return [name for name in self._files.names_in(f"{self.path}/{section}") if name.startswith(BATCH_ID)]
+
+    def _install(self, staged: str, partitions: Partitions) -> None:
+        """A compaction replaces whole days, with all the batches in them."""
+        rows = self._scan(staged)
+
+        def replace_section(name: str) -> None:
+            own = rows.where(_folder_of(self._sections) == name).drop(*self._sections)
+            writer = own.write.partitionBy(BATCH_ID).option("partitionOverwriteMode", "static")
+            writer.parquet(f"{self.path}/{name}", mode="overwrite")
+
+        concurrently(self.spark, replace_section, partitions)

@@ -28,8 +28,8 @@ class Store(Protocol):
     def snapshot_folder(self, table: Table, run_id: str) -> str:
         """Where a run stages the table's next rows."""
 
-    def publish(self, table: Table, snapshot: str) -> None:
-        """Make the Parquet folder `snapshot` the table's whole content."""
+    def publish(self, table: Table, snapshot: str, row_count: int | None = None) -> None:
+        """Make the Parquet folder `snapshot` the table's whole content. A known `row_count` may save a pass."""
 
     def read(self, table: Table) -> DataFrame:
         """The table's present rows."""

@@ -1,19 +1,22 @@
 """Read semicolon CSV files with Spark's own reader, which streams through files of any size."""
 
+import csv
 from collections import defaultdict
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from bannerlake.functions.csv_text import without_byte_order_mark
+from bannerlake.files import Files, input_paths, list_files, literally
+from bannerlake.functions.csv_text import first_record
 from bannerlake.operators.joins import union_all
-from bannerlake.sources.headers import align_columns
+from bannerlake.sources.headers import align_columns, match_headers
 from bannerlake.tables import Table
+from bannerlake.workspace import concurrently
 
 # The exports' dialect: a header, semicolons, and doubled quotes inside quoted fields.
 DIALECT = {"header": True, "sep": ";", "quote": '"', "escape": '"'}
+_USUAL_HEADER_BYTES = 4096
 
 
 @dataclass(frozen=True)
@@ -21,8 +24,8 @@ class CsvShape:
     """What is known about CSV feeds. The defaults assume nothing, and each promise saves work.
 
     A file whose fields may hold line breaks must be read by one task; the files of the tables named
-    in `single_line` are split among tasks. Finding out which of a feed's files share a header costs
-    a pass over their text; `one_header` skips it, and a file with another header then fails the scan.
+    in `single_line` are split among tasks. Finding out which of a feed's files share a header takes
+    a look at the start of each; `one_header` skips it, and a file with another header then fails the scan.
     """
 
     single_line: tuple[str, ...] = ()
@@ -32,28 +35,39 @@ class CsvShape:
 ANY_CSV = CsvShape()
 
 
-def _files_by_header(lines: DataFrame) -> list[list[str]]:
-    """The paths of the files that are not empty, grouped by their first line. One short row per file is collected."""
-    first_lines = (
-        lines.where(F.col("_metadata.file_block_start") == 0)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            without_byte_order_mark(F.col("value")).alias("line"),
-            F.monotonically_increasing_id().alias("position"),
-        )
-        .where(F.col("line") != "")
-        .groupBy("path")
-        .agg(F.min_by(F.xxhash64("line"), "position"))
-    )
-    groups = defaultdict(list)
-    for path, header in first_lines.collect():
-        groups[header].append(unquote(path))
-    return list(groups.values())
+def header_records(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The first record of each file as it is written, or "" if it has none. Only the start of a file is read."""
+    files = Files(spark)
+
+    def header_of(path: str, count: int = _USUAL_HEADER_BYTES) -> str:
+        start = files.first_bytes(path, count)
+        record, has_ended = first_record(start.decode("utf-8-sig", "replace"))
+        return record if has_ended or len(start) < count else header_of(path, 16 * count)
+
+    return concurrently(spark, header_of, paths)
+
+
+def read_csv_files(spark: SparkSession, paths: list[str], table: Table, shape: CsvShape = ANY_CSV) -> DataFrame:
+    """A feed's text from CSV files or folders of them, each file matched to the table by its own header."""
+    files = input_paths(list_files(spark, paths))
+    by_header = defaultdict(list)
+    for path, header in zip(files, header_records(spark, files[:1] if shape.one_header else files)):
+        by_header[header].append(path)
+    by_header.pop("", None)
+
+    def read(header: str, alike: list[str]) -> DataFrame:
+        # Left to find the header itself, Spark would take each path for a pattern once more.
+        names = next(csv.reader([header], delimiter=DIALECT["sep"]))
+        match_headers(names, table)
+        reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
+        options = DIALECT | {"multiLine": table.name not in shape.single_line, "enforceSchema": False}
+        return align_columns(reader.csv(list(map(literally, alike)), **options), table)
+
+    if len(by_header) <= 1:
+        return read(next(iter(by_header), ""), paths)
+    return union_all(read(header, alike) for header, alike in by_header.items())
 
 
 def read_csv_feed(spark: SparkSession, path: str, table: Table, shape: CsvShape = ANY_CSV) -> DataFrame:
-    """A feed's text from one CSV file or a folder of them, each matched to the table by its own header."""
-    lines = spark.read.text(path)
-    groups = [] if shape.one_header or len(lines.inputFiles()) < 2 else _files_by_header(lines)
-    options = DIALECT | {"multiLine": table.name not in shape.single_line, "enforceSchema": False}
-    return union_all(align_columns(spark.read.csv(files, **options), table) for files in groups or [path])
+    """A feed's text from one CSV file or one folder of them."""
+    return read_csv_files(spark, [path], table, shape)

@@ -1,56 +1,25 @@
-"""CSV exports as a table with one row per file: `file_id`, `file_name`, `received_at` and `content`.
+"""Check and unpack a collection of CSV exports of mixed quality.
 
-Every file brings its own header, so headers are checked and records are aligned as row-level
-expressions. Nothing here shuffles, and no file's content leaves the task that read it.
+Every file brings its own header, so headers are checked and records are aligned as row-level expressions.
 """
 
 import json
 import logging
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
-from bannerlake.files import Files
 from bannerlake.functions import csv_text
-from bannerlake.functions.times import utc_time
-from bannerlake.sources.feeds import parquet_path
+from bannerlake.sources.export_files import ExportFiles, read_export_files
 from bannerlake.sources.headers import clean_header_value
 from bannerlake.tables import IMPRESSIONS, TABLES, Table
 from bannerlake.workspace import new_folder, save
 
 log = logging.getLogger(__name__)
 
-EXPORT_FILES = "export_files"
-EXPORT_SCHEMA = (
-    StructType()
-    .add("file_id", "long")
-    .add("file_name", "string")
-    .add("received_at", "timestamp_ntz")
-    .add("content", "string")
-)
-
 _SLOTS = [f"value_{position}" for position in range(max(len(table.fields) for table in TABLES))]
 
 
-def dropped_exports(reader: DataFrameReader | DataStreamReader, drop_folder: str) -> DataFrame:
-    """The files anywhere under a folder as exports, identified by their path and received when last written."""
-    return reader.text(drop_folder, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        utc_time(F.col("_metadata.file_modification_time")).alias("received_at"),
-        F.col("value").alias("content"),
-    )
-
-
-def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The exports of an input folder: the files under `export_files/`, or else the table `export_files.parquet`."""
-    if Files(spark).is_folder(f"{folder}/{EXPORT_FILES}"):
-        return dropped_exports(spark.read, f"{folder}/{EXPORT_FILES}")
-    return spark.read.schema(EXPORT_SCHEMA).parquet(parquet_path(folder, EXPORT_FILES))
-
-
 def _feed() -> Column:
     """The description of the feed that a row's file name belongs to; null for an unknown name."""
     feeds = {
@@ -72,7 +41,7 @@ def _column_name(raw_name: Column) -> Column:
 
 
 def inspect_headers(files: DataFrame) -> DataFrame:
-    """Check each file's header against its feed.
+    """Check each file's `header` against its feed.
 
     Adds the `table_name`, where each of its columns stands in the file (`positions`, from 0), the
     lists `unknown_headers`, `repeated_columns`, `missing_required` and `missing_optional`, whether
@@ -91,7 +60,7 @@ def inspect_headers(files: DataFrame) -> DataFrame:
     ]
     reason = F.when(F.col("table_name").isNull(), "unknown file name").otherwise(F.concat_ws("; ", *complaints))
     return (
-        files.withColumns({"feed": _feed(), "header": csv_text.header(F.col("content"))})
+        files.withColumn("feed", _feed())
         .withColumn("named", F.transform("header", _column_name))
         .select(
             *files.columns,
@@ -105,22 +74,17 @@ def inspect_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def split_records(inspected: DataFrame, *file_columns: str) -> DataFrame:
+def split_records(exports: ExportFiles, inspected: DataFrame, *file_columns: str) -> DataFrame:
     """The records of all accepted files after the wanted `file_columns`, their values in the order of their table.
 
     One pass serves all six feeds; `feed_records` then picks one and names its values.
     """
-    records = F.when(F.col("accepted"), csv_text.records(F.col("content")))
     values = [
         csv_text.value_at(F.col("fields"), F.get("positions", position)).alias(slot)
         for position, slot in enumerate(_SLOTS)
     ]
-    return (
-        inspected.select(*file_columns, "table_name", "positions", F.posexplode(records).alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-        .withColumn("fields", csv_text.fields(F.col("record")))
-        .select(*file_columns, "table_name", *values)
-    )
+    records = exports.records(inspected, [*file_columns, "table_name", "positions"], only="accepted")
+    return records.select(*file_columns, "table_name", *values)
 
 
 def feed_records(records: DataFrame, table: Table) -> DataFrame:
@@ -144,9 +108,10 @@ def report_refusals(inspected: DataFrame, path: str | None = None) -> None:
 
 def unpack_exports(spark: SparkSession, folder: str, refusals_path: str | None = None) -> DataFrame:
     """Store `split_records` of all exports by table, so that a load reads only its own, and report refused files."""
-    inspected = inspect_headers(read_export_files(spark, folder))
+    exports = read_export_files(spark, folder)
+    inspected = inspect_headers(exports.files)
     report_refusals(inspected, refusals_path)
-    return save(split_records(inspected), new_folder(spark, "export-records"), partition_by="table_name")
+    return save(split_records(exports, inspected), new_folder(spark, "export-records"), partition_by="table_name")
 
 
 def read_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,13 +119,9 @@ def read_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
 
     Short records are filled with nulls and fields beyond the header are dropped, as in a load.
     """
-    content = F.col("content")
+    exports = read_export_files(spark, folder)
     return (
-        read_export_files(spark, folder)
-        .withColumn("width", F.array_size(csv_text.header(content)))
-        .select("file_id", "width", F.posexplode(csv_text.records(content)).alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-        .withColumn("fields", csv_text.fields(F.col("record")))
+        exports.records(exports.files.withColumn("width", F.array_size("header")), ["file_id", "width"])
         .withColumn("field_no", F.explode(F.sequence(F.lit(1), "width")))
         .withColumn("field_value", csv_text.value_at(F.col("fields"), F.col("field_no") - 1))
         .select("file_id", F.col("record_no").cast("long"), "field_no", "field_value")
@@ -172,8 +133,9 @@ def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
     raw_name = F.nullif(F.col("name"), F.lit(""))
     return (
         read_export_files(spark, folder)
-        .withColumn("feed", _feed())
-        .select("file_id", "feed", F.posexplode(csv_text.header(F.col("content"))).alias("position", "name"))
+        .files.withColumn("feed", _feed())
+        .select("file_id", "feed", F.posexplode_outer("header").alias("position", "name"))
+        .where(F.col("position").isNotNull())
         .select(
             "file_id",
             (F.col("position") + 1).alias("field_no"),
@@ -190,7 +152,8 @@ def check_export_columns(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("table_name").isNotNull(), F.array_size(names)).alias(names)
         for names in ("unknown_headers", "repeated_columns", "missing_required", "missing_optional")
     ]
-    return inspect_headers(read_export_files(spark, folder)).select("file_id", "table_name", *counts, "accepted")
+    inspected = inspect_headers(read_export_files(spark, folder).files)
+    return inspected.select("file_id", "table_name", *counts, "accepted")
 
 
 def align_export_records(
@@ -200,6 +163,7 @@ def align_export_records(
 
     Files that cannot be matched to the table are left out and reported at `refusals_path`.
     """
-    inspected = inspect_headers(read_export_files(spark, folder).where(F.col("file_name") == table.file_name))
+    exports = read_export_files(spark, folder, table.file_name)
+    inspected = inspect_headers(exports.files)
     report_refusals(inspected, refusals_path)
-    return feed_records(split_records(inspected, "file_id"), table)
+    return feed_records(split_records(exports, inspected, "file_id"), table)

@@ -4,10 +4,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bannerlake.files import Files
+from bannerlake.files import Files, literally
 from bannerlake.sources.csv_files import ANY_CSV, CsvShape, read_csv_feed
 from bannerlake.sources.headers import align_columns
-from bannerlake.tables import FEEDS
+from bannerlake.tables import FEEDS, Table
 from bannerlake.workspace import concurrently
 
 
@@ -16,23 +16,33 @@ def parquet_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_feed(spark: SparkSession, folder: str, feed: str, csv_shape: CsvShape = ANY_CSV) -> DataFrame:
-    """The raw text of `feed` under its table's column names.
+def feed_path(spark: SparkSession, folder: str, feed: str) -> str:
+    """Where `feed` is: at `<feed>.parquet` or, failing that, in CSV.
 
-    It is read from `<feed>.parquet` or, failing that, from CSV: the export's usual file name for
-    the six regular feeds, and `<feed>.csv` for a follow-up delivery.
+    That is the export's usual file name for the six regular feeds, and `<feed>.csv` for a follow-up delivery.
     """
     table = FEEDS[feed]
-    files = Files(spark)
     as_parquet = parquet_path(folder, feed)
-    if files.exists(as_parquet):
-        return align_columns(spark.read.parquet(as_parquet), table)
     as_csv = f"{folder}/{table.file_name}" if feed == table.feed else f"{folder}/{feed}.csv"
-    if files.exists(as_csv):
-        return read_csv_feed(spark, as_csv, table, csv_shape)
+    if found := next(filter(Files(spark).exists, (as_parquet, as_csv)), None):
+        return found
     raise FileNotFoundError(f"Found neither {as_parquet} nor {as_csv}")
 
 
+def read_parquet_files(spark: SparkSession, paths: list[str], table: Table) -> DataFrame:
+    """A feed's text from Parquet files or folders of them, some of which may lack optional columns."""
+    is_one_file = len(paths) == 1 and not Files(spark).is_folder(paths[0])
+    return align_columns(spark.read.parquet(*map(literally, paths), mergeSchema=not is_one_file), table)
+
+
+def read_feed(spark: SparkSession, folder: str, feed: str, csv_shape: CsvShape = ANY_CSV) -> DataFrame:
+    """The raw text of `feed` under its table's column names."""
+    path = feed_path(spark, folder, feed)
+    if path == parquet_path(folder, feed):
+        return read_parquet_files(spark, [path], FEEDS[feed])
+    return read_csv_feed(spark, path, FEEDS[feed], csv_shape)
+
+
 def read_feeds(spark: SparkSession, folder: str, feeds: Iterable[str]) -> dict[str, DataFrame]:
     """Several feeds by name. Those of a follow-up delivery are left out if the folder has none."""
 

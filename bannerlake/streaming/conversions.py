@@ -10,9 +10,10 @@ from bannerlake.functions.measures import is_click
 from bannerlake.functions.text import has_label
 from bannerlake.functions.times import period_of, seconds_between
 from bannerlake.operators.cleaning import usable_records
-from bannerlake.operators.joins import union_all
+from bannerlake.operators.joins import sifted, union_all
 from bannerlake.sinks.day_tables import EVENT_DAY, days_in, with_day
-from bannerlake.streaming.job import StreamJob
+from bannerlake.streaming.inputs import BATCH_BYTES
+from bannerlake.streaming.job import StatefulJob
 from bannerlake.tables import ACTIONS, FACTS, IMPRESSIONS, INSTALLS, Table
 
 MATCH_PERIOD = timedelta(hours=24)
@@ -44,11 +45,11 @@ def _matches(install_side: DataFrame, click_side: DataFrame) -> DataFrame:
     )
 
 
-class ClickInstallMatches(StreamJob):
+class ClickInstallMatches(StatefulJob):
     """Appends each pair of an install and a click of the day before it as soon as both have arrived.
 
     Either may come first, by any margin, so both are logged by day instead of being held in a
-    stream-to-stream join's state. A batch meets only the logged days next to its own.
+    stream-to-stream join's state. A batch meets only its own users' events on the days next to its own.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None):
@@ -62,17 +63,22 @@ class ClickInstallMatches(StreamJob):
     def prepare(self, raw_impressions: DataFrame, raw_installs: DataFrame) -> DataFrame:
         clicks = _timed_records(raw_impressions, IMPRESSIONS).where(is_click()).withColumn("is_install", F.lit(False))
         installs = _timed_records(raw_installs, INSTALLS).withColumn("is_install", F.lit(True))
-        return with_day(union_all([clicks, installs]), "time").select(*self._events.schema.names)
+        return with_day(union_all([clicks, installs]), "time").select(*self._events.columns).dropDuplicates()
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        days = days_in(batch, margin=1)
-        old = self._events.before(batch_id, days)
-        self._events.append(batch_id, batch.distinct().subtract(old))
-        new = self._events.batch(batch_id, days)
-        self.matches.append(batch_id, _matches(new, old.unionByName(new)).unionByName(_matches(old, new)))
+    def apply(self, news: DataFrame, batch_id: int) -> None:
+        old, _ = sifted(self._events.before(batch_id, days_in(news, margin=1)), news, ["user_id"])
+        self.matches.append(batch_id, _matches(news, old.unionByName(news)).unionByName(_matches(old, news)))
+        self._events.append(batch_id, news)
 
+    def compact(self, batch_id: int) -> None:
+        self._events.compact(batch_id)
 
-class UserMilestones(StreamJob):
+
+def _earliest(events: DataFrame) -> DataFrame:
+    return events.groupBy("user_id").agg(*(F.min(name).alias(name) for name in MILESTONES))
+
+
+class UserMilestones(StatefulJob):
     """Keeps each user's earliest impression, click, install, sign-up and order.
 
     Spark's state holds five times per user and no events, so it needs no watermark. Each batch
@@ -98,29 +104,32 @@ class UserMilestones(StreamJob):
             _timed_records(raw_installs, INSTALLS).withColumn("first_install", time),
             _timed_records(raw_actions, ACTIONS).withColumns(in_app),
         ]
-        return union_all(events).groupBy("user_id").agg(*(F.min(name).alias(name) for name in MILESTONES))
+        return _earliest(union_all(events))
+
+    def apply(self, news: DataFrame, batch_id: int) -> None:
+        self._upserts.append(batch_id, news)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id > self._upserts.last_batch():
-            self._upserts.append(batch_id, batch)
-        else:
-            # Spark saves a batch's state only when the batch is computed, even if its rows are already stored.
-            batch.write.format("noop").mode("append").save()
+    def compact(self, batch_id: int) -> None:
+        self._upserts.compact(batch_id, _earliest)
 
     def current(self) -> DataFrame:
-        """One row per user."""
-        return self._upserts.latest("user_id")
+        """One row per user. A time only ever moves earlier, so the earliest of a user's versions is the last."""
+        return _earliest(self._upserts.finished())
 
 
-def stream_click_install_matches(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+def stream_click_install_matches(
+    spark: SparkSession, folder: str, location: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream impressions and installs, and return every install with each click of the 24 hours before it."""
     job = ClickInstallMatches(spark, location)
-    job.catch_up(*job.feeds(folder, IMPRESSIONS, INSTALLS))
-    return job.matches.read()
+    job.catch_up(*job.feeds(folder, IMPRESSIONS, INSTALLS, batch_bytes=batch_bytes))
+    return job.matches.finished()
 
 
-def stream_user_milestones(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+def stream_user_milestones(
+    spark: SparkSession, folder: str, location: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream the three fact feeds, and return each user's first impression, click, install, sign-up and order."""
     job = UserMilestones(spark, location)
-    job.catch_up(*job.feeds(folder, *FACTS))
+    job.catch_up(*job.feeds(folder, *FACTS, batch_bytes=batch_bytes))
     return job.current()

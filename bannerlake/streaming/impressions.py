@@ -1,14 +1,8 @@
-"""Jobs on the impression stream, in which a row may be resent or corrected at any later time.
+"""Jobs on the impression stream, in which a row may be resent or corrected at any later time."""
 
-A watermark would drop late rows, and without one Spark's state store would hold every impression
-for ever. What has been seen is kept in day-partitioned Parquet instead, and a batch consults only
-the days on which it has rows.
-"""
-
-from abc import abstractmethod
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,20 +11,22 @@ from bannerlake.functions.measures import is_click, totals
 from bannerlake.functions.times import hour_start
 from bannerlake.operators.campaign_metrics import TOTALS_SCHEMA, adjusted_totals, with_metrics
 from bannerlake.operators.cleaning import usable_records
-from bannerlake.operators.dedup import first_arrivals, net_changes, winner_changes
+from bannerlake.operators.dedup import net_changes, streamed_winner_changes
+from bannerlake.operators.joins import sifted
 from bannerlake.operators.sessions import session_changes
-from bannerlake.plans.layout import as_fact
 from bannerlake.plans.loaded import Loaded
-from bannerlake.sinks.day_tables import EVENT_DAY, Days, DayTable, days_in, with_day
-from bannerlake.streaming.job import StreamJob
+from bannerlake.plans.staging import as_stored
+from bannerlake.sinks.day_tables import EVENT_DAY, DayTable, days_in, with_day
+from bannerlake.streaming.inputs import BATCH_BYTES
+from bannerlake.streaming.job import StatefulJob
 from bannerlake.tables import CAMPAIGNS, IMPRESSIONS
-from bannerlake.workspace import cached, checkpoint
+from bannerlake.workspace import checkpoint
 
-_KEY = (*IMPRESSIONS.repeat_key, EVENT_DAY)
+_KEY = list(IMPRESSIONS.repeat_key)
 _COUNTS = ("impressions", "clicked")
 
 
-class ImpressionLoad(StreamJob):
+class ImpressionLoad(StatefulJob):
     """Appends each impression to the fact table once. The first batch to bring it decides which copy that is."""
 
     def __init__(self, spark: SparkSession, location: str | None = None, run_date: date = RUN_DATE):
@@ -39,57 +35,23 @@ class ImpressionLoad(StreamJob):
         self.facts = self._log(IMPRESSIONS.name, IMPRESSIONS.stored_schema.add(EVENT_DAY, "date"))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        return as_fact(usable_records(raw, IMPRESSIONS), IMPRESSIONS, self.run_date)
+        return usable_records(raw, IMPRESSIONS).dropDuplicates(_KEY)
+
+    def apply(self, news: DataFrame, batch_id: int) -> None:
+        self.facts.append(batch_id, with_day(as_stored(news, IMPRESSIONS, self.run_date), IMPRESSIONS.time_column))
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.facts.before(batch_id, days_in(batch))
-        self.facts.append(batch_id, first_arrivals(stored, batch, _KEY, IMPRESSIONS.highest_wins))
+    def compact(self, batch_id: int) -> None:
+        self.facts.compact(batch_id)
 
     def current(self) -> DataFrame:
         """The fact table."""
-        return self.facts.read().drop(EVENT_DAY)
-
-
-class _CountingJob(StreamJob):
-    """Turns each batch into signed changes: +1 for a copy that now counts, and -1 for the one it replaces."""
-
-    timed_only = True
-    counted_columns = ("is_clicked",)
-    # How many days away from its own a row can have an effect.
-    reach_in_days = 0
-
-    def __init__(self, spark: SparkSession, location: str | None = None):
-        super().__init__(spark, location)
-        self._columns = (*_KEY, *self.counted_columns)
-        fact = IMPRESSIONS.stored_schema.add(EVENT_DAY, "date")
-        self._changes = self._log("changes", StructType([fact[name] for name in self._columns]).add("sign", "integer"))
-
-    def prepare(self, raw: DataFrame) -> DataFrame:
-        copies = with_day(usable_records(raw, IMPRESSIONS), "event_timestamp").select(*self._columns)
-        return copies.where(F.col("event_timestamp").isNotNull()) if self.timed_only else copies
-
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        days = days_in(batch, self.reach_in_days)
-        seen = self._changes.before(batch_id, days)
-        with cached(winner_changes(seen, batch, _KEY, IMPRESSIONS.highest_wins)) as changes:
-            self.count(changes, days, batch_id)
-            self._changes.append(batch_id, changes)
-
-    @abstractmethod
-    def count(self, changes: DataFrame, days: Days, batch_id: int) -> None:
-        """Apply a batch's changes, which affect only `days`, unless they were applied before."""
-
+        return self.facts.finished().drop(EVENT_DAY)
 
-def _signed_counts() -> dict[str, Column]:
-    sign = F.col("sign").cast("long")
-    return {"impressions": sign, "clicked": F.when(is_click(), sign).otherwise(0)}
 
-
-class CampaignMetrics(_CountingJob):
+class CampaignMetrics(StatefulJob):
     """Stores every campaign's totals, and the metrics of the listed `campaigns`, anew after each batch."""
 
-    timed_only = False
-    counted_columns = ("is_clicked", "campaign_id")
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, campaigns: DataFrame, location: str | None = None):
         super().__init__(spark, location)
@@ -97,16 +59,31 @@ class CampaignMetrics(_CountingJob):
         self.totals = self._log("totals", TOTALS_SCHEMA)
         self.metrics = self._log("metrics", StructType([CAMPAIGNS.stored_schema["campaign_id"], *CAMPAIGNS.measures]))
 
-    def count(self, changes: DataFrame, days: Days, batch_id: int) -> None:
-        self.totals.append(batch_id, adjusted_totals(self.totals.batch(batch_id - 1), changes))
+    def prepare(self, raw: DataFrame) -> DataFrame:
+        copies = usable_records(raw, IMPRESSIONS).select(*_KEY, "is_clicked", "campaign_id")
+        return streamed_winner_changes(copies, _KEY, IMPRESSIONS.highest_wins).drop(*_KEY)
+
+    def apply(self, news: DataFrame, batch_id: int) -> None:
+        self.totals.append(batch_id, adjusted_totals(self.totals.batch(batch_id - 1), news))
         self.metrics.append(batch_id, with_metrics(self.campaigns, self.totals.batch(batch_id)))
 
     def current(self) -> DataFrame:
-        """The metrics after the last finished batch."""
-        return self.metrics.batch(self.metrics.last_batch())
+        """The metrics after the last finished batch. Before the first, no campaign has been shown."""
+        last = self.metrics.last_batch()
+        if last < 0:
+            return with_metrics(self.campaigns, self.totals.batch(last)).select(*self.metrics.columns)
+        return self.metrics.batch(last)
+
 
+def _first_sightings(raw: DataFrame) -> DataFrame:
+    """A row that counts each timed impression when it first arrives, and one when it first arrives clicked."""
+    copies = usable_records(raw, IMPRESSIONS).where(F.col("event_timestamp").isNotNull())
+    marks = F.when(is_click(), F.lit([0, 1])).otherwise(F.lit([0])).cast("array<long>")
+    sightings = copies.select(*_KEY, F.explode(marks).alias("clicked")).dropDuplicates()
+    return with_day(sightings.withColumn("impressions", 1 - F.col("clicked")), "event_timestamp")
 
-class HourlyBannerDelivery(_CountingJob):
+
+class HourlyBannerDelivery(StatefulJob):
     """Keeps impression and click counts per banner and hour of the event time."""
 
     def __init__(self, spark: SparkSession, location: str | None = None):
@@ -114,29 +91,28 @@ class HourlyBannerDelivery(_CountingJob):
         schema = f"hour_start timestamp_ntz, banner_id string, impressions long, clicked long, {EVENT_DAY} date"
         self.hours = DayTable(spark, f"{self.location}/hours", schema)
 
-    def count(self, changes: DataFrame, days: Days, batch_id: int) -> None:
-        effect = changes.withColumns({"hour_start": hour_start(F.col("event_timestamp")), **_signed_counts()})
+    def prepare(self, raw: DataFrame) -> DataFrame:
+        return _first_sightings(raw).withColumn("hour_start", hour_start(F.col("event_timestamp")))
 
-        def add_effect(stored: DataFrame) -> DataFrame:
-            rows = stored.unionByName(effect.select(*stored.columns))
+    def apply(self, news: DataFrame, batch_id: int) -> None:
+        def with_news(stored: DataFrame) -> DataFrame:
+            rows = stored.unionByName(news.select(*stored.columns))
             return rows.groupBy("hour_start", "banner_id", EVENT_DAY).agg(*totals(*_COUNTS))
 
-        self.hours.revise(days, add_effect, f"batch-{batch_id}")
+        self.hours.revise(days_in(news), with_news, f"batch-{batch_id}")
 
     def current(self) -> DataFrame:
         """One row per hour and banner."""
         return self.hours.read().drop(EVENT_DAY)
 
 
-class ImpressionSessions(_CountingJob):
+class ImpressionSessions(StatefulJob):
     """Keeps users' visits. A late row may extend or join stored ones, which are then withdrawn and written anew.
 
     A visit is logged under each day that it spans. A batch therefore finds all that it can affect
-    next to its own days, and writes only what changed.
+    next to its own days, shuffles only those of its own users, and writes only what changed.
     """
 
-    reach_in_days = 1
-
     def __init__(self, spark: SparkSession, location: str | None = None):
         super().__init__(spark, location)
         visit = "user_id string, first_time timestamp_ntz, last_time timestamp_ntz, impressions long, clicked long"
@@ -146,44 +122,59 @@ class ImpressionSessions(_CountingJob):
     def _standing(logged: DataFrame) -> DataFrame:
         return net_changes(logged.drop(EVENT_DAY)).drop("sign")
 
-    def count(self, changes: DataFrame, days: Days, batch_id: int) -> None:
+    def prepare(self, raw: DataFrame) -> DataFrame:
         time = F.col("event_timestamp")
-        instants = changes.withColumns({"first_time": time, "last_time": time, **_signed_counts()})
-        nearby = self.visits.before(batch_id, days).join(changes.select("user_id").distinct(), "user_id", "semi")
-        difference = session_changes(self._standing(nearby), instants, ["user_id"], SESSION_GAP, *_COUNTS)
+        return _first_sightings(raw).withColumns({"first_time": time, "last_time": time})
+
+    def apply(self, news: DataFrame, batch_id: int) -> None:
+        nearby, _ = sifted(self.visits.before(batch_id, days_in(news, margin=1)), news, ["user_id"])
+        difference = session_changes(self._standing(nearby), news, ["user_id"], SESSION_GAP, *_COUNTS)
         spanned = F.sequence(F.col("first_time").cast("date"), F.col("last_time").cast("date"))
         self.visits.append(batch_id, difference.withColumn(EVENT_DAY, F.explode(spanned)))
 
+    def compact(self, batch_id: int) -> None:
+        self.visits.compact(batch_id, net_changes)
+
     def current(self) -> DataFrame:
         """One row per visit, open ones included."""
-        return self._standing(self.visits.read())
+        return self._standing(self.visits.finished())
 
 
 def stream_load_impressions(
-    spark: SparkSession, folder: str, run_date: date = RUN_DATE, location: str | None = None
+    spark: SparkSession,
+    folder: str,
+    run_date: date = RUN_DATE,
+    location: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the impression feed into a fact table that takes each impression once, and return the table."""
     job = ImpressionLoad(spark, location, run_date)
-    job.catch_up(*job.feeds(folder, IMPRESSIONS))
+    job.catch_up(*job.feeds(folder, IMPRESSIONS, batch_bytes=batch_bytes))
     return job.current()
 
 
-def stream_campaign_metrics(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+def stream_campaign_metrics(
+    spark: SparkSession, folder: str, location: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream the impression feed into campaign metrics that always equal those of a full reload, and return them."""
     job = CampaignMetrics(spark, checkpoint(Loaded(spark, folder).campaigns()), location)
-    job.catch_up(*job.feeds(folder, IMPRESSIONS))
+    job.catch_up(*job.feeds(folder, IMPRESSIONS, batch_bytes=batch_bytes))
     return job.current()
 
 
-def stream_hourly_banner_delivery(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+def stream_hourly_banner_delivery(
+    spark: SparkSession, folder: str, location: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream the impression feed into hourly counts per banner, late rows in their own hour, and return them."""
     job = HourlyBannerDelivery(spark, location)
-    job.catch_up(*job.feeds(folder, IMPRESSIONS))
+    job.catch_up(*job.feeds(folder, IMPRESSIONS, batch_bytes=batch_bytes))
     return job.current()
 
 
-def stream_impression_sessions(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+def stream_impression_sessions(
+    spark: SparkSession, folder: str, location: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream the impression feed into a table of visits, open ones included, and return it."""
     job = ImpressionSessions(spark, location)
-    job.catch_up(*job.feeds(folder, IMPRESSIONS))
+    job.catch_up(*job.feeds(folder, IMPRESSIONS, batch_bytes=batch_bytes))
     return job.current()

@@ -1,80 +1,117 @@
 """The feeds and exports of an input folder as file streams.
 
-A folder of Parquet files is watched where it is, so files may keep arriving. A file stream cannot
-split a file, so any other input is first cut, once and in its own order, into files in an `inbox`.
+A folder of Parquet files with the stored column names is watched where it is. Any other input, such as CSV,
+goes through an *inbox*: each run first copies the files that are new since the last, under the stored names.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from bannerlake.files import Files
-from bannerlake.sources.exports import EXPORT_FILES, EXPORT_SCHEMA, dropped_exports, read_export_files
-from bannerlake.sources.feeds import parquet_path, read_feed
+from bannerlake.files import LISTING, Files, list_files, literally
+from bannerlake.sinks.day_tables import BatchLog
+from bannerlake.sources.csv_files import read_csv_files
+from bannerlake.sources.export_files import EXPORT_FILES, EXPORT_SCHEMA, list_dropped
+from bannerlake.sources.feeds import feed_path, parquet_path, read_parquet_files
+from bannerlake.sources.headers import HeaderError
 from bannerlake.tables import Table
-from bannerlake.workspace import unique_name
 
-# A backlog is worked off in this many batches or more, so that a crash loses only a part of the work.
-BACKLOG_BATCHES = 3
-MOST_FILES_PER_BATCH = 10_000
+# A batch takes all that has arrived, up to this much.
+BATCH_BYTES = 4 << 30
+# An input that is one file is worked off in about this many batches, so that a crash loses only a part of the work.
+SINGLE_FILE_BATCHES = 3
 ROWS_WORTH_A_TASK = 40_000
 
+FileReader = Callable[[list[str]], DataFrame]
 
-def _file_count(spark: SparkSession, path: str, schema: StructType) -> int:
-    return len(spark.read.schema(schema).parquet(path).inputFiles())
 
+def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    # By default Spark overlooks a file that is a week older than the newest it has seen.
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d", recursiveFileLookup=True)
 
-def _can_watch(spark: SparkSession, path: str, schema: StructType) -> bool:
-    """Whether `path` is a folder whose files, if it has any yet, have the declared columns."""
-    if not Files(spark).is_folder(path):
-        return False
-    return not _file_count(spark, path, schema) or set(spark.read.parquet(path).columns) == set(schema.names)
 
+def _watch(spark: SparkSession, path: str, schema: StructType, batch_bytes: int) -> DataFrame:
+    return _reader(spark, batch_bytes).schema(schema).parquet(literally(path))
 
-def _rows_per_file(rows: DataFrame) -> int:
-    """The file size that gives each batch of the backlog a file per core, as far as there are rows for it."""
-    per_batch = rows.count() / BACKLOG_BATCHES
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return math.ceil(per_batch / max(min(per_batch // ROWS_WORTH_A_TASK, cores), 1))
 
+class Inbox:
+    """Copies of an input's files, each made exactly once. A file that is written anew counts as a new one.
 
-def _cut_once(rows: DataFrame, inbox: str, name: str) -> str:
-    files = Files(rows.sparkSession)
-    note = f"{inbox}/{name}.json"
-    if not files.exists(note):
-        path = f"{inbox}/{unique_name()}"
-        rows.write.option("maxRecordsPerFile", _rows_per_file(rows)).parquet(path)
-        files.write_note(note, path)
-    return files.read_note(note)
+    The files of a copy are noted before their rows are, so a copy that was interrupted is simply made again.
+    """
 
+    def __init__(self, spark: SparkSession, location: str, schema: StructType):
+        self._spark = spark
+        self._schema = schema
+        self._noted = BatchLog(spark, f"{location}/files", LISTING)
+        self.rows = BatchLog(spark, f"{location}/rows", schema)
 
-def _files_per_batch(backlog: int) -> int:
-    even_share = math.ceil(backlog / BACKLOG_BATCHES)
-    leaving_one_for_last = (backlog - 1) // (BACKLOG_BATCHES - 1)
-    return max(min(even_share, leaving_one_for_last, MOST_FILES_PER_BATCH), 1)
+    def _rows_per_piece(self, rows: DataFrame) -> int:
+        """The size that gives each batch of a single file a piece per core, as far as there are rows for it."""
+        per_batch = rows.count() / SINGLE_FILE_BATCHES
+        pieces = min(per_batch // ROWS_WORTH_A_TASK, self._spark.sparkContext.defaultParallelism)
+        return math.ceil(per_batch / max(pieces, 1))
 
+    def _copy_noted(self, read: FileReader, in_pieces: bool) -> None:
+        number = self._noted.last_batch()
+        if number > self.rows.last_batch():
+            rows = read([file.path for file in self._noted.batch(number).collect()])
+            self.rows.put(number, rows, self._rows_per_piece(rows) if in_pieces else 0)
 
-def parquet_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that are in `path` or arrive there later, oldest first."""
-    files_per_batch = files_per_batch or _files_per_batch(_file_count(spark, path, schema))
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    def stream(self, path: str, read: FileReader, batch_bytes: int) -> DataFrame:
+        """Copy what is new at `path`, a file or a folder, and return the inbox as a stream."""
+        is_single_file = not Files(self._spark).is_folder(path)
+        self._copy_noted(read, is_single_file)
+        new = list_files(self._spark, [path], recursive=True).subtract(self._noted.finished())
+        if not new.isEmpty():
+            self._noted.append(self._noted.last_batch() + 1, new)
+            self._copy_noted(read, is_single_file)
+        if is_single_file:
+            copies = list_files(self._spark, [self.rows.path], recursive=True)
+            copied, largest = copies.agg(F.zeroifnull(F.sum("length")), F.zeroifnull(F.max("length"))).first()
+            batch_bytes = min(batch_bytes, 1 + copied // SINGLE_FILE_BATCHES + largest // 2)
+        return _watch(self._spark, self.rows.path, self._schema, batch_bytes)
 
 
-def feed_stream(spark: SparkSession, folder: str, table: Table, inbox: str) -> DataFrame:
+def _is_watched(spark: SparkSession, path: str, schema: StructType, inbox: str) -> bool:
+    """Whether `path` is a Parquet folder that needs no inbox. The first run decides for all later ones."""
+    files = Files(spark)
+    fits = path.endswith(".parquet") and files.is_folder(path)
+    if fits and list_files(spark, [path], recursive=True).inputFiles():
+        found = spark.read.parquet(literally(path), mergeSchema=True, recursiveFileLookup=True)
+        fits = set(found.dtypes) <= {(field.name, field.dataType.simpleString()) for field in schema}
+    files.write_note(f"{inbox}/watched.json", fits)
+    watched = files.read_note(f"{inbox}/watched.json")
+    if watched and not fits:
+        raise HeaderError(f"{path} is watched in place, so all its files must use the stored column names and types.")
+    return watched
+
+
+def feed_stream(spark: SparkSession, folder: str, table: Table, inboxes: str, batch_bytes: int) -> DataFrame:
     """A table's feed as a stream of raw text."""
-    path = parquet_path(folder, table.feed)
-    if not _can_watch(spark, path, table.raw_schema):
-        path = _cut_once(read_feed(spark, folder, table.feed), inbox, table.feed)
-    return parquet_stream(spark, path, table.raw_schema)
+    path, inbox = feed_path(spark, folder, table.feed), f"{inboxes}/{table.feed}"
+    if _is_watched(spark, path, table.raw_schema, inbox):
+        return _watch(spark, path, table.raw_schema, batch_bytes)
+    read = read_parquet_files if path.endswith(".parquet") else read_csv_files
+    return Inbox(spark, inbox, table.raw_schema).stream(path, lambda paths: read(spark, paths, table), batch_bytes)
 
 
-def export_stream(spark: SparkSession, folder: str, inbox: str) -> DataFrame:
+def export_stream(spark: SparkSession, folder: str, inboxes: str, batch_bytes: int) -> DataFrame:
     """The CSV exports as a stream with a row per file: those dropped under `export_files/`, or else their table."""
-    path = parquet_path(folder, EXPORT_FILES)
     drop_folder = f"{folder}/{EXPORT_FILES}"
     if Files(spark).is_folder(drop_folder):
-        return dropped_exports(spark.readStream.option("maxFilesPerTrigger", MOST_FILES_PER_BATCH), drop_folder)
-    if not _can_watch(spark, path, EXPORT_SCHEMA):
-        path = _cut_once(read_export_files(spark, folder), inbox, EXPORT_FILES)
-    return parquet_stream(spark, path, EXPORT_SCHEMA)
+        return list_dropped(_reader(spark, batch_bytes), drop_folder)
+    path, location = parquet_path(folder, EXPORT_FILES), f"{inboxes}/{EXPORT_FILES}"
+    if _is_watched(spark, path, EXPORT_SCHEMA, location):
+        return _watch(spark, path, EXPORT_SCHEMA, batch_bytes)
+    inbox = Inbox(spark, location, EXPORT_SCHEMA)
+
+    def unseen_exports(paths: list[str]) -> DataFrame:
+        exports = spark.read.schema(EXPORT_SCHEMA).parquet(*map(literally, paths))
+        return exports.join(inbox.rows.finished(), "file_id", "anti")
+
+    return inbox.stream(path, unseen_exports, batch_bytes)

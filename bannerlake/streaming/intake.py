@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bannerlake.functions import csv_text
 from bannerlake.functions.measures import totals
 from bannerlake.functions.money import EXACT_MONEY
 from bannerlake.functions.times import seconds_between
 from bannerlake.operators.cleaning import usable_records
 from bannerlake.operators.joins import union_all
-from bannerlake.sources.exports import EXPORT_SCHEMA, feed_records, inspect_headers, split_records
+from bannerlake.sources.export_files import EXPORT_SCHEMA, export_files
+from bannerlake.sources.exports import feed_records, inspect_headers, split_records
+from bannerlake.streaming.inputs import BATCH_BYTES
 from bannerlake.streaming.job import StreamJob
 from bannerlake.tables import IMPRESSIONS, MONEY, TABLES, Table
 from bannerlake.workspace import cached, concurrently
@@ -35,32 +36,38 @@ def _typed(records: DataFrame, table: Table) -> DataFrame:
 
 
 class ExportIngest(StreamJob):
-    """Appends accepted files' records to their feed's staging table, sets refused files aside whole, and logs both."""
+    """Appends accepted files' records to their feed's staging table, sets refused files aside, and logs both.
+
+    A refused file is kept with its content if it came in a table, and with its path if it was dropped in a folder.
+    """
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         super().__init__(spark, location)
         verdict = "file_id long, table_name string, accepted boolean"
         self.staging = {table.name: self._log(f"staging/{table.name}", _record_schema(table)) for table in TABLES}
-        self.refused = self._log("refused", StructType(list(EXPORT_SCHEMA)).add("reason", "string"))
+        self.refused = self._log("refused", f"{EXPORT_SCHEMA.toDDL()}, path string, reason string")
         self.intake = self._log("intake", f"{verdict}, records long, records_kept long")
 
     def prepare(self, files: DataFrame) -> DataFrame:
-        return inspect_headers(files)
+        return files
 
     @staticmethod
     def _intake_entries(files: DataFrame, passed_on: list[DataFrame]) -> DataFrame:
         origins = union_all(rows.select("file_id") for rows in passed_on)
         kept = origins.groupBy("file_id").agg(F.count("*").alias("records_kept"))
-        records = csv_text.record_count(F.col("content")).alias("records")
-        received = files.select("file_id", "table_name", "accepted", records)
+        received = files.select("file_id", "table_name", "accepted", "records")
         return received.join(kept, "file_id", "left").fillna(0, ["records_kept"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as files, cached(split_records(files, *_ORIGIN)) as records:
+        exports = export_files(batch)
+        with (
+            cached(inspect_headers(exports.files)) as files,
+            cached(split_records(exports, files, *_ORIGIN)) as records,
+        ):
             staged = {self.staging[table.name]: _typed(records, table) for table in TABLES}
             outputs = staged | {self.refused: files.where(~F.col("accepted"))}
             concurrently(self.spark, lambda log: log.append(batch_id, outputs[log]), outputs)
-            self.intake.append(batch_id, self._intake_entries(files, list(staged.values())))
+            self.intake.append(batch_id, self._intake_entries(exports.measured(files), list(staged.values())))
 
 
 class LateImpressions(StreamJob):
@@ -79,7 +86,7 @@ class LateImpressions(StreamJob):
         return counts.groupBy("received_day").agg(*totals("on_time", "late", "untimed"), longest)
 
     def prepare(self, files: DataFrame) -> DataFrame:
-        return _typed(split_records(inspect_headers(files), *_ORIGIN), IMPRESSIONS)
+        return files.where(F.col("file_name") == IMPRESSIONS.file_name)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         received, happened = F.col("received_at"), F.col("event_timestamp")
@@ -91,7 +98,8 @@ class LateImpressions(StreamJob):
             "untimed": happened.isNull().cast("long"),
             "max_delay_seconds": seconds_between(happened, received),
         }
-        with cached(batch) as records:
+        exports = export_files(batch)
+        with cached(_typed(split_records(exports, inspect_headers(exports.files), *_ORIGIN), IMPRESSIONS)) as records:
             outputs = {
                 self.timely: records.where(on_time),
                 self.delayed: records.where(~on_time),
@@ -101,18 +109,22 @@ class LateImpressions(StreamJob):
 
     def monitor(self) -> DataFrame:
         """The counts and the longest delay for each day of arrival."""
-        return self._by_day(self._counts.read())
+        return self._by_day(self._counts.finished())
 
 
-def stream_export_ingest(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+def stream_export_ingest(
+    spark: SparkSession, folder: str, location: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Take in each export exactly once, and return the intake log with every file's verdict and record counts."""
     job = ExportIngest(spark, location)
-    job.catch_up(job.exports(folder))
-    return job.intake.read()
+    job.catch_up(job.exports(folder, batch_bytes))
+    return job.intake.finished()
 
 
-def stream_late_impressions(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+def stream_late_impressions(
+    spark: SparkSession, folder: str, location: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Split exported impressions into timely ones and the rest, and return their numbers by day of arrival."""
     job = LateImpressions(spark, location)
-    job.catch_up(job.exports(folder))
+    job.catch_up(job.exports(folder, batch_bytes))
     return job.monitor()

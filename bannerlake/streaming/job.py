@@ -1,15 +1,18 @@
 """What all streaming jobs share: a place for their tables and progress, and ways to run them."""
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from bannerlake.sinks.day_tables import BatchLog
-from bannerlake.streaming.inputs import export_stream, feed_stream
+from bannerlake.streaming.inputs import BATCH_BYTES, export_stream, feed_stream
 from bannerlake.tables import Table
-from bannerlake.workspace import concurrently, new_folder
+from bannerlake.workspace import cached, concurrently, new_folder
+
+BATCHES_BETWEEN_COMPACTIONS = 24
 
 
 class StreamJob(ABC):
@@ -32,14 +35,14 @@ class StreamJob(ABC):
     def _log(self, name: str, schema: StructType | str) -> BatchLog:
         return BatchLog(self.spark, f"{self.location}/{name}", schema)
 
-    def feeds(self, folder: str, *tables: Table) -> list[DataFrame]:
-        """The feeds of some tables in an input folder as streams."""
-        inbox = f"{self.location}/inbox"
-        return concurrently(self.spark, lambda table: feed_stream(self.spark, folder, table, inbox), tables)
+    def feeds(self, folder: str, *tables: Table, batch_bytes: int = BATCH_BYTES) -> list[DataFrame]:
+        """The feeds of some tables in an input folder as streams, which give a batch at most `batch_bytes` each."""
+        stream = partial(feed_stream, self.spark, folder, inboxes=f"{self.location}/inbox", batch_bytes=batch_bytes)
+        return concurrently(self.spark, stream, tables)
 
-    def exports(self, folder: str) -> DataFrame:
-        """The CSV exports of an input folder as a stream."""
-        return export_stream(self.spark, folder, f"{self.location}/inbox")
+    def exports(self, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """The CSV exports of an input folder as a stream, which gives a batch at most `batch_bytes`."""
+        return export_stream(self.spark, folder, f"{self.location}/inbox", batch_bytes)
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job with one of Spark's triggers, such as `processingTime="1 hour"`."""
@@ -53,3 +56,26 @@ class StreamJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+
+
+class StatefulJob(StreamJob):
+    """A job whose stream remembers what it has seen in Spark's state store, where a batch looks up only its own keys.
+
+    There is no watermark, as no row may be dropped for being late. State therefore grows with the keys, and
+    belongs in RocksDB, which `session.SETTINGS` selects.
+    """
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % BATCHES_BETWEEN_COMPACTIONS == 0:
+            self.compact(batch_id)
+        with cached(batch) as news:
+            # Spark saves a batch's state only when all of it is computed, even if its rows are already stored.
+            news.write.format("noop").mode("append").save()
+            self.apply(news, batch_id)
+
+    @abstractmethod
+    def apply(self, news: DataFrame, batch_id: int) -> None:
+        """Store what is new in a batch, unless it was stored before."""
+
+    def compact(self, batch_id: int) -> None:
+        """Merge the earlier batches of those logs that are read across batches."""

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MOST_JOBS_AT_ONCE = 16
+
 _choosing_folder = threading.Lock()
 
 
@@ -80,7 +82,6 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run a few independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=MOST_JOBS_AT_ONCE) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in started]

@@ -27,6 +27,23 @@ def plan_of(frame: DataFrame) -> str:
     return plan.getvalue()
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows come out of the files when `frame` is computed. Skipped files and row groups give none."""
+
+    def beneath(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return beneath(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return beneath(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(beneath(node.children().apply(number)) for number in range(node.children().size()))
+
+    fresh = frame.select("*")
+    fresh.collect()
+    return beneath(fresh._jdf.queryExecution().executedPlan())
+
+
 def busiest_task_share(frame: DataFrame) -> float:
     """The part of the rows that the fullest task of the last stage holds."""
     counts = [rows for _, rows in rows_of(frame.select(F.spark_partition_id().alias("task")).groupBy("task").count())]

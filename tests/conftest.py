@@ -34,6 +34,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # Tests run much code briefly, for which the optimising compiler costs more than it gains.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -64,16 +66,22 @@ def spark_with_all_tasks(spark) -> SparkSession:
     return session
 
 
+class _Inputs(dict):
+    def __missing__(self, name: str):
+        pytest.fail(f"The {name} needs TEST_DATA_DIR: set it to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+
+
 @pytest.fixture(scope="session")
 def inputs(spark, spark_without_broadcasts, tmp_path_factory) -> dict[str, Input]:
     """Sample data in two sizes, feeds full of odd rows, and feeds without any."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "sample": Input(spark, str(samples / "sf0.01")),
-        "large sample": Input(spark, str(samples / "sf0.1")),
-        "awkward": Input(spark_without_broadcasts, write_feeds(tmp_path_factory.mktemp("awkward"), **awkward_feeds())),
-        "empty": Input(spark, write_feeds(tmp_path_factory.mktemp("empty"))),
-    }
+    found = _Inputs(
+        awkward=Input(spark_without_broadcasts, write_feeds(tmp_path_factory.mktemp("awkward"), **awkward_feeds())),
+        empty=Input(spark, write_feeds(tmp_path_factory.mktemp("empty"))),
+    )
+    if samples := os.environ.get("TEST_DATA_DIR"):
+        found["sample"] = Input(spark, str(Path(samples, "sf0.01")))
+        found["large sample"] = Input(spark, str(Path(samples, "sf0.1")))
+    return found
 
 
 @pytest.fixture(scope="module")

@@ -7,7 +7,7 @@ import pyarrow
 import pyarrow.parquet
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from bannerlake.sources.exports import EXPORT_FILES, EXPORT_SCHEMA
+from bannerlake.sources.export_files import EXPORT_FILES, EXPORT_SCHEMA
 from bannerlake.tables import FEEDS
 
 _SCHEMAS = {feed: table.raw_schema for feed, table in FEEDS.items()} | {EXPORT_FILES: EXPORT_SCHEMA}

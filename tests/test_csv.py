@@ -8,12 +8,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from bannerlake.sources.csv_files import CsvShape, read_csv_feed
+from bannerlake.files import Files
+from bannerlake.quality.monitoring import resent_export_files
+from bannerlake.sources.csv_files import CsvShape, header_records, read_csv_feed
 from bannerlake.sources.exports import align_export_records, check_export_columns, read_csv_exports
 from bannerlake.sources.feeds import read_feed, read_feeds
 from bannerlake.sources.headers import HeaderError, clean_header, clean_header_value, match_headers
 from bannerlake.tables import FEEDS, INSTALLS, TABLES
-from tests.comparing import assert_same_rows, evaluate, rows_of
+from tests.comparing import assert_same_rows, evaluate, plan_of, rows_of
 from tests.feeds import write_feeds
 from tests.golden import write_exports
 
@@ -61,6 +63,21 @@ def test_each_file_of_a_folder_is_matched_by_its_own_header(spark, mixed_folder)
     assert_same_rows(read_csv_feed(spark, mixed_folder, INSTALLS), [("U1", "T1", "S1"), ("U2", "T2", None)])
 
 
+@pytest.mark.parametrize("header", ["user_id;install_timestamp", "USER ID;install_timestamp"])
+def test_file_name_is_never_taken_for_a_pattern(spark, tmp_path, header):
+    (tmp_path / "day1.csv").write_text("user_id;install_timestamp\nU1;T1\n")
+    (tmp_path / "day[1].csv").write_text(f"{header}\nU2;T2\n")
+    assert_same_rows(read_csv_feed(spark, str(tmp_path), INSTALLS), [("U1", "T1", None), ("U2", "T2", None)])
+
+
+def test_header_is_found_in_the_start_of_a_file_however_long_it_is(spark, tmp_path, monkeypatch):
+    header = 'a;"two\nlines";' + "я" * 5000
+    (tmp_path / "long.csv").write_text(f"\n\n{header}\n" + "1;2;3\n" * 500_000, "utf-8-sig")
+    counts, first_bytes = [], Files.first_bytes
+    monkeypatch.setattr(Files, "first_bytes", lambda *call: counts.append(call[-1]) or first_bytes(*call))
+    assert header_records(spark, [str(tmp_path / "long.csv")]) == [header] and sum(counts) < 100_000
+
+
 def test_false_promise_of_one_header_fails_instead_of_swapping_columns(spark, mixed_folder):
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_csv_feed(spark, mixed_folder, INSTALLS, CsvShape(one_header=True)).collect()
@@ -111,3 +128,17 @@ def test_exports_can_be_files_in_a_drop_folder(spark, tmp_path):
     verdicts = check_export_columns(spark, str(tmp_path))
     assert_same_rows(verdicts.select("table_name", "accepted"), [(table.name, True) for table in TABLES] * 2)
     assert verdicts.select("file_id").distinct().count() == 12
+    assert resent_export_files(spark, str(tmp_path)).count() == 6
+
+
+def test_dropped_files_are_streamed_by_the_csv_reader_and_give_the_values_of_their_contents(spark, tmp_path):
+    dropped = tmp_path / "files" / "export_files" / "[day] 1"
+    write_exports(dropped)
+    odd = '\nx;y;z\n ;"";NULL\n\nshort\na;b;c;extra\n"x;""y""";\\n;"two\nlines"'
+    (dropped / "odd.csv").write_text(odd, "utf-8-sig")
+    contents = [(number, path.name, NOON, path.read_bytes().decode()) for number, path in enumerate(dropped.iterdir())]
+    folders = str(tmp_path / "files"), write_feeds(tmp_path / "table", export_files=contents)
+    for job in (read_csv_exports, align_export_records):
+        from_files, from_table = (job(spark, folder).drop("file_id") for folder in folders)
+        assert_same_rows(from_files, from_table)
+    assert "Scan csv" in plan_of(from_files) and "hashpartitioning" not in plan_of(from_files)

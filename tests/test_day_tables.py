@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from bannerlake.sinks.day_tables import NO_DAY, BatchLog, DayTable, days_in
+from bannerlake.sinks.day_tables import NO_VALUE, BatchLog, DayTable, days_in
 from bannerlake.workspace import local_table
 from tests.comparing import assert_same_rows
 from tests.feeds import parquet_files
@@ -16,58 +16,82 @@ SECOND = date(2024, 3, 2)
 ROWS = [(1, FIRST), (2, SECOND), (3, None)]
 
 
+def days(*values) -> set[str]:
+    return {f"event_day={value}" for value in values}
+
+
 def plus_ten(rows):
     return rows.withColumn("value", F.col("value") + 10)
 
 
+def crash(*_):
+    raise KeyboardInterrupt
+
+
 def open_table(spark, path) -> DayTable:
-    table = DayTable(spark, str(path), SCHEMA, order=["value"])
+    table = DayTable(spark, str(path / "table"), SCHEMA)
     table.fill_once(lambda: local_table(spark, ROWS, SCHEMA))
     return table
 
 
 def test_days_are_listed_with_their_neighbours(spark):
     rows = local_table(spark, ROWS, SCHEMA)
-    assert days_in(rows) == {"2024-03-01", "2024-03-02", NO_DAY}
-    assert days_in(rows, margin=1) - days_in(rows) == {"2024-02-29", "2024-03-03"}
+    assert days_in(rows) == days(FIRST, SECOND, NO_VALUE)
+    assert days_in(rows, margin=1) - days_in(rows) == days("2024-02-29", "2024-03-03")
 
 
 def test_revision_is_applied_once_and_leaves_other_days_unwritten(spark, tmp_path):
     open_table(spark, tmp_path)
     before = parquet_files(tmp_path)
     for _ in range(2):
-        open_table(spark, tmp_path).revise({"2024-03-01", NO_DAY}, plus_ten, "the same change")
-    assert_same_rows(spark.read.parquet(str(tmp_path)), [(11, FIRST), (2, SECOND), (13, None)])
+        open_table(spark, tmp_path).revise(days(FIRST, NO_VALUE), plus_ten, "the same change")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "table")), [(11, FIRST), (2, SECOND), (13, None)])
     assert parquet_files(tmp_path) & before == {name for name in before if "2024-03-02" in name}
 
 
-def test_exact_copies_are_shared_among_writers(spark_with_all_tasks, tmp_path):
-    spark = spark_with_all_tasks
-    copies = spark.range(8000, numPartitions=8).select(F.lit(1).cast("long"), F.lit(FIRST)).toDF("value", "event_day")
-    DayTable(spark, str(tmp_path), SCHEMA, order=["value"]).replace_days(copies)
+def test_revision_may_empty_a_day(spark, tmp_path):
+    table = open_table(spark, tmp_path)
+    table.revise(days(FIRST, SECOND), lambda rows: rows.where("value > 1"))
+    assert_same_rows(table.read(), ROWS[1:])
+
+
+def test_exact_copies_are_shared_among_writers(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100")
+    copies = session.range(8000, numPartitions=8).select(F.lit(1).cast("long"), F.lit(FIRST)).toDF("value", "event_day")
+    DayTable(session, str(tmp_path), SCHEMA).replace_partitions(copies)
     assert len(parquet_files(tmp_path)) >= 4 and spark.read.parquet(str(tmp_path)).count() == 8000
 
 
 def test_interrupted_revision_is_finished_when_the_table_is_opened(spark, tmp_path, monkeypatch):
-    def crash(rows):
-        raise KeyboardInterrupt
-
     table = open_table(spark, tmp_path)
-    monkeypatch.setattr(table, "replace_days", crash)
+    monkeypatch.setattr(table, "_install", crash)
     with pytest.raises(KeyboardInterrupt):
-        table.revise({"2024-03-01"}, plus_ten)
+        table.revise(days(FIRST), plus_ten)
     assert_same_rows(open_table(spark, tmp_path).read(), [(11, FIRST), (2, SECOND), (3, None)])
 
 
 def test_log_takes_each_batch_once_and_hides_an_unfinished_one(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path), SCHEMA)
+    log = BatchLog(spark, str(tmp_path / "log"), SCHEMA)
     rows = local_table(spark, ROWS, SCHEMA)
-    assert log.last_batch() == -1 and log.read().isEmpty()
+    assert log.last_batch() == -1 and log.finished().isEmpty()
     log.append(0, rows)
     log.append(0, plus_ten(rows))
     left_by_a_crash = local_table(spark, [(11,)], "value long")
-    left_by_a_crash.write.parquet(str(tmp_path / "event_day=2024-03-01" / "batch_id=1"))
-    assert_same_rows(log.read(), ROWS)
+    left_by_a_crash.write.parquet(f"{log.path}/event_day=2024-03-01/batch_id=1")
+    assert_same_rows(log.finished(), ROWS)
     log.append(1, plus_ten(rows))
-    assert_same_rows(log.before(2, {"2024-03-01"}), [(1, FIRST), (11, FIRST)])
-    assert_same_rows(log.latest("event_day"), [(FIRST, 11), (SECOND, 12), (None, 13)])
+    assert_same_rows(log.before(2, days(FIRST)), [(1, FIRST), (11, FIRST)])
+
+
+@pytest.mark.parametrize("day", ["event_day", "other_day"], ids=["by day", "not by day"])
+def test_interrupted_compaction_folds_earlier_batches_into_one(spark, tmp_path, monkeypatch, day):
+    schema = f"value long, {day} date"
+    log = BatchLog(spark, str(tmp_path / "log"), schema)
+    for batch_id in range(3):
+        log.append(batch_id, local_table(spark, ROWS, schema))
+    monkeypatch.setattr(log, "_install", crash)
+    with pytest.raises(KeyboardInterrupt):
+        log.compact(3, lambda rows: rows.groupBy(day).agg(F.sum("value").alias("value")))
+    assert_same_rows(BatchLog(spark, log.path, schema).before(3), [(3, FIRST), (6, SECOND), (9, None)])
+    assert {folder.name for folder in (tmp_path / "log").rglob("batch_id=*")} == {"batch_id=2"}

@@ -7,11 +7,11 @@ from itertools import islice
 import pytest
 from pyspark.sql import functions as F
 
-from bannerlake.plans.loads import load_campaigns, load_users
+from bannerlake.plans.loads import load_campaigns, load_installs, load_users
 from bannerlake.plans.refresh import audit_table, folder_feeds, refresh, refresh_steps
 from bannerlake.plans.staging import stage
 from bannerlake.reports.audience import reach_frequency
-from bannerlake.sinks.catalog import CatalogStore
+from bannerlake.sinks.catalog import CatalogStore, SchemaTakenError
 from bannerlake.sinks.connection import Connection
 from bannerlake.sinks.database import DatabaseStore
 from bannerlake.sources.feeds import read_feed
@@ -19,7 +19,7 @@ from bannerlake.sources.headers import HeaderError
 from bannerlake.tables import ACTIONS, BANNERS, CAMPAIGNS, INSTALLS, TABLES, USERS
 from bannerlake.workspace import unique_name
 from tests.comparing import assert_same_rows, plan_of, rows_of
-from tests.feeds import parquet_files
+from tests.feeds import parquet_files, write_feeds
 from tests.golden import write_exports
 
 DAY = date(2024, 6, 1)
@@ -163,3 +163,24 @@ def test_write_that_keeps_failing_is_tried_twice_and_never_reused(spark, golden,
         stage(unreadable, INSTALLS, DAY, str(tmp_path))
     assert caplog.text.count("is tried once more") == 1
     assert stage(raw, INSTALLS, DAY, str(tmp_path)).rows(spark).count() == 3
+
+
+def test_snapshot_is_not_reused_for_another_date_or_other_files(spark, tmp_path):
+    def staged(run_date: date) -> list[tuple]:
+        snapshot = stage(read_feed(spark, str(tmp_path), INSTALLS.feed), INSTALLS, run_date, str(tmp_path / "nightly"))
+        return rows_of(snapshot.rows(spark).select("user_id", "processing_date"))
+
+    write_feeds(tmp_path, raw_installs=[("U1", None, None)])
+    assert (staged(DAY), staged(NEXT_DAY)) == ([("U1", DAY)], [("U1", NEXT_DAY)])
+    write_feeds(tmp_path, raw_installs=[("U2", None, None)])
+    assert staged(NEXT_DAY) == [("U2", NEXT_DAY)]
+
+
+def test_two_stores_never_return_each_others_rows(spark, golden, tmp_path):
+    first, twin = new_store(spark, tmp_path / "first store"), new_store(spark, tmp_path / "first store")
+    twin.create_tables(INSTALLS)
+    load_installs(spark, golden, DAY, first)
+    with pytest.raises(SchemaTakenError, match="first store"):
+        CatalogStore(spark, first.schema, str(tmp_path / "second"))
+    reopened = CatalogStore(spark, first.schema, str(tmp_path / "first store"))
+    assert reopened.read(INSTALLS).count() == twin.read(INSTALLS).count() == 3

@@ -5,19 +5,20 @@ from datetime import datetime
 from functools import partial
 from pathlib import Path
 
+import pyarrow
+import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from bannerlake.jobs import JOBS
 from bannerlake.plain_sql import plain_sql
 from bannerlake.plans.loaded import Loaded
-from bannerlake.sinks.day_tables import BatchLog
 from bannerlake.streaming import conversions, impressions, intake
-from bannerlake.streaming.job import StreamJob
-from bannerlake.tables import FACTS, IMPRESSIONS, INSTALLS
-from bannerlake.workspace import new_folder
+from bannerlake.streaming.job import StatefulJob, StreamJob
+from bannerlake.tables import ACTIONS, FACTS, IMPRESSIONS, INSTALLS, Table
+from bannerlake.workspace import concurrently, new_folder
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
-from tests.feeds import impression, write_rows
+from tests.feeds import impression, write_feeds, write_rows
 from tests.golden import write_exports
 from tests.runs import Input, Result
 
@@ -77,15 +78,15 @@ def test_resumed_load_has_one_whole_copy_of_every_impression(resumed, inputs):
 def test_ingest_routes_every_record_and_sets_unfit_files_aside(resumed):
     job, log = resumed("stream_export_ingest")
     for name, staged in job.staging.items():
-        assert staged.read().count() == sum(kept for _, table_name, _, _, kept in log.rows if table_name == name) > 0
-    reasons = dict(rows_of(job.refused.read().select("file_id", "reason")))
+        assert staged.finished().count() == sum(kept for _, table, _, _, kept in log.rows if table == name) > 0
+    reasons = dict(rows_of(job.refused.finished().select("file_id", "reason")))
     assert set(reasons) == {file_id for file_id, _, accepted, *_ in log.rows if not accepted} and all(reasons.values())
 
 
 def test_late_and_untimed_records_go_to_the_side_output(resumed):
     job, monitor = resumed("stream_late_impressions")
-    assert job.timely.read().count() == sum(on_time for _, on_time, *_ in monitor.rows) > 0
-    assert job.delayed.read().count() == sum(late + untimed for _, _, late, untimed, _ in monitor.rows) > 0
+    assert job.timely.finished().count() == sum(on_time for _, on_time, *_ in monitor.rows) > 0
+    assert job.delayed.finished().count() == sum(late + untimed for _, _, late, untimed, _ in monitor.rows) > 0
 
 
 def deliver(spark, job: str, folder: Path, name: str, *rows: tuple) -> list[tuple]:
@@ -114,16 +115,15 @@ def test_corrected_copy_moves_an_impression_to_another_campaign(spark, tmp_path)
 
 @pytest.mark.parametrize("job", ["stream_hourly_banner_delivery", "stream_impression_sessions"])
 def test_batch_that_was_counted_but_not_yet_logged_is_not_counted_again(spark, tmp_path, monkeypatch, job):
-    append = BatchLog.append
+    absorb = StatefulJob.absorb
 
-    def append_all_but_changes(log, batch_id, rows):
-        if log.path.endswith("/changes"):
-            raise OSError("made-up power cut")
-        append(log, batch_id, rows)
+    def absorb_and_crash(*arguments):
+        absorb(*arguments)
+        raise OSError("made-up power cut")
 
     shown = impression("U1", "2024-03-01 10:00", flag=1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up power cut"):
-        patch.setattr(BatchLog, "append", append_all_but_changes)
+        patch.setattr(StatefulJob, "absorb", absorb_and_crash)
         deliver(spark, job, tmp_path, "first", shown)
     assert [row[-2:] for row in deliver(spark, job, tmp_path, "resent", shown)] == [(1, 1)]
 
@@ -133,3 +133,61 @@ def test_files_dropped_between_runs_are_taken_in_once(spark, tmp_path):
         write_exports(tmp_path / "export_files" / day)
         log = intake.stream_export_ingest(spark, str(tmp_path), str(tmp_path / "job"))
         assert log.where("accepted AND records_kept > 0").count() == log.count() == files_so_far
+
+
+FEED_STREAMS = [name for name, (_, tables) in STREAMS.items() if tables]
+CAMPAIGN = ("C1", "5", None, None)
+
+
+def facts_of(user: str) -> dict[Table, tuple]:
+    """A row for each fact feed, the impression without its town."""
+    shown = (*impression(user, "2024-03-01 10:00")[:7], None, "1")
+    return {IMPRESSIONS: shown, INSTALLS: (user, "2024-03-01 11:00", "x"), ACTIONS: (user, "2024-03-02", "x")}
+
+
+def add_csv(folder: Path, table: Table, name: str, row: dict) -> None:
+    (folder / table.file_name).mkdir(exist_ok=True)
+    (folder / table.file_name / f"{name}.csv").write_text(f"{';'.join(row).upper()}\n{';'.join(row.values())}\n")
+
+
+def add_parquet(folder: Path, table: Table, name: str, row: dict) -> None:
+    (folder / f"{table.feed}.parquet").mkdir(exist_ok=True)
+    pyarrow.parquet.write_table(pyarrow.Table.from_pylist([row]), folder / f"{table.feed}.parquet" / f"{name}.parquet")
+
+
+@pytest.mark.parametrize("add_file", [add_csv, add_parquet])
+def test_every_stream_takes_a_file_that_was_added_between_runs_exactly_once(spark, tmp_path, add_file):
+    folder = tmp_path / "input"
+    write_rows(folder / "raw_campaigns.parquet", "raw_campaigns", [CAMPAIGN])
+    for user in ("U1", "U2"):
+        for table, row in facts_of(user).items():
+            add_file(folder, table, user, {name: value for name, value in zip(table.field_names, row) if value})
+        results = concurrently(
+            spark, lambda job: Result.of(JOBS[job](spark, str(folder), location=str(tmp_path / job))), FEED_STREAMS
+        )
+    together = {table.feed: [facts_of(user)[table] for user in ("U1", "U2")] for table in FACTS}
+    whole = write_feeds(tmp_path / "whole", raw_campaigns=[CAMPAIGN], **together)
+    for job, result in zip(FEED_STREAMS, results):
+        assert_matches_sql(result, whole, plain_sql(job) or plain_sql("load_impressions"))
+
+
+def test_job_that_began_on_an_empty_folder_takes_fifty_files_in_one_batch(spark, tmp_path):
+    watched = tmp_path / f"{IMPRESSIONS.feed}.parquet"
+    watched.mkdir()
+    job = impressions.ImpressionLoad(spark)
+    streams = job.feeds(str(tmp_path), IMPRESSIONS)
+    for number in range(50):
+        write_rows(watched / f"{number}.parquet", IMPRESSIONS.feed, [impression(f"U{number}", "2024-03-01")])
+    job.catch_up(*streams)
+    assert (job.current().count(), job.facts.last_batch()) == (50, 0)
+
+
+def test_compaction_drops_withdrawn_visits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("bannerlake.streaming.job.BATCHES_BETWEEN_COMPACTIONS", 2)
+    for minute in range(3):
+        shown = impression("U1", datetime(2024, 3, 1, 10, minute))
+        write_rows(tmp_path / f"{IMPRESSIONS.feed}.parquet" / f"{minute}.parquet", IMPRESSIONS.feed, [shown])
+    job = impressions.ImpressionSessions(spark)
+    job.catch_up(*job.feeds(str(tmp_path), IMPRESSIONS, batch_bytes=1))
+    assert rows_of(job.current()) == [("U1", datetime(2024, 3, 1, 10), datetime(2024, 3, 1, 10, 2), 3, 0)]
+    assert_same_rows(job.visits.read().select("batch_id", "impressions", "sign"), [(1, 2, 1), (2, 2, -1), (2, 3, 1)])
