@@ -38,7 +38,8 @@ class TemplateTree:
 
     def parse(self, docs: DataFrame) -> DataFrame:
         """A row for each line that is not blank: its `leaf`, the hashes of its `fields`, and both as its `shape`."""
-        lines = docs.select(document_key().alias("key"), F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        keyed = docs.select(document_key().alias("key"), "text")
+        lines = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         line = F.col("line")
         # A line without a word, such as a row of figures, is data and keeps its values.
         has_variables = line.rlike(_VARIABLE_CHARACTER) & line.rlike(_CONSTANT_TOKEN)
@@ -94,11 +95,10 @@ def _lines_with_templates(docs: DataFrame, tree: TemplateTree, min_lines: int, t
     busy = parsed.groupBy("leaf").count().where(F.col("count") >= min_lines).select("leaf")
     lines = tables.store("in-busy-leaves", salted_join(parsed, busy, ["leaf"], "semi"))
     tables.discard("parsed")
-    shapes = tables.store("shapes", lines.select("shape", "leaf", "size", "fields").distinct())
-    templates = tables.store("templates", tree.generalize(shapes))
+    templates = tree.generalize(lines.select("shape", "leaf", "size", "fields").distinct())
     matched = salted_join(lines.select("key", "number", "shape"), templates, ["shape"], "left")
-    matched = tables.store("matched", matched.select("key", "number", F.coalesce("template", "shape").alias("template")))
-    tables.discard("in-busy-leaves", "shapes", "templates")
+    matched = tables.store("matched", matched.withColumn("template", F.coalesce("template", "shape")).drop("shape"))
+    tables.discard("in-busy-leaves")
     return matched
 
 
@@ -125,13 +125,14 @@ def drop_template_lines(
     recurring = salted_join(lines, spread.where(F.col("documents") >= min_documents), ["template"])
     if keep_first:
         recurring = recurring.where(~F.col("first_id").eqNullSafe(F.col("key.doc_id")))
-    dropped = tables.store("dropped", recurring.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("gone")))
-    tables.discard("matched")
+    dropped = recurring.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("gone"))
 
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("document")).join(dropped, "key", "left")
+    rows = docs.select(document_key().alias("key"), F.struct("*").alias("document"))
+    # The lists grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    rows = rows.join(dropped.hint("shuffle_hash"), "key", "left")
     rows = rows.withColumn("lines", F.when(F.col("gone").isNotNull(), F.split("document.text", "\n")))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     text = F.coalesce(F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n"), "document.text")
     gone = F.coalesce("gone", F.array().cast("array<int>"))
     cleaned = F.col("document").withField("text", text).withField("dropped_lines", gone)
-    return rows.select(F.inline(F.array(cleaned)))
+    return rows.select(cleaned.alias("document")).select("document.*")
