@@ -20,6 +20,7 @@ from bannerlake.operators.joins import salted_join
 
 WILDCARD = "<*>"
 _VARIABLE_CHARACTER = "[0-9@/]"
+_NEEDS_PATTERNS = r"[0-9@/\t\x0B\f\r]"
 _VARIABLE_TOKEN = r"(?<!\S)[^\s0-9@/]*+[0-9@/]\S*+"
 _CONSTANT_TOKEN = r"(?<!\S)[^\s0-9@/\p{L}]*+\p{L}[^\s0-9@/]*+(?!\S)"
 
@@ -44,16 +45,20 @@ class TemplateTree:
         # A line without a word, such as a row of figures, is data and keeps its values.
         has_variables = line.rlike(_VARIABLE_CHARACTER) & line.rlike(_CONSTANT_TOKEN)
         masked = F.when(has_variables, F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD)).otherwise(line)
-        tokenized = lines.where(line.rlike(r"\S")).select(
-            "key", "number", F.regexp_extract_all(masked, F.lit(r"\S+"), 0).alias("tokens")
-        )
-
+        # Most lines have no variables and no white space but spaces, and splitting those needs no pattern.
+        tokens = F.when(line.rlike(_NEEDS_PATTERNS), F.regexp_extract_all(masked, F.lit(r"\S+"), 0))
+        tokens = tokens.otherwise(F.array_remove(F.split(line, " "), ""))
         size = F.size("tokens")
         rest, count = self._rest_and_fields(size)
+        tokenized = (
+            lines.where(line.rlike(r"\S"))
+            .select("key", "number", tokens.alias("tokens"))
+            .withColumn("width", F.try_divide(rest, count))
+        )
 
         def field(_: Column, number: Column) -> Column:
-            start, stop = (F.floor(end.cast("long") * rest / count).cast("int") for end in (number, number + 1))
-            return F.hash(F.slice("tokens", self.leading_tokens + start + 1, stop - start))
+            start, stop = ((end * F.col("width") + 0.5).cast("int") for end in (number, number + 1))
+            return F.hash(F.slice("tokens", self.leading_tokens + 1 + start, stop - start))
 
         parsed = tokenized.select(
             "key",
