@@ -25,7 +25,7 @@ from bannerlake.llm.license_rules import (
 # A sentence ends at a stop before white space, except in "v. 2.0", or at a line without words.
 _SENTENCE_END = r"[.!?](?<!\bv\.)(?!\S)|\n[^\p{L}\p{N}\n]*+\n"
 # A tag is a sentence of its own, although no stop ends it.
-_TAG_LINE = r"(?m)^[^\p{L}\n]*+((?:spdx-license-identifier|license):.*)"
+_TAG_LINE = r"(?dm)^[^\p{L}\n]*+((?:spdx-license-identifier|license):.*)"
 
 
 def _sentences(lowered: Column) -> Column:

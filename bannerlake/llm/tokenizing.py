@@ -6,7 +6,7 @@ from the same vocabulary, which is about ten times as fast.
 
 import json
 import os
-from functools import cached_property
+import re
 from pathlib import Path
 from typing import NamedTuple
 
@@ -25,7 +25,9 @@ _PIECE = r"(?:'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\
 # Its vocabulary writes visible bytes as themselves, and the others as the characters from U+0100 on.
 _INVISIBLE_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
 _BYTE_OF_CHARACTER = dict(enumerate(_INVISIBLE_BYTES, 256))
-_LONGEST_ORDINARY_RUN = 4096
+# No token reaches across the end of a word.
+_WORD_END = re.compile(r"(?<=\S)[ \n]")
+_PASSAGE_LENGTH = 4096
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -55,6 +57,7 @@ class BatchTokenizer:
 
     def __init__(self, definition: str):
         self._definition = definition
+        self._general: Tokenizer | None = None
         parts = json.loads(definition)
         added = {token["content"]: token["id"] for token in parts["added_tokens"]}
         ranks = {
@@ -68,19 +71,26 @@ class BatchTokenizer:
         self._starts_with_space[[number for token, number in ranks.items() if token.startswith(b" ")]] = True
         self._ends_line[[number for token, number in ranks.items() if token.endswith(b"\n")]] = True
 
-    @cached_property
-    def _general(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    def _encode_slowly(self, text: str) -> np.ndarray:
+        if self._general is None:
+            self._general = Tokenizer.from_str(self._definition)
+            self._general.no_truncation()
+            self._general.no_padding()
+        return np.array(self._general.encode(text, add_special_tokens=False).ids, TOKEN)
 
     def _ids_of(self, text: str) -> np.ndarray:
-        """The fast encoder's time and stack grow badly with one long run of white space, or of anything else."""
-        step = _LONGEST_ORDINARY_RUN
-        if any(len(text[stop - step : stop].split(None, 1)) < 2 for stop in range(step, len(text), step)):
-            return np.array(self._general.encode(text, add_special_tokens=False).ids, TOKEN)
-        return self._fast.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+        """Encode passage by passage. One that cannot be kept short holds a run that would stall the fast encoder."""
+        parts = [np.empty(0, TOKEN)]
+        start = 0
+        while start < len(text):
+            gap = _WORD_END.search(text, start + _PASSAGE_LENGTH)
+            passage = text[start : gap and gap.start()]
+            if len(passage) > 2 * _PASSAGE_LENGTH:
+                parts.append(self._encode_slowly(passage))
+            else:
+                parts.append(self._fast.encode_to_numpy(passage, allowed_special="all", disallowed_special=()))
+            start += len(passage)
+        return np.concatenate(parts)
 
     def encode(self, texts: pa.Array, end_id: int) -> Tokens:
         """The ids of each text followed by `end_id`. A sentence ends with its line, or at `.!?` before a space."""
