@@ -20,16 +20,31 @@ LONGEST_PREFIX = np.iinfo(np.int16).max - 1
 Tuples = tuple[np.ndarray, np.ndarray | None]
 
 
+def _look_ahead(suffixes: int) -> np.ndarray:
+    """A column of steps from 0 on. The fewer suffixes are followed through the text, the further at a time."""
+    return np.arange(min(1 + 1024 // suffixes, 64))[:, None]
+
+
 def _matching(text: np.ndarray, left: np.ndarray, right: np.ndarray, most: np.ndarray) -> np.ndarray:
     """For how many symbols, up to `most`, each two different suffixes agree."""
     matched = np.zeros(len(left), np.int64)
-    pairs = (most > 0).nonzero()[0]
-    step = 0
-    while len(pairs := pairs[text[left[pairs] + step] == text[right[pairs] + step]]):
-        step += 1
-        matched[pairs] = step
-        pairs = pairs[most[pairs] > step]
-    return matched
+    pairs = (text.take(left) == text.take(right)).nonzero()[0]
+    start = 1
+    while len(pairs):
+        ahead = start + _look_ahead(len(pairs))
+        same = text.take(left[pairs] + ahead, mode="clip") == text.take(right[pairs] + ahead, mode="clip")
+        still_same = np.logical_and.accumulate(same) if len(ahead) > 1 else same
+        matched[pairs] = start + still_same.sum(axis=0)
+        start += len(ahead)
+        pairs = pairs[still_same[-1] & (most[pairs] > start)]
+    return np.minimum(matched, most)
+
+
+def _least_between(prefixes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each place that lies after the one before it in the list, the least prefix from there to here."""
+    least = np.empty(len(places), np.int16)
+    least[1:] = np.minimum.reduceat(np.concatenate([prefixes, prefixes[:1]]), places + 1)[:-1]
+    return least
 
 
 def _by_priority(priorities: np.ndarray, places: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,8 +71,7 @@ class _PrefixInducer:
         runs = run_offsets(priorities)
         first, last = runs[:-1], runs[1:] - 1
         distinct = priorities[first]
-        shared = np.empty(len(sources), np.int16)
-        shared[1:] = np.minimum.reduceat(np.concatenate([prefixes, prefixes[:1]]), sources + 1)[:-1]
+        shared = _least_between(prefixes, sources)
         in_earlier_batches = self._last_at_most.searchsorted(self._last_source[distinct], "right")
         shared[first] = np.minimum(in_earlier_batches, np.minimum.accumulate(prefixes)[sources[first]])
 
@@ -101,6 +115,25 @@ class _Level:
             np.add.at(counts, keys, self.index(1))
         return counts
 
+    def _push_runs(self, queue: SuffixQueue, priority: int, tuples: Tuples, longest: int) -> None:
+        """Push all that the `tuples` at the head of the queue would go on to push under their own priority.
+
+        These are the suffixes further left in runs of one symbol, and they come by their number of repetitions.
+        """
+        positions, prefixes = tuples
+        key = self.keys[positions[0]]
+        while len(positions):
+            back = 1 + _look_ahead(len(positions))
+            in_run = self.keys.take(positions - back, mode="wrap") == key
+            depth, item = (np.logical_and.accumulate(in_run) if len(back) > 1 else in_run).nonzero()
+            positions = positions[item] - depth - 1
+            if longest:
+                prefixes = np.minimum(_least_between(prefixes, item) + depth + 1, longest)
+                prefixes[run_offsets(depth)[:-1]] = UNKNOWN
+            queue.push(np.full(len(positions), priority), positions, prefixes)
+            deepest = depth == len(back) - 1
+            positions, prefixes = positions[deepest], prefixes[deepest] if longest else None
+
     def _sweep(self, seeds: Iterable[Tuples], downward: bool, longest: int) -> SuffixQueue:
         """Pop suffixes in order, and push the one before each if it is falling (rising, on the way down)."""
         counts = self._all_counts[::-1] if downward else self._upward_counts
@@ -108,9 +141,12 @@ class _Level:
         inducer = _PrefixInducer(len(counts), longest, self.index, self.spill)
         bits = self.spill.chunk.bit_length()
 
+        def priority_of(keys: np.ndarray) -> np.ndarray:
+            return len(counts) - 1 - keys if downward else keys
+
         def ordered(keys: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             places = chosen.nonzero()[0]
-            return _by_priority(len(counts) - 1 - keys[places] if downward else keys[places], places, bits)
+            return _by_priority(priority_of(keys[places]), places, bits)
 
         for positions, prefixes in seeds:
             keys = self.keys.take(positions)
@@ -118,14 +154,15 @@ class _Level:
             queue.push(priorities, positions[places], prefixes[places] if longest else None)
 
         previous = len(self.text) - 1 if downward else 0
+        completed_key = -1
         while (popped_before := queue.popped) < queue.size:
             positions, prefixes = queue.pop()
             # Position -1 is the final symbol, which is thereby put in its place on the way down.
             keys = self.keys.take(positions - 1)
-            priorities, sources = ordered(keys, keys & 1 == downward)
+            priorities, sources = ordered(keys, (keys & 1 == downward) & (keys != completed_key))
             induced = None
             if longest:
-                # Neighbours with different keys share at most a run of one symbol, which is quickly read.
+                # Neighbours that differ in key or repetitions share only a run of one symbol, which is quickly read.
                 seams = (prefixes == UNKNOWN).nonzero()[0]
                 neighbours = np.where(seams, positions[seams - 1], previous)
                 prefixes[seams] = _matching(self.text, neighbours, positions[seams], np.full(len(seams), longest))
@@ -133,7 +170,13 @@ class _Level:
                 induced = inducer.induce(popped_before, prefixes, priorities, sources)
             before = positions[sources] - 1
             before[before < 0] = len(self.text) - 1
+            current_key = int(self.keys[positions[-1]])
+            repeating = priorities.searchsorted(priority_of(current_key), "right") if queue.is_stalled() else 0
             queue.push(priorities, before, induced)
+            if repeating:
+                heads = before[:repeating], induced[:repeating] if longest else None
+                self._push_runs(queue, priority_of(current_key), heads, longest)
+                completed_key = current_key
         return queue
 
     def induce(self, valleys: Iterable[Tuples], longest: int) -> tuple[np.ndarray, np.ndarray]:

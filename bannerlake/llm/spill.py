@@ -24,7 +24,7 @@ def _spill_folder() -> str | None:
 class Spill:
     """An array of more than `array_bytes` is a mapped file, and is worked on `chunk` items at a time."""
 
-    array_bytes: int = 8 << 20
+    array_bytes: int = 2 << 20
     chunk: int = 1 << 15
 
     def zeros(self, length: int, dtype: DTypeLike) -> np.ndarray:
@@ -98,11 +98,15 @@ class SuffixQueue:
             self._prefixes[slots] = prefixes
             self._prefixes[starts[earlier == 0]] = UNKNOWN
 
+    def is_stalled(self) -> bool:
+        """Whether the next tuple has yet to be pushed."""
+        return not self._arrived[self.popped]
+
     def pop(self) -> tuple[np.ndarray, np.ndarray]:
         """The next tuples, as far as no later push can come before them. Changes to their prefixes are kept."""
-        waiting = self._arrived[self.popped : self.popped + self._most_at_once]
-        if not waiting[0]:
+        if self.is_stalled():
             raise IndexError("The next tuple has not been pushed.")
+        waiting = self._arrived[self.popped : self.popped + self._most_at_once]
         taken = slice(self.popped, self.popped + (int(waiting.argmin()) or len(waiting)))
         self.popped = taken.stop
         return self._positions[taken], self._prefixes[taken]

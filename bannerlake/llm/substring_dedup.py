@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bannerlake.llm.batches import Batches, by_size, byte_strings, byte_view, numbers, offsets_of
+from bannerlake.llm.batches import Batches, by_size, byte_strings, byte_view, numbers, offsets_of, ranges
 from bannerlake.llm.columns import document_key
 from bannerlake.llm.induced_sort import LONGEST_PREFIX, sort_suffixes
 from bannerlake.llm.spill import Spill
@@ -60,6 +60,10 @@ def _segments_of(texts: pa.RecordBatch, window: int, gram: int) -> Batches:
         opens = np.concatenate([[True], anchors[1:] != anchors[:-1], [True]])
         opens[borders[(borders >= base) & (borders < base + len(anchors))] - base] = True
         cuts = np.flatnonzero(opens)
+        # Periodic text keeps one anchor for as long as it lasts. Cut into equal parts, it is mostly copies.
+        extra = (np.diff(cuts) - 1) // window
+        opens[np.repeat(cuts[:-1], extra) + window * ranges(1, extra)] = True
+        cuts = np.flatnonzero(opens)
         recurs = np.logical_or.reduceat(leaving & ~opens[1:], cuts[:-1])
         rows = np.searchsorted(offsets, base + cuts[:-1], "right") - 1
         inside = base + cuts[:-1] < window_ends[rows]
@@ -154,19 +158,21 @@ class _Search:
             F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("place")
         )
         variants = self.tables.store(f"variants-{gram}", variants)
-        too_large = (F.count("*") > 1) & (F.sum("length") > self.shard_bytes // 2) & F.lit(gram < self.window)
+        too_large = (F.count("*") > 1) & (F.sum("length") > self.shard_bytes) & F.lit(gram < self.window)
         crowded = variants.groupBy("anchor").agg(too_large.alias("crowded")).where("crowded")
-        request = F.struct("place.start", "length", "anchor", "digest", "copies", F.isnotnull("crowded").alias("crowded"))
+        request = F.struct("place.start", "length", "anchor", "digest", "copies", "crowded")
         wanted = (
             Lookup(crowded, "anchor")
             .attach(variants, "left")
+            .fillna({"crowded": False})
             .groupBy("place.key")
             .agg(F.sort_array(F.collect_list(request)).alias("wanted"))
         )
         # Repeated rows share a key, and one of them is enough to read from.
         sources = texts.select("key", "data").where(F.length("data") >= self.window).dropDuplicates(["key"])
         schema = "length int, anchor long, digest binary, copies long, crowded boolean, data binary"
-        segments = self.tables.store(f"segments-{gram}", sources.join(wanted, "key").mapInArrow(_cut_out_segments, schema))
+        cut_out = sources.join(wanted, "key").mapInArrow(_cut_out_segments, schema)
+        segments = self.tables.store(f"segments-{gram}", cut_out)
         self.tables.discard(f"variants-{gram}")
         return segments
 
@@ -216,7 +222,7 @@ def _remove_covered(batches: Batches) -> Batches:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 4 << 20, spill: Spill = Spill()
+    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 2 << 20, spill: Spill = Spill()
 ) -> DataFrame:
     """Remove from `docs` (`doc_id`, `text`) each byte of a `min_bytes` string that also starts anywhere else.
 
