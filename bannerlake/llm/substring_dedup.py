@@ -6,7 +6,7 @@ windows with one anchor. Sharding segments by anchor therefore brings all copies
 shard, and the shard's suffix array sets them side by side.
 
 Three steps keep the shards small and even, and none loses a repeat. An anchor that occurs once cannot
-belong to one. Identical segments enter a shard once, with their number. An anchor with very many
+belong to one. Identical segments, which repeat each other in full, are merged. An anchor with very many
 different segments, as at the edges of a common passage, is split by anchoring those on longer grams.
 """
 
@@ -27,7 +27,7 @@ from bannerlake.llm.columns import document_key
 from bannerlake.llm.induced_sort import LONGEST_PREFIX, sort_suffixes
 from bannerlake.llm.spill import Spill
 from bannerlake.llm.working import WorkingTables
-from bannerlake.operators.joins import Lookup, salted_join
+from bannerlake.operators.joins import salted_join
 
 # Hashing this much text at a time keeps its arrays in the processor's cache.
 _HASHED_AT_ONCE = 1 << 16
@@ -99,11 +99,10 @@ def _cut_out_segments(batches: Batches) -> Batches:
         yield wanted.drop_columns("start").append_column("data", pa.array(segments, pa.binary()))
 
 
-def _sort_shard(window: int, spill: Spill, batches: Batches) -> Batches:
+def _repeats_in_shard(window: int, spill: Spill, batches: Batches) -> Batches:
     """The runs of repeated windows in a shard's segments, as the bytes from `first` to `stop` that they cover.
 
-    A window is repeated if its suffix shares `window` bytes with a neighbour in the suffix array, or
-    stands for several copies itself.
+    A window is repeated if its suffix shares `window` bytes with a neighbour in the suffix array.
     """
     listed: list[pa.RecordBatch] = []
 
@@ -124,7 +123,7 @@ def _sort_shard(window: int, spill: Spill, batches: Batches) -> Batches:
         sizes = numbers(segments["length"]) + 1
         offsets = offsets_of(sizes)
         fits = np.arange(offsets[-1]) + window < np.repeat(offsets[1:], sizes)
-        repeated = fits & (has_twin[: offsets[-1]] | np.repeat(numbers(segments["copies"]) > 1, sizes))
+        repeated = fits & has_twin[: offsets[-1]]
         has_twin = has_twin[offsets[-1] :]
         firsts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
         rows = np.searchsorted(offsets, firsts, "right") - 1
@@ -152,48 +151,50 @@ class _Search:
         self.tables.discard(f"found-{gram}")
         return places
 
-    def _distinct_segments(self, texts: DataFrame, places: DataFrame, gram: int) -> DataFrame:
-        """The bytes of each different segment, read from one of its places, and whether its anchor is `crowded`."""
-        variants = places.groupBy("digest", "anchor", "length").agg(
-            F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("place")
-        )
-        variants = self.tables.store(f"variants-{gram}", variants)
+    def _segments_to_sort(self, texts: DataFrame, variants: DataFrame, gram: int) -> DataFrame:
+        """The bytes of the segments that need sorting, and whether their anchor is `crowded`.
+
+        If each segment of an anchor has copies, all their windows are repeated and their order could add nothing.
+        """
         too_large = (F.count("*") > 1) & (F.sum("length") > self.shard_bytes) & F.lit(gram < self.window)
-        crowded = variants.groupBy("anchor").agg(too_large.alias("crowded")).where("crowded")
+        anchors = variants.groupBy("anchor").agg(too_large.alias("crowded"), F.min("copies").alias("fewest_copies"))
         request = F.struct("place.start", "length", "anchor", "digest", "copies", "crowded")
         wanted = (
-            Lookup(crowded, "anchor")
-            .attach(variants, "left")
-            .fillna({"crowded": False})
+            salted_join(variants, anchors.where("fewest_copies = 1"), ["anchor"])
             .groupBy("place.key")
             .agg(F.sort_array(F.collect_list(request)).alias("wanted"))
         )
         # Repeated rows share a key, and one of them is enough to read from.
         sources = texts.select("key", "data").where(F.length("data") >= self.window).dropDuplicates(["key"])
         schema = "length int, anchor long, digest binary, copies long, crowded boolean, data binary"
-        cut_out = sources.join(wanted, "key").mapInArrow(_cut_out_segments, schema)
-        segments = self.tables.store(f"segments-{gram}", cut_out)
-        self.tables.discard(f"variants-{gram}")
-        return segments
+        return self.tables.store(f"segments-{gram}", sources.join(wanted, "key").mapInArrow(_cut_out_segments, schema))
 
     def covered(self, texts: DataFrame, grams: Sequence[int]) -> DataFrame:
         """The ranges (`key`, `first`, `stop`) of bytes that repeated windows cover. They may overlap."""
         gram, *longer_grams = grams
         places = self._places(texts, gram)
-        segments = self._distinct_segments(texts, places, gram)
+        variants = places.groupBy("digest", "anchor", "length").agg(
+            F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("place")
+        )
+        variants = self.tables.store(f"variants-{gram}", variants)
+        segments = self._segments_to_sort(texts, variants, gram)
         bytes_if_crowded = dict(segments.groupBy("crowded").sum("length").collect())
 
-        shard_count = math.ceil(bytes_if_crowded.get(False, 1) / self.shard_bytes)
-        shards = segments.where("not crowded").repartition(shard_count, "anchor")
-        runs = shards.select("digest", "length", "copies", "data").mapInArrow(
-            partial(_sort_shard, self.window, self.spill), "digest binary, first long, stop long"
-        )
+        window, spill = self.window, self.spill
+
+        def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _repeats_in_shard(window, spill, batches)
+
+        shard = F.pmod(F.xxhash64("anchor"), F.lit(math.ceil(bytes_if_crowded.get(False, 1) / self.shard_bytes)))
+        shards = segments.where("not crowded").select(shard.alias("shard"), "digest", "length", "data").groupBy("shard")
+        runs = shards.applyInArrow(sort_shard, "digest binary, first long, stop long")
         if True in bytes_if_crowded:
             crowded = segments.where("crowded").select(F.col("digest").alias("key"), "data", "copies")
             runs = runs.union(self.covered(crowded, longer_grams))
         runs = self.tables.store(f"runs-{gram}", runs)
         self.tables.discard(f"segments-{gram}")
-        placed = salted_join(places.select("digest", "key", "start"), runs, ["digest"])
+        copied = variants.where("copies > 1").select("digest", F.lit(0), "length")
+        placed = salted_join(places.select("digest", "key", "start"), runs.union(copied), ["digest"])
         return placed.select("key", *((F.col("start") + F.col(end)).alias(end) for end in ("first", "stop")))
 
 
