@@ -60,7 +60,9 @@ def _reachable(files: DataFrame, candidates: DataFrame, longest_chain: int, tabl
     """The offsets that jumps lead to from the start of each file. Every pass doubles the length of a jump."""
     landings = candidates.select("path", F.col("jump").alias("offset")).distinct()
     starts = files.select("path", F.lit(0).cast("long").alias("offset"))
-    nodes = landings.union(starts).join(candidates, _NODE, "left").withColumn("reached", F.col("offset") == 0)
+    # There is a candidate for every record, and their files are so small that Spark would be tempted to broadcast them.
+    nodes = landings.union(starts).join(candidates.hint("merge"), _NODE, "left")
+    nodes = nodes.withColumn("reached", F.col("offset") == 0)
     for number in range(longest_chain.bit_length()):
         nodes = tables.store(f"jumps-{number}", nodes)
         newly = nodes.where("reached and jump is not null").select("path", F.col("jump").alias("offset"))
