@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from bannerlake.operators.joins import Lookup
 from bannerlake.workspace import new_folder, save
 
+# Callers often link nodes to the least of their group. Such stars collapse at once if the least node leads.
+_PASSES_IN_NODE_ORDER = 2
+
 
 def _relabel(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
     """Replace the nodes in `column` with their leaders, where they have one."""
@@ -14,9 +17,10 @@ def _relabel(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> Lookup:
-    """For each node, the node with the least hash among itself and its neighbours."""
+    """For each node, the least among itself and its neighbours: at first by their own order, then by a hash."""
     ends = edges.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in ("a", "b")]
+    ranks = {end: F.lit(0) if seed < _PASSES_IN_NODE_ORDER else F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
+    ranked = [F.struct(rank.alias("rank"), F.col(end).alias("id")) for end, rank in ranks.items()]
     return Lookup(ends.groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("leader")), "node")
 
 

@@ -36,7 +36,7 @@ def _solver(start: str, goal: str, tasks: int, most_passes: int) -> Callable[[py
             reach = residual @ effect
             visits, residual = visits + reach * direction, residual - reach * effect
             if residual @ residual < _TOLERANCE**2 or len(earlier) == _DIRECTIONS_KEPT:
-                # The running residual drifts, so the verdict and any fresh start rest on the true one.
+                # The running residual drifts, so the result and any fresh start rest on the true one.
                 residual, earlier = arrival - visits + step(visits), []
                 if residual @ residual < (10 * _TOLERANCE) ** 2 * (visits @ visits):
                     return visits

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from bannerlake.defaults import ATTRIBUTION_PERIOD, FIRST_ORDER, SIGN_UP
 from bannerlake.functions import measures
 from bannerlake.functions.money import amount_times, unrounded_unit_cost
+from bannerlake.functions.text import action_labels
 from bannerlake.operators.attribution import credit_touches, near_installs, with_last_click
 from bannerlake.operators.joins import Lookup, union_all
 from bannerlake.operators.timeline import with_running
 from bannerlake.plans.loaded import Loaded, Source
 from bannerlake.tables import IMPRESSIONS
+from bannerlake.workspace import checkpoint
 
 
 def last_click_attribution(spark: SparkSession, source: Source, period: timedelta = ATTRIBUTION_PERIOD) -> DataFrame:
@@ -101,29 +103,30 @@ def install_source_check(spark: SparkSession, source: Source, period: timedelta
 def conversion_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """By segment, the users who saw a banner and then, in this order, clicked, installed, signed up and ordered.
 
-    Each stage needs only an earliest time per user, so repeats need not be resolved.
+    Each stage needs only an earliest time per user, so repeats need not be resolved. Each feed is read once.
     """
     loaded = Loaded(spark, source)
-    shown = loaded.records(IMPRESSIONS, timed=True)
-    stages = {
-        "clicked": shown.where(measures.is_click()).select("user_id", "event_timestamp"),
+    first_click = F.min(F.when(measures.is_click(), F.col("event_timestamp"))).alias("reached_at")
+    viewers = checkpoint(loaded.records(IMPRESSIONS, timed=True).groupBy("user_id").agg(first_click))
+    wanted = F.explode(F.array_intersect(action_labels(F.col("actions")), F.lit([SIGN_UP, FIRST_ORDER])))
+    sessions = checkpoint(loaded.actions(timed=True).select("user_id", "session_start", wanted.alias("label")))
+    later_stages = {
         "installed": loaded.installs(timed=True).select("user_id", "install_timestamp"),
-        "signed_up": loaded.sessions_with(SIGN_UP, timed=True),
-        "ordered": loaded.sessions_with(FIRST_ORDER, timed=True),
+        "signed_up": sessions.where(F.col("label") == SIGN_UP).drop("label"),
+        "ordered": sessions.where(F.col("label") == FIRST_ORDER).drop("label"),
     }
-    progress = [shown.select("user_id", F.lit(0).alias("stage"))]
-    reached = None
-    for number, rows in enumerate(stages.values(), start=1):
-        events = rows.toDF("user_id", "time")
-        if reached:
-            events = reached.attach(events).where(F.col("time") >= F.col("reached_at"))
-        reached = Lookup(events.groupBy("user_id").agg(F.min("time").alias("reached_at")), "user_id")
+    progress = [viewers.select("user_id", F.col("reached_at").isNotNull().cast("int").alias("stage"))]
+    reached = Lookup(viewers.dropna(), "user_id")
+    for number, rows in enumerate(later_stages.values(), start=2):
+        in_turn = reached.attach(rows.toDF("user_id", "time")).where(F.col("time") >= F.col("reached_at"))
+        reached = Lookup(in_turn.groupBy("user_id").agg(F.min("time").alias("reached_at")), "user_id")
         progress.append(reached.table.select("user_id", F.lit(number).alias("stage")))
+    stages = ["saw", "clicked", *later_stages]
     return (
         union_all(progress)
         .groupBy("user_id")
         .agg(F.max("stage").alias("stage"))
         .join(loaded.profiles(), "user_id", "left")
         .groupBy("segment")
-        .agg(*(F.count_if(F.col("stage") >= number).alias(name) for number, name in enumerate(["saw", *stages])))
+        .agg(*(F.count_if(F.col("stage") >= number).alias(name) for number, name in enumerate(stages)))
     )

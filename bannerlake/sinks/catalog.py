@@ -1,6 +1,7 @@
 """The store as Parquet tables in the Spark catalog."""
 
 import time
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -39,7 +40,7 @@ class CatalogStore:
         self._files = Files(spark)
         wanted = self._files.qualified(location) if location else None
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`" + (f" LOCATION {_quoted(wanted)}" if wanted else ""))
-        self.location = dict(spark.sql(f"DESCRIBE DATABASE `{schema}`").collect())["Location"]
+        self.location = unquote(dict(spark.sql(f"DESCRIBE DATABASE `{schema}`").collect())["Location"])
         if wanted and wanted != self._files.qualified(self.location):
             raise SchemaTakenError(f"Schema {schema} is that of the store at {self.location}, not of {wanted}")
 

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from bannerlake.operators.joins import Lookup
 from bannerlake.plans.loaded import Loaded, Source
 from bannerlake.tables import IMPRESSIONS
-from bannerlake.workspace import checkpoint
+from bannerlake.workspace import checkpoint, checkpoint_measured
 
 # A signature has from this many members to twice as many, and smaller sets are kept whole.
 # A similarity near 0.15 then has a standard error of at most 0.011.
 SIGNATURE_SIZE = 1000
 # The chance that two sets right at the threshold share a band of two minima. A quarter above it, that is 0.996.
 CANDIDATE_CHANCE = 0.97
+# A member of more signatures than this, and of over this share of them, is a hub, such as a catch-all user.
+HUB_SETS = 50
+HUB_SHARE = 0.25
 
 
 def _halvings_survived() -> Column:
@@ -27,11 +30,15 @@ def _signatures(members: DataFrame) -> DataFrame:
     """The hashed members that are left of each set when it has been halved `level` times, which makes it small.
 
     A member's hash decides how many halvings it survives, in all sets alike. Only survivors are shuffled.
+    Those that are hubs are marked `is_hub`.
     """
     halvings = F.greatest(F.floor(F.log2(F.approx_count_distinct("member") / SIGNATURE_SIZE)), F.lit(0))
-    levels = Lookup(members.groupBy("set_id").agg(halvings.alias("level")), "set_id")
-    hashed = members.withColumn("member", F.xxhash64("member"))
-    return levels.attach(hashed).where(_halvings_survived() >= F.col("level")).distinct()
+    levels, known = checkpoint_measured(members.groupBy("set_id").agg(halvings.alias("level")), sets=F.count("*"))
+    hashed = Lookup(levels, "set_id").attach(members).withColumn("member", F.xxhash64("member"))
+    sampled = checkpoint(hashed.where(_halvings_survived() >= F.col("level")).distinct())
+    frequent = sampled.groupBy("member").count().where(F.col("count") > max(HUB_SETS, HUB_SHARE * known["sets"]))
+    marked = Lookup(frequent, "member").attach(sampled, "left")
+    return marked.withColumn("is_hub", F.col("count").isNotNull())
 
 
 def _band_keys(members: Column, bands: int) -> Column:
@@ -46,21 +53,32 @@ def _band_keys(members: Column, bands: int) -> Column:
 
 
 def samples_by_level(members: DataFrame, threshold: float) -> DataFrame:
-    """Each set's sampled `members` at its `own` level, and at those of the larger sets that it could be similar to."""
+    """Each set's sampled `members` at its `own` level, and at those of the larger sets that it could be similar to.
+
+    `plain` are the members that are no hubs.
+    """
+    member = F.col("member")
     deepest = F.least(_halvings_survived(), F.col("level") + math.ceil(-math.log2(threshold)))
     return checkpoint(
         _signatures(members)
-        .select("set_id", "member", F.posexplode(F.sequence("level", deepest)).alias("deeper", "level"))
+        .select("set_id", "member", "is_hub", F.posexplode(F.sequence("level", deepest)).alias("deeper", "level"))
         .groupBy("set_id", "level", (F.col("deeper") == 0).alias("own"))
-        .agg(F.collect_list("member").alias("members"))
+        .agg(F.collect_list(member).alias("members"), F.collect_list(F.when(~F.col("is_hub"), member)).alias("plain"))
     )
 
 
 def candidate_pairs(samples: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that share a band at the deeper `level` of the two, and whose sizes allow them to be similar."""
+    """The pairs that share a band at the deeper `level` of the two, and whose sizes allow them to be similar.
+
+    A hub would put a good share of all small sets into one band. It is only allowed to in sets that consist
+    so largely of hubs that these alone could make them similar to another.
+    """
     bands = math.ceil(math.log1p(-CANDIDATE_CHANCE) / math.log1p(-min(threshold**2, CANDIDATE_CHANCE)))
-    keys = F.posexplode(_band_keys(F.col("members"), bands)).alias("band", "key")
-    banded = checkpoint(samples.select("set_id", "level", "own", F.size("members").alias("size"), keys))
+    rests_on_hubs = F.size("plain") <= (1 - threshold / 2) * F.size("members")
+    versions = F.array(F.when(F.size("plain") > 0, F.col("plain")), F.when(rests_on_hubs, F.col("members")))
+    hashed = samples.withColumn("version", F.explode(F.array_compact(versions)))
+    keys = F.posexplode(_band_keys(F.col("version"), bands)).alias("band", "key")
+    banded = checkpoint(hashed.select("set_id", "level", "own", F.size("members").alias("size"), keys))
     first, second = F.col("a.set_id"), F.col("b.set_id")
     return (
         banded.where("own")
