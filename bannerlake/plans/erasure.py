@@ -15,13 +15,15 @@ from bannerlake.plans.loaded import Loaded
 from bannerlake.plans.mart import MART
 from bannerlake.plans.refresh import stored_clicks
 from bannerlake.plans.staging import as_stored, replace_rows
-from bannerlake.plans.users import QUARANTINE, USER_HISTORY
+from bannerlake.plans.users import ACTIVITY_SUMMARY, QUARANTINE, USER_HISTORY
 from bannerlake.sinks.catalog import CatalogStore
 from bannerlake.sinks.day_tables import partitions_in
 from bannerlake.sources.feeds import read_feed
 from bannerlake.tables import CAMPAIGNS, FACTS, IMPRESSIONS, USERS, Table
 from bannerlake.workspace import concurrently, local_table
 
+_SIDE_TABLES = (MART, ACTIVITY_SUMMARY, USER_HISTORY, QUARANTINE)
+
 
 def erase_from(store: CatalogStore, table: Table, users: Lookup) -> None:
     """Delete the users' rows from every copy of a table. Only partitions that hold such rows are written."""
@@ -75,7 +77,7 @@ def erase_former_users(
     users = Lookup(former.distinct(), "user_id")
     account = concurrently(spark, lambda table: _rows_to_erase(store, table, users).first(), (*FACTS, USERS))
 
-    concurrently(spark, lambda table: erase_from(store, table, users), (*FACTS, MART, USER_HISTORY, QUARANTINE))
+    concurrently(spark, lambda table: erase_from(store, table, users), (*FACTS, *_SIDE_TABLES))
     old_metrics = store.read(CAMPAIGNS)
     store_campaign_metrics(store, campaigns, campaign_totals(store.read(IMPRESSIONS)), run_date)
     account.append(_campaigns_changed(old_metrics, store.read(CAMPAIGNS)).first())

@@ -6,9 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField
+from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, TimestampNTZType
 
 from bannerlake.defaults import NEXT_RUN_DATE, RUN_DATE
+from bannerlake.operators.activity import ACTIVITY_COUNTS
 from bannerlake.operators.cleaning import type_fields, usable_records
 from bannerlake.operators.joins import Lookup
 from bannerlake.operators.rules import any_of, key_faults, limit_faults
@@ -33,6 +34,18 @@ QUARANTINE = replace(
     measures=(StructField("verdict", StringType()),),
     primary_key=None,
 )
+ACTIVITY_SUMMARY = replace(
+    USERS,
+    name="user_activity_summary",
+    fields=(Field("user_id"),),
+    measures=(
+        StructField("has_profile", BooleanType()),
+        *(StructField(name, StringType()) for name in ("segment", "tariff")),
+        *(StructField(name, LongType()) for name in ACTIVITY_COUNTS),
+        StructField("top_placement", StringType()),
+        *(StructField(name, TimestampNTZType()) for name in ("first_install", "last_seen")),
+    ),
+)
 
 # User feeds in the order in which they are applied, each with its run date.
 Exports = Sequence[tuple[str, date]]

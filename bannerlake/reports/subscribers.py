@@ -1,15 +1,23 @@
 """Subscribers one by one and as a base that grows and shrinks."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bannerlake.defaults import RUN_DATE
 from bannerlake.functions import measures
 from bannerlake.operators.activity import ACTIVITY_COUNTS, activity_events
 from bannerlake.plans.loaded import Loaded, Source
+from bannerlake.plans.staging import as_stored, replace_rows
+from bannerlake.plans.users import ACTIVITY_SUMMARY
 from bannerlake.sinks.catalog import CatalogStore
+from bannerlake.tables import PROCESSING_DATE
 
 
-def user_activity_summary(spark: SparkSession, source: Source, store: CatalogStore | None = None) -> DataFrame:
+def user_activity_summary(
+    spark: SparkSession, source: Source, run_date: date = RUN_DATE, store: CatalogStore | None = None
+) -> DataFrame:
     """Store and return one row per user with profile, activity counts, favourite placement and key times."""
     loaded = Loaded(spark, source)
     placement = F.col("placement")
@@ -19,7 +27,6 @@ def user_activity_summary(spark: SparkSession, source: Source, store: CatalogSto
         F.max("last_seen").alias("last_seen"),
     ]
     favourite = F.min(F.when(placement.isNotNull(), F.struct(-F.col("impressions"), placement)))["placement"]
-    profile = ("user_id", "has_profile", "segment", "tariff")
     summary = (
         activity_events(loaded.impressions("placement"), loaded.installs(), loaded.actions())
         .withColumnsRenamed({"install_timestamp": "first_install", "time": "last_seen"})
@@ -29,9 +36,10 @@ def user_activity_summary(spark: SparkSession, source: Source, store: CatalogSto
         .agg(*totals, favourite.alias("top_placement"))
         .join(loaded.profiles().withColumn("has_profile", F.lit(True)), "user_id", "full")
         .fillna({"has_profile": False, **dict.fromkeys(ACTIVITY_COUNTS, 0)})
-        .select(*profile, *ACTIVITY_COUNTS, "top_placement", "first_install", "last_seen")
     )
-    return (store or CatalogStore.empty(spark)).replace(summary, "user_activity_summary")
+    store = store or CatalogStore.empty(spark)
+    replace_rows(store, ACTIVITY_SUMMARY, as_stored(summary, ACTIVITY_SUMMARY, run_date))
+    return store.read(ACTIVITY_SUMMARY).drop(PROCESSING_DATE)
 
 
 def subscriber_base_monthly(spark: SparkSession, source: Source) -> DataFrame:

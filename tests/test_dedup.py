@@ -5,7 +5,8 @@ from collections import Counter
 from hypothesis import given
 from hypothesis import strategies as st
 
-from bannerlake.operators.dedup import first_arrivals, keep_best, net_changes, winner_changes
+from bannerlake.operators.dedup import keep_best, net_changes, winner_changes
+from bannerlake.operators.joins import sifted
 from bannerlake.workspace import local_table
 from tests.comparing import assert_same_rows, plan_of
 
@@ -40,9 +41,11 @@ def test_changes_turn_the_old_winners_into_the_new(spark, stored, arrived):
 
 
 @given(ROWS, ROWS)
-def test_first_arrivals_are_the_best_rows_of_new_keys(spark, stored, arrived):
-    found = first_arrivals(local_table(spark, stored, SCHEMA), local_table(spark, arrived, SCHEMA), ["key"], "flag")
-    assert_same_rows(found, [row for key, row in best_by_key(arrived).items() if key not in best_by_key(stored)])
+def test_stored_rows_are_parted_by_whether_their_key_arrived(spark, stored, arrived):
+    keys = best_by_key(arrived)
+    contested, untouched = sifted(local_table(spark, stored, SCHEMA), local_table(spark, arrived, SCHEMA), ["key"])
+    assert_same_rows(contested, [row for row in stored if row[0] in keys])
+    assert_same_rows(untouched, [row for row in stored if row[0] not in keys])
 
 
 def test_opposite_changes_cancel(spark):
