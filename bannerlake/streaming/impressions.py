@@ -16,7 +16,7 @@ from bannerlake.operators.joins import sifted
 from bannerlake.operators.sessions import session_changes
 from bannerlake.plans.loaded import Loaded
 from bannerlake.plans.staging import as_stored
-from bannerlake.sinks.day_tables import EVENT_DAY, DayTable, days_in, with_day
+from bannerlake.sinks.day_tables import EVENT_DAY, days_in, with_day
 from bannerlake.streaming.inputs import BATCH_BYTES
 from bannerlake.streaming.job import StatefulJob
 from bannerlake.tables import CAMPAIGNS, IMPRESSIONS
@@ -84,26 +84,29 @@ def _first_sightings(raw: DataFrame) -> DataFrame:
 
 
 class HourlyBannerDelivery(StatefulJob):
-    """Keeps impression and click counts per banner and hour of the event time."""
+    """Keeps impression and click counts per banner and hour of the event time. A batch stores only what it adds."""
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         super().__init__(spark, location)
-        schema = f"hour_start timestamp_ntz, banner_id string, impressions long, clicked long, {EVENT_DAY} date"
-        self.hours = DayTable(spark, f"{self.location}/hours", schema)
+        counts = "hour_start timestamp_ntz, banner_id string, impressions long, clicked long"
+        self.hours = self._log("hours", f"{counts}, {EVENT_DAY} date")
+
+    @staticmethod
+    def _summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("hour_start", "banner_id", EVENT_DAY).agg(*totals(*_COUNTS))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return _first_sightings(raw).withColumn("hour_start", hour_start(F.col("event_timestamp")))
 
     def apply(self, news: DataFrame, batch_id: int) -> None:
-        def with_news(stored: DataFrame) -> DataFrame:
-            rows = stored.unionByName(news.select(*stored.columns))
-            return rows.groupBy("hour_start", "banner_id", EVENT_DAY).agg(*totals(*_COUNTS))
+        self.hours.append(batch_id, self._summed(news))
 
-        self.hours.revise(days_in(news), with_news, f"batch-{batch_id}")
+    def compact(self, batch_id: int) -> None:
+        self.hours.compact(batch_id, self._summed)
 
     def current(self) -> DataFrame:
         """One row per hour and banner."""
-        return self.hours.read().drop(EVENT_DAY)
+        return self._summed(self.hours.finished()).drop(EVENT_DAY)
 
 
 class ImpressionSessions(StatefulJob):
