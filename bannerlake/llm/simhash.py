@@ -1,13 +1,15 @@
 """Near-duplicate documents by SimHash (Charikar, 2002), compared in bit-sliced form.
 
-Fingerprints within a radius r of each other agree on at least one of r + 1 disjoint sets of bits, so
-only those that share a bucket of such bits are compared. A task stores its fingerprints as 64 bit planes,
-in which one machine word holds the same bit of a block of 64 fingerprints. A few bitwise operations then
-advance 64 distance counters at once, and a block is abandoned as soon as all of them have passed r.
+Cut into r + k disjoint parts, fingerprints within a radius r of each other agree on at least k of them, so
+only those that share the bucket of some k parts are compared (Manku, Jain and Das Sarma, 2007).
+
+A task stores its fingerprints as 64 bit planes, in which one machine word holds the same bit of a block of
+64 fingerprints. A few bitwise operations then advance 64 distance counters at once, and a block is
+abandoned as soon as all of them have passed r.
 """
 
 from functools import partial
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -108,25 +110,38 @@ def _link(radius: int, batches: Batches) -> Batches:
         yield pa.record_batch({"a": rows["node"].take(linked), "b": rows["node"].take(roots[linked])})
 
 
-def _buckets(fingerprint: Column, radius: int) -> Column:
-    """The sets of bits are interleaved, so that the first planes already tell apart the fingerprints of a bucket."""
-    masks = (sum(1 << bit for bit in range(first, BITS - 1, radius + 1)) for first in range(radius + 1))
+def key_masks(radius: int, key_parts: int) -> list[int]:
+    """Sets of bits, on at least one of which any two fingerprints within `radius` agree. None has the sign bit.
+
+    The parts are interleaved, so that the first planes already tell apart the fingerprints of a bucket.
+    """
+    count = radius + key_parts
+    parts = [sum(1 << bit for bit in range(first, BITS - 1, count)) for first in range(count)]
+    return [sum(chosen) for chosen in combinations(parts, key_parts)]
+
+
+def _buckets(fingerprint: Column, masks: list[int]) -> Column:
     return F.array(*(F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(F.lit(mask))) for mask in masks))
 
 
-def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, tile_rows: int = 2048) -> DataFrame:
+def simhash_groups(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, key_parts: int = 2, tile_rows: int = 2048
+) -> DataFrame:
     """Group `docs` (`doc_id`, `text`) whose fingerprints are linked by steps of at most `max_distance` bits.
 
     Each row gives `doc_id`, its `fingerprint` and `component_id`, the smallest id in its group. No link is
     missed. Equal fingerprints are merged before the search, and a bucket of more than `tile_rows` different
     ones is compared in tiles of that size, spread over the cluster.
 
+    `key_parts` changes the cost, never the result. With the defaults a fingerprint goes to six buckets, whose
+    keys have 31 or 32 bits: among 50 billion documents it meets at most some 25 others in each by chance.
+
     Null and blank texts have fingerprint zero and link like any other. Every row is a document, so a
     repeated row comes back as often; rows with a null id are left out. Other columns are ignored, and no
     rows give no rows.
     """
-    if shingle_words < 1 or not 0 <= max_distance < BITS - 1:
-        raise ValueError("A shingle needs a word, and the distance must lie between 0 and 62.")
+    if min(shingle_words, key_parts) < 1 or not 0 <= max_distance < BITS - key_parts:
+        raise ValueError("A shingle needs a word, a key needs a part, and the distance runs from 0 to 63 - key_parts.")
     tables = WorkingTables(docs.sparkSession, "simhash")
     named = docs.where(F.col("doc_id").isNotNull())
     prints = tables.store("prints", named.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")))
@@ -134,7 +149,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
     entries = distinct.select(
         F.struct("first_id", "fingerprint").alias("node"),
-        F.explode(_buckets(F.col("fingerprint"), max_distance)).alias("bucket"),
+        F.explode(_buckets(F.col("fingerprint"), key_masks(max_distance, key_parts))).alias("bucket"),
         F.lit(True).alias("resident"),
     )
     # Distance is symmetric, so half of a large bucket's grid is enough.

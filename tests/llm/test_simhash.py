@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from bannerlake.llm.simhash import drop_near_duplicates, fingerprint_of, simhash_groups, within_radius
+from bannerlake.llm.simhash import drop_near_duplicates, fingerprint_of, key_masks, simhash_groups, within_radius
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, prose, sentence
 from tests.llm.test_links import components
@@ -58,8 +58,24 @@ def test_very_long_text_counts_to_its_end():
     assert fingerprint_of(text.encode(), 3) == plain_fingerprint(text) != fingerprint_of(text[:330_000].encode(), 3)
 
 
-def test_groups_with_a_crowded_bucket_and_odd_rows(spark_without_broadcasts, expected):
-    assert_same_rows(simhash_groups(documents(spark_without_broadcasts, ROWS), tile_rows=8), expected)
+@pytest.mark.parametrize("key_parts", [1, 2, 3])
+@pytest.mark.parametrize("radius", [0, 1, 2, 3])
+def test_no_change_within_the_radius_touches_every_key(radius, key_parts):
+    masks = key_masks(radius, key_parts)
+    for changed in map(sum, combinations([1 << bit for bit in range(64)], radius)):
+        assert not all(changed & mask for mask in masks)
+
+
+def test_unrelated_fingerprints_hardly_ever_share_a_bucket():
+    prints = np.random.default_rng(0).integers(-(2**63), 2**63, 1_000_000)
+    for mask in key_masks(2, 2):
+        assert np.count_nonzero(np.diff(np.sort(prints & mask)) == 0) < 400
+
+
+@pytest.mark.parametrize("key_parts", [1, 2])
+def test_groups_with_a_crowded_bucket_and_odd_rows(spark_without_broadcasts, expected, key_parts):
+    docs = documents(spark_without_broadcasts, ROWS)
+    assert_same_rows(simhash_groups(docs, key_parts=key_parts, tile_rows=8), expected)
 
 
 def test_one_document_of_each_group_stays_with_its_columns(spark, expected):
