@@ -14,10 +14,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bannerlake.llm.batches import Batches, by_size, ranges
+from bannerlake.llm.batches import Batches, by_size, numbers, offsets_of, ranges
+from bannerlake.llm.columns import parts_needed
 from bannerlake.llm.tokenizing import TOKEN, BatchTokenizer, Tokens, read_tokenizer
+from bannerlake.workspace import local_table
 
-# Past this number the runs grow instead, which bounds the sample of ids that their limits are taken from.
+# Past this number the runs grow instead, which bounds the sample of ids and the broadcast table of their ranges.
 MOST_RUNS = 65_536
 _SAMPLED_IDS_PER_RUN = 16
 _SEQUENCES_PER_RUN = 1 << 32
@@ -102,16 +104,37 @@ def _sequences(doc_ids: pa.Array, tokens: Tokens, cuts: np.ndarray, first_id: in
     )
 
 
+def _id_ranges(placed: DataFrame, run_documents: int) -> tuple[np.ndarray, np.ndarray]:
+    """The limits between ranges of `place`, and the number of runs in each.
+
+    A range is one run, except that an id with more rows than a run holds is a range of several.
+    """
+    rows = placed.count()
+    run_documents = max(run_documents, 1 + rows // MOST_RUNS)
+    runs = 1 + rows // run_documents
+    ids = placed.groupBy("place").agg(parts_needed(F.count("*"), run_documents).alias("runs"))
+    # There are fewer crowded ids than runs, so the sample holds them all.
+    sample = ids.orderBy(F.desc("runs"), F.xxhash64("place"), "place").limit(runs * _SAMPLED_IDS_PER_RUN)
+    places, needed = map(numbers, sample.toArrow().sort_by("place").columns)
+    crowded = places[needed > 1]
+    quantiles = places[np.arange(1, runs) * len(places) // runs]
+    limits = np.unique(np.concatenate([quantiles, crowded, np.nextafter(crowded, np.inf)]))
+    run_counts = np.ones(len(limits) + 1, np.int64)
+    run_counts[np.searchsorted(limits, crowded, "right")] = needed[needed > 1]
+    return limits, run_counts
+
+
 def _in_runs(docs: DataFrame, run_documents: int) -> DataFrame:
     """The documents in id order, a `run` to a partition. Unlike Spark's own ranges, these are the same every time."""
-    runs = min(1 + docs.count() // run_documents, MOST_RUNS)
-    placed = docs.withColumn("place", F.coalesce(F.col("doc_id").cast("double"), F.lit(-(2.0**63))))
-    sample = placed.select("place").orderBy(F.xxhash64("place"), "place").limit(runs * _SAMPLED_IDS_PER_RUN)
-    places = np.sort(sample.toArrow()["place"].to_numpy())
-    limits = np.unique(places[np.arange(1, runs) * len(places) // runs]).tolist()
-    ranged = Bucketizer(splits=[-np.inf, *limits, 2.0**64, np.inf], inputCol="place", outputCol="run").transform(placed)
-    numbered = ranged.select(F.col("run").cast("int"), "doc_id", "text")
-    return numbered.repartitionById(len(limits) + 1, "run").sortWithinPartitions("doc_id", "text")
+    placed = docs.withColumn("place", F.coalesce(F.col("doc_id").cast("double"), F.lit(-(2.0**64))))
+    limits, run_counts = _id_ranges(placed, run_documents)
+    splits = [-np.inf, *limits.tolist(), 2.0**64, np.inf]
+    ranged = Bucketizer(splits=splits, inputCol="place", outputCol="range").transform(placed)
+    layout = zip(range(len(run_counts)), offsets_of(run_counts).tolist(), run_counts.tolist())
+    runs = F.broadcast(local_table(docs.sparkSession, layout, "range double, first_run int, runs int"))
+    run = F.col("first_run") + F.when(F.col("runs") > 1, F.pmod(F.hash("text"), "runs")).otherwise(0)
+    numbered = ranged.join(runs, "range", "left").select(run.alias("run"), "doc_id", "text")
+    return numbered.repartitionById(int(run_counts.sum()), "run").sortWithinPartitions("doc_id", "text")
 
 
 def pack_documents(
@@ -133,10 +156,11 @@ def pack_documents(
     and solves `stretch_bytes` of whole documents at a time, which wastes under one window for each stretch.
 
     A null or empty text is the end id alone, and a long one spans as many sequences as it needs. Null ids
-    come first. Rows that share an id are each packed, in text order. Other columns are ignored, and no
-    rows give no rows.
+    come first. Rows that share an id are each packed, in an order that their texts decide, and over several
+    runs if they are many. Other columns are ignored, and no rows give no rows.
     """
-    if window < 1 or penalties.long_sentence < 1 or min(penalties.between_sentences, penalties.inside_sentence) < 0:
+    shortest = min(window, penalties.long_sentence, run_documents)
+    if shortest < 1 or min(penalties.between_sentences, penalties.inside_sentence) < 0:
         raise ValueError("Lengths must be positive, and penalties must not be negative.")
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from bannerlake.llm.packing import Penalties, cheapest_cuts, pack_documents, possible_cuts, sequence_pieces
 from bannerlake.llm.tokenizing import TOKEN, BatchTokenizer, read_tokenizer
 from bannerlake.workspace import checkpoint
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, busiest_task_share
 from tests.llm.corpus import documents, prose
 
 RANDOM = Random(0)
@@ -93,5 +93,18 @@ def test_packing_does_not_depend_on_partitioning(spark, packed):
     assert_same_rows(again.drop("pieces"), packed.drop("pieces"))
 
 
+@pytest.mark.parametrize("crowded", [None, 0, 77])
+def test_an_id_with_a_third_of_the_rows_is_shared_among_tasks_and_keeps_its_place(spark, ids_of, crowded):
+    random = Random(1)
+    ids = [*range(-100, 100), *[crowded] * 100]
+    rows = [(own, prose(random, 6)) for own in ids]
+    sequences = checkpoint(pack_documents(documents(spark, rows), window=128, run_documents=25))
+    assert busiest_task_share(sequences) < 0.2
+    pieces = sequence_pieces(sequences).orderBy("sequence_id", "offset").collect()
+    in_order = sorted(ids, key=lambda own: -np.inf if own is None else own)
+    assert [piece.doc_id for piece in pieces if piece.start == 0] == in_order
+    assert sum(piece.length for piece in pieces) == sum(len(ids_of(text)) for _, text in rows)
+
+
 def test_no_rows_give_no_rows(spark):
     assert pack_documents(documents(spark, [])).isEmpty()
