@@ -35,9 +35,17 @@ class ExportTable:
     def __init__(self, rows: DataFrame):
         self.files = rows.withColumns({"path": F.lit(None).cast("string"), "header": csv_text.header(F.col("content"))})
 
-    def records(self, files: DataFrame, columns: Sequence[str], only: str | None = None) -> DataFrame:
-        """The `columns` of `files` with each record's `record_no` and `fields`, where the column `only` is true."""
+    def records(
+        self, files: DataFrame, columns: Sequence[str], only: str | None = None, mention_others: bool = False
+    ) -> DataFrame:
+        """The `columns` of `files` with each record's `record_no` and `fields`, where the column `only` is true.
+
+        With `mention_others`, each other file gives one row whose `fields` are null.
+        """
         records = F.when(F.col(only) if only else F.lit(True), csv_text.records(F.col("content")))
+        if mention_others:
+            blank_header_and_record = F.array_repeat(F.lit(None).cast("string"), 2)
+            records = records.otherwise(blank_header_and_record)
         numbered = files.select(*columns, F.posexplode(records).alias("record_no", "record")).where("record_no > 0")
         return numbered.select(*columns, "record_no", csv_text.fields(F.col("record")).alias("fields"))
 
@@ -70,14 +78,19 @@ class DroppedFiles:
         rows = reader.csv(list(map(literally, self._paths)), multiLine=True, **DIALECT)
         return rows.select(F.col("_metadata.file_path").alias("path"), F.array(*slots).alias("fields"))
 
-    def records(self, files: DataFrame, columns: Sequence[str], only: str | None = None) -> DataFrame:
-        """The `columns` of `files` with each record's `record_no` and `fields`, where the column `only` is true."""
+    def records(
+        self, files: DataFrame, columns: Sequence[str], only: str | None = None, mention_others: bool = False
+    ) -> DataFrame:
+        """The same rows as `ExportTable.records`."""
         wanted = F.col(only) if only else F.lit(True)
         described = Lookup(files.select("path", *columns, wanted.alias("_wanted")), "path")
         records = described.attach(self._scan().withColumn("_place", F.monotonically_increasing_id())).where("_wanted")
         # Numbering takes a shuffle, which Spark leaves out unless the numbers are used.
         number = F.row_number().over(Window.partitionBy("path").orderBy("_place"))
-        return records.select(*columns, number.alias("record_no"), "fields")
+        numbered = records.select(*columns, number.alias("record_no"), "fields")
+        if not mention_others:
+            return numbered
+        return numbered.unionByName(described.table.where("not _wanted").select(*columns), allowMissingColumns=True)
 
     def measured(self, files: DataFrame) -> DataFrame:
         """Add to `files` their number of `records` and a `digest` that is equal for equal headers and records."""

@@ -18,6 +18,7 @@ from bannerlake.workspace import new_folder, save
 log = logging.getLogger(__name__)
 
 _SLOTS = [f"value_{position}" for position in range(max(len(table.fields) for table in TABLES))]
+_REFUSAL = ("file_id", "file_name", "received_at", "reason")
 
 
 def _feed() -> Column:
@@ -74,16 +75,19 @@ def inspect_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def split_records(exports: ExportFiles, inspected: DataFrame, *file_columns: str) -> DataFrame:
+def split_records(
+    exports: ExportFiles, inspected: DataFrame, *file_columns: str, mention_refused: bool = False
+) -> DataFrame:
     """The records of all accepted files after the wanted `file_columns`, their values in the order of their table.
 
-    One pass serves all six feeds; `feed_records` then picks one and names its values.
+    One pass serves all six feeds; `feed_records` then picks one and names its values. With `mention_refused`,
+    each refused file gives one row without values.
     """
     values = [
         csv_text.value_at(F.col("fields"), F.get("positions", position)).alias(slot)
         for position, slot in enumerate(_SLOTS)
     ]
-    records = exports.records(inspected, [*file_columns, "table_name", "positions"], only="accepted")
+    records = exports.records(inspected, [*file_columns, "table_name", "positions"], "accepted", mention_refused)
     return records.select(*file_columns, "table_name", *values)
 
 
@@ -99,19 +103,27 @@ def refused_files(inspected: DataFrame) -> DataFrame:
     return inspected.withColumn("reason", F.explode(F.when(~F.col("accepted"), F.array("reason"))))
 
 
-def report_refusals(inspected: DataFrame, path: str | None = None) -> None:
-    """Write the refused files' ids, names and reasons to a new table at `path`, by default in the shared folder."""
-    path = path or new_folder(inspected.sparkSession, "refused-files")
-    refused_files(inspected).select("file_id", "file_name", "received_at", "reason").write.parquet(path)
+def report_refusals(refused: DataFrame, path: str | None = None) -> None:
+    """Write the `refused` files' ids, names and reasons to a new table at `path`, by default in the shared folder."""
+    path = path or new_folder(refused.sparkSession, "refused-files")
+    refused.select(*_REFUSAL).write.parquet(path)
     log.info("Refused export files are listed with their reasons in %s", path)
 
 
 def unpack_exports(spark: SparkSession, folder: str, refusals_path: str | None = None) -> DataFrame:
-    """Store `split_records` of all exports by table, so that a load reads only its own, and report refused files."""
+    """Store `split_records` of all exports by table, so that a load reads only its own, and report refused files.
+
+    The exports are read once: the refusals are stored along with the records, in the partition of no table.
+    """
     exports = read_export_files(spark, folder)
-    inspected = inspect_headers(exports.files)
-    report_refusals(inspected, refusals_path)
-    return save(split_records(exports, inspected), new_folder(spark, "export-records"), partition_by="table_name")
+    accepted, table_name = F.col("accepted"), F.col("table_name")
+    files = inspect_headers(exports.files).withColumns(
+        {"table_name": F.when(accepted, table_name), "refusal": F.when(~accepted, F.struct(*_REFUSAL))}
+    )
+    rows = split_records(exports, files, "refusal", mention_refused=True)
+    stored = save(rows, new_folder(spark, "export-records"), partition_by="table_name")
+    report_refusals(stored.where(table_name.isNull()).select("refusal.*"), refusals_path)
+    return stored.where(table_name.isNotNull()).drop("refusal")
 
 
 def read_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,5 +177,5 @@ def align_export_records(
     """
     exports = read_export_files(spark, folder, table.file_name)
     inspected = inspect_headers(exports.files)
-    report_refusals(inspected, refusals_path)
+    report_refusals(refused_files(inspected), refusals_path)
     return feed_records(split_records(exports, inspected, "file_id"), table)

@@ -11,7 +11,13 @@ from hypothesis import strategies as st
 from bannerlake.files import Files
 from bannerlake.quality.monitoring import resent_export_files
 from bannerlake.sources.csv_files import CsvShape, header_records, read_csv_feed
-from bannerlake.sources.exports import align_export_records, check_export_columns, read_csv_exports
+from bannerlake.sources.exports import (
+    align_export_records,
+    check_export_columns,
+    feed_records,
+    read_csv_exports,
+    unpack_exports,
+)
 from bannerlake.sources.feeds import read_feed, read_feeds
 from bannerlake.sources.headers import HeaderError, clean_header, clean_header_value, match_headers
 from bannerlake.tables import FEEDS, INSTALLS, TABLES
@@ -122,6 +128,29 @@ def test_refused_exports_are_reported_with_their_reason(spark, tmp_path):
     assert rows_of(spark.read.parquet(refusals).select("file_id", "reason")) == [(1, reason)]
 
 
+@pytest.mark.parametrize("form", ["table", "dropped files"])
+def test_unpacking_keeps_refusals_and_records_apart(spark, tmp_path, form):
+    exports = [
+        (INSTALLS.file_name, "user_id;install_timestamp\nU1;T1\n;\n"),
+        (INSTALLS.file_name, "user_id;install_timestamp\n"),
+        (INSTALLS.file_name, "user_id\nU2\nU3\n"),
+        ("notes.csv", "x\n"),
+    ]
+    if form == "table":
+        write_feeds(tmp_path, export_files=[(number, name, NOON, text) for number, (name, text) in enumerate(exports)])
+    else:
+        for number, (name, text) in enumerate(exports):
+            (delivery := tmp_path / "export_files" / str(number)).mkdir(parents=True)
+            (delivery / name).write_text(text)
+    records = unpack_exports(spark, str(tmp_path), str(tmp_path / "refused"))
+    assert records.count() == 2
+    assert_same_rows(feed_records(records, INSTALLS), [("U1", "T1", None), (None, None, None)])
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "refused")).select("file_name", "reason"),
+        [(INSTALLS.file_name, 'missing required: ["install_timestamp"]'), ("notes.csv", "unknown file name")],
+    )
+
+
 def test_exports_can_be_files_in_a_drop_folder(spark, tmp_path):
     for day in ("monday", "tuesday"):
         write_exports(tmp_path / "export_files" / day)
