@@ -8,6 +8,8 @@ A task stores its fingerprints as 64 bit planes, in which one machine word holds
 abandoned as soon as all of them have passed r.
 """
 
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import combinations, islice, repeat
 
@@ -25,7 +27,8 @@ from bannerlake.operators.joins import salted_join
 SHINGLE_SEED = 42
 BITS = 64
 
-_SHINGLES_AT_ONCE = (1 << 16) - 1
+# A slice of text ends with a whole word, and has few enough words to count them in 16 bits.
+_SLICE = re.compile(rb"(?s).{1,65536}\S*")
 _ROWS_AT_ONCE = 4096
 _PLANES_BETWEEN_CHECKS = 8
 _LOWEST_LANES = np.array([(1 << count) - 1 for count in range(BITS + 1)], np.uint64)
@@ -36,14 +39,24 @@ def _bits(words: np.ndarray) -> np.ndarray:
     return np.unpackbits(words.astype("<u8").view(np.uint8), bitorder="little").reshape(-1, BITS)
 
 
+def _shingle_batches(text: bytes, shingle_words: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """The words of each shingle, a slice of the text at a time, so that a very long text takes little memory."""
+    words, count = [], 0
+    for part in _SLICE.finditer(text):
+        further = part[0].lower().split()
+        count += len(further)
+        words = words[max(len(words) - shingle_words + 1, 0) :] + further
+        yield zip(*(islice(words, skipped, None) for skipped in range(shingle_words)))
+    if 0 < count < shingle_words:
+        yield [words]
+
+
 def fingerprint_of(text: bytes, shingle_words: int) -> int:
     """The bits, as a signed number, that are set in over half the XXH64 hashes of a UTF-8 text's shingles."""
-    words = text.lower().split()
-    shifted = (islice(words, skipped, None) for skipped in range(min(shingle_words, len(words))))
-    hashes = map(xxhash.xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(SHINGLE_SEED))
     lead = np.zeros(BITS, np.int64)
-    while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), np.uint64)):
-        lead += 2 * _bits(some).sum(axis=0, dtype=np.uint16).astype(np.int64) - len(some)
+    for shingles in _shingle_batches(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(SHINGLE_SEED)), np.uint64)
+        lead += 2 * _bits(hashes).sum(axis=0, dtype=np.uint16).astype(np.int64) - len(hashes)
     return int.from_bytes(np.packbits(lead > 0, bitorder="little").tobytes(), "little", signed=True)
 
 

@@ -1,6 +1,7 @@
 """Fingerprints follow their definition, and bit-sliced search links all that comparing every pair does."""
 
 import re
+import tracemalloc
 from itertools import combinations
 from random import Random
 
@@ -58,6 +59,24 @@ def test_very_long_text_counts_to_its_end():
     assert fingerprint_of(text.encode(), 3) == plain_fingerprint(text) != fingerprint_of(text[:330_000].encode(), 3)
 
 
+@pytest.mark.parametrize("words", range(6))
+def test_shingles_reach_across_very_long_words_and_gaps(words):
+    for filler in ("X" * 70_000 + " ", " " * 140_000, "x" * 65_534 + "\n"):
+        text = "".join(f"{number}{filler}" for number in range(words))
+        assert fingerprint_of(text.encode(), 3) == plain_fingerprint(text)
+
+
+def test_very_long_text_is_fingerprinted_in_less_memory_than_it_takes_itself():
+    text = b"several ordinary words again " * 150_000
+    tracemalloc.start()
+    try:
+        fingerprint_of(text, 3)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < len(text)
+
+
 @pytest.mark.parametrize("key_parts", [1, 2, 3])
 @pytest.mark.parametrize("radius", [0, 1, 2, 3])
 def test_no_change_within_the_radius_touches_every_key(radius, key_parts):
