@@ -25,8 +25,8 @@ _PIECE = r"(?:'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\
 # Its vocabulary writes visible bytes as themselves, and the others as the characters from U+0100 on.
 _INVISIBLE_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
 _BYTE_OF_CHARACTER = dict(enumerate(_INVISIBLE_BYTES, 256))
-# No token reaches across the end of a word.
-_WORD_END = re.compile(r"(?<=\S)[ \n]")
+# No token reaches across the end of a word, which in code, data, Chinese and Japanese often lies before punctuation.
+_WORD_END = re.compile(r"(?<=\S)[ \n]|(?<=[0-9A-Za-zぁ-ゖァ-ヺ一-龥])[\t.,;:!?/+。、，；：！？]")
 _PASSAGE_LENGTH = 4096
 
 
@@ -41,6 +41,8 @@ def read_tokenizer(path: str | None = None) -> str:
     merged_ids = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
     if merged_ids != sorted(merged_ids):
         raise ValueError("The tokenizer's ids must follow the order of its merges.")
+    if any(_WORD_END.search(token["content"]) for token in parts["added_tokens"]):
+        raise ValueError("The tokenizer's added tokens must not reach across the end of a word.")
     return definition
 
 

@@ -42,6 +42,15 @@ def test_ids_are_those_of_the_tokenizers_library(ids_of):
         assert [ids.tolist() for ids in np.split(tokens.ids, tokens.text_ends[:-1])] == list(map(ids_of, batch))
 
 
+def test_long_texts_without_spaces_are_encoded_in_passages(ids_of, monkeypatch):
+    random = Random(0)
+    kinds = ["aZ09+/", "語文字のぁゖァヺ一龥。、，！", [*'{}"ab1:,.;\t', "'s", "'", "<|endoftext|>"]]
+    texts = ["".join(random.choices(parts, k=150_000)) for parts in kinds]
+    monkeypatch.delattr(BatchTokenizer, "_encode_slowly")
+    tokens = BatchTokenizer(read_tokenizer()).encode(pa.array(texts), 0)
+    assert [ids.tolist() for ids in np.split(tokens.ids, tokens.text_ends[:-1])] == list(map(ids_of, texts))
+
+
 def test_tokenizer_of_another_kind_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
