@@ -257,6 +257,20 @@ CASES = {
         "*",
         [(user, "U1", 3) for user in ("U1", "U2", "U3")],
     ),
+    "a user without a profile is summed up too, with repeated and untimed rows": Case(
+        "user_activity_summary",
+        {
+            "raw_users": [subscriber("U1")],
+            "raw_impressions": [click("U1", NOON)] * 2,
+            "raw_installs": [event("U2", NOON)] * 2,
+            "raw_actions": [event("U2", "never")],
+        },
+        "*",
+        [
+            ("U1", True, "young", "basic", 1, 1, 0, 0, "сайт", None, NOON),
+            ("U2", False, None, None, 0, 0, 2, 1, None, NOON, NOON),
+        ],
+    ),
     "an unknown town is not the subtotal over towns": Case(
         "delivery_cube",
         {"raw_impressions": [in_town(None), click("U1", NOON + HOUR)]},
