@@ -11,12 +11,12 @@ order of the input and no leaf has to fit in a task. Everything is built from Sp
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bannerlake.llm.columns import document_key
 from bannerlake.llm.working import WorkingTables
-from bannerlake.operators.joins import salted_join
+from bannerlake.operators.joins import Lookup, salted_join
 
 WILDCARD = "<*>"
 _VARIABLE_CHARACTER = "[0-9@/]"
@@ -29,18 +29,24 @@ _CONSTANT_TOKEN = r"(?<!\S)[^\s0-9@/\p{L}]*+\p{L}[^\s0-9@/]*+(?!\S)"
 class TemplateTree:
     """How lines are parsed.
 
-    The `leading_tokens` choose the leaf. The others form up to `fields` fields: single tokens, or equal runs
-    of them in a longer line. At least the share `similarity` of a line's tokens must stay constant.
+    The `leading_tokens` choose the leaf. Each of the others is a field, however long the line is. At least the
+    share `similarity` of a line's tokens must stay constant.
+
+    A leaf of more than `shapes_per_task` different lines is counted by many tasks. That changes the cost,
+    never the result.
     """
 
     leading_tokens: int = 2
-    fields: int = 16
     similarity: float = 0.7
+    shapes_per_task: int = 512
 
     def parse(self, docs: DataFrame) -> DataFrame:
         """A row for each line that is not blank: its `leaf`, the hashes of its `fields`, and both as its `shape`."""
         keyed = docs.select(document_key().alias("key"), "text")
-        lines = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        return self.parse_lines(keyed.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line")))
+
+    def parse_lines(self, lines: DataFrame) -> DataFrame:
+        """The same as `parse`, for single `lines` (`key`, `number`, `line`)."""
         line = F.col("line")
         # A line without a word, such as a row of figures, is data and keeps its values.
         has_variables = line.rlike(_VARIABLE_CHARACTER) & line.rlike(_CONSTANT_TOKEN)
@@ -49,29 +55,34 @@ class TemplateTree:
         tokens = F.when(line.rlike(_NEEDS_PATTERNS), F.regexp_extract_all(masked, F.lit(r"\S+"), 0))
         tokens = tokens.otherwise(F.array_remove(F.split(line, " "), ""))
         size = F.size("tokens")
-        rest, count = self._rest_and_fields(size)
-        tokenized = (
-            lines.where(line.rlike(r"\S"))
-            .select("key", "number", tokens.alias("tokens"))
-            .withColumn("width", F.try_divide(rest, count))
-        )
-
-        def field(_: Column, number: Column) -> Column:
-            start, stop = ((end * F.col("width") + 0.5).cast("int") for end in (number, number + 1))
-            return F.hash(F.slice("tokens", self.leading_tokens + 1 + start, stop - start))
-
+        tokenized = lines.where(line.rlike(r"\S")).select("key", "number", tokens.alias("tokens"))
+        rest = F.slice("tokens", self.leading_tokens + 1, size)
         parsed = tokenized.select(
             "key",
             "number",
             size.alias("size"),
             F.xxhash64(size, F.slice("tokens", 1, self.leading_tokens)).alias("leaf"),
-            F.transform(F.array_repeat(F.lit(0), count), field).alias("fields"),
+            F.transform(rest, lambda token: F.hash(token)).alias("fields"),
         )
         return parsed.withColumn("shape", F.xxhash64("leaf", "fields"))
 
-    def _rest_and_fields(self, size: Column) -> tuple[Column, Column]:
-        rest = F.greatest(size - self.leading_tokens, F.lit(0))
-        return rest, F.least(rest, F.lit(self.fields))
+    def _shared_fields(self, shapes: DataFrame) -> DataFrame:
+        """The `support` and `slot` of the fields that each shape has `shared` with others of its leaf, best first."""
+        crowds = shapes.groupBy("leaf").count().where(F.col("count") > self.shapes_per_task)
+        crowded = Lookup(crowds.select("leaf"), "leaf")
+
+        def slots(some: DataFrame) -> DataFrame:
+            fields = some.select("shape", "leaf", "size", F.posexplode("fields"))
+            return fields.select("shape", "leaf", "size", F.xxhash64("leaf", "pos", "col").alias("slot"))
+
+        # A small leaf comes to one task as whole lines, so that its tokens need no shuffle of their own.
+        small = slots(crowded.attach(shapes, "anti").repartition("leaf"))
+        small = small.withColumn("support", F.count("*").over(Window.partitionBy("slot", "leaf"))).where("support > 1")
+        large = slots(crowded.attach(shapes, "semi")).drop("leaf")
+        shared = large.groupBy("slot").agg(F.count("*").alias("support")).where("support > 1")
+        best_first = F.sort_array(F.collect_list(F.struct("support", "slot")), asc=False).alias("shared")
+        ranked = salted_join(large, shared, ["slot"]).groupBy("shape", "size").agg(best_first)
+        return ranked.unionByName(small.groupBy("shape", "leaf", "size").agg(best_first).drop("leaf"))
 
     def generalize(self, shapes: DataFrame) -> DataFrame:
         """The `template` of each of the distinct `shapes` that has enough in common with others of its leaf.
@@ -79,31 +90,34 @@ class TemplateTree:
         A field's support is the number of the leaf's shapes that have the same content there. The best
         supported fields that `similarity` requires are constant, and so is any with over half their support.
         """
-        rest, count = self._rest_and_fields(F.col("size"))
-        required_tokens = F.col("size") * self.similarity - self.leading_tokens
-        required = F.greatest(F.ceil(F.try_divide(required_tokens * count, rest) - 1e-9), F.lit(1)).cast("int")
-        fields = shapes.select("shape", "leaf", required.alias("required"), F.posexplode("fields"))
-        slots = fields.select("shape", "required", F.xxhash64("leaf", "pos", "col").alias("slot"))
-        shared = slots.groupBy("slot").agg(F.count("*").alias("support")).where("support > 1")
-        best_first = F.sort_array(F.collect_list(F.struct("support", "slot")), asc=False)
-        ranked = salted_join(slots, shared, ["slot"]).groupBy("shape", "required").agg(best_first.alias("shared"))
-
+        required = F.greatest(F.ceil(F.col("size") * self.similarity - self.leading_tokens - 1e-9), F.lit(1))
+        ranked = self._shared_fields(shapes).withColumn("required", required.cast("int"))
         weakest = F.element_at("shared", F.col("required"))["support"]
         constants = F.filter("shared", lambda field: 2 * field["support"] > weakest)["slot"]
         similar = ranked.where(F.size("shared") >= F.col("required"))
         return similar.select("shape", F.xxhash64(F.sort_array(constants)).alias("template"))
 
 
+def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree, min_lines: int, tables: WorkingTables) -> DataFrame:
+    """The parsed lines of the leaves of at least `min_lines`. No others can recur, so their fields are not hashed."""
+    leaves = tables.store("leaves", tree.parse(docs).select("key", "number", "leaf"))
+    busy = leaves.groupBy("leaf").count().where(F.col("count") >= min_lines).select("leaf")
+    wanted = salted_join(leaves, busy, ["leaf"], "semi").groupBy("key").agg(F.collect_set("number").alias("numbers"))
+    texts = docs.select(document_key().alias("key"), "text").join(wanted.hint("shuffle_hash"), "key")
+    chosen = F.transform("numbers", lambda number: F.struct(number.alias("number"), F.get("all", number).alias("line")))
+    lines = texts.withColumn("all", F.split("text", "\n")).select("key", F.inline(chosen))
+    lines = tables.store("in-busy-leaves", tree.parse_lines(lines))
+    tables.discard("leaves")
+    return lines
+
+
 def _lines_with_templates(docs: DataFrame, tree: TemplateTree, min_lines: int, tables: WorkingTables) -> DataFrame:
     """The `key`, `number` and `template` of the lines in leaves of at least `min_lines`."""
-    parsed = tables.store("parsed", tree.parse(docs))
-    busy = parsed.groupBy("leaf").count().where(F.col("count") >= min_lines).select("leaf")
-    lines = tables.store("in-busy-leaves", salted_join(parsed, busy, ["leaf"], "semi"))
-    tables.discard("parsed")
-    templates = tree.generalize(lines.select("shape", "leaf", "size", "fields").distinct())
+    lines = _lines_in_busy_leaves(docs, tree, min_lines, tables)
+    templates = tree.generalize(tables.store("shapes", lines.select("shape", "leaf", "size", "fields").distinct()))
     matched = salted_join(lines.select("key", "number", "shape"), templates, ["shape"], "left")
     matched = tables.store("matched", matched.withColumn("template", F.coalesce("template", "shape")).drop("shape"))
-    tables.discard("in-busy-leaves")
+    tables.discard("in-busy-leaves", "shapes")
     return matched
 
 

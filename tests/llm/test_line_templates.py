@@ -1,5 +1,7 @@
 """Lines go if their template recurs across documents, and nothing else changes."""
 
+from collections.abc import Sequence
+from itertools import product
 from random import Random
 
 import pytest
@@ -59,6 +61,27 @@ def test_first_document_may_keep_a_template(spark):
     assert_same_rows(cleaned, enumerate([TEXTS[0], *map("\n".join, BODIES[1:])]))
 
 
+def edited(words: list[str], places: Sequence[int], word: str) -> str:
+    return " ".join(word if place in places else usual for place, usual in enumerate(words))
+
+
+@pytest.mark.parametrize("leaf_size", [50, 600])
+def test_long_template_with_scattered_word_fields_goes(spark_without_broadcasts, leaf_size):
+    words = sentence(Random(1), 100).split()
+    names = ["".join(letters) for letters in product("abcdefghij", repeat=3)][:leaf_size]
+    rows = [(own, edited(words, range(8, 100, 16), name)) for own, name in enumerate(names)]
+    cleaned = drop_template_lines(documents(spark_without_broadcasts, rows))
+    assert_same_rows(cleaned.select("doc_id", "text"), [(own, "") for own in range(leaf_size)])
+
+
+def test_long_line_needs_exactly_the_share_of_constant_tokens(spark):
+    places = range(3, 100, 3)
+    enough = [edited(sentence(Random(1), 100).split(), places[:30], name) for name in NAMES]
+    too_few = [edited(sentence(Random(2), 100).split(), places[:31], name) for name in NAMES]
+    cleaned = drop_template_lines(documents(spark, list(enumerate(enough + too_few))))
+    assert_same_rows(cleaned.select("doc_id", "text"), enumerate([""] * 4 + too_few))
+
+
 def test_no_rows_give_no_rows_and_no_python_runs(spark):
     docs = documents(spark, [])
     cleaned = drop_template_lines(docs)
