@@ -1,9 +1,9 @@
 """Drop boilerplate lines, recognised by a fixed-depth template tree as in log parsing (He et al., 2017).
 
 A line descends the tree by its number of tokens and then by its leading tokens. Tokens with digits,
-addresses and links are variable from the start. Among the different lines of a leaf, a position whose
-content is far rarer than the rest of its line becomes variable too. What is left is the line's template,
-and a template that turns up in enough documents is boilerplate.
+addresses and links are variable from the start. Among the different lines of a leaf, the positions whose
+content is rarest in a line become variable too. What is left is the line's template. A template matches
+every line that has its constant tokens, and one that matches in enough documents is boilerplate.
 
 A log parser grows its templates line by line. Here they come from counts, so they do not depend on the
 order of the input and no leaf has to fit in a task. Everything is built from Spark's own functions.
@@ -85,17 +85,15 @@ class TemplateTree:
         return ranked.unionByName(small.groupBy("shape", "leaf", "size").agg(best_first).drop("leaf"))
 
     def generalize(self, shapes: DataFrame) -> DataFrame:
-        """The `template` of each of the distinct `shapes` that has enough in common with others of its leaf.
+        """The template of each of the distinct `shapes` that has enough in common with others of its leaf.
 
-        A field's support is the number of the leaf's shapes that have the same content there. The best
-        supported fields that `similarity` requires are constant, and so is any with over half their support.
+        A field's support is the number of the leaf's shapes that have the same content there. Gives the `slots`
+        of all shared fields and, as `constants`, the best supported that `similarity` requires, the rarest last.
         """
         required = F.greatest(F.ceil(F.col("size") * self.similarity - self.leading_tokens - 1e-9), F.lit(1))
-        ranked = self._shared_fields(shapes).withColumn("required", required.cast("int"))
-        weakest = F.element_at("shared", F.col("required"))["support"]
-        constants = F.filter("shared", lambda field: 2 * field["support"] > weakest)["slot"]
-        similar = ranked.where(F.size("shared") >= F.col("required"))
-        return similar.select("shape", F.xxhash64(F.sort_array(constants)).alias("template"))
+        similar = self._shared_fields(shapes).where(F.size("shared") >= required)
+        slots = F.col("shared.slot")
+        return similar.select("shape", slots.alias("slots"), F.slice(slots, 1, required.cast("int")).alias("constants"))
 
 
 def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree, min_lines: int, tables: WorkingTables) -> DataFrame:
@@ -111,20 +109,46 @@ def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree, min_lines: int, t
     return lines
 
 
-def _lines_with_templates(docs: DataFrame, tree: TemplateTree, min_lines: int, tables: WorkingTables) -> DataFrame:
-    """The `key`, `number` and `template` of the lines in leaves of at least `min_lines`."""
-    lines = _lines_in_busy_leaves(docs, tree, min_lines, tables)
-    templates = tree.generalize(tables.store("shapes", lines.select("shape", "leaf", "size", "fields").distinct()))
-    matched = salted_join(lines.select("key", "number", "shape"), templates, ["shape"], "left")
-    matched = tables.store("matched", matched.withColumn("template", F.coalesce("template", "shape")).drop("shape"))
-    tables.discard("in-busy-leaves", "shapes")
-    return matched
+def _matches(similar: DataFrame, shapes_per_task: int) -> DataFrame:
+    """Each `shape` with every `template` whose constants it has. Only shapes with the rarest of them are tried."""
+    templates = similar.select("constants").distinct()
+    templates = templates.withColumns({"template": F.xxhash64("constants"), "slot": F.element_at("constants", -1)})
+    holders = similar.select("shape", F.explode("slots").alias("slot"))
+    tried = salted_join(holders, templates.select("slot").distinct(), ["slot"], "semi")
+    tried = tried.groupBy("shape").agg(F.collect_list("slot").alias("rarest")).join(similar, "shape")
+    tried = tried.select("shape", "slots", F.explode("rarest").alias("slot"))
+    pairs = salted_join(tried, templates, ["slot"], rows_per_salt=shapes_per_task)
+    return pairs.where(F.size(F.array_except("constants", "slots")) == 0).select("shape", "template")
+
+
+def _recurring_lines(docs: DataFrame, tree: TemplateTree, min_documents: int, tables: WorkingTables) -> DataFrame:
+    """The `key` and `number` of the lines that a recurring template matches, and the `first_id` that has it."""
+    lines = _lines_in_busy_leaves(docs, tree, min_documents, tables)
+    shapes = tables.store("shapes", lines.select("shape", "leaf", "size", "fields").distinct())
+    similar = tables.store("similar", tree.generalize(shapes))
+    matches = tables.store("matches", _matches(similar, tree.shapes_per_task))
+    tables.discard("shapes", "similar")
+
+    # A shape's first documents are enough to tell whether a template recurs, and where it does first.
+    turn = F.row_number().over(Window.partitionBy("shape").orderBy("doc_id"))
+    holders = lines.select("shape", "key.doc_id").dropna().distinct().withColumn("turn", turn)
+    holders = holders.where(F.col("turn") <= min_documents).groupBy("shape").agg(F.collect_list("doc_id").alias("ids"))
+    matched = holders.join(matches, "shape", "left").withColumn("template", F.coalesce("template", "shape"))
+    matched = tables.store("matched", matched)
+    spread = matched.select("template", F.explode("ids").alias("doc_id")).groupBy("template")
+    spread = spread.agg(F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first_id"))
+    common = salted_join(matched.drop("ids"), spread.where(F.col("documents") >= min_documents), ["template"])
+    # No template starts later than a shape that it matches, so a document that starts any starts the latest.
+    common = common.groupBy("shape").agg(F.max("first_id").alias("first_id"))
+    recurring = tables.store("recurring", salted_join(lines.select("key", "number", "shape"), common, ["shape"]))
+    tables.discard("in-busy-leaves", "matches", "matched")
+    return recurring
 
 
 def drop_template_lines(
     docs: DataFrame, min_documents: int = 3, keep_first: bool = False, tree: TemplateTree = TemplateTree()
 ) -> DataFrame:
-    """Remove from `docs` (`doc_id`, `text`) the lines whose template occurs in at least `min_documents` of them.
+    """Remove from `docs` (`doc_id`, `text`) the lines of each template that matches in `min_documents` or more.
 
     Every row comes back with all its columns, the remaining lines as `text`, and the numbers, from 0, of its
     `dropped_lines`; a column of that name is replaced. With `keep_first`, the document with the smallest id
@@ -137,11 +161,7 @@ def drop_template_lines(
     if min_documents < 2:
         raise ValueError("A template must recur in at least two documents.")
     tables = WorkingTables(docs.sparkSession, "lines")
-    lines = _lines_with_templates(docs, tree, min_documents, tables)
-    spread = lines.groupBy("template").agg(
-        F.count_distinct("key.doc_id").alias("documents"), F.min("key.doc_id").alias("first_id")
-    )
-    recurring = salted_join(lines, spread.where(F.col("documents") >= min_documents), ["template"])
+    recurring = _recurring_lines(docs, tree, min_documents, tables)
     if keep_first:
         recurring = recurring.where(~F.col("first_id").eqNullSafe(F.col("key.doc_id")))
     dropped = recurring.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("gone"))

@@ -82,6 +82,18 @@ def test_long_line_needs_exactly_the_share_of_constant_tokens(spark):
     assert_same_rows(cleaned.select("doc_id", "text"), enumerate([""] * 4 + too_few))
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_template_counts_every_document_that_it_matches(spark, keep_first):
+    words, other, rare = (sentence(Random(seed), 10).split() for seed in range(3))
+    copied = [" ".join(words)] * 3 + [edited(words, [place], "x" * place) for place in range(2, 10)]
+    scattered = [edited(other, [place], "x" * place) for place in (3, 5, 8)]
+    in_two = [(20, edited(rare, [3], "ann") + "\n" + edited(rare, [5], "bo")), (21, " ".join(rare))]
+    rows = list(enumerate(copied + scattered))
+    cleaned = drop_template_lines(documents(spark, rows + in_two), keep_first=keep_first)
+    left = [(own, text if keep_first and own in (0, len(copied)) else "") for own, text in rows]
+    assert_same_rows(cleaned.select("doc_id", "text"), left + in_two)
+
+
 def test_no_rows_give_no_rows_and_no_python_runs(spark):
     docs = documents(spark, [])
     cleaned = drop_template_lines(docs)
