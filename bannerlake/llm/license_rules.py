@@ -28,6 +28,10 @@ KEYWORDS = (
     "domain",
     "commons",
     "under",
+    "governed",
+    "covered",
+    "terms",
+    "provided",
     "gpl",
     "cc0",
     "cc by",

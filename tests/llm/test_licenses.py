@@ -41,6 +41,10 @@ NOTICES = {
     "Available under a Creative Commons Attribution-ShareAlike 3.0 licence.": (["CC-BY-SA-3.0"], "copyleft"),
     "Licensed under the Example Source License.": (["Unknown"], "unknown"),
     "This text was dedicated to the public domain.": (["Public-Domain"], "public_domain"),
+    "This file is governed by the MPL 2.0.": (["MPL-2.0"], "weak_copyleft"),
+    "Subject to the terms of the EPL 2.0.": (["EPL-2.0"], "weak_copyleft"),
+    "Covered by Apache 2.0.": (["Apache-2.0"], "permissive"),
+    MIT + '# THE WORK IS PROVIDED "AS IS".': (["MIT-0"], "permissive"),
     "This file is not licensed under the MIT License.": ([], "none"),
     "The GPL and the MIT License are often compared.": ([], "none"),
     "Kaffee mit Milch\nLicensed under CC BY 4.0.": (["CC-BY-4.0"], "permissive"),
@@ -69,6 +73,11 @@ def test_every_row_comes_back_with_its_sentences_in_order(scanned):
     assert sentences[7] == ["copyright", "all-rights-reserved", "bsd-grant", "bsd-binary", "bsd-source"]
 
 
+def test_keywords_change_no_result(spark, scanned, monkeypatch):
+    monkeypatch.setattr("bannerlake.llm.licenses.KEYWORDS", ("",))
+    assert sorted(scan_licenses(documents(spark, ROWS)).collect(), key=str) == sorted(scanned, key=str)
+
+
 def test_no_rows_give_no_rows_and_the_scan_needs_no_python_and_no_shuffle(spark, inputs):
     assert scan_licenses(documents(spark, [])).isEmpty()
     plan = plan_of(scan_licenses(spark.read.parquet(f"{inputs['sample'].folder}/documents.parquet")))
