@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from bannerlake.llm.batches import Batches, group_offsets, matrix, numbers, whole_groups
 from bannerlake.llm.columns import is_finite_vector
 from bannerlake.llm.lattice import ROOTS, LatticeIndex, meet, reaches
-from bannerlake.llm.links import TILE, local_roots, smallest_reachable, tile_by_tile, tiles
+from bannerlake.llm.links import TILE, local_roots, tile_by_tile, tiles
 from bannerlake.llm.working import WorkingTables
-from bannerlake.operators.dedup import keep_best
+from bannerlake.operators.components import connected_components
 from bannerlake.operators.joins import salted_join
 
 _ROWS_AT_ONCE = 2048
@@ -106,9 +106,9 @@ def embedding_duplicates(
     A crowd of near copies is compared in tiles of `tile_rows` by `tile_rows`, spread over the cluster.
 
     A vector that is null, empty, zero or holds a null or non-finite component links with nothing, nor do
-    vectors of different lengths. Repeated rows are copies of each other. Of different vectors under one
-    id only one is searched, and rows with a null id are left out. Other columns are ignored, and no rows
-    give no rows.
+    vectors of different lengths. Repeated rows are copies of each other. Different vectors under one id
+    are each searched on their own, and rows with a null id are left out. Other columns are ignored, and no
+    rows give no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and 1 <= probes <= len(ROOTS)):
         raise ValueError("threshold and recall must lie between 0 and 1, and probes between 1 and 240")
@@ -119,10 +119,12 @@ def embedding_duplicates(
     digest = F.struct(*(F.xxhash64(F.lit(half), "scope", "vector").alias(half) for half in ("high", "low")))
     rows = rows.where(F.col("vec_id").isNotNull()).withColumn("digest", F.when(usable, digest))
 
-    merged = rows.where(usable).groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    merged = tables.store("merged", keep_best(merged, ["node"]))
-    nodes = merged.join(rows.withColumnRenamed("vec_id", "node").dropDuplicates(["node", "digest"]), ["node", "digest"])
-    nodes = tables.store("nodes", nodes.withColumn("scope", F.xxhash64("scope", F.size("vector"))).drop("digest"))
+    merged = rows.where(usable).groupBy("digest").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    # Different vectors may share their smallest id, so each gets a number of its own, which storing makes final.
+    merged = tables.store("merged", merged.withColumn("node", F.monotonically_increasing_id()))
+    first = ["first_id", "digest"]
+    nodes = merged.join(rows.withColumnRenamed("vec_id", "first_id").dropDuplicates(first), first)
+    nodes = tables.store("nodes", nodes.withColumn("scope", F.xxhash64("scope", F.size("vector"))).drop(*first))
 
     scopes = nodes.groupBy("scope").agg(F.count("*").alias("size"), F.max(F.size("vector")).alias("width"))
     largest, width = (value or 1 for value in scopes.agg(F.max("size"), F.max("width")).first())
@@ -141,9 +143,12 @@ def embedding_duplicates(
     found = tables.store("found", found)
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    components = smallest_reachable(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    members = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    members = members.withColumnRenamed("member", "node")
+    smallest = members.join(merged, "node").groupBy("component").agg(F.min("first_id").alias("smallest"))
+    components = salted_join(members, smallest, ["component"]).select("node", "smallest")
     by_digest = merged.join(links, "node", "left").join(components, "node", "left")
-    component = F.coalesce("smallest", "node", "vec_id")
+    component = F.coalesce("smallest", "first_id", "vec_id")
     return salted_join(rows.select("vec_id", "digest"), by_digest, ["digest"], "left").select(
         "vec_id",
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),

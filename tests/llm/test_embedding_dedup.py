@@ -87,5 +87,13 @@ def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
     assert links[False, 0] == 400 and links[True, 1] >= 0.97 * 800 and links[True, 0] + links[True, 1] == 800
 
 
+def test_every_vector_of_a_repeated_id_is_searched(spark):
+    one, other, near_one, near_other = [1.0, 0.0], [0.0, 1.0], [1.0, 0.001], [0.001, 1.0]
+    rows = [(1, one), (2, one), (1, other), (3, other), (4, other), (5, near_one), (0, near_other)]
+    found = embedding_duplicates(embeddings(spark, [(*row, None) for row in rows]))
+    first_group = [(own, 2, 1, own == 1) for own in (1, 2, 5)]
+    assert_same_rows(found, first_group + [(own, 3, 0, own == 0) for own in (0, 1, 3, 4)])
+
+
 def test_no_rows_give_no_rows(spark):
     assert embedding_duplicates(embeddings(spark, [])).isEmpty()
