@@ -6,7 +6,9 @@ from random import Random
 
 import pytest
 
+from bannerlake.llm import line_templates
 from bannerlake.llm.line_templates import TemplateTree, drop_template_lines
+from bannerlake.llm.working import WorkingTables
 from tests.comparing import assert_same_rows, plan_of
 from tests.llm.corpus import documents, prose, sentence
 
@@ -94,6 +96,38 @@ def test_template_counts_every_document_that_it_matches(spark, keep_first):
     assert_same_rows(cleaned.select("doc_id", "text"), left + in_two)
 
 
+def test_crowd_of_near_copies_is_not_paired(spark, monkeypatch):
+    sizes, store = [], WorkingTables.store
+
+    def measuring(tables, name, rows):
+        stored = store(tables, name, rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(WorkingTables, "store", measuring)
+    words = sentence(Random(1), 100).split()
+    names = ["".join(letters) for letters in product("abcdefg", repeat=3)]
+    rows = [(own, edited(words, [2 + own % 98], name)) for own, name in enumerate(names)]
+    cleaned = drop_template_lines(documents(spark, rows))
+    assert_same_rows(cleaned.select("doc_id", "text"), [(own, "") for own, _ in rows])
+    assert max(sizes) <= len(rows)
+
+
+def test_trials_keep_the_same_lines_as_trying_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(line_templates, "_TRIAL_SIZES", (4, 16, None))
+    random, words = Random(3), sentence(Random(1), 20).split()
+    names = ["".join(letters) for letters in product("wxyz", repeat=3)]
+    rows = [(own, edited(words, random.sample(range(2, 20), 4 + own % 3), name)) for own, name in enumerate(names)]
+    docs, tree = documents(spark, rows), TemplateTree()
+    lines = tree.generalize(tree.parse(docs)).join(tree.parse(docs), "shape").collect()
+    matched = [[line.key.doc_id for line in lines if set(own.constants) <= set(line.slots)] for own in lines]
+    recurring = [ids for ids in matched if len(ids) >= 3]
+    gone = {own for ids in recurring for own in ids} - set(map(min, recurring))
+    cleaned = drop_template_lines(docs, keep_first=True)
+    assert_same_rows(cleaned.select("doc_id", "text"), [(own, "" if own in gone else text) for own, text in rows])
+    assert gone and len(recurring) < len(matched)
+
+
 def test_no_rows_give_no_rows_and_no_python_runs(spark):
     docs = documents(spark, [])
     cleaned = drop_template_lines(docs)
