@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from bannerlake.files import Files
 from bannerlake.sinks.day_tables import DayTable
 from bannerlake.sinks.snapshots import open_snapshot, placed_schema
+from bannerlake.sizing import size_tasks_for
 from bannerlake.tables import SCHEMA, Table
 from bannerlake.workspace import new_folder, unique_name
 
@@ -100,7 +101,9 @@ class CatalogStore:
         if not (self._is_listed(table.name) or self.was_loaded(table)):
             raise FileNotFoundError(f"{table.name} was never loaded into {self.location}")
         self.create_tables(table)
-        return open_snapshot(self.spark, table, self._current_snapshot(table))
+        snapshot = self._current_snapshot(table)
+        size_tasks_for(self.spark, snapshot)
+        return open_snapshot(self.spark, table, snapshot)
 
     def read(self, table: Table) -> DataFrame:
         """The table's present rows."""

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from bannerlake.files import Files, literally
+from bannerlake.sizing import size_tasks_for
 from bannerlake.sources.csv_files import ANY_CSV, CsvShape, read_csv_feed
 from bannerlake.sources.headers import align_columns
 from bannerlake.tables import FEEDS, Table
@@ -32,7 +33,9 @@ def feed_path(spark: SparkSession, folder: str, feed: str) -> str:
 def read_parquet_files(spark: SparkSession, paths: list[str], table: Table) -> DataFrame:
     """A feed's text from Parquet files or folders of them, some of which may lack optional columns."""
     is_one_file = len(paths) == 1 and not Files(spark).is_folder(paths[0])
-    return align_columns(spark.read.parquet(*map(literally, paths), mergeSchema=not is_one_file), table)
+    raw = spark.read.parquet(*map(literally, paths), mergeSchema=not is_one_file)
+    size_tasks_for(spark, *paths)
+    return align_columns(raw, table)
 
 
 def read_feed(spark: SparkSession, folder: str, feed: str, csv_shape: CsvShape = ANY_CSV) -> DataFrame:
