@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bannerlake.functions import measures
 from bannerlake.plans.loaded import Loaded, Source
+from bannerlake.sizing import shuffle_tasks
 
 # The weight that a column adds to `rolled_up` when a row of the cube sums over it.
 CUBE_WEIGHTS = {"placement": 8, "device_type": 4, "os": 2, "geo": 1}
@@ -17,7 +18,8 @@ def delivery_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Impressions, click rate and exact reach for every combination of placement, device, system and town.
 
     A plain cube with a distinct count would shuffle sixteen copies of the audience. Here each user's
-    summary rows are brought together first, so the copies are made and counted inside one task.
+    summary rows are brought together first, so the copies are made and counted inside one task. The number of
+    tasks is given, because Spark would choose it by the size of the rows before they are copied.
     """
     sums = measures.totals("impressions", "clicked")
     rolled_up = F.col("rolled_up")
@@ -27,7 +29,7 @@ def delivery_cube(spark: SparkSession, source: Source) -> DataFrame:
         .impressions(*CUBE_WEIGHTS)
         .groupBy("user_id", *CUBE_WEIGHTS)
         .agg(measures.impressions(), measures.clicked())
-        .repartition("user_id")
+        .repartition(shuffle_tasks(spark), "user_id")
         .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(CUBE_WEIGHTS.values())))))
         .withColumns(kept)
         .groupBy("user_id", "rolled_up", *CUBE_WEIGHTS)
