@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from bannerlake.files import Files, literally
 from bannerlake.sinks.day_tables import BatchLog
 from bannerlake.streaming.inputs import BATCH_BYTES, export_stream, feed_stream
 from bannerlake.tables import Table
-from bannerlake.workspace import cached, concurrently, new_folder
+from bannerlake.workspace import concurrently, new_folder, unique_name
 
 BATCHES_BETWEEN_COMPACTIONS = 24
 
@@ -62,16 +63,20 @@ class StatefulJob(StreamJob):
     """A job whose stream remembers what it has seen in Spark's state store, where a batch looks up only its own keys.
 
     There is no watermark, as no row may be dropped for being late. State therefore grows with the keys, and
-    belongs in RocksDB, which `session.SETTINGS` selects.
+    belongs in RocksDB, which `start` selects.
     """
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id and batch_id % BATCHES_BETWEEN_COMPACTIONS == 0:
             self.compact(batch_id)
-        with cached(batch) as news:
-            # Spark saves a batch's state only when all of it is computed, even if its rows are already stored.
-            news.write.format("noop").mode("append").save()
-            self.apply(news, batch_id)
+        # Spark saves a batch's state only when all of it is computed, even if its rows are already stored.
+        # A cache would not do: a plan that uses the batch twice misses it, and goes through the state again.
+        path = f"{self.location}/batch-{unique_name()}"
+        try:
+            batch.write.parquet(path)
+            self.apply(self.spark.read.schema(batch.schema).parquet(literally(path)), batch_id)
+        finally:
+            Files(self.spark).remove_own(path)
 
     @abstractmethod
     def apply(self, news: DataFrame, batch_id: int) -> None:

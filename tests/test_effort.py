@@ -38,3 +38,10 @@ def folder(tmp_path) -> str:
 
 def test_cube_copies_rows_in_tasks_that_are_not_merged(spark, folder):
     assert "REPARTITION_BY_NUM" in comparing.plan_of(JOBS["delivery_cube"](spark, folder))
+
+
+def test_batch_goes_through_the_state_once(spark, folder):
+    job = impressions.ImpressionSessions(spark)
+    query = job.start(*job.feeds(folder, IMPRESSIONS), availableNow=True)
+    query.awaitTermination()
+    assert sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress) == USERS + USERS // 2
