@@ -1,6 +1,7 @@
 """Erase former subscribers from a store: from its present tables and from every older copy of them that it keeps."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from bannerlake.defaults import RUN_DATE
 from bannerlake.operators.campaign_metrics import campaign_totals
 from bannerlake.operators.cleaning import clean
-from bannerlake.operators.joins import Lookup, union_all
+from bannerlake.operators.joins import Lookup, sifted, union_all
 from bannerlake.plans.late_impressions import store_campaign_metrics
 from bannerlake.plans.layout import store_facts
 from bannerlake.plans.loaded import Loaded
@@ -25,11 +26,18 @@ from bannerlake.workspace import concurrently, local_table
 _SIDE_TABLES = (MART, ACTIVITY_SUMMARY, USER_HISTORY, QUARANTINE)
 
 
+def _rows_of(users: Lookup, rows: DataFrame) -> DataFrame:
+    """The users' rows. Nearly all others are sifted out before the join, so they are not shuffled."""
+    suspects, _ = sifted(rows, users.table, users.key)
+    return users.attach(suspects, "semi")
+
+
 def erase_from(store: CatalogStore, table: Table, users: Lookup) -> None:
     """Delete the users' rows from every copy of a table. Only partitions that hold such rows are written."""
+    sieve = partial(sifted, wanted=users.table, key=users.key)
     for copy in store.all_copies(table):
-        holding = partitions_in(users.attach(copy.read(), "semi"), copy.layout.partition_by)
-        copy.revise(holding, lambda rows: users.attach(rows, "anti"))
+        holding = partitions_in(_rows_of(users, copy.read()), copy.layout.partition_by)
+        copy.revise(holding, lambda rows: users.attach(rows, "anti"), sieve=sieve)
     if store.was_loaded(table):
         store.announce_change(table)
 
@@ -42,9 +50,9 @@ def _first_load(spark: SparkSession, folder: str, campaigns: DataFrame, run_date
 
 
 def _rows_to_erase(store: CatalogStore, table: Table, users: Lookup) -> DataFrame:
-    former = F.when(F.col("is_former"), F.col("user_id"))
-    rows = users.attach(store.read(table).select("user_id"), "left")
-    return rows.agg(F.lit(table.name), F.count("*"), F.count(former), F.count_distinct(former))
+    rows = store.read(table).select("user_id")
+    erased = _rows_of(users, rows).agg(F.count("*"), F.count_distinct("user_id"))
+    return rows.agg(F.lit(table.name), F.count("*")).crossJoin(erased)
 
 
 def _campaigns_changed(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -73,7 +81,7 @@ def erase_former_users(
     """
     campaigns = clean(read_feed(spark, folder, CAMPAIGNS.feed), CAMPAIGNS)
     store = store or _first_load(spark, folder, campaigns, run_date)
-    former = store.read(USERS).where(F.col("date_end") < cutoff).select("user_id", F.lit(True).alias("is_former"))
+    former = store.read(USERS).where(F.col("date_end") < cutoff).select("user_id")
     users = Lookup(former.distinct(), "user_id")
     account = concurrently(spark, lambda table: _rows_to_erase(store, table, users).first(), (*FACTS, USERS))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bannerlake.files import Files, literally
+from bannerlake.files import Files, list_files, literally
 from bannerlake.workspace import concurrently, unique_name
 
 EVENT_DAY = "event_day"
@@ -21,6 +21,11 @@ NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # A Bloom filter has at most 1 MB, which stays selective up to about a million values.
 _BLOOM_OPTIONS = {"parquet.bloom.filter.adaptive.enabled": True, "parquet.block.row.count.limit": 1_000_000}
 
+# Partitions that mostly hold smaller files than this are laid out anew by the next change.
+SMALL_FILE_BYTES = 512 << 10
+
+Sieve = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
 
 def with_day(rows: DataFrame, time_column: str) -> DataFrame:
     """Add the partition column."""
@@ -115,23 +120,47 @@ class DayTable:
         writer.parquet(self.path, mode="overwrite")
 
     def revise(
-        self, partitions: Partitions, revision: Callable[[DataFrame], DataFrame], change_id: str | None = None
+        self,
+        partitions: Partitions,
+        revision: Callable[[DataFrame], DataFrame],
+        change_id: str | None = None,
+        sieve: Sieve | None = None,
     ) -> None:
         """Replace the rows of some innermost `partitions` with `revision` of them, which must stay within those.
 
         Other partitions' files are left alone. A change whose `change_id` was applied before is skipped.
+        A `sieve` parts the rows into those that `revision` must see and those that stay, which need no shuffle.
         """
         change_id = change_id or unique_name()
         if not partitions or self.has_applied(change_id):
             return
         staged = f"{self.path.rstrip('/')}-staged-{unique_name()}"
-        revised = revision(self.read(partitions)).select(*self.schema.names)
-        self.layout.writer(self.layout.spread(revised)).parquet(staged)
+        self.layout.writer(self._revised(partitions, revision, sieve)).parquet(staged)
         change = [change_id, staged, sorted(partitions)]
         self._files.write_note(self.beside(f"changes/staged/{time.time_ns()}.json"), change)
         self._apply(*change)
         self._files.remove_own(staged)
 
+    def _revised(
+        self, partitions: Partitions, revision: Callable[[DataFrame], DataFrame], sieve: Sieve | None
+    ) -> DataFrame:
+        """The partitions' next rows, spread for writing."""
+        rows = self.read(partitions)
+        if not sieve:
+            return self.layout.spread(revision(rows).select(*self.schema.names))
+        affected, staying = sieve(rows)
+        revised = revision(affected).select(*self.schema.names)
+        if self._is_fragmented(partitions):
+            return self.layout.spread(staying.unionByName(revised))
+        return staying.unionByName(self.layout.spread(revised))
+
+    def _is_fragmented(self, partitions: Partitions) -> bool:
+        folders = list(filter(self._files.exists, (f"{self.path}/{name}" for name in partitions)))
+        if sum(map(self._files.size, folders)) <= len(folders) * SMALL_FILE_BYTES // 2:
+            return True
+        files = list_files(self.spark, folders, recursive=True)
+        return files.agg(2 * F.count_if(F.col("length") < SMALL_FILE_BYTES) > F.count("*")).first()[0]
+
     def has_applied(self, change_id: str) -> bool:
         """Whether the table has had this change."""
         return self._files.exists(self.beside(f"changes/applied/{change_id}.json"))

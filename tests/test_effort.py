@@ -45,3 +45,36 @@ def test_batch_goes_through_the_state_once(spark, folder):
     query = job.start(*job.feeds(folder, IMPRESSIONS), availableNow=True)
     query.awaitTermination()
     assert sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress) == USERS + USERS // 2
+
+
+@pytest.fixture
+def joined(monkeypatch) -> list[DataFrame]:
+    """The rows that are shuffled to meet a lookup table."""
+    seen, join = [], joins.salted_join
+
+    def noting(rows: DataFrame, *arguments, **options) -> DataFrame:
+        seen.append(rows.localCheckpoint())
+        return join(rows, *arguments, **options)
+
+    monkeypatch.setattr(joins, "salted_join", noting)
+    return seen
+
+
+@pytest.fixture
+def dealt(monkeypatch) -> list[int]:
+    """The numbers of facts that are shuffled for writing, if no file counts as small."""
+    counts, spread = [], snapshots._FactLayout.spread
+
+    def noting(layout: day_tables.Layout, rows: DataFrame) -> DataFrame:
+        counts.append(rows.count())
+        return spread(layout, rows)
+
+    monkeypatch.setattr(snapshots._FactLayout, "spread", noting)
+    monkeypatch.setattr(day_tables, "SMALL_FILE_BYTES", 0)
+    return counts
+
+
+def test_erasure_shuffles_only_the_rows_of_its_users(spark_without_broadcasts, folder, joined, dealt):
+    account = JOBS["erase_former_users"](spark_without_broadcasts, folder)
+    comparing.assert_matches_sql(account, folder, plain_sql("erase_former_users"))
+    assert max(rows.count() for rows in joined) == 1 and sum(dealt) == USERS
