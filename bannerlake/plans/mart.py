@@ -11,8 +11,9 @@ from bannerlake.defaults import RUN_DATE
 from bannerlake.functions.measures import event_day
 from bannerlake.operators.joins import Lookup
 from bannerlake.plans.loaded import Loaded, Source
-from bannerlake.plans.staging import as_stored, replace_rows
+from bannerlake.plans.staging import as_stored, replace_spread_rows
 from bannerlake.sinks.catalog import CatalogStore
+from bannerlake.sinks.snapshots import layout_of, with_places
 from bannerlake.tables import BANNERS, CAMPAIGNS, IMPRESSIONS, PROCESSING_DATE, USERS
 from bannerlake.workspace import concurrently
 
@@ -50,14 +51,20 @@ def impression_mart(
         "campaign_id": loaded.campaigns().select(*CAMPAIGNS.field_names),
         "user_id": users,
     }
+    lookups = concurrently(spark, lambda key: Lookup(sides[key], key), sides)
+    layout = layout_of(MART)
+    # What can be broadcast is added after the last shuffle, so that the impressions travel without it.
     rows = loaded.rows(IMPRESSIONS)
-    for lookup in concurrently(spark, lambda key: Lookup(sides[key], key), sides):
-        rows = lookup.attach(rows, "left")
+    for large in (lookup for lookup in lookups if not lookup.fits_in_memory):
+        rows = large.attach(rows, "left", keys_like=loaded.records(IMPRESSIONS))
+    rows = layout.spread(with_places(rows, MART))
+    for small in (lookup for lookup in lookups if lookup.fits_in_memory):
+        rows = small.attach(rows, "left")
 
     time, start, end = F.col("event_timestamp"), F.col("start_date"), F.col("end_date")
     flags = {
         "in_flight": F.when(start.isNotNull() & end.isNotNull(), event_day().between(start, end)),
         "had_app": F.when(time.isNotNull(), F.coalesce(F.col("install_timestamp") <= time, F.lit(False))),
     }
-    replace_rows(store, MART, as_stored(rows.withColumns(flags), MART, run_date))
+    replace_spread_rows(store, MART, as_stored(rows.withColumns(flags), MART, run_date, *layout.place_columns))
     return store.read(MART).drop(PROCESSING_DATE)

@@ -148,8 +148,13 @@ def publish_if_sound(store: Store, table: Table, snapshot: Snapshot) -> bool:
 
 def replace_rows(store: Store, table: Table, rows: DataFrame) -> None:
     """Replace a table, unchecked, with rows in its stored shape. They may be computed from the table itself."""
+    placed = with_places(rows.select(*table.stored_schema.names), table)
+    replace_spread_rows(store, table, layout_of(table).spread(placed))
+
+
+def replace_spread_rows(store: Store, table: Table, rows: DataFrame) -> None:
+    """The same as `replace_rows`, for rows that have their places and are spread as the table's layout asks."""
     store.create_tables(table)
     path = f"{store.snapshot_folder(table, unique_name())}/unchecked"
-    layout = layout_of(table)
-    layout.writer(layout.spread(with_places(rows.select(*table.stored_schema.names), table))).parquet(path)
+    layout_of(table).writer(rows).parquet(path)
     store.publish(table, path)

@@ -78,3 +78,17 @@ def test_erasure_shuffles_only_the_rows_of_its_users(spark_without_broadcasts, f
     account = JOBS["erase_former_users"](spark_without_broadcasts, folder)
     comparing.assert_matches_sql(account, folder, plain_sql("erase_former_users"))
     assert max(rows.count() for rows in joined) == 1 and sum(dealt) == USERS
+
+
+@pytest.fixture
+def spark_with_many_users(spark) -> SparkSession:
+    """A session that broadcasts the folder's banners and campaigns, but not its users."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2000")
+    return session
+
+
+def test_mart_is_widened_after_its_shuffles(spark_with_many_users, folder, joined):
+    mart = JOBS["impression_mart"](spark_with_many_users, folder)
+    comparing.assert_matches_sql(mart, folder, plain_sql("impression_mart"))
+    assert [set(rows.columns) for rows in joined] == [set(IMPRESSIONS.field_names)]
