@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -29,12 +29,13 @@ def fit_classifier(examples: DataFrame, label: str, features: Sequence[str], pat
     """
     prior = local_table(examples.sparkSession, [(0.0,), (1.0,)], "label double").coalesce(1)
     labelled = union_all([examples.select(F.col(label).cast("double").alias("label"), *features), prior])
-    labelled, measured = checkpoint_measured(labelled, examples=F.count("*"))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
+    hashed = hasher.transform(labelled).select("label", "features")
+    hashed, measured = checkpoint_measured(hashed, examples=F.count("*"))
     penalty = PRIOR_PRECISION / measured["examples"]
     regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=50, tol=1e-5)
     tasks = math.ceil(measured["examples"] / EXAMPLES_WORTH_A_TASK)
-    Pipeline(stages=[hasher, regression]).fit(labelled.coalesce(tasks)).save(path)
+    PipelineModel([hasher, regression.fit(hashed.coalesce(tasks))]).save(path)
     # The fitted object holds on to its training session, which cannot be sent to executors. The stored one does not.
     return PipelineModel.load(path)
 

@@ -59,7 +59,8 @@ def _click_records(impressions: DataFrame) -> dict[str, DataFrame]:
 
 
 def _with_features(impressions: DataFrame, knowledge: list[Lookup], left_out: Column) -> DataFrame:
-    for lookup in knowledge:
+    # What can be broadcast is added last, so that the impressions are shuffled without it.
+    for lookup in sorted(knowledge, key=lambda lookup: lookup.fits_in_memory):
         impressions = lookup.attach(impressions, "left")
     with_lifts = impressions.withColumns({f"{key}_lift": F.get(f"{key}_lifts", left_out) for key in PRIOR_CLICKS})
     return with_lifts.withColumn("on_target", F.col("segment") == F.col("target_audience_segment"))

@@ -92,3 +92,8 @@ def test_mart_is_widened_after_its_shuffles(spark_with_many_users, folder, joine
     mart = JOBS["impression_mart"](spark_with_many_users, folder)
     comparing.assert_matches_sql(mart, folder, plain_sql("impression_mart"))
     assert [set(rows.columns) for rows in joined] == [set(IMPRESSIONS.field_names)]
+
+
+def test_click_features_are_added_after_the_shuffle(spark_with_many_users, folder, joined):
+    JOBS["click_probability_model"](spark_with_many_users, folder)
+    assert ["banner_id_lifts" in rows.columns for rows in joined] == [False, False]
