@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from bannerlake.files import LISTING, Files, list_files, literally
 from bannerlake.sinks.day_tables import BatchLog
+from bannerlake.sizing import size_tasks_for
 from bannerlake.sources.csv_files import read_csv_files
 from bannerlake.sources.export_files import EXPORT_FILES, EXPORT_SCHEMA, list_dropped
 from bannerlake.sources.feeds import feed_path, parquet_path, read_parquet_files
@@ -35,6 +36,7 @@ def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
 
 
 def _watch(spark: SparkSession, path: str, schema: StructType, batch_bytes: int) -> DataFrame:
+    size_tasks_for(spark, path)
     return _reader(spark, batch_bytes).schema(schema).parquet(literally(path))
 
 

@@ -1,6 +1,9 @@
 """What all streaming jobs share: a place for their tables and progress, and ways to run them."""
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +11,36 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from bannerlake.files import Files, literally
+from bannerlake.session import STATE_SETTINGS
 from bannerlake.sinks.day_tables import BatchLog
+from bannerlake.sizing import shuffle_tasks
 from bannerlake.streaming.inputs import BATCH_BYTES, export_stream, feed_stream
 from bannerlake.tables import Table
 from bannerlake.workspace import concurrently, new_folder, unique_name
 
 BATCHES_BETWEEN_COMPACTIONS = 24
 
+_starting = threading.Lock()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Give streams that start within a block state on disk, unless the session names a store, in enough parts."""
+    with _starting:
+        wanted = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        wanted["spark.sql.shuffle.partitions"] = str(shuffle_tasks(spark))
+        before = {name: spark.conf.get(name, None) for name in wanted}
+        try:
+            for name, value in wanted.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
 
 class StreamJob(ABC):
     """A streaming job with its tables and its progress under `location`. Opening the same location resumes it."""
@@ -46,9 +72,13 @@ class StreamJob(ABC):
         return export_stream(self.spark, folder, f"{self.location}/inbox", batch_bytes)
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start the job with one of Spark's triggers, such as `processingTime="1 hour"`."""
+        """Start the job with one of Spark's triggers, such as `processingTime="1 hour"`.
+
+        The first start fixes the state store and its number of parts, which follows the size of the input.
+        """
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.absorb)
-        return writer.option("checkpointLocation", f"{self.location}/progress").trigger(**trigger).start()
+        with _state_settings(self.spark):
+            return writer.option("checkpointLocation", f"{self.location}/progress").trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process, batch by batch, all that has arrived since the last run, then stop."""

@@ -97,3 +97,16 @@ def test_mart_is_widened_after_its_shuffles(spark_with_many_users, folder, joine
 def test_click_features_are_added_after_the_shuffle(spark_with_many_users, folder, joined):
     JOBS["click_probability_model"](spark_with_many_users, folder)
     assert ["banner_id_lifts" in rows.columns for rows in joined] == [False, False]
+
+
+def test_state_is_on_disk_in_parts_that_follow_the_input(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_BYTES", 1024)
+    monkeypatch.setattr(sizing, "INPUT_BYTES_PER_SHUFFLE_TASK", 512)
+    session, provider = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    session.conf.unset(provider)
+    job = impressions.CampaignMetrics(session, Loaded(session, folder).campaigns(), str(tmp_path / "job"))
+    job.catch_up(*job.feeds(folder, IMPRESSIONS))
+    comparing.assert_matches_sql(job.current(), folder, plain_sql("stream_campaign_metrics"))
+    assert "RocksDB" in Path(job.location, "progress/offsets/0").read_text()
+    assert len(list(Path(job.location, "progress/state/0").glob("[0-9]*"))) > 8
+    assert (session.conf.get(provider, None), session.conf.get("spark.sql.shuffle.partitions")) == (None, "8")
