@@ -6,6 +6,7 @@ other in any order. A store without impressions first gets those of the folder's
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,11 +74,11 @@ class Delivery:
         The processing date is the last tie-break, so a row that was merely resent keeps its date.
         """
 
-        def merged(stored: DataFrame) -> DataFrame:
-            contested, untouched = sifted(stored, self.rows, IMPRESSIONS.repeat_key)
-            return untouched.unionByName(resolve_repeats(contested.unionByName(self.rows), IMPRESSIONS))
+        def merged(contested: DataFrame) -> DataFrame:
+            return resolve_repeats(contested.unionByName(self.rows), IMPRESSIONS)
 
-        store.open(IMPRESSIONS).revise(self.partitions, merged, self.name)
+        sieve = partial(sifted, wanted=self.rows, key=IMPRESSIONS.repeat_key)
+        store.open(IMPRESSIONS).revise(self.partitions, merged, self.name, sieve)
         store.announce_change(IMPRESSIONS)
 
     def merge_with_totals(self, store: CatalogStore) -> DataFrame:

@@ -110,3 +110,9 @@ def test_state_is_on_disk_in_parts_that_follow_the_input(spark, folder, tmp_path
     assert "RocksDB" in Path(job.location, "progress/offsets/0").read_text()
     assert len(list(Path(job.location, "progress/state/0").glob("[0-9]*"))) > 8
     assert (session.conf.get(provider, None), session.conf.get("spark.sql.shuffle.partitions")) == (None, "8")
+
+
+def test_merge_shuffles_only_the_contested_rows(spark, folder, dealt):
+    metrics = JOBS["update_campaign_metrics"](spark, folder)
+    comparing.assert_matches_sql(metrics, folder, plain_sql("update_campaign_metrics"))
+    assert dealt == [USERS, 1]
