@@ -19,6 +19,7 @@ from bannerlake.functions.measures import total, totals
 from bannerlake.functions.text import has_label
 from bannerlake.operators.joins import union_all
 from bannerlake.plans.loaded import Loaded, Source
+from bannerlake.sizing import shuffle_tasks
 from bannerlake.workspace import checkpoint
 
 _OUTCOMES = ["install", "first_order"]
@@ -58,12 +59,13 @@ def _per_outcome(rows: DataFrame) -> DataFrame:
 def _exposed_days(views: DataFrame, users: DataFrame, period: timedelta) -> DataFrame:
     """Tally each campaign's user-days by stratum and by the number of `campaigns` that acted on the user that day.
 
-    A user has at most one row per campaign and day, which bounds the windows.
+    A user has at most one row per campaign and day, which bounds the windows. The number of tasks is given,
+    because Spark would choose it by the size of the views, each of which becomes a row for every day that it acts on.
     """
     day, converted_on = F.col("day_no"), F.col("converted_on")
     next_view = F.lead(day).over(Window.partitionBy("user_id", "campaign_id").orderBy(day))
     exposures = (
-        views.repartition("user_id")
+        views.repartition(shuffle_tasks(views.sparkSession), "user_id")
         .withColumn("acts_until", F.least(next_view - 1, day + period.days, F.lit(-1)))
         .select("user_id", "campaign_id", F.explode(F.sequence(day, "acts_until")).alias("day_no"))
         .withColumn("campaigns", F.count("*").over(Window.partitionBy("user_id", "day_no")))

@@ -116,3 +116,10 @@ def test_merge_shuffles_only_the_contested_rows(spark, folder, dealt):
     metrics = JOBS["update_campaign_metrics"](spark, folder)
     comparing.assert_matches_sql(metrics, folder, plain_sql("update_campaign_metrics"))
     assert dealt == [USERS, 1]
+
+
+def test_views_become_days_in_tasks_that_are_not_merged(spark):
+    views = local_table(spark, [("U1", "C1", -3)], "user_id string, campaign_id string, day_no int")
+    described = "user_id string, segment string, activity long, install int, first_order int"
+    users = local_table(spark, [("U1", "young", 1, None, None)], described)
+    assert "REPARTITION_BY_NUM" in comparing.plan_of(_exposed_days(views, users, timedelta(days=7)))
