@@ -1,21 +1,26 @@
-"""Read semicolon CSV files with Spark's own reader, which streams through files of any size."""
+"""Read semicolon CSV files of any size with Spark's own parser, sharing a large one among tasks."""
 
 import csv
+import re
 from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from bannerlake.files import Files, input_paths, list_files, literally
-from bannerlake.functions.csv_text import first_record
+from bannerlake.functions.csv_text import fields, first_record, value_at
 from bannerlake.operators.joins import union_all
+from bannerlake.sources.csv_blocks import are_plain, join_records, read_lines
 from bannerlake.sources.headers import align_columns, match_headers
 from bannerlake.tables import Table
 from bannerlake.workspace import concurrently
 
 # The exports' dialect: a header, semicolons, and doubled quotes inside quoted fields.
 DIALECT = {"header": True, "sep": ";", "quote": '"', "escape": '"'}
+# Up to this size, a file is not worth the extra pass that sharing it among tasks takes.
+WHOLE_FILE_BYTES = 32 << 20
 _USUAL_HEADER_BYTES = 4096
 
 
@@ -23,8 +28,8 @@ _USUAL_HEADER_BYTES = 4096
 class CsvShape:
     """What is known about CSV feeds. The defaults assume nothing, and each promise saves work.
 
-    A file whose fields may hold line breaks must be read by one task; the files of the tables named
-    in `single_line` are split among tasks. Finding out which of a feed's files share a header takes
+    A large file is searched for line breaks inside fields before it is split among tasks, unless its table
+    is named in `single_line`. Finding out which of a feed's files share a header takes
     a look at the start of each; `one_header` skips it, and a file with another header then fails the scan.
     """
 
@@ -47,6 +52,40 @@ def header_records(spark: SparkSession, paths: list[str]) -> list[str]:
     return concurrently(spark, header_of, paths)
 
 
+def _large_files(spark: SparkSession, paths: list[str], header: str) -> dict[str, list[str]]:
+    """The files that are to be split, by their line end: large ones with this header, uncompressed, in LF or CRLF."""
+    files = Files(spark)
+
+    def line_end_of(path: str) -> str | None:
+        if files.size(path) <= WHOLE_FILE_BYTES or files.is_compressed(path):
+            return None
+        found = re.match(rb"[^\r\n]*+(\r?\n)", files.first_bytes(path, len(header.encode()) + _USUAL_HEADER_BYTES))
+        return found[1].decode() if found and header_records(spark, [path]) == [header] else None
+
+    by_line_end = defaultdict(list)
+    for path, line_end in zip(paths, concurrently(spark, line_end_of, paths)):
+        by_line_end[line_end].append(path)
+    by_line_end.pop(None, None)
+    return by_line_end
+
+
+def _scan(spark: SparkSession, paths: list[str], schema: StructType, multi_line: bool) -> DataFrame:
+    options = DIALECT | {"multiLine": multi_line, "enforceSchema": False}
+    return spark.read.schema(schema).csv(list(map(literally, paths)), **options)
+
+
+def _scan_in_blocks(spark: SparkSession, paths: list[str], schema: StructType, line_end: str) -> DataFrame:
+    """The rows of files whose fields may hold line breaks, with no task reading a whole file."""
+    lines = read_lines(spark, paths, line_end)
+    if are_plain(lines):
+        return _scan(spark, paths, schema, multi_line=False)
+    record = F.col("text")
+    by_pattern = F.struct(*(value_at(fields(record), F.lit(at)).alias(name) for at, name in enumerate(schema.names)))
+    # `from_csv` would take U+FFFF for the end of the record.
+    row = F.when(record.contains("\uffff"), by_pattern).otherwise(F.from_csv(record, schema.toDDL(), DIALECT))
+    return join_records(lines).select(F.inline(F.array(row)))
+
+
 def read_csv_files(spark: SparkSession, paths: list[str], table: Table, shape: CsvShape = ANY_CSV) -> DataFrame:
     """A feed's text from CSV files or folders of them, each file matched to the table by its own header."""
     files = input_paths(list_files(spark, paths))
@@ -59,9 +98,15 @@ def read_csv_files(spark: SparkSession, paths: list[str], table: Table, shape: C
         # Left to find the header itself, Spark would take each path for a pattern once more.
         names = next(csv.reader([header], delimiter=DIALECT["sep"]))
         match_headers(names, table)
-        reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
-        options = DIALECT | {"multiLine": table.name not in shape.single_line, "enforceSchema": False}
-        return align_columns(reader.csv(list(map(literally, alike)), **options), table)
+        schema = StructType([StructField(name, StringType()) for name in names])
+        multi_line = table.name not in shape.single_line
+        large = _large_files(spark, by_header.get(header, []), header) if multi_line else {}
+        if not large:
+            return align_columns(_scan(spark, alike, schema, multi_line), table)
+        parts = [_scan_in_blocks(spark, group, schema, line_end) for line_end, group in large.items()]
+        if others := sorted(set(by_header[header]).difference(*large.values())):
+            parts.append(_scan(spark, others, schema, multi_line))
+        return union_all(align_columns(part, table) for part in parts)
 
     if len(by_header) <= 1:
         return read(next(iter(by_header), ""), paths)
