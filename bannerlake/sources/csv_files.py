@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from bannerlake.files import Files, input_paths, list_files, literally
 from bannerlake.functions.csv_text import fields, first_record, value_at
 from bannerlake.operators.joins import union_all
+from bannerlake.sizing import TEXT_EXPANSION, size_tasks_for
 from bannerlake.sources.csv_blocks import are_plain, join_records, read_lines
 from bannerlake.sources.headers import align_columns, match_headers
 from bannerlake.tables import Table
@@ -89,6 +90,7 @@ def _scan_in_blocks(spark: SparkSession, paths: list[str], schema: StructType, l
 def read_csv_files(spark: SparkSession, paths: list[str], table: Table, shape: CsvShape = ANY_CSV) -> DataFrame:
     """A feed's text from CSV files or folders of them, each file matched to the table by its own header."""
     files = input_paths(list_files(spark, paths))
+    size_tasks_for(spark, *paths, expansion=1 if any(map(Files(spark).is_compressed, files)) else TEXT_EXPANSION)
     by_header = defaultdict(list)
     for path, header in zip(files, header_records(spark, files[:1] if shape.one_header else files)):
         by_header[header].append(path)
