@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from bannerlake.files import Files, literally
-from bannerlake.sizing import size_tasks_for
+from bannerlake.sizing import in_small_tasks, size_tasks_for
 from bannerlake.sources.csv_files import ANY_CSV, CsvShape, read_csv_feed
 from bannerlake.sources.headers import align_columns
 from bannerlake.tables import FEEDS, Table
@@ -42,7 +42,7 @@ def read_feed(spark: SparkSession, folder: str, feed: str, csv_shape: CsvShape =
     """The raw text of `feed` under its table's column names."""
     path = feed_path(spark, folder, feed)
     if path == parquet_path(folder, feed):
-        return read_parquet_files(spark, [path], FEEDS[feed])
+        return in_small_tasks(read_parquet_files(spark, [path], FEEDS[feed]), path)
     return read_csv_feed(spark, path, FEEDS[feed], csv_shape)
 
 
