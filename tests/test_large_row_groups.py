@@ -80,6 +80,7 @@ def test_small_row_groups_or_unwilling_session_cost_no_shuffle(session, tmp_path
         "lookup_campaign_period",
         "lookup_user_timelines",
         "merge_late_impressions",
+        "refresh_all",
     ],
 )
 def test_job_resolves_the_repeats_of_a_large_row_group_in_small_tasks(session, tmp_path, monkeypatch, job):
