@@ -83,6 +83,7 @@ def test_small_row_groups_or_unwilling_session_cost_no_shuffle(session, tmp_path
         "merge_late_impressions",
         "refresh_all",
         "refresh_merge_report",
+        "refresh_restart",
     ],
 )
 def test_job_resolves_the_repeats_of_a_large_row_group_in_small_tasks(session, tmp_path, monkeypatch, job):
