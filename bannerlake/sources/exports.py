@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from bannerlake.functions import csv_text
 from bannerlake.sources.export_files import ExportFiles, read_export_files
 from bannerlake.sources.headers import clean_header_value
+from bannerlake.sizing import size_tasks_for
 from bannerlake.tables import IMPRESSIONS, TABLES, Table
 from bannerlake.workspace import new_folder, save
 
 log = logging.getLogger(__name__)
 
+# No setting splits a row group, so unpacked records are kept in small ones, however large their export was.
+RECORDS_PER_GROUP = 100_000
+
 _SLOTS = [f"value_{position}" for position in range(max(len(table.fields) for table in TABLES))]
 _REFUSAL = ("file_id", "file_name", "received_at", "reason")
 
@@ -111,9 +115,9 @@ def report_refusals(refused: DataFrame, path: str | None = None) -> None:
 
 
 def unpack_exports(spark: SparkSession, folder: str, refusals_path: str | None = None) -> DataFrame:
-    """Store `split_records` of all exports by table, so that a load reads only its own, and report refused files.
+    """Store `split_records` of all exports, so that a load reads its own in small tasks, and report refused files.
 
-    The exports are read once: the refusals are stored along with the records, in the partition of no table.
+    The exports are read once: the refusals are stored along with the records, as rows of no table.
     """
     exports = read_export_files(spark, folder)
     accepted, table_name = F.col("accepted"), F.col("table_name")
@@ -121,7 +125,10 @@ def unpack_exports(spark: SparkSession, folder: str, refusals_path: str | None =
         {"table_name": F.when(accepted, table_name), "refusal": F.when(~accepted, F.struct(*_REFUSAL))}
     )
     rows = split_records(exports, files, "refusal", mention_refused=True)
-    stored = save(rows, new_folder(spark, "export-records"), partition_by="table_name")
+    path = new_folder(spark, "export-records")
+    # For a folder per table, a task would sort its whole export. Scans skip the row groups of other tables instead.
+    stored = save(rows, path, rows_per_group=RECORDS_PER_GROUP)
+    size_tasks_for(spark, path)
     report_refusals(stored.where(table_name.isNull()).select("refusal.*"), refusals_path)
     return stored.where(table_name.isNotNull()).drop("refusal")
 
