erase_former_users: search each stored table only once

Symptom: An erasure scanned the stored impressions eleven times, and the other tables nearly as often.
Evidence: The account, the list of days to rewrite and the salts of three joins each searched for the same users. On 5.2 million impressions that made 79.0 million rows read, 52 Parquet scans and 182 stages.
Fix: One scan of a table's ids now feeds all of them, through a checkpoint of the matching ids and days. The remaining impressions are summed from the campaign totals that were just counted from the stored table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2646 -> 2262 s, shuffle 7.61 -> 7.46 GB, spill 0.00 -> 0.00 GB, read 8.38 -> 5.27 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 11208 -> 9364 s, shuffle 48.71 -> 47.17 GB, spill 0.00 -> 0.00 GB, read 51.44 -> 32.18 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 2785 -> 2481 s, shuffle 7.51 -> 7.37 GB, spill 0.00 -> 0.00 GB, read 8.36 -> 5.25 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -1,12 +1,14 @@
 """Erase former subscribers from a store: from its present tables and from every older copy of them that it keeps."""
 
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bannerlake.defaults import RUN_DATE
+from bannerlake.functions.measures import total
 from bannerlake.operators.campaign_metrics import campaign_totals
 from bannerlake.operators.cleaning import clean
 from bannerlake.operators.joins import Lookup, sifted, union_all
@@ -18,26 +20,50 @@ from bannerlake.plans.refresh import stored_clicks
 from bannerlake.plans.staging import as_stored, replace_rows
 from bannerlake.plans.users import ACTIVITY_SUMMARY, QUARANTINE, USER_HISTORY
 from bannerlake.sinks.catalog import CatalogStore
-from bannerlake.sinks.day_tables import partitions_in
+from bannerlake.sinks.day_tables import DayTable, partitions_in
 from bannerlake.sources.feeds import read_feed
 from bannerlake.tables import CAMPAIGNS, FACTS, IMPRESSIONS, USERS, Table
-from bannerlake.workspace import concurrently, local_table
+from bannerlake.workspace import checkpoint, concurrently, local_table
 
 _SIDE_TABLES = (MART, ACTIVITY_SUMMARY, USER_HISTORY, QUARANTINE)
 
 
-def _rows_of(users: Lookup, rows: DataFrame) -> DataFrame:
-    """The users' rows. Nearly all others are sifted out before the join, so they are not shuffled."""
-    suspects, _ = sifted(rows, users.table, users.key)
-    return users.attach(suspects, "semi")
+@dataclass(frozen=True)
+class Traces:
+    """What the copy of a table at `path` holds of some users.
+
+    `suspects` has the id and partition of each of their rows, and of the few others that pass the sieve by chance.
+    """
+
+    path: str
+    suspects: DataFrame
+    partitions: set[str]
+    all_rows: int
+    rows_found: int
+    users_found: int
+
+
+def _trace(copy: DayTable, users: Lookup) -> Traces:
+    """Find the users' rows in one scan of the ids. Nearly all others are sifted out, so they are not shuffled."""
+    places = copy.layout.partition_by
+    # Rows are counted in the stage that writes the checkpoint, so a task that is rerun does not count twice.
+    scanned = Observation()
+    ids = copy.read().select(*users.key, *places).observe(scanned, F.count("*").alias("rows"))
+    suspects = checkpoint(sifted(ids, users.table, users.key)[0])
+    found = checkpoint(users.attach(suspects, "semi"))
+    counts = found.agg(F.count("*"), F.count_distinct(*users.key)).first()
+    return Traces(copy.path, suspects, partitions_in(found, places), scanned.get["rows"], *counts)
 
 
-def erase_from(store: CatalogStore, table: Table, users: Lookup) -> None:
-    """Delete the users' rows from every copy of a table. Only partitions that hold such rows are written."""
+def erase_from(store: CatalogStore, table: Table, users: Lookup, known: Traces | None = None) -> None:
+    """Delete the users' rows from every copy of a table. Only partitions that hold such rows are written.
+
+    A copy in which their traces are already `known` is not searched again.
+    """
     sieve = partial(sifted, wanted=users.table, key=users.key)
     for copy in store.all_copies(table):
-        holding = partitions_in(_rows_of(users, copy.read()), copy.layout.partition_by)
-        copy.revise(holding, lambda rows: users.attach(rows, "anti"), sieve=sieve)
+        traces = known if known and known.path == copy.path else _trace(copy, users)
+        copy.revise(traces.partitions, partial(users.attach, how="anti", keys_like=traces.suspects), sieve=sieve)
     if store.was_loaded(table):
         store.announce_change(table)
 
@@ -49,20 +75,18 @@ def _first_load(spark: SparkSession, folder: str, campaigns: DataFrame, run_date
     return store
 
 
-def _rows_to_erase(store: CatalogStore, table: Table, users: Lookup) -> DataFrame:
-    rows = store.read(table).select("user_id")
-    erased = _rows_of(users, rows).agg(F.count("*"), F.count_distinct("user_id"))
-    return rows.agg(F.lit(table.name), F.count("*")).crossJoin(erased)
-
-
 def _campaigns_changed(before: DataFrame, after: DataFrame) -> DataFrame:
     now = after.select("campaign_id", F.col("impressions").alias("remaining"))
     changed = F.count_if(F.col("impressions") != F.col("remaining"))
     return before.join(now, "campaign_id", "left").agg(F.lit(CAMPAIGNS.name), F.count("*"), changed, F.lit(0))
 
 
-def _rows_left(store: CatalogStore, table: Table) -> DataFrame:
-    counts = store.read(table).agg(F.lit(table.name), F.count("*"), stored_clicks(table))
+def _rows_left(store: CatalogStore, table: Table, totals: DataFrame) -> DataFrame:
+    """A table's rows and clicks. The stored impressions were just counted as `totals`, whatever their campaign."""
+    if table is IMPRESSIONS:
+        counts = totals.agg(F.lit(table.name), total("impressions"), total("clicks"))
+    else:
+        counts = store.read(table).agg(F.lit(table.name), F.count("*"), stored_clicks(table))
     return counts.toDF("table_name", "rows_after", "clicks_after")
 
 
@@ -83,16 +107,18 @@ def erase_former_users(
     store = store or _first_load(spark, folder, campaigns, run_date)
     former = store.read(USERS).where(F.col("date_end") < cutoff).select("user_id")
     users = Lookup(former.distinct(), "user_id")
-    account = concurrently(spark, lambda table: _rows_to_erase(store, table, users).first(), (*FACTS, USERS))
+    traces = dict(concurrently(spark, lambda table: (table, _trace(store.open(table), users)), (*FACTS, USERS)))
+    account = [(table.name, own.all_rows, own.rows_found, own.users_found) for table, own in traces.items()]
 
-    concurrently(spark, lambda table: erase_from(store, table, users), (*FACTS, *_SIDE_TABLES))
+    concurrently(spark, lambda table: erase_from(store, table, users, traces.get(table)), (*FACTS, *_SIDE_TABLES))
     old_metrics = store.read(CAMPAIGNS)
-    store_campaign_metrics(store, campaigns, campaign_totals(store.read(IMPRESSIONS)), run_date)
+    totals = checkpoint(campaign_totals(store.read(IMPRESSIONS)))
+    store_campaign_metrics(store, campaigns, totals, run_date)
     account.append(_campaigns_changed(old_metrics, store.read(CAMPAIGNS)).first())
-    erase_from(store, USERS, users)
+    erase_from(store, USERS, users, traces[USERS])
 
     erased = local_table(spark, account, "table_name string, rows_before long, rows_affected long, users_erased long")
-    left = union_all(_rows_left(store, table) for table in (*FACTS, USERS, CAMPAIGNS))
+    left = union_all(_rows_left(store, table, totals) for table in (*FACTS, USERS, CAMPAIGNS))
     return erased.join(left, "table_name").select(
         "table_name", "rows_before", "rows_affected", "rows_after", "users_erased", "clicks_after"
     )
