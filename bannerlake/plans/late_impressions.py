@@ -20,10 +20,10 @@ from bannerlake.operators.dedup import winner_changes
 from bannerlake.operators.joins import sifted
 from bannerlake.plans.layout import store_facts
 from bannerlake.plans.refresh import folder_feeds, stage_all
-from bannerlake.plans.staging import as_stored, replace_rows
+from bannerlake.plans.staging import Snapshot, as_stored, replace_rows
 from bannerlake.sinks.catalog import CatalogStore
 from bannerlake.sinks.day_tables import EVENT_DAY, BatchLog, DayTable, partitions_in, with_day
-from bannerlake.sinks.snapshots import layout_of, with_places
+from bannerlake.sinks.snapshots import layout_of, open_snapshot, with_places
 from bannerlake.sources.feeds import read_feed
 from bannerlake.tables import (
     CAMPAIGNS,
@@ -33,7 +33,7 @@ from bannerlake.tables import (
     PROCESSING_DATE,
     TABLES,
 )
-from bannerlake.workspace import unique_name
+from bannerlake.workspace import checkpoint, unique_name
 
 _CHANGES = {"impressions_change": "impressions", "clicks_change": "clicks"}
 
@@ -60,12 +60,16 @@ def _present_totals(impressions: DayTable) -> DataFrame:
 
 
 class Delivery:
-    """Impressions that arrived after the load. It is known by its files, so a store takes it only once."""
+    """Impressions that arrived after the load. It is known by its files, so a store takes it only once.
+
+    A merge needs the rows several times, so they are read and typed once and kept in the shared folder.
+    """
 
     def __init__(self, raw: DataFrame, run_date: date):
         self.name = f"delivery-{input_stamp(raw)}"
         self.run_date = run_date
-        self.rows = with_places(as_stored(usable_records(raw, IMPRESSIONS), IMPRESSIONS, run_date), IMPRESSIONS)
+        rows = with_places(as_stored(usable_records(raw, IMPRESSIONS), IMPRESSIONS, run_date), IMPRESSIONS)
+        self.rows = checkpoint(rows)
         self.partitions = partitions_in(self.rows, layout_of(IMPRESSIONS).partition_by)
 
     def merge_into(self, store: CatalogStore) -> None:
@@ -181,9 +185,14 @@ def refresh_merge_report(
     The reload is forced: a table is replaced even if it fails its checks. Each row has the day's counts, its
     `merged_rows` that the delivery added or changed, and the campaign's stored impressions and ratios.
     """
+
+    def kept_totals(impressions: Snapshot) -> DataFrame:
+        """The totals stay beside the staged impressions, where the merge finds them."""
+        return _present_totals(open_snapshot(spark, IMPRESSIONS, impressions.path))
+
     store = store or CatalogStore.empty(spark)
     store.create_tables(*TABLES)
-    snapshots = stage_all(spark, folder_feeds(spark, folder), first_run_date, store, unique_name())
+    snapshots = stage_all(spark, folder_feeds(spark, folder), first_run_date, store, unique_name(), kept_totals)
     for table in TABLES:
         store.publish(table, snapshots[table.name].path)
     totals = _late_delivery(spark, folder, run_date).merge_with_totals(store)
