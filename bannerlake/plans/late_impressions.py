update_campaign_metrics: shuffle the first load once

Symptom: The job wrote and read 716 MB of shuffle for 0.06 GB of input.
Evidence: On 5.2 million impressions the first load shuffled every row twice: 309 MB to resolve repeats and 299 MB to lay them out by day.
Fix: Count the feed by day and user range, deal it to writers in equal shares, and resolve repeats in the task that writes them. Crowded ranges are still combined before the shuffle. Only the counts are broadcast, 64 rows a day. merge_late_impressions and backfill_daily_totals share this load.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1525 -> 1411 s, shuffle 6.94 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.98 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 190 -> 185 MB; at 6 GB of input CPU 6508 -> 6296 s, shuffle 44.43 -> 19.13 GB, spill 0.00 -> 0.00 GB, read 11.89 -> 11.92 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 386 -> 185 MB; with hot keys, at 1 GB of input CPU 1498 -> 1483 s, shuffle 6.86 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.98 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 190 -> 185 MB.

@@ -112,7 +112,9 @@ class Delivery:
 
 def _with_impressions(spark: SparkSession, folder: str, store: CatalogStore | None, run_date: date) -> CatalogStore:
     store = store or CatalogStore.empty(spark)
-    return store if store.was_loaded(IMPRESSIONS) else store_facts(store, folder, IMPRESSIONS, run_date=run_date)
+    if store.was_loaded(IMPRESSIONS):
+        return store
+    return store_facts(store, folder, IMPRESSIONS, run_date=run_date, count_first=True)
 
 
 def _late_delivery(spark: SparkSession, folder: str, run_date: date) -> Delivery:

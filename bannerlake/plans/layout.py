@@ -13,10 +13,11 @@ from bannerlake.defaults import RUN_DATE
 from bannerlake.functions.times import moment
 from bannerlake.operators.joins import Lookup, union_all
 from bannerlake.plans.loaded import Loaded, Source
-from bannerlake.plans.staging import as_stored, replace_rows
+from bannerlake.plans.staging import as_stored, replace_rows, replace_spread_rows
+from bannerlake.plans.writers import Writers
 from bannerlake.sinks.catalog import CatalogStore
 from bannerlake.sinks.day_tables import EVENT_DAY
-from bannerlake.sinks.snapshots import USER_BUCKET, user_bucket
+from bannerlake.sinks.snapshots import USER_BUCKET, user_bucket, with_places
 from bannerlake.tables import ACTIONS, FACTS, IMPRESSIONS, INSTALLS, Table
 from bannerlake.workspace import concurrently
 
@@ -25,12 +26,22 @@ _TIMELINE = {IMPRESSIONS: ("impression", "banner_id"), INSTALLS: ("install", "so
 _TIMELINE_COLUMNS = ("user_id", "kind", "event_time", "detail")
 
 
-def store_facts(store: CatalogStore, source: Source, *tables: Table, run_date: date = RUN_DATE) -> CatalogStore:
-    """Replace some of the store's fact tables, unchecked, with the loaded rows of `source`."""
+def store_facts(
+    store: CatalogStore, source: Source, *tables: Table, run_date: date = RUN_DATE, count_first: bool = False
+) -> CatalogStore:
+    """Replace some of the store's fact tables, unchecked, with the loaded rows of `source`.
+
+    A table with repeats is shuffled to resolve them and again for its layout. If it needs several writers,
+    `count_first` saves one of those shuffles, at the price of one more scan of its times and users.
+    """
     loaded = Loaded(store.spark, source)
 
     def store_one(table: Table) -> None:
-        replace_rows(store, table, as_stored(loaded.rows(table), table, run_date))
+        writers = Writers(loaded.records(table), table) if count_first and table.repeat_key else None
+        if writers and writers.count > 1:
+            replace_spread_rows(store, table, with_places(as_stored(writers.resolved_rows(), table, run_date), table))
+        else:
+            replace_rows(store, table, as_stored(loaded.rows(table), table, run_date))
 
     concurrently(store.spark, store_one, tables)
     return store
